@@ -1,0 +1,140 @@
+"""A customer's whole position, and the customer ids that may belong to one person."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerflow.functions.predicates import is_finite, not_null
+from ledgerflow.functions.temporal import parse_date, parse_timestamp
+from ledgerflow.functions.text import email_address, normalized, phone_digits
+from ledgerflow.layouts import BY_ACCOUNT, BY_CUSTOMER
+from ledgerflow.operators.components import connected_components
+from ledgerflow.operators.dedupe import distinct_keys
+from ledgerflow.operators.joins import lookup, pair
+from ledgerflow.operators.rows import keep_parsed
+from ledgerflow.operators.similarity import near_texts
+from ledgerflow.sources.scratch import materialize
+
+# A contact of more customers than this is a placeholder, such as the branch's own phone, and links nobody.
+MAX_CONTACT_HOLDERS = 10
+
+
+def positions(
+    customers: DataFrame, raw_accounts: DataFrame, raw_loans: DataFrame, raw_transactions: DataFrame
+) -> DataFrame:
+    """One row per customer: accounts and their balance, loans and their amount, and transaction activity.
+
+    Equal rows count once, and an account with two owners counts for both.
+    """
+    accounts = raw_accounts.where(not_null("account_id", "customer_id") & is_finite("balance"))
+    loans = raw_loans.where(not_null("loan_id", "customer_id") & is_finite("amount"))
+    transactions = raw_transactions.where(not_null("transaction_id", "account_id") & is_finite("amount"))
+    figures = {"account_count": 0, "balance_total": 0.0, "loan_count": 0, "loan_total": 0.0, "transaction_count": 0}
+    return (
+        distinct_keys(customers, BY_CUSTOMER)
+        .join(_holdings(accounts, "account_id", "balance", "account_count", "balance_total"), "customer_id", "left")
+        .join(_holdings(loans, "loan_id", "amount", "loan_count", "loan_total"), "customer_id", "left")
+        .join(_activity(accounts, transactions), "customer_id", "left")
+        .withColumns({name: F.coalesce(name, F.lit(zero)) for name, zero in figures.items()})
+    )
+
+
+def identity_clusters(raw_customers: DataFrame, max_holders: int = MAX_CONTACT_HOLDERS) -> DataFrame:
+    """Each customer id with the lowest id and the size of its cluster: all ids chained by a shared email or phone.
+
+    The holders of a contact are linked to its lowest holder, not to each other.
+    """
+    known = raw_customers.where(not_null("customer_id"))
+    # An email has an @ and a phone only digits, so the two never collide.
+    contact = F.explode(F.array(email_address("email"), phone_digits("phone"))).alias("contact")
+    mentions = known.select("customer_id", contact).where(not_null("contact"))
+    contacts = mentions.distinct()
+    shared = (
+        contacts.groupBy("contact")
+        .agg(F.count("*").alias("holders"), F.min("customer_id").alias("lowest"))
+        .where(F.col("holders").between(2, max_holders))
+    )
+    links = lookup(contacts, shared, ["contact"], "inner", probe=mentions).select("customer_id", "lowest")
+
+    members = connected_components(links).toDF("customer_id", "cluster_id")
+    sizes = members.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
+    roots = sizes.withColumn("customer_id", F.col("cluster_id"))
+    clustered = lookup(members, sizes, ["cluster_id"], "inner").unionByName(roots)
+    alone = {"cluster_id": F.col("customer_id"), "cluster_size": F.lit(1)}
+    return (
+        distinct_keys(known, BY_CUSTOMER)
+        .join(clustered, "customer_id", "left")
+        .withColumns({name: F.coalesce(name, value) for name, value in alone.items()})
+    )
+
+
+def similar_pairs(raw_customers: DataFrame) -> DataFrame:
+    """The pairs of ids with the same date of birth and names at most two edits apart, with the fewest edits.
+
+    Distinct names are matched first, and only matching names are expanded to their ids.
+    """
+    named = raw_customers.where(not_null("customer_id", "first_name", "last_name"))
+    name = F.concat_ws(" ", normalized("first_name"), normalized("last_name")).alias("name")
+    born = keep_parsed(named, "dob", parse_date("dob"))
+    people = materialize(born.select("dob", name, "customer_id").distinct(), "people")
+
+    namesakes = people.groupBy("dob", "name").count().where(F.col("count") > 1)
+    matches = near_texts(people, "dob", "name").union(namesakes.select("dob", "name", "name", F.lit(0)))
+    matches = materialize(matches, "matching-names")
+    with_one = materialize(pair(matches, people.toDF("dob", "text_a", "one"), ["dob", "text_a"]), "matching-people")
+    return (
+        pair(with_one, people.toDF("dob", "text_b", "other"), ["dob", "text_b"])
+        .where(F.col("one") != F.col("other"))
+        .groupBy(F.least("one", "other").alias("customer_id_a"), F.greatest("one", "other").alias("customer_id_b"))
+        .agg(F.min("distance").alias("distance"))
+    )
+
+
+def _holdings(rows: DataFrame, key: str, value: str, count_name: str, total_name: str) -> DataFrame:
+    per_customer = rows.distinct().groupBy("customer_id")
+    return per_customer.agg(F.count_distinct(key).alias(count_name), F.sum(value).alias(total_name))
+
+
+def _activity(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Each owner's number of distinct transaction ids and latest transaction time.
+
+    Transactions are counted per account and only the counts meet the owners, so a busy account with many
+    owners is not multiplied out. That counts an id twice if it is booked on two accounts of one owner, and
+    those few are subtracted.
+    """
+    owners = distinct_keys(accounts, BY_ACCOUNT)
+    per_account = transactions.groupBy("account_id").agg(
+        F.count_distinct("transaction_id").alias("ids"), F.max(parse_timestamp("transaction_date")).alias("last")
+    )
+    counted = lookup(owners, per_account, ["account_id"], "inner", probe=accounts).drop("account_id")
+    return (
+        counted.unionByName(_double_counts(accounts, transactions), allowMissingColumns=True)
+        .groupBy("customer_id")
+        .agg(F.sum("ids").alias("transaction_count"), F.max("last").alias("last_transaction_at"))
+    )
+
+
+def _double_counts(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Rows of (customer_id, ids) with a negative count for each id that is on several of the owner's accounts.
+
+    Such an owner has an account besides the id's most widely owned one. So only the other accounts are
+    expanded to their owners, and the widely owned one is looked up.
+    """
+    owners = distinct_keys(accounts, BY_ACCOUNT)
+    postings = transactions.select("transaction_id", "account_id")
+    spread = postings.distinct().groupBy("transaction_id").count().where(F.col("count") > 1).drop("count")
+    shared = lookup(postings.distinct(), spread, ["transaction_id"], "inner", probe=postings)
+    owner_counts = accounts.groupBy("account_id").agg(F.count("*").alias("owner_rows"))
+    shared = materialize(lookup(shared, owner_counts, ["account_id"], "inner", probe=postings), "shared-ids")
+
+    widest = shared.groupBy("transaction_id").agg(F.max(F.struct("owner_rows", "account_id")).alias("widest"))
+    others = lookup(shared, widest, ["transaction_id"], "inner").where("account_id != widest.account_id")
+    held = (
+        pair(others, owners, ["account_id"], left_probe=shared, right_probe=accounts)
+        .groupBy("customer_id", "transaction_id", F.col("widest.account_id").alias("account_id"))
+        .count()
+        .groupBy(*BY_ACCOUNT)
+        .agg(F.count("*").alias("distinct_ids"), F.sum("count").alias("postings"))
+    )
+    extra = F.col("postings") - F.when(F.col("owns_widest"), 0).otherwise(F.col("distinct_ids"))
+    with_widest = held.join(owners.withColumn("owns_widest", F.lit(True)), list(BY_ACCOUNT), "left")
+    return with_widest.select("customer_id", (-extra).alias("ids"))
