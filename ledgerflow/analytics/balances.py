@@ -3,6 +3,7 @@
 Inputs are curated tables unless named raw. Ids may repeat in all of them.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,9 +14,9 @@ from ledgerflow.functions.predicates import is_complete, not_null
 from ledgerflow.functions.text import normalized
 from ledgerflow.layouts import ACCOUNTS, BY_ACCOUNT, BY_CUSTOMER, TARGET_SCHEMA
 from ledgerflow.operators.dedupe import distinct_keys, keep_first
-from ledgerflow.operators.joins import lookup, pair
 from ledgerflow.operators.rows import require, stamp
-from ledgerflow.operators.totals import sum_by
+from ledgerflow.operators.skew import HotKeys, per_key
+from ledgerflow.operators.totals import pair_with_total, sum_by
 
 
 def customer_totals(accounts: DataFrame) -> DataFrame:
@@ -26,10 +27,9 @@ def customer_totals(accounts: DataFrame) -> DataFrame:
 def account_totals(accounts: DataFrame, customers: DataFrame) -> DataFrame:
     """Every pair of an account row and a row of its owner, with the owner's total from before pairing.
 
-    Works on either layout. The totals join the customers, so the larger table is joined only once.
+    Works on either layout.
     """
-    owners = lookup(customers, customer_totals(accounts), BY_CUSTOMER, "inner")
-    return pair(accounts, owners, BY_CUSTOMER, right_probe=customers)
+    return pair_with_total(accounts, customers, BY_CUSTOMER, "balance", "total_balance")
 
 
 def paired_totals(accounts: DataFrame, customers: DataFrame) -> DataFrame:
@@ -37,11 +37,8 @@ def paired_totals(accounts: DataFrame, customers: DataFrame) -> DataFrame:
 
     Each account row is paired with every row of the customer, so the sum is a product and no pair is built.
     """
-    details = [name for name in customers.columns if name != "customer_id"]
-    one_each = customers.groupBy("customer_id").agg(F.min(F.struct(*details)).alias("row"), F.count("*").alias("rows"))
-    return one_each.join(customer_totals(accounts), "customer_id").select(
-        "customer_id", "row.*", (F.col("total_balance") * F.col("rows")).alias("total_balance")
-    )
+    copies = customers.groupBy("customer_id").agg(F.count("*").alias("customer_rows"))
+    return customer_totals(accounts).join(copies, "customer_id").select("customer_id", _total_over_pairs())
 
 
 def balance_snapshot(accounts: DataFrame, customers: DataFrame, at: datetime | None = None) -> DataFrame:
@@ -49,15 +46,15 @@ def balance_snapshot(accounts: DataFrame, customers: DataFrame, at: datetime | N
 
     Repeated rows on either side raise that total; ``distinct_account_totals`` is immune to them.
     """
-    rows = lookup(keep_first(accounts, BY_ACCOUNT), paired_totals(accounts, customers), BY_CUSTOMER, "inner", accounts)
-    return stamp(rows.select(*dict.fromkeys([*customers.columns, *accounts.columns]), "total_balance"), at)
+    owners = keep_first(customers, BY_CUSTOMER, summaries={"customer_rows": F.count("*")})
+    rows = _each_account_once(accounts, owners, F.sum("balance"))
+    return stamp(rows.select(*dict.fromkeys([*customers.columns, *accounts.columns]), _total_over_pairs()), at)
 
 
 def distinct_account_totals(accounts: DataFrame, customers: DataFrame) -> DataFrame:
     """Each account of a known customer once, at its lowest balance, with the sum of those for the customer."""
-    lowest = accounts.groupBy(*BY_ACCOUNT).agg(F.min("balance").alias("balance"))
-    totals = customer_totals(lowest).join(distinct_keys(customers, BY_CUSTOMER), "customer_id")
-    return lookup(lowest, totals, BY_CUSTOMER, "inner", probe=accounts)
+    balances = accounts.select(*BY_ACCOUNT, "balance")
+    return _each_account_once(balances, distinct_keys(customers, BY_CUSTOMER), F.min("balance"))
 
 
 def staging_rows(accounts: DataFrame, customers: DataFrame, keys: tuple[str, ...] = BY_CUSTOMER) -> DataFrame:
@@ -65,9 +62,11 @@ def staging_rows(accounts: DataFrame, customers: DataFrame, keys: tuple[str, ...
 
     ``BY_CUSTOMER`` stages only a customer's newest account, because a merge on the customer cannot take two.
     """
-    owners = keep_first(customers, BY_CUSTOMER).join(customer_totals(accounts), "customer_id")
-    newest = keep_first(accounts, keys, _newest_account_first())
-    return _in_target_columns(lookup(newest, owners, BY_CUSTOMER, "inner", probe=accounts))
+    owners, newest_first, total = keep_first(customers, BY_CUSTOMER), _newest_account_first(), F.sum("balance")
+    if ACCOUNTS.key in keys:
+        return _in_target_columns(_each_account_once(accounts, owners, total, newest_first))
+    newest = keep_first(accounts, BY_CUSTOMER, newest_first, {"total_balance": total})
+    return _in_target_columns(newest.join(owners, "customer_id"))
 
 
 def staging_rows_from_gold(gold: DataFrame, keys: tuple[str, ...] = BY_CUSTOMER) -> DataFrame:
@@ -138,20 +137,46 @@ def top_customers(raw_accounts: DataFrame, customers: DataFrame, count: int = 10
     Spark applies a limit on the rank, up to 1,000, in every task before the shuffle, so the window of a type
     sees only each task's leaders.
     """
-    totals = (
-        require(raw_accounts, ACCOUNTS.required)
-        .distinct()
-        .groupBy(normalized("account_type").alias("account_type"), "customer_id")
-        .agg(to_cents(F.sum("balance")).alias("total_balance"))
-    )
+    known = distinct_keys(customers, BY_CUSTOMER)
+
+    def totals(accounts: DataFrame) -> DataFrame:
+        by_type = accounts.distinct().groupBy(normalized("account_type").alias("account_type"), "customer_id")
+        return by_type.agg(to_cents(F.sum("balance")).alias("total_balance")).join(known, "customer_id")
+
     rank = F.row_number().over(Window.partitionBy("account_type").orderBy(F.desc("total_balance"), "customer_id"))
     return (
-        totals.join(distinct_keys(customers, BY_CUSTOMER), "customer_id")
+        per_key(require(raw_accounts, ACCOUNTS.required), BY_CUSTOMER, totals)
         .select("account_type", rank.alias("balance_rank"), "customer_id", "total_balance")
         .where(F.col("balance_rank") <= count)
     )
 
 
+def _each_account_once(
+    accounts: DataFrame, owners: DataFrame, share: Column, order: Sequence[Column] = ()
+) -> DataFrame:
+    """Each customer's accounts, as their first rows by ``order``, joined to the customer's one row in ``owners``.
+
+    The aggregate ``share`` says what an account's rows add to the customer's ``total_balance``.
+    """
+
+    def whole(rows: DataFrame) -> DataFrame:
+        total = F.sum("share").over(Window.partitionBy("customer_id")).alias("total_balance")
+        held = keep_first(rows, BY_ACCOUNT, order, {"share": share})
+        return held.select(*accounts.columns, total).join(owners, "customer_id")
+
+    def in_slices(rows: DataFrame, hot: HotKeys) -> DataFrame:
+        totals = sum_by(rows.groupBy(*BY_ACCOUNT).agg(share.alias("share")), BY_CUSTOMER, "share", "total_balance")
+        hot_owners = owners.where(hot.holds_row()).join(totals, "customer_id")
+        # One row per hot key, which bounds the broadcast.
+        return keep_first(rows, BY_ACCOUNT, order).join(F.broadcast(hot_owners), "customer_id")
+
+    return per_key(accounts.where(not_null("customer_id")), BY_CUSTOMER, whole, in_slices)
+
+
+def _total_over_pairs() -> Column:
+    return (F.col("total_balance") * F.col("customer_rows")).alias("total_balance")
+
+
 def _newest_account_first() -> list[Column]:
     return [F.col("opened_date").isNull(), -F.unix_date("opened_date"), F.col("account_id")]
 

@@ -1,6 +1,6 @@
 """A customer's whole position, and the customer ids that may belong to one person."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.predicates import is_finite, not_null
@@ -9,9 +9,10 @@ from ledgerflow.functions.text import email_address, normalized, phone_digits
 from ledgerflow.layouts import BY_ACCOUNT, BY_CUSTOMER
 from ledgerflow.operators.components import connected_components
 from ledgerflow.operators.dedupe import distinct_keys
-from ledgerflow.operators.joins import lookup, pair
+from ledgerflow.operators.joins import lookup, matching, pair, sized
 from ledgerflow.operators.rows import keep_parsed
 from ledgerflow.operators.similarity import near_texts
+from ledgerflow.operators.skew import HotKeys, per_key
 from ledgerflow.sources.scratch import materialize
 
 # A contact of more customers than this is a placeholder, such as the branch's own phone, and links nobody.
@@ -90,8 +91,11 @@ def similar_pairs(raw_customers: DataFrame) -> DataFrame:
 
 
 def _holdings(rows: DataFrame, key: str, value: str, count_name: str, total_name: str) -> DataFrame:
-    per_customer = rows.distinct().groupBy("customer_id")
-    return per_customer.agg(F.count_distinct(key).alias(count_name), F.sum(value).alias(total_name))
+    def totals(held: DataFrame) -> DataFrame:
+        per_customer = held.distinct().groupBy("customer_id")
+        return per_customer.agg(F.count_distinct(key).alias(count_name), F.sum(value).alias(total_name))
+
+    return per_key(rows, BY_CUSTOMER, totals)
 
 
 def _activity(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -101,35 +105,51 @@ def _activity(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
     owners is not multiplied out. That counts an id twice if it is booked on two accounts of one owner, and
     those few are subtracted.
     """
-    owners = distinct_keys(accounts, BY_ACCOUNT)
-    per_account = transactions.groupBy("account_id").agg(
-        F.count_distinct("transaction_id").alias("ids"), F.max(parse_timestamp("transaction_date")).alias("last")
+    postings = materialize(_posting_counts(transactions), "postings")
+    per_account = postings.groupBy("account_id").agg(F.sum("ids").alias("ids"), F.max("last").alias("last"))
+    counted = lookup(distinct_keys(accounts, BY_ACCOUNT), per_account, ["account_id"], "inner", probe=accounts)
+    shared = postings.where(not_null("transaction_id")).select("transaction_id", "account_id")
+    if not shared.isEmpty():
+        counted = counted.unionByName(_double_counts(accounts, sized(shared, "shared-ids")), allowMissingColumns=True)
+    return counted.groupBy("customer_id").agg(
+        F.sum("ids").alias("transaction_count"), F.max("last").alias("last_transaction_at")
     )
-    counted = lookup(owners, per_account, ["account_id"], "inner", probe=accounts).drop("account_id")
+
+
+def _posting_counts(transactions: DataFrame) -> DataFrame:
+    """Per account, its distinct ``ids`` and ``last`` time. An id that may be on several accounts keeps its own rows."""
+
+    def postings(rows: DataFrame) -> DataFrame:
+        last = F.max(parse_timestamp("transaction_date")).alias("last")
+        return rows.groupBy("transaction_id", "account_id").agg(last)
+
+    def whole(rows: DataFrame) -> DataFrame:
+        return postings(rows).withColumn("shared", F.count("*").over(Window.partitionBy("transaction_id")) > 1)
+
+    def presumed_shared(rows: DataFrame, _: HotKeys) -> DataFrame:
+        return postings(rows).withColumn("shared", F.lit(True))
+
     return (
-        counted.unionByName(_double_counts(accounts, transactions), allowMissingColumns=True)
-        .groupBy("customer_id")
-        .agg(F.sum("ids").alias("transaction_count"), F.max("last").alias("last_transaction_at"))
+        per_key(transactions, ["transaction_id"], whole, presumed_shared)
+        .groupBy("account_id", F.when(F.col("shared"), F.col("transaction_id")).alias("transaction_id"))
+        .agg(F.count("*").alias("ids"), F.max("last").alias("last"))
     )
 
 
-def _double_counts(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
+def _double_counts(accounts: DataFrame, shared: DataFrame) -> DataFrame:
     """Rows of (customer_id, ids) with a negative count for each id that is on several of the owner's accounts.
 
     Such an owner has an account besides the id's most widely owned one. So only the other accounts are
     expanded to their owners, and the widely owned one is looked up.
     """
-    owners = distinct_keys(accounts, BY_ACCOUNT)
-    postings = transactions.select("transaction_id", "account_id")
-    spread = postings.distinct().groupBy("transaction_id").count().where(F.col("count") > 1).drop("count")
-    shared = lookup(postings.distinct(), spread, ["transaction_id"], "inner", probe=postings)
-    owner_counts = accounts.groupBy("account_id").agg(F.count("*").alias("owner_rows"))
-    shared = materialize(lookup(shared, owner_counts, ["account_id"], "inner", probe=postings), "shared-ids")
-
-    widest = shared.groupBy("transaction_id").agg(F.max(F.struct("owner_rows", "account_id")).alias("widest"))
+    owners = materialize(distinct_keys(matching(accounts, shared, ["account_id"]), BY_ACCOUNT), "owners")
+    owner_counts = owners.groupBy("account_id").agg(F.count("*").alias("owners"))
+    shared = sized(lookup(shared, owner_counts, ["account_id"], "inner"), "owned-postings")
+
+    widest = shared.groupBy("transaction_id").agg(F.max(F.struct("owners", "account_id")).alias("widest"))
     others = lookup(shared, widest, ["transaction_id"], "inner").where("account_id != widest.account_id")
     held = (
-        pair(others, owners, ["account_id"], left_probe=shared, right_probe=accounts)
+        pair(others, owners, ["account_id"], left_probe=shared)
         .groupBy("customer_id", "transaction_id", F.col("widest.account_id").alias("account_id"))
         .count()
         .groupBy(*BY_ACCOUNT)

@@ -11,6 +11,7 @@ from ledgerflow.functions.temporal import parse_date
 from ledgerflow.functions.text import normalized
 from ledgerflow.operators.joins import lookup
 from ledgerflow.operators.rows import keep_parsed
+from ledgerflow.operators.skew import per_key
 
 MAX_TERM_MONTHS = 600
 # A debt below this is written off as repaid.
@@ -34,15 +35,16 @@ def completed_payments(raw_payments: DataFrame, until: date) -> DataFrame:
 def repayment_status(raw_loans: DataFrame, raw_payments: DataFrame, as_of: date) -> DataFrame:
     """For each loan, its principal, what was paid by ``as_of``, and the days since its last payment."""
     loans = usable_loans(raw_loans).groupBy("loan_id").agg(F.max("amount").alias("principal"))
-    paid = (
-        completed_payments(raw_payments, as_of)
-        .groupBy("loan_id")
-        .agg(
+
+    def totals(payments: DataFrame) -> DataFrame:
+        per_loan = completed_payments(payments, as_of).groupBy("loan_id")
+        return per_loan.agg(
             F.count("*").alias("payment_count"),
             F.sum("amount").alias("paid_total"),
             F.max("payment_date").alias("last_payment_date"),
         )
-    )
+
+    paid = per_key(raw_payments.where(not_null("loan_id")), ["loan_id"], totals)
     return loans.join(paid, "loan_id", "left").withColumns(
         {
             "payment_count": F.coalesce("payment_count", F.lit(0)),
@@ -123,13 +125,15 @@ def interest_rollforward(raw_loans: DataFrame, raw_payments: DataFrame, as_of: d
         .select("loan_id", "amount", "interest_rate", "start_date")
         .distinct()
     )
-    paid = (
-        completed_payments(raw_payments, as_of)
-        .groupBy("loan_id", _month_number(F.col("payment_date")).alias("month"))
-        .agg(F.sum("amount").alias("amount"))
-        .groupBy("loan_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("month", "amount"))).alias("paid"))
-    )
+
+    def by_month(payments: DataFrame) -> DataFrame:
+        return (
+            completed_payments(payments, as_of)
+            .groupBy("loan_id", _month_number(F.col("payment_date")).alias("month"))
+            .agg(F.sum("amount").alias("amount"))
+            .groupBy("loan_id")
+            .agg(F.map_from_entries(F.collect_list(F.struct("month", "amount"))).alias("paid"))
+        )
 
     def state(owed: Column, repaid_in: Column) -> Column:
         return F.struct(owed.alias("owed"), repaid_in.cast("int").alias("repaid_in"))
@@ -142,6 +146,7 @@ def interest_rollforward(raw_loans: DataFrame, raw_payments: DataFrame, as_of: d
             .otherwise(state(debt, F.lit(None)))
         )
 
+    paid = per_key(raw_payments.where(not_null("loan_id")), ["loan_id"], by_month)
     first, last = _month_number(F.col("start_date")), _month_number(F.lit(as_of))
     months = F.slice(F.sequence(first, last), 2, last - first)
     final = F.aggregate(months, state(F.col("amount"), F.lit(None)), advance)

@@ -16,6 +16,11 @@ from ledgerflow.operators.dedupe import distinct_keys
 from ledgerflow.operators.ordered import with_previous, with_running_sum
 from ledgerflow.operators.rows import keep_parsed
 from ledgerflow.operators.sketches import trailing_distinct
+from ledgerflow.operators.skew import HotKeys, per_key
+from ledgerflow.sources.scratch import materialize
+
+_ACCOUNT = ["account_id"]
+_IN_ORDER = ["transaction_date", "transaction_id"]
 
 
 def bookings(raw: DataFrame) -> DataFrame:
@@ -36,24 +41,37 @@ def monthly_statements(raw: DataFrame) -> DataFrame:
     The window runs over months, not transactions, so the calendar bounds it.
     """
     month = F.trunc(utc_date("transaction_date"), "month").alias("month_start")
-    months = bookings(raw).distinct().groupBy("account_id", month).agg(*_turnover(), F.sum("amount").alias("net"))
     carried = F.sum("net").over(Window.partitionBy("account_id").orderBy("month_start"))
-    return months.select(
+
+    def months(rows: DataFrame) -> DataFrame:
+        figures = bookings(rows).distinct().groupBy("account_id", month).agg(*_turnover(), F.sum("amount").alias("net"))
+        return figures.withColumn("carried", carried)
+
+    return per_key(raw.where(not_null("account_id")), _ACCOUNT, months).select(
         "account_id",
         "month_start",
         "transaction_count",
         to_cents("credits").alias("credits"),
         to_cents("debits").alias("debits"),
-        to_cents(carried).alias("cumulative_net"),
+        to_cents("carried").alias("cumulative_net"),
     )
 
 
 def running_totals(raw: DataFrame) -> DataFrame:
     """Every transaction with its account's total so far, in order of time and then id."""
-    booked = bookings(raw)
-    rows = booked.distinct().select("account_id", "transaction_id", "transaction_date", "amount")
-    order = ["transaction_date", "transaction_id"]
-    summed = with_running_sum(rows, ["account_id"], order, "amount", "running_total", probe=booked)
+    so_far = F.sum("amount").over(Window.partitionBy("account_id").orderBy(*_IN_ORDER))
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return bookings(rows).distinct().select("account_id", "transaction_id", "transaction_date", "amount")
+
+    def whole(rows: DataFrame) -> DataFrame:
+        return counted(rows).withColumn("running_total", so_far)
+
+    def in_slices(rows: DataFrame, _: HotKeys) -> DataFrame:
+        busy = materialize(counted(rows), "busy-accounts")
+        return with_running_sum(busy, _ACCOUNT, _IN_ORDER, "amount", "running_total")
+
+    summed = per_key(raw.where(not_null("account_id")), _ACCOUNT, whole, in_slices)
     return summed.withColumn("running_total", to_cents("running_total"))
 
 
@@ -61,17 +79,29 @@ def dormant_accounts(accounts: DataFrame, raw: DataFrame, since: datetime) -> Da
     """The accounts without a transaction at or after ``since``, with the time of their last one, if any."""
     last = bookings(raw).groupBy("account_id").agg(F.max("transaction_date").alias("last_transaction_at"))
     active = F.col("last_transaction_at") >= instant(since)
-    return distinct_keys(accounts, ["account_id"]).join(last, "account_id", "left").where(~active.eqNullSafe(True))
+    return distinct_keys(accounts, _ACCOUNT).join(last, "account_id", "left").where(~active.eqNullSafe(True))
 
 
 def repeated_charges(raw: DataFrame, within_seconds: int = 600) -> DataFrame:
     """The debits that closely follow another of the same account, amount and description under a different id."""
     charge = ["account_id", "amount", "description"]
-    debits = bookings(raw.where(F.col("amount") < 0))
-    first_seen = debits.groupBy(*charge, "transaction_id").agg(F.min("transaction_date").alias("transaction_date"))
+    previous = F.lag(F.struct(*_IN_ORDER)).over(Window.partitionBy(*charge).orderBy(*_IN_ORDER))
     gap = F.unix_seconds("transaction_date") - F.unix_seconds("previous.transaction_date")
+
+    def first_seen(rows: DataFrame) -> DataFrame:
+        by_id = bookings(rows).groupBy(*charge, "transaction_id")
+        return by_id.agg(F.min("transaction_date").alias("transaction_date"))
+
+    def whole(rows: DataFrame) -> DataFrame:
+        return first_seen(rows).withColumn("previous", previous)
+
+    def in_slices(rows: DataFrame, _: HotKeys) -> DataFrame:
+        return with_previous(materialize(first_seen(rows), "busy-accounts"), charge, _IN_ORDER, "previous")
+
+    # Spark rewrites a floating-point key at every step, so with the amount in the key each would shuffle again.
+    debits = raw.where(not_null("account_id") & (F.col("amount") < 0))
     return (
-        with_previous(first_seen, charge, ["transaction_date", "transaction_id"], "previous", probe=debits)
+        per_key(debits, ["account_id", "description"], whole, in_slices)
         .where(gap <= within_seconds)
         .select(
             "account_id",
@@ -84,14 +114,45 @@ def repeated_charges(raw: DataFrame, within_seconds: int = 600) -> DataFrame:
 
 
 def busiest_periods(raw: DataFrame, seconds: int = SECONDS_PER_DAY) -> DataFrame:
-    """Each account's most transactions within ``seconds``, when that peak first ended, and its total count.
+    """Each account's most transactions within ``seconds``, when that peak first ended, and its total count."""
+    in_order = Window.partitionBy("account_id").orderBy("at")
+    expired = F.count("*").over(in_order.rangeBetween(Window.unboundedPreceding, -seconds))
+
+    def times(rows: DataFrame) -> DataFrame:
+        return bookings(rows).distinct().select("account_id", F.unix_seconds("transaction_date").alias("at"))
+
+    def peaks(counted: DataFrame) -> DataFrame:
+        return counted.groupBy("account_id").agg(
+            F.max("count").alias("peak_count"),
+            F.timestamp_seconds(F.max_by("at", F.struct("count", -F.col("at")))).alias("peak_at"),
+            F.sum("entries").alias("transaction_count"),
+        )
+
+    def whole(rows: DataFrame) -> DataFrame:
+        # Two growing frames take one pass each; a sliding frame would be counted afresh for every row.
+        return peaks(times(rows).withColumns({"entries": F.lit(1), "count": F.count("*").over(in_order) - expired}))
+
+    def by_period(rows: DataFrame, _: HotKeys) -> DataFrame:
+        return peaks(_trailing_counts(times(rows), seconds))
+
+    return per_key(raw.where(not_null("account_id")), _ACCOUNT, whole, by_period)
+
+
+def active_accounts(raw: DataFrame, days: int = 30) -> DataFrame:
+    """For each day, its transactions and estimates of the accounts active on it and in the trailing ``days``."""
+    booked = bookings(raw).withColumn("booking_date", utc_date("transaction_date"))
+    estimates = trailing_distinct(booked, "booking_date", "account_id", days)
+    return estimates.toDF("booking_date", "transaction_count", "active_accounts", f"active_accounts_{days}d")
+
+
+def _trailing_counts(times: DataFrame, seconds: int) -> DataFrame:
+    """For each account and second ``at`` with transactions: its ``entries``, and the ``count`` over ``seconds``.
 
     A transaction enters the count at its time and leaves it one period later, in the next period of a fixed
     grid. So the count at any moment follows from that period's entries and exits alone. They are summed per
     second first, which keeps every window to at most ``seconds`` rows however busy the account is.
     """
-    at = F.unix_seconds("transaction_date")
-    moves = bookings(raw).distinct().select("account_id", F.posexplode(F.array(at, at + seconds)).alias("exit", "at"))
+    moves = times.select("account_id", F.posexplode(F.array("at", F.col("at") + seconds)).alias("exit", "at"))
     per_second = moves.groupBy("account_id", "at").agg(
         F.count_if(F.col("exit") == 0).alias("entries"), F.sum("exit").alias("exits")
     )
@@ -102,22 +163,9 @@ def busiest_periods(raw: DataFrame, seconds: int = SECONDS_PER_DAY) -> DataFrame
         per_second.withColumn("period", F.floor(F.col("at") / seconds))
         .withColumn("count", at_start + since_start)
         .where(F.col("entries") > 0)
-        .groupBy("account_id")
-        .agg(
-            F.max("count").alias("peak_count"),
-            F.timestamp_seconds(F.max_by("at", F.struct("count", -F.col("at")))).alias("peak_at"),
-            F.sum("entries").alias("transaction_count"),
-        )
     )
 
 
-def active_accounts(raw: DataFrame, days: int = 30) -> DataFrame:
-    """For each day, its transactions and estimates of the accounts active on it and in the trailing ``days``."""
-    booked = bookings(raw).withColumn("booking_date", utc_date("transaction_date"))
-    estimates = trailing_distinct(booked, "booking_date", "account_id", days)
-    return estimates.toDF("booking_date", "transaction_count", "active_accounts", f"active_accounts_{days}d")
-
-
 def _turnover() -> list[Column]:
     return [
         F.count("*").alias("transaction_count"),

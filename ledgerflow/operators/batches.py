@@ -1,4 +1,8 @@
-"""Rows that arrive in batches, stacked in one frame whose ``batch`` columns name and order the batches."""
+"""Rows that arrive in batches, stacked in one frame whose ``batch`` columns name and order the batches.
+
+Within a batch, equal rows count once. A row is set aside if its key has a null, or if its batch holds a
+different row for the same key. All other rows are accepted.
+"""
 
 from collections.abc import Sequence
 
@@ -6,53 +10,59 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.predicates import not_null
-from ledgerflow.operators.dedupe import keep_last
-from ledgerflow.operators.joins import lookup
+from ledgerflow.operators.joins import lookup, sized
+from ledgerflow.operators.skew import per_key
+from ledgerflow.sources.scratch import materialize
 
-NULL_KEY, CONFLICTING_ROWS = "null_key", "conflicting_rows"
+REASON, NULL_KEY, CONFLICTING_ROWS = "reason", "null_key", "conflicting_rows"
 
-_ROW, _AGREES, _STARTS = "_row", "_agrees", "_starts"
+_ROW, _AGREES, _NEEDED = "_row", "_agrees", "_needed"
 
 
-def accepted_rows(rows: DataFrame, keys: Sequence[str], batch: Sequence[str]) -> DataFrame:
-    """One row per batch and key. Equal rows count once; the rows of ``set_aside_rows`` are left out."""
-    agreed = _per_batch_and_key(rows, keys, batch).where(_AGREES)
-    return agreed.select(*(name if name in (*keys, *batch) else f"{_ROW}.{name}" for name in rows.columns))
+class Backlog:
+    """Batches that wait to be merged. Constructing it judges their rows, once, and stores the verdicts."""
 
+    def __init__(self, rows: DataFrame, keys: Sequence[str], batch: Sequence[str]):
+        self._rows, self._keys, self._batch = rows, keys, batch
+        self._verdicts = materialize(per_key(rows.where(not_null(*keys)), keys, self._judge), "verdicts")
 
-def set_aside_rows(rows: DataFrame, keys: Sequence[str], batch: Sequence[str]) -> DataFrame:
-    """The rows that cannot be merged, unchanged, with a ``reason``: a null key, or a batch that disagrees on it."""
-    conflicts = _per_batch_and_key(rows, keys, batch).where(~F.col(_AGREES))
-    conflicting = lookup(rows, conflicts.select(*batch, *keys), [*batch, *keys], "left_semi")
-    keyless = rows.where(~not_null(*keys)).withColumn("reason", F.lit(NULL_KEY))
-    return keyless.unionByName(conflicting.withColumn("reason", F.lit(CONFLICTING_ROWS)))
+    def winners(self) -> DataFrame:
+        """Each key's accepted row from the last batch that has one, without the batch columns.
 
+        Merging these once gives what merging the batches one after another would.
+        """
+        return self._verdicts.where(_AGREES).drop(_AGREES, *self._batch)
 
-def winning_rows(rows: DataFrame, keys: Sequence[str], batch: Sequence[str]) -> DataFrame:
-    """Each key's accepted row from the last batch that has one, without the batch columns.
+    def set_aside(self) -> DataFrame:
+        """The rows that cannot be merged, unchanged, each with its ``reason``."""
+        group = [*self._keys, *self._batch]
+        conflicts = self._verdicts.where(~F.col(_AGREES)).select(*group, F.lit(CONFLICTING_ROWS).alias(REASON))
+        reason = F.when(not_null(*self._keys), F.col(REASON)).otherwise(NULL_KEY)
+        judged = lookup(self._rows, sized(conflicts, "conflicts"), group)
+        return judged.select(*self._rows.columns, reason.alias(REASON)).where(not_null(REASON))
 
-    Merging these once gives what merging the batches one after another would.
-    """
-    return keep_last(accepted_rows(rows, keys, batch), keys, batch).drop(*batch)
+    def _judge(self, rows: DataFrame) -> DataFrame:
+        """Each key's winning row, and one row for each batch that disagrees on the key."""
+        best_first = Window.partitionBy(*self._keys).orderBy(*map(F.desc, (_AGREES, *self._batch)))
+        needed = (F.row_number().over(best_first) == 1) | ~F.col(_AGREES)
+        return _one_per_batch(rows, self._keys, self._batch).withColumn(_NEEDED, needed).where(_NEEDED).drop(_NEEDED)
 
 
 def version_history(rows: DataFrame, keys: Sequence[str], batch: str) -> DataFrame:
-    """Each key's successive values, from the batch that brought them (``from_batch``) to the next (``to_batch``).
-
-    The window runs over accepted rows, so a key's group is no longer than the list of batches.
-    """
+    """Each key's successive values, from the batch that brought them (``from_batch``) to the next (``to_batch``)."""
     values = F.struct(*(name for name in rows.columns if name not in (*keys, batch)))
     in_order = Window.partitionBy(*keys).orderBy(batch)
-    return (
-        accepted_rows(rows, keys, [batch])
-        .withColumn(_STARTS, ~values.eqNullSafe(F.lag(values).over(in_order)))
-        .where(_STARTS)
-        .select(
+
+    def versions(keyed: DataFrame) -> DataFrame:
+        accepted = _one_per_batch(keyed, keys, [batch]).where(_AGREES)
+        changed = accepted.withColumn(_NEEDED, ~values.eqNullSafe(F.lag(values).over(in_order))).where(_NEEDED)
+        return changed.select(
             *(name for name in rows.columns if name != batch),
             F.col(batch).alias("from_batch"),
             F.lead(batch).over(in_order).alias("to_batch"),
         )
-    )
+
+    return per_key(rows.where(not_null(*keys)), keys, versions)
 
 
 def arrivals(rows: DataFrame, batch: str, loaded_at: str) -> DataFrame:
@@ -62,9 +72,9 @@ def arrivals(rows: DataFrame, batch: str, loaded_at: str) -> DataFrame:
 
 def late_overwrites(rows: DataFrame, keys: Sequence[str], batch: str, loaded_at: str) -> DataFrame:
     """The keys whose ``newest_batch`` by name is not their ``last_loaded_batch``, and so hold stale values."""
-    appearances = rows.where(not_null(*keys)).select(*keys, batch).distinct()
+    appearances = rows.where(not_null(*keys)).select(*keys, batch)
     return (
-        lookup(appearances, arrivals(rows, batch, loaded_at), [batch], "inner", probe=rows)
+        lookup(appearances, sized(arrivals(rows, batch, loaded_at), "arrivals"), [batch], "inner")
         .groupBy(*keys)
         .agg(
             F.max(batch).alias("newest_batch"),
@@ -74,11 +84,12 @@ def late_overwrites(rows: DataFrame, keys: Sequence[str], batch: str, loaded_at:
     )
 
 
-def _per_batch_and_key(rows: DataFrame, keys: Sequence[str], batch: Sequence[str]) -> DataFrame:
-    # A group's rows are all equal if its lowest is its highest, which one partial aggregate can tell.
+def _one_per_batch(rows: DataFrame, keys: Sequence[str], batch: Sequence[str]) -> DataFrame:
+    """One row per key and batch, and whether the batch agrees on it. So the list of batches bounds a key's rows."""
+    # A group's rows are all equal if its lowest is its highest, which a partial aggregate can tell.
     values = F.struct(*(name for name in rows.columns if name not in (*keys, *batch)))
     return (
-        rows.where(not_null(*keys))
-        .groupBy(*batch, *keys)
+        rows.groupBy(*keys, *batch)
         .agg(F.min(values).alias(_ROW), (F.min(values) == F.max(values)).alias(_AGREES))
+        .select(*(name if name in (*keys, *batch) else f"{_ROW}.{name}" for name in rows.columns), _AGREES)
     )

@@ -58,9 +58,9 @@ def triage(raw: DataFrame, spec: TableSpec) -> DataFrame:
     judged = parsed.select(f"{_RAW}.*", F.coalesce(OUTCOME, *broken, F.lit(KEPT)).alias(OUTCOME))
     if not spec.unique:
         return judged
-    passed = flag_first(judged.where(F.col(OUTCOME) == KEPT).drop(OUTCOME), [spec.key], _FIRST)
-    passed = passed.withColumn(OUTCOME, F.when(F.col(_FIRST), KEPT).otherwise(DUPLICATE)).drop(_FIRST)
-    return passed.unionByName(judged.where(F.col(OUTCOME) != KEPT))
+    passed = F.col(OUTCOME) == KEPT
+    outcome = F.when(passed & ~F.col(_FIRST), DUPLICATE).otherwise(F.col(OUTCOME))
+    return flag_first(judged, [spec.key], _FIRST, order=[~passed]).withColumn(OUTCOME, outcome).drop(_FIRST)
 
 
 def unparseable_dates(spec: TableSpec) -> Column:

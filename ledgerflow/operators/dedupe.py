@@ -3,13 +3,13 @@
 The survivor is always the same row for the same input, so reruns and retried tasks agree.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import ColumnOrName, column
-from ledgerflow.operators.skew import find_hot_keys
+from ledgerflow.operators.skew import HotKeys, per_key
 
 _ROW, _SALT = "_row", "_salt"
 
@@ -19,43 +19,38 @@ def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.select(*keys).distinct()
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName] = ()) -> DataFrame:
+def keep_first(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName] = (),
+    summaries: Mapping[str, Column] | None = None,
+) -> DataFrame:
     """Each key's lowest row by ``order`` and then by its other columns, null being lowest.
 
     This is an aggregate, not a window, so a hot key shrinks to one row per task before the shuffle.
+    ``summaries`` adds named aggregates over all the key's rows in the same pass.
     """
-    return _keep(rows, keys, F.min(_ranked_row(order, _values(rows, keys))))
+    summaries = summaries or {}
+    ranks = [column(rank).alias(f"_rank_{index}") for index, rank in enumerate(order)]
+    lowest = F.min(F.struct(*ranks, *_values(rows, keys))).alias(_ROW)
+    chosen = rows.groupBy(*keys).agg(lowest, *(summary.alias(name) for name, summary in summaries.items()))
+    return chosen.select(*(name if name in keys else f"{_ROW}.{name}" for name in rows.columns), *summaries)
 
 
-def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """Each key's highest row, in the order of ``keep_first``."""
-    return _keep(rows, keys, F.max(_ranked_row(order, _values(rows, keys))))
-
-
-def _ranked_row(order: Sequence[ColumnOrName], values: Sequence[str]) -> Column:
-    """A struct that sorts by ``order`` and carries ``values``, for ``min`` or ``max`` to pick a whole row."""
-    return F.struct(*(column(rank).alias(f"_rank_{index}") for index, rank in enumerate(order)), *values)
-
-
-def flag_first(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+def flag_first(rows: DataFrame, keys: Sequence[str], name: str, order: Sequence[Column] = ()) -> DataFrame:
     """Keep every row, and add ``name``: true for the one row of each key that ``keep_first`` returns."""
-    order = _values(rows, keys) or keys
+    ranking = [*order, *_values(rows, keys)] or keys
 
     def leads(*slices: ColumnOrName) -> Column:
-        return F.row_number().over(Window.partitionBy(*keys, *slices).orderBy(*order)) == 1
+        return F.row_number().over(Window.partitionBy(*keys, *slices).orderBy(*ranking)) == 1
 
-    hot = find_hot_keys(rows, keys)
-    if not hot:
-        return rows.withColumn(name, leads())
-    # Each slice of a hot key finds its own first row, and only those meet in one task.
-    heats = hot.scatter(rows, _SALT).withColumn(name, leads(_SALT))
-    return heats.withColumn(name, F.col(name) & leads(F.when(~F.col(name), F.col(_SALT)))).drop(_SALT)
+    def in_slices(busy: DataFrame, hot: HotKeys) -> DataFrame:
+        # Each slice of a hot key finds its own first row, and only those meet in one task.
+        heats = hot.scatter(busy, _SALT).withColumn(name, leads(_SALT))
+        return heats.withColumn(name, F.col(name) & leads(F.when(~F.col(name), F.col(_SALT)))).drop(_SALT)
+
+    return per_key(rows, keys, lambda ordinary: ordinary.withColumn(name, leads()), in_slices)
 
 
 def _values(rows: DataFrame, keys: Sequence[str]) -> list[str]:
     return [name for name in rows.columns if name not in keys]
-
-
-def _keep(rows: DataFrame, keys: Sequence[str], choice: Column) -> DataFrame:
-    chosen = rows.groupBy(*keys).agg(choice.alias(_ROW))
-    return chosen.select(*(name if name in keys else f"{_ROW}.{name}" for name in rows.columns))

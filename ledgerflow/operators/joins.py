@@ -8,27 +8,58 @@ with the same keys, such as the table before it was de-duplicated.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.predicates import not_null
-from ledgerflow.operators.skew import find_hot_keys
+from ledgerflow.operators.skew import HotKeys, find_hot_keys, is_small
+from ledgerflow.sources.scratch import materialize
 
 _LEFT_SALT, _RIGHT_SALT, _FOUND = "_left_salt", "_right_salt", "_found"
 
 
+class Grid(NamedTuple):
+    """The sides of a join, salted so that no value of the columns ``on`` holds too many rows of either."""
+
+    left: DataFrame
+    right: DataFrame
+    on: list[str]
+
+    def join(self, how: str) -> DataFrame:
+        return self.left.join(self.right, self.on, how).drop(_LEFT_SALT, _RIGHT_SALT)
+
+
+def spread(left: DataFrame, right: DataFrame, left_hot: HotKeys, right_hot: HotKeys | None = None) -> Grid:
+    """Scatter each side's hot keys over slices, and copy their partners into every slice."""
+    on = left_hot.keys
+    if left_hot:
+        left, right = left_hot.scatter(left, _LEFT_SALT), left_hot.replicate(right, _LEFT_SALT)
+        on.append(_LEFT_SALT)
+    if right_hot:
+        left, right = right_hot.replicate(left, _RIGHT_SALT), right_hot.scatter(right, _RIGHT_SALT)
+        on.append(_RIGHT_SALT)
+    return Grid(left, right, on)
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", probe: DataFrame | None = None
 ) -> DataFrame:
-    """Join ``rows``, where one key may dominate, to a ``table`` with few rows per key."""
+    """Join ``rows``, where one key may dominate, to a ``table`` with few rows per key.
+
+    A table read from small files is broadcast, which leaves the rows where they are, hot or not.
+    """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
-    hot = find_hot_keys(rows if probe is None else probe, keys)
-    if not hot:
-        return rows.join(table, list(keys), how)
-    rows, table = hot.scatter(rows, _LEFT_SALT), hot.replicate(table, _LEFT_SALT)
-    return rows.join(table, [*keys, _LEFT_SALT], how).drop(_LEFT_SALT)
+    if is_small(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return spread(rows, table, find_hot_keys(rows if probe is None else probe, keys)).join(how)
+
+
+def sized(table: DataFrame, purpose: str) -> DataFrame:
+    """Store a table that is usually far smaller than what it is computed from, so that joins see its true size."""
+    return table if is_small(table) else materialize(table, purpose)
 
 
 def pair(
@@ -47,19 +78,13 @@ def pair(
         raise ValueError(f"A pairing cannot be a {how} join")
     left_hot = find_hot_keys(left if left_probe is None else left_probe, keys)
     right_hot = find_hot_keys((right if right_probe is None else right_probe).where(not_null(*keys)), keys)
-    on = list(keys)
-    if left_hot:
-        left, right = left_hot.scatter(left, _LEFT_SALT), left_hot.replicate(right, _LEFT_SALT)
-        on.append(_LEFT_SALT)
-    if right_hot:
-        left, right = right_hot.replicate(left, _RIGHT_SALT), right_hot.scatter(right, _RIGHT_SALT)
-        on.append(_RIGHT_SALT)
-    if how == "left" and right_hot:
-        # A key that is hot on the right has partners, so a copy sent to an empty slice is not an unmatched row.
-        joined = left.join(right.withColumn(_FOUND, F.lit(True)), on, how)
-        unmatched_once = (F.col(_RIGHT_SALT) == 0) & ~(right_hot.holds_row() & not_null(*keys))
-        return joined.where(F.col(_FOUND) | unmatched_once).drop(_LEFT_SALT, _RIGHT_SALT, _FOUND)
-    return left.join(right, on, how).drop(_LEFT_SALT, _RIGHT_SALT)
+    grid = spread(left, right, left_hot, right_hot)
+    if how == "inner" or not right_hot:
+        return grid.join(how)
+    # A key that is hot on the right has partners, so a copy sent to an empty slice is not an unmatched row.
+    joined = grid.left.join(grid.right.withColumn(_FOUND, F.lit(True)), grid.on, how)
+    unmatched_once = (F.col(_RIGHT_SALT) == 0) & ~(right_hot.holds_row() & not_null(*keys))
+    return joined.where(F.col(_FOUND) | unmatched_once).drop(_LEFT_SALT, _RIGHT_SALT, _FOUND)
 
 
 def matching(rows: DataFrame, other: DataFrame, keys: Sequence[str], probe: DataFrame | None = None) -> DataFrame:

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.predicates import not_null
 from ledgerflow.operators.dedupe import distinct_keys
-from ledgerflow.operators.joins import lookup, pair, unmatched
+from ledgerflow.operators.joins import lookup, matching, pair, unmatched
 from ledgerflow.operators.schemas import conform
+from ledgerflow.operators.skew import repeat_rows
+from ledgerflow.sources.scratch import materialize
 
 KEYS_IN_REFUSAL = 5
 
-_NEW = "_new"
+_STAGED, _HELD = "_staged", "_held"
 
 
 class AmbiguousMerge(ValueError):
@@ -24,28 +26,34 @@ class AmbiguousMerge(ValueError):
 
 
 def upsert(
-    target: DataFrame,
-    source: DataFrame,
-    keys: Sequence[str],
-    update: bool = True,
-    insert: bool = True,
-    unique_source: bool = False,
+    target: DataFrame, source: DataFrame, keys: Sequence[str], update: bool = True, insert: bool = True
 ) -> DataFrame:
     """The target after merging ``source``, which must have the same columns, into it.
 
-    Raises ``AmbiguousMerge`` after a pass over the keys alone, before any row is moved. ``unique_source``
-    skips that pass for a source that is known to hold each key once.
+    Raises ``AmbiguousMerge`` after a pass over the keys alone, before any row is moved.
 
-    The target goes through a left join rather than a full one, so a source small enough to broadcast leaves
-    the target's rows unshuffled.
+    An updated row is a copy of its source row, so the wide rows of the two sides never need to meet. The result
+    is the target without the source's keys, then the source as it is, then one more copy for each further target
+    row of a key. If the source's keys are few enough to broadcast, neither side's rows are shuffled.
     """
     source = conform(source, target.schema)
-    merged = target
-    if update:
-        if not unique_source:
-            _refuse_ambiguity(target, source, keys)
-        merged = _update_matched(target, source, keys)
-    return merged.unionByName(unmatched(source, target, keys)) if insert else merged
+    if not update:
+        return target.unionByName(unmatched(source, target, keys)) if insert else target
+
+    repeats = materialize(_repeated_matches(target, source, keys), "repeated-keys")
+    ambiguous_keys, repeated_rows = repeats.agg(F.count_if(F.col(_STAGED) > 1), F.sum(_HELD)).first()
+    if ambiguous_keys:
+        examples = repeats.where(F.col(_STAGED) > 1).select(*keys).orderBy(*keys).take(KEYS_IN_REFUSAL)
+        raise AmbiguousMerge(
+            f"Several source rows match one target row for {ambiguous_keys} values of {'/'.join(keys)}, "
+            f"such as {', '.join('/'.join(map(str, row)) for row in examples)}"
+        )
+
+    merged = unmatched(target, source, keys).unionByName(source if insert else matching(source, target, keys))
+    if not repeated_rows:
+        return merged
+    further = lookup(source, repeats.select(*keys, (F.col(_HELD) - 1).alias(_HELD)), keys, "inner")
+    return merged.unionByName(repeat_rows(further, _HELD, repeated_rows))
 
 
 def new_keys(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -91,20 +99,12 @@ def change_log(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Dat
     return pairs.withColumn("changed_columns", changed).withColumn("change_type", kind)
 
 
-def _refuse_ambiguity(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> None:
-    blocking = repeated_keys(source, target, keys).where("blocks_merge").select(*keys)
-    if examples := blocking.orderBy(*keys).take(KEYS_IN_REFUSAL):
-        listed = ", ".join("/".join(map(str, row)) for row in examples)
-        raise AmbiguousMerge(f"Several source rows match one target row on {'/'.join(keys)}, such as {listed}")
-
-
-def _update_matched(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    values = [name for name in target.columns if name not in keys]
-    # Only keys that match nothing can still repeat; collapsing them keeps a hot one out of the join.
-    changes = source.groupBy(*keys).agg(F.first(F.struct(*values)).alias(_NEW))
-    current = F.coalesce(_NEW, F.struct(*values)).alias(_NEW)
+def _repeated_matches(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that both sides hold and at least one repeats, with their number of rows on each."""
+    sides = source.select(*keys, F.lit(True).alias(_STAGED)).union(target.select(*keys, F.lit(False)))
     return (
-        lookup(target, changes, keys)
-        .select(*keys, current)
-        .select(*(name if name in keys else f"{_NEW}.{name}" for name in target.columns))
+        sides.where(not_null(*keys))
+        .groupBy(*keys)
+        .agg(F.count_if(_STAGED).alias(_STAGED), F.count_if(~F.col(_STAGED)).alias(_HELD))
+        .where((F.least(_STAGED, _HELD) > 0) & (F.greatest(_STAGED, _HELD) > 1))
     )

@@ -4,7 +4,7 @@ A window sorts each group in one task. Here a hot group is cut, at sampled rows,
 slice gets its own window, and a small table carries what precedes it across the cuts. Because the cuts follow
 the data, a group is split evenly even if all its rows fall on one day.
 
-``probe`` is a cheaper frame to sample in place of the rows, as in ``ledgerflow.operators.joins``.
+The rows are read three times, so store them first if they are costly to compute.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from ledgerflow.functions.predicates import all_of
-from ledgerflow.operators.skew import KEY_HASH, hot_keys_in_sample, is_small, thin_sample
+from ledgerflow.operators.skew import hot_keys_in_sample, is_small, thin_sample
 
 # Bounds the cuts, and with them the broadcast table of carried values: two rows per cut and one per hot key.
 MAX_CUTS = 20_000
@@ -22,11 +22,9 @@ MAX_CUTS = 20_000
 _SLICE, _SALT, _CARRIED = "_slice", "_salt", "_carried"
 
 
-def with_running_sum(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str, probe: DataFrame | None = None
-) -> DataFrame:
+def with_running_sum(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the group up to this row. Rows tied in ``order`` share one sum."""
-    slice_number = _slice_number(rows if probe is None else probe, keys, order)
+    slice_number = _slice_number(rows, keys, order)
     if slice_number is None:
         return rows.withColumn(name, F.sum(value).over(Window.partitionBy(*keys).orderBy(*order)))
 
@@ -44,12 +42,10 @@ def with_running_sum(
     return _with_carried(summed, carried, keys).select(*rows.columns, total.alias(name))
 
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, probe: DataFrame | None = None
-) -> DataFrame:
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add ``name``: a struct of the ``order`` columns of the group's row before. No two rows may be tied."""
     position = F.struct(*order)
-    slice_number = _slice_number(rows if probe is None else probe, keys, order)
+    slice_number = _slice_number(rows, keys, order)
     if slice_number is None:
         return rows.withColumn(name, F.lag(position).over(Window.partitionBy(*keys).orderBy(*order)))
 
@@ -74,7 +70,7 @@ def _slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         hot = hot_keys_in_sample(sample, keys)
         if not hot:
             return None
-        position = F.struct(hot.key_hash().alias(KEY_HASH), *order)
+        position = F.struct(hot.key_hash().alias("_key_hash"), *order)
         candidates = sample.where(hot.holds_row()).select(position.alias("cut"))
         chosen = candidates.sample(min(1.0, MAX_CUTS / candidates.count()), seed=2)
         listed = [row[0] for row in chosen.select(F.to_json("cut")).orderBy(F.rand(3)).take(MAX_CUTS)]

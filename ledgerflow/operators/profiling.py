@@ -11,6 +11,7 @@ from ledgerflow.functions.predicates import not_null, null_flag
 from ledgerflow.functions.text import digit_shape
 from ledgerflow.operators.cleaning import converted_columns
 from ledgerflow.operators.dedupe import distinct_keys
+from ledgerflow.operators.skew import per_key
 from ledgerflow.specs import Conversion
 
 
@@ -64,12 +65,13 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:
     """The keys of several rows. With one of ``distinct_rows`` they are re-sends; with more, they conflict."""
-    copies = rows.where(not_null(key)).groupBy(*map(column, rows.columns)).agg(F.count("*").alias("_copies"))
-    return (
-        copies.groupBy(column(key).alias("key_value"))
-        .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows"))
-        .where(F.col("row_count") > 1)
-    )
+
+    def count_copies(keyed: DataFrame) -> DataFrame:
+        copies = keyed.groupBy(*map(column, rows.columns)).agg(F.count("*").alias("_copies"))
+        per_value = copies.groupBy(column(key).alias("key_value"))
+        return per_value.agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows"))
+
+    return per_key(rows.where(not_null(key)), [key], count_copies).where(F.col("row_count") > 1)
 
 
 def orphan_counts(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
@@ -77,14 +79,14 @@ def orphan_counts(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
 
     Both sides are reduced to one row per key before they meet.
     """
-    per_key = child.groupBy(key).agg(F.count("*").alias("_rows"))
+    references = child.groupBy(key).agg(F.count("*").alias("_rows"))
     known = distinct_keys(parent, [key]).withColumn("_known", F.lit(True))
     is_orphan = not_null(key) & F.col("_known").isNull()
 
     def rows_where(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("_rows"))), F.lit(0))
 
-    return per_key.join(known, key, "left").agg(
+    return references.join(known, key, "left").agg(
         rows_where(F.lit(True)).alias("child_rows"),
         rows_where(~not_null(key)).alias("null_references"),
         rows_where(is_orphan).alias("orphan_rows"),

@@ -4,47 +4,50 @@ Hot keys are found in a thin sample. The sample decides only where rows are proc
 part, and a result is the same whichever keys are called hot.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from urllib.parse import unquote
+import math
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from ledgerflow.functions.columns import column
-from ledgerflow.sources.filesystem import Location
 
 ROWS_PER_SLICE = "spark.ledgerflow.skew.rowsPerSlice"
 SMALL_INPUT_BYTES = "spark.ledgerflow.skew.smallInputBytes"
 DEFAULTS = {ROWS_PER_SLICE: 25_000, SMALL_INPUT_BYTES: 8 << 20}
 
+# A key is hot from this many slices' worth of rows.
 MIN_SLICES = 4
-MAX_SLICES = 20_000
-# Bounds the broadcast of hot keys. Any further key holds under 1/10,000 of the rows and is processed unsplit.
+# Shared among all hot keys. Beyond it slices grow, which bounds the copies that a split join makes.
+MAX_SLICES = 1 << 16
+# Bounds whatever is broadcast per hot key. Any further key holds under 1/10,000 of the rows and is left unsplit.
 MAX_HOT_KEYS = 10_000
 
-KEY_HASH = "_key_hash"
-_SLICES = "_slices"
+_COPY = "_copy"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of some key columns, by their hash, each with the number of slices it needs."""
+    """The hot values of some key columns. ``hashes`` lists them under the number of slices that each needs."""
 
     fields: Sequence[StructField]
-    slices: dict[int, int]
+    hashes: Mapping[int, list[int]] = field(default_factory=dict)
 
     def __bool__(self) -> bool:
-        return bool(self.slices)
+        return bool(self.hashes)
+
+    @property
+    def keys(self) -> list[str]:
+        return [key.name for key in self.fields]
 
     def key_hash(self) -> Column:
         # Equal keys of different types, such as int and bigint, must hash alike on both sides of a join.
-        return F.xxhash64(*(column(field.name).try_cast(field.dataType) for field in self.fields))
+        return F.xxhash64(*(column(key.name).try_cast(key.dataType) for key in self.fields))
 
     def holds_row(self) -> Column:
-        return self.key_hash().isin(list(self.slices))
+        return self.key_hash().isin([value for values in self.hashes.values() for value in values])
 
     def scatter(self, rows: DataFrame, salt: str) -> DataFrame:
         """Put each row in one of its key's slices, numbered in the column ``salt``.
@@ -52,53 +55,76 @@ class HotKeys:
         The slice follows from the row's input partition. That separates even identical rows and, unlike a
         random number, is the same when a lost task is run again.
         """
-        return self._with_salt(rows, salt, F.spark_partition_id() % F.coalesce(_SLICES, F.lit(1)))
+        return rows.withColumn(salt, F.spark_partition_id() % self._slices())
 
     def replicate(self, rows: DataFrame, salt: str) -> DataFrame:
         """Copy each row into every one of its key's slices."""
-        return self._with_salt(rows, salt, F.explode(F.sequence(F.lit(0), F.coalesce(_SLICES, F.lit(1)) - 1)))
+        return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), self._slices() - 1)))
 
-    def _with_salt(self, rows: DataFrame, salt: str, value: Column) -> DataFrame:
-        listed = {KEY_HASH: pa.array(self.slices, pa.int64()), _SLICES: pa.array(self.slices.values(), pa.int32())}
-        slices = F.broadcast(rows.sparkSession.createDataFrame(pa.table(listed)))
-        return (
-            rows.join(slices, self.key_hash() == F.col(KEY_HASH), "left")
-            .withColumn(salt, value)
-            .drop(KEY_HASH, _SLICES)
-        )
+    def _slices(self) -> Column:
+        needed = (F.when(self.key_hash().isin(values), slices) for slices, values in self.hashes.items())
+        return F.coalesce(*needed, F.lit(1))
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """The keys, null included, that hold several slices' worth of rows. Costs one scan of the key columns."""
     if is_small(rows):
-        return HotKeys([rows.schema[key] for key in keys], {})
+        return HotKeys([rows.schema[key] for key in keys])
     return hot_keys_in_sample(thin_sample(rows.select(*keys)), keys)
 
 
+def per_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    work: Callable[[DataFrame], DataFrame],
+    hot_work: Callable[[DataFrame, HotKeys], DataFrame] | None = None,
+) -> DataFrame:
+    """Apply ``work``, which treats the rows of each key on their own, with one shuffle for all its steps.
+
+    Ordinary keys are brought together first, so the aggregates, windows and joins of ``work`` find their rows
+    in place. The rows of hot keys are never brought together. They go to ``hot_work`` or, if ``work`` starts
+    with aggregates that shrink any group, through ``work`` with its own finer shuffles.
+    """
+    hot = find_hot_keys(rows, keys)
+    if not hot:
+        return work(rows.repartition(*keys))
+    ordinary, busy = rows.where(~hot.holds_row()).repartition(*keys), rows.where(hot.holds_row())
+    return work(ordinary).unionByName(work(busy) if hot_work is None else hot_work(busy, hot))
+
+
+def repeat_rows(rows: DataFrame, times: str, total: int) -> DataFrame:
+    """Each row as often as its positive column ``times`` says, without that column.
+
+    ``total`` is about the sum of ``times``. It sets how many tasks share the copies, even those of one row.
+    """
+    run = MIN_SLICES * _setting(rows, ROWS_PER_SLICE)
+    if total > run:
+        runs = rows.withColumn(times, F.explode(F.sequence(times, F.lit(1), F.lit(-run))))
+        rows = runs.withColumn(times, F.least(times, F.lit(run))).repartition(min(math.ceil(total / run), MAX_SLICES))
+    return rows.withColumn(_COPY, F.explode(F.sequence(F.lit(1), times))).drop(times, _COPY)
+
+
 def thin_sample(rows: DataFrame) -> DataFrame:
     """About one row for each slice's worth."""
     return rows.sample(1 / _setting(rows, ROWS_PER_SLICE), seed=1)
 
 
 def hot_keys_in_sample(sample: DataFrame, keys: Sequence[str]) -> HotKeys:
-    busiest = (
-        sample.groupBy(F.xxhash64(*keys).alias(KEY_HASH))
-        .count()
-        .where(F.col("count") >= MIN_SLICES)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
-    )
-    return HotKeys([sample.schema[key] for key in keys], {key: min(seen, MAX_SLICES) for key, seen in busiest})
+    counts = sample.groupBy(F.xxhash64(*keys)).count().where(F.col("count") >= MIN_SLICES)
+    busiest = counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    sampled_per_slice = max(1, sum(seen for _, seen in busiest) / MAX_SLICES)
+    hashes: dict[int, list[int]] = {}
+    for key_hash, seen in busiest:
+        # Powers of two keep the classes few, so a row finds its number of slices in a few set lookups.
+        hashes.setdefault(2 ** max(1, math.ceil(math.log2(seen / sampled_per_slice))), []).append(key_hash)
+    return HotKeys([sample.schema[key] for key in keys], hashes)
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` come from files so small that no key in them can overload a task."""
-    files, room = rows.inputFiles(), _setting(rows, SMALL_INPUT_BYTES)
-    for path in files:
-        room -= Location(rows.sparkSession, unquote(path)).size()
-        if room < 0:
-            return False
-    return bool(files)
+    """Whether all that ``rows`` read is small enough for one task. A source of unknown size is not."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(sources.apply(index).computeStats().sizeInBytes() for index in range(sources.size()))
+    return size < _setting(rows, SMALL_INPUT_BYTES)
 
 
 def _setting(rows: DataFrame, name: str) -> int:

@@ -5,10 +5,14 @@ Pass a decimal column for totals that do not depend on the order of addition.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.joins import lookup
+from ledgerflow.functions.predicates import not_null
+from ledgerflow.operators.joins import lookup, spread
+from ledgerflow.operators.skew import find_hot_keys
+
+_WHOLE = "_whole"
 
 
 def sum_by(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
@@ -16,11 +20,27 @@ def sum_by(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataF
     return rows.groupBy(*keys).agg(F.sum(value).alias(name))
 
 
-def with_group_total(
-    rows: DataFrame, keys: Sequence[str], value: str, name: str, how: str = "left", probe: DataFrame | None = None
-) -> DataFrame:
+def with_group_total(rows: DataFrame, keys: Sequence[str], value: str, name: str, how: str = "left") -> DataFrame:
     """Give each row its key's total. Rows with a null key get none, or with ``how="inner"`` are dropped.
 
     A window would need a key's rows in one task; an aggregate and a split join do not.
     """
-    return lookup(rows, sum_by(rows, keys, value, name), keys, how, probe)
+    return lookup(rows, sum_by(rows, keys, value, name), keys, how)
+
+
+def pair_with_total(left: DataFrame, right: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Every pair of rows with equal keys, and last the key's total of ``value`` over the ``left`` rows alone.
+
+    Each side is shuffled once: the total is a window over the rows that the join brings together anyway. A hot
+    key is spread over slices, so its total is aggregated apart and broadcast, at one row per hot key.
+    """
+    left, right = left.where(not_null(*keys)), right.where(not_null(*keys))
+    hot = find_hot_keys(left, keys)
+    grid = spread(left, right, hot, find_hot_keys(right, keys))
+    summed = grid.left.withColumn(name, F.sum(value).over(Window.partitionBy(*grid.on)))
+    pairs = grid._replace(left=summed).join("inner")
+    details = [other for other in pairs.columns if other != name]
+    if not hot:
+        return pairs.select(*details, name)
+    whole = sum_by(left.where(hot.holds_row()), keys, value, _WHOLE)
+    return pairs.join(F.broadcast(whole), list(keys), "left").select(*details, F.coalesce(_WHOLE, name).alias(name))

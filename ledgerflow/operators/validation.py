@@ -10,13 +10,42 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.predicates import all_of, not_null
 from ledgerflow.operators.dedupe import distinct_keys
-from ledgerflow.operators.joins import lookup, matching, unmatched
-from ledgerflow.sources.scratch import materialize
+from ledgerflow.operators.joins import lookup, matching, sized, unmatched
+from ledgerflow.operators.schemas import conform
 
 # A key with more target rows than this is compared by counting values instead of pairing rows.
 MAX_PAIRED_TARGET_ROWS = 16
 
-_HELD, _COUNT, _PAIRS = "_held", "_count", "compared_pairs"
+_STAGED, _HELD, _COUNT, _CHECKSUM, _PAIRS = "_staged", "_held", "_count", "_checksum", "compared_pairs"
+
+
+def check_merged(staged: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row with the counts of ``check_inserted``, and ``stale_keys``: present ones whose rows are not all equal.
+
+    This is the check to run after every merge. It scans each side once and shuffles only keys and 64-bit
+    checksums of the values; ``check_updated`` then tells which columns differ.
+    """
+    values = [F.col(name) for name in target.columns if name not in keys]
+    # The hash skips nulls, so without the flags a value could move to an empty neighbour unnoticed.
+    checksum = F.xxhash64(*keys, *values, *(value.isNull() for value in values)).alias(_CHECKSUM)
+    offered = conform(staged, target.schema).select(*keys, checksum, F.lit(True).alias(_STAGED))
+    groups = (
+        offered.union(target.select(*keys, checksum, F.lit(False)))
+        .groupBy(*keys)
+        .agg(
+            F.count_if(_STAGED).alias(_STAGED),
+            F.bool_or(~F.col(_STAGED)).alias(_HELD),
+            (F.min(_CHECKSUM) != F.max(_CHECKSUM)).alias("_differs"),
+        )
+        .where(F.col(_STAGED) > 0)
+    )
+    present = not_null(*keys) & F.col(_HELD)
+    return groups.agg(
+        F.count_if(present).alias("present_keys"),
+        F.count_if(not_null(*keys) & ~F.col(_HELD)).alias("missing_keys"),
+        _total(F.when(~not_null(*keys), F.col(_STAGED))).alias("null_key_rows"),
+        F.count_if(present & F.col("_differs")).alias("stale_keys"),
+    )
 
 
 def check_inserted(staged: DataFrame, target: DataFrame, keys: Sequence[str], batch: Sequence[str] = ()) -> DataFrame:
@@ -44,12 +73,13 @@ def check_updated(staged: DataFrame, target: DataFrame, keys: Sequence[str], bat
     Null equals null and NaN equals NaN. The work stays linear however often a key repeats on both sides.
     """
     values = [name for name in target.columns if name not in keys]
-    crowded = target.where(not_null(*keys)).groupBy(*keys).count().where(F.col("count") > MAX_PAIRED_TARGET_ROWS)
+    sizes = target.where(not_null(*keys)).groupBy(*keys).agg(F.count("*").alias(_HELD))
+    crowded = sized(sizes.where(F.col(_HELD) > MAX_PAIRED_TARGET_ROWS), "crowded-keys")
     if crowded.isEmpty():
         return _compare_pairs(staged, target, keys, batch, values)
-    crowded = materialize(crowded, "crowded-keys")
-    paired = _compare_pairs(staged, unmatched(target, crowded, keys), keys, batch, values)
-    counted = _compare_counts(matching(staged, crowded, keys), matching(target, crowded, keys), keys, batch, values)
+    paired = _compare_pairs(unmatched(staged, crowded, keys), unmatched(target, crowded, keys), keys, batch, values)
+    with_sizes = lookup(staged, crowded, keys, "inner")
+    counted = _compare_counts(with_sizes, matching(target, crowded, keys), keys, batch, values)
     return (
         paired.unionByName(counted)
         .groupBy(*batch, "column_name")
@@ -72,8 +102,7 @@ def _compare_counts(
     staged: DataFrame, target: DataFrame, keys: Sequence[str], batch: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
     """A staged cell is paired with all its key's target rows, and differs from all but those with its value."""
-    sizes = target.groupBy(*keys).agg(F.count("*").alias(_HELD))
-    offered = _cell_counts(lookup(staged, sizes, keys, "inner"), [*batch, *keys, _HELD], values).alias("offered")
+    offered = _cell_counts(staged, [*batch, *keys, _HELD], values).alias("offered")
     held = _cell_counts(target, keys, values).alias("held")
     same_cell = all_of(F.col(f"offered.{name}") == F.col(f"held.{name}") for name in (*keys, "column_name", "cell"))
     others = F.col(_HELD) - F.coalesce(f"held.{_COUNT}", F.lit(0))

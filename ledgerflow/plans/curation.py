@@ -13,6 +13,7 @@ from ledgerflow.layouts import LAYOUT_A
 from ledgerflow.operators.cleaning import KEPT, OUTCOME, convert_temporal, curate, triage
 from ledgerflow.session import run_together
 from ledgerflow.sources.csv import read_csv
+from ledgerflow.sources.scratch import materialize
 from ledgerflow.sources.tables import Namespace, Table
 from ledgerflow.specs import Conversion, TableSpec
 
@@ -100,7 +101,7 @@ def load_with_quarantine(raw: DataFrame, spec: TableSpec, curated: Namespace) ->
 
     The rejects are stored first, so that no load loses rows without a trace. Returns (kept, rejected) as stored.
     """
-    judged, is_kept = triage(raw, spec), F.col(OUTCOME) == KEPT
+    judged, is_kept = materialize(triage(raw, spec), "judged-rows"), F.col(OUTCOME) == KEPT
     rejected = curated.quarantine(spec.name).append(judged.where(~is_kept))
     kept = curated.table(spec.name).replace(convert_temporal(judged.where(is_kept).drop(OUTCOME), spec.conversions))
     return kept, rejected

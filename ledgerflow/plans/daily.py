@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame
 
 from ledgerflow.analytics.balances import staging_rows
 from ledgerflow.layouts import BY_CUSTOMER, TARGET_NAME, TARGET_SCHEMA
-from ledgerflow.operators.validation import check_inserted, check_updated
+from ledgerflow.operators.validation import check_merged, check_updated
 from ledgerflow.plans.gold import read_curated
 from ledgerflow.plans.merging import merge_into
-from ledgerflow.session import run_together
 from ledgerflow.sources.staging import StagingArea
 from ledgerflow.sources.tables import Namespace
 
@@ -36,26 +35,21 @@ def run_daily(
     target.create_if_absent(TARGET_SCHEMA)
     staging_name = StagingArea(warehouse, target_name).stage(staging_rows(*read_curated(curated), keys), at)
     staged = warehouse.table(staging_name).read()
-    merged = merge_into(target, staged, keys, unique_source=True)
+    merged = merge_into(target, staged, keys)
     validate_merge(staged, merged, keys)
     return merged
 
 
 def validate_merge(staged: DataFrame, target: DataFrame, keys: tuple[str, ...] = BY_CUSTOMER) -> int:
     """Return the number of staged keys, if all are in the target with the staged values. Else raise."""
-    inserted, stale_columns = run_together(
-        staged.sparkSession,
-        [
-            lambda: check_inserted(staged, target, keys).first(),
-            lambda: check_updated(staged, target, keys).where("mismatches > 0").collect(),
-        ],
-    )
-    if not inserted.passed:
+    found = check_merged(staged, target, keys).first()
+    if found.missing_keys or found.null_key_rows:
         raise ValidationFailed(
-            f"{inserted.missing_keys} staged keys are not in the target, and {inserted.null_key_rows} rows have none"
+            f"{found.missing_keys} staged keys are not in the target, and {found.null_key_rows} staged rows have no key"
         )
-    if stale_columns:
+    if found.stale_keys:
+        stale_columns = check_updated(staged, target, keys).where("mismatches > 0").collect()
         listed = ", ".join(f"{row.column_name} ({row.mismatches} rows)" for row in stale_columns)
         raise ValidationFailed(f"The target does not carry the staged values of {listed}")
-    log.info("All %d staged keys are in the target with their values", inserted.present_keys)
-    return inserted.present_keys
+    log.info("All %d staged keys are in the target with their values", found.present_keys)
+    return found.present_keys

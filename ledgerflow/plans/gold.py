@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from ledgerflow.analytics import balances
 from ledgerflow.layouts import ACCOUNTS, BY_CUSTOMER, CUSTOMERS
-from ledgerflow.operators.joins import matching, unmatched
+from ledgerflow.operators.joins import matching, sized, unmatched
 from ledgerflow.operators.merge import upsert
 from ledgerflow.sources.scratch import materialize
 from ledgerflow.sources.tables import Namespace, Table
@@ -37,12 +37,11 @@ def refresh_account_totals(totals: Table, accounts: DataFrame, customers: DataFr
     ``accounts`` is the table that the totals were built from, and ``changes`` has one row per new or changed
     account. The result equals a full rebuild from the merged accounts.
     """
-    changes = materialize(changes, "account-changes")
     owners = matching(accounts, changes, ["account_id"]).unionByName(changes).select(*BY_CUSTOMER)
     touched = materialize(owners.distinct(), "touched-customers")
 
-    merged = upsert(matching(accounts, touched, BY_CUSTOMER), changes, ["account_id"], unique_source=True)
-    fresh = balances.account_totals(materialize(merged, "touched-accounts"), customers)
+    merged = upsert(matching(accounts, touched, BY_CUSTOMER), changes, ["account_id"])
+    fresh = balances.account_totals(sized(merged, "touched-accounts"), customers)
     return totals.replace(unmatched(totals.read(), touched, BY_CUSTOMER).unionByName(fresh))
 
 

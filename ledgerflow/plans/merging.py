@@ -6,33 +6,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ledgerflow.layouts import BY_CUSTOMER
-from ledgerflow.operators.batches import set_aside_rows, winning_rows
+from ledgerflow.operators.batches import Backlog
 from ledgerflow.operators.merge import upsert
 from ledgerflow.session import run_together
-from ledgerflow.sources.scratch import materialize
 from ledgerflow.sources.tables import Namespace, Table
 
 log = logging.getLogger(__name__)
 
 
-def merge_into(
-    table: Table,
-    source: DataFrame,
-    keys: Sequence[str],
-    update: bool = True,
-    insert: bool = True,
-    unique_source: bool = False,
-    label: str | None = None,
-) -> DataFrame:
+def merge_into(table: Table, source: DataFrame, keys: Sequence[str], label: str | None = None) -> DataFrame:
     """Merge ``source`` into a table, or store it as the first load if there is none. Returns the stored table.
 
-    Raises ``SchemaMismatch`` or ``AmbiguousMerge`` before anything is written.
+    Raises ``SchemaMismatch`` or ``AmbiguousMerge`` before the table is written.
     """
-    if not table.exists():
-        log.info("Creating %s from its first load", table.path)
-        return table.replace(source if insert else source.limit(0), label)
-    log.info("Merging into %s on %s", table.path, ", ".join(keys))
-    return table.replace(upsert(table.read(), source, keys, update, insert, unique_source), label)
+    return table.replace(_merged(table, source, keys), label)
 
 
 def merge_staging_table(
@@ -62,11 +49,20 @@ def merge_batches(
     Rows without a key, and rows whose batch disagrees on their key, go to the table's quarantine instead of
     stopping the merge. They are stored first, so a merged table always has its rejects on record.
     """
-    winners, _ = run_together(
+    table, backlog = namespace.table(name), Backlog(rows, keys, batch)
+    merged, _ = run_together(
         namespace.spark,
         [
-            lambda: materialize(winning_rows(rows, keys, batch), "winning-rows"),
-            lambda: namespace.quarantine(name).append(set_aside_rows(rows, keys, batch), label),
+            lambda: _merged(table, backlog.winners(), keys),
+            lambda: namespace.quarantine(name).append(backlog.set_aside(), label),
         ],
     )
-    return merge_into(namespace.table(name), winners, keys, unique_source=True, label=label)
+    return table.replace(merged, label)
+
+
+def _merged(table: Table, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    if not table.exists():
+        log.info("Creating %s from its first load", table.path)
+        return source
+    log.info("Merging into %s on %s", table.path, ", ".join(keys))
+    return upsert(table.read(), source, keys)

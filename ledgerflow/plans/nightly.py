@@ -99,7 +99,7 @@ class NightlyRun:
         table.replace(staging_rows_from_gold(self.output("gold")), self.label)
 
     def _merge(self, table: Table) -> None:
-        merge_into(table, self.output("staging"), BY_CUSTOMER, unique_source=True, label=self.label)
+        merge_into(table, self.output("staging"), BY_CUSTOMER, self.label)
 
     def _validate(self, table: Table) -> None:
         checked = validate_merge(self.output("staging"), self.output("target"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.analytics import balances
 from ledgerflow.layouts import ACCOUNTS, B_ACCOUNTS, B_CUSTOMERS, BY_CUSTOMER, CUSTOMERS
-from ledgerflow.operators.batches import winning_rows
+from ledgerflow.operators.batches import Backlog
 from ledgerflow.operators.joins import lookup, pair
 from ledgerflow.operators.rows import require
 from ledgerflow.operators.totals import with_group_total
@@ -49,7 +49,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     totals.replace(balances.account_totals(accounts, customers))
 
     updates = require(work.bank.account_updates(), ACCOUNTS.required).select(*accounts.columns, "batch_date")
-    changes = winning_rows(updates, [ACCOUNTS.key], ["batch_date"])
+    changes = Backlog(updates, [ACCOUNTS.key], ["batch_date"]).winners()
     return gold.refresh_account_totals(totals, accounts, customers, changes)
 
 

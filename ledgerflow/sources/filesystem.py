@@ -1,5 +1,8 @@
 """The few folder operations that DataFrames lack, on any file system that Spark can read."""
 
+import re
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -18,16 +21,21 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path)
 
-    def size(self) -> int:
-        """The length of a file in bytes."""
-        return self._files.getFileStatus(self._hadoop_path).getLen()
-
-    def entries(self) -> list[str]:
-        """The sorted names in a folder, without those that Spark treats as hidden. A file lists itself."""
+    def entries(self) -> Iterator[str]:
+        """The names in a folder, without those that Spark treats as hidden. A file lists itself."""
         if not self.exists():
-            return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._hadoop_path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+            return
+        listing = self._files.listStatusIterator(self._hadoop_path)
+        while listing.hasNext():
+            name = listing.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                yield name
+
+    def glob(self, pattern: str) -> list[str]:
+        """The sorted names in a folder that fit a glob pattern. The others, however many, stay in the JVM."""
+        literal = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", self.path)
+        found = self._files.globStatus(Location(self.spark, f"{literal}/{pattern}")._hadoop_path)
+        return sorted(status.getPath().getName() for status in found or ())
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._hadoop_path)

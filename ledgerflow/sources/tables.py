@@ -47,7 +47,7 @@ class _NumberedFolders:
                 yield f"{self.path}/{version[0]}"
 
     def _versions(self) -> list[re.Match]:
-        return [match for match in map(_VERSION.fullmatch, self.location.entries()) if match]
+        return [match for match in map(_VERSION.fullmatch, self.location.glob("v[0-9]*")) if match]
 
     def _next_folder(self, label: str | None = None) -> Location:
         number = max((int(version["number"]) for version in self._versions()), default=0) + 1
