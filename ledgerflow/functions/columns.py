@@ -1,4 +1,4 @@
-"""Naming columns."""
+"""Naming and computing columns."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,3 +9,11 @@ ColumnOrName = Column | str
 def column(name: ColumnOrName) -> Column:
     """The column of exactly this name, even if it holds dots or backticks. A column passes through."""
     return F.col("`" + name.replace("`", "``") + "`") if isinstance(name, str) else name
+
+
+def once(value: Column) -> Column:
+    """A costly value, to be selected as a column of its own and computed once per row.
+
+    Spark copies a plain projection into every filter that uses it, but it does not copy a generator.
+    """
+    return F.explode(F.array(value))

@@ -6,14 +6,14 @@ account type, so a short history gives cautious scores. Scores are log-likelihoo
 further point is about 2.7 times rarer.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.predicates import is_finite, not_null
 from ledgerflow.functions.temporal import parse_timestamp, utc_hour
 from ledgerflow.functions.text import normalized
-from ledgerflow.operators.joins import lookup
-from ledgerflow.session import run_together
+from ledgerflow.operators.joins import lookup, sized
+from ledgerflow.operators.skew import HotKeys, per_key
 from ledgerflow.sources.scratch import materialize
 
 IMAGINED_TRANSACTIONS = 10.0
@@ -36,18 +36,16 @@ def anomaly_scores(raw_transactions: DataFrame, raw_accounts: DataFrame) -> Data
     names the largest. An unreadable time or a missing description scores 0 in its part.
     """
     facts = materialize(_facts(raw_transactions), "transactions")
-    habits, visits = run_together(
-        facts.sparkSession,
-        [
-            lambda: materialize(_habits(facts, raw_accounts), "habits"),
-            lambda: materialize(_merchant_familiarity(facts), "visits"),
-        ],
+    familiar = _with_familiarity(facts).withColumns(
+        {
+            "direction": (F.col("amount") > 0).cast("int"),
+            "size": F.log1p(F.abs("amount")),
+            "band": (utc_hour("transaction_date") / HOURS_PER_BAND).cast("int"),
+        }
     )
-    usual = F.sum(F.col("visits") * F.col("familiarity")) / F.sum("visits")
-    profiles = lookup(habits, _peer_habits(habits), ["peers"], "inner").join(
-        visits.groupBy("account_id").agg(usual.alias("usual_familiarity")), "account_id", "left"
-    )
-    rows = lookup(lookup(facts, visits, ["account_id", "merchant"]), profiles, ["account_id"], probe=facts)
+    habits = materialize(_habits(familiar, raw_accounts), "habits")
+    profiles = lookup(habits, sized(_peer_habits(habits), "peer-habits"), ["peers"], "inner")
+    rows = lookup(familiar, profiles, ["account_id"], probe=facts)
 
     surprises = (_amount_surprise(), _time_surprise(), F.col("usual_familiarity") - F.col("familiarity"))
     scores = [F.greatest(score, F.lit(0.0)).alias(f"{part}_score") for part, score in zip(_PARTS, surprises)]
@@ -64,22 +62,45 @@ def merchant_name(description: str) -> Column:
 
 
 def _facts(raw: DataFrame) -> DataFrame:
-    usable = raw.where(not_null("transaction_id", "account_id") & is_finite("amount")).distinct()
-    timed = usable.withColumn("transaction_date", parse_timestamp("transaction_date"))
-    return timed.select(
-        "transaction_id",
-        "account_id",
-        "transaction_date",
-        "amount",
-        merchant_name("description").alias("merchant"),
-        (F.col("amount") > 0).cast("int").alias("direction"),
-        F.log1p(F.abs("amount")).alias("size"),
-        (utc_hour("transaction_date") / HOURS_PER_BAND).cast("int").alias("band"),
-    )
+    """The distinct transactions with their merchant, and the number of their account's ``visits`` to it.
+
+    Ordinary accounts come out together, so that later aggregates by account shrink before they shuffle.
+    """
+    visit = ["account_id", "merchant"]
+
+    def described(rows: DataFrame) -> DataFrame:
+        timed = rows.distinct().withColumn("transaction_date", parse_timestamp("transaction_date"))
+        return timed.select(
+            "transaction_id",
+            "account_id",
+            "transaction_date",
+            "amount",
+            merchant_name("description").alias("merchant"),
+        )
+
+    def whole(rows: DataFrame) -> DataFrame:
+        return described(rows).withColumn("visits", F.count("*").over(Window.partitionBy(*visit)))
+
+    def by_join(rows: DataFrame, _: HotKeys) -> DataFrame:
+        busy = materialize(described(rows), "busy-accounts")
+        return lookup(busy, sized(busy.groupBy(*visit).agg(F.count("*").alias("visits")), "visits"), visit)
+
+    usable = raw.where(not_null("transaction_id", "account_id") & is_finite("amount"))
+    return per_key(usable, ["account_id"], whole, by_join)
+
+
+def _with_familiarity(facts: DataFrame) -> DataFrame:
+    """Add the log of the account's other visits to the merchant, real and imagined."""
+    # The transactions of one account at one merchant add up to one patron.
+    patrons = facts.where(not_null("merchant")).groupBy("merchant").agg(F.sum(1 / F.col("visits")).alias("patrons"))
+    patrons = materialize(patrons, "merchants")
+    popularity = F.col("patrons") / F.lit(patrons.agg(F.sum("patrons")).first()[0])
+    familiarity = F.log(F.col("visits") - 1 + IMAGINED_TRANSACTIONS * popularity)
+    return lookup(facts, patrons, ["merchant"]).withColumn("familiarity", familiarity).drop("visits", "patrons")
 
 
 def _habits(facts: DataFrame, raw_accounts: DataFrame) -> DataFrame:
-    """Per account: its peers, the moments of its log amounts in each direction, and its counts by time of day."""
+    """Per account: its peers, the moments of its log amounts, its counts by time of day and its usual familiarity."""
 
     def moments(direction: int) -> Column:
         size = F.when(F.col("direction") == direction, F.col("size"))
@@ -89,6 +110,7 @@ def _habits(facts: DataFrame, raw_accounts: DataFrame) -> DataFrame:
         F.array(*map(moments, _DIRECTIONS)).alias("sizes"),
         F.array(*(F.count_if(F.col("band") == band) for band in _BANDS)).alias("bands"),
         F.count("band").alias("timed"),
+        F.avg("familiarity").alias("usual_familiarity"),
     )
     types = raw_accounts.groupBy("account_id").agg(F.min(normalized("account_type")).alias("peers"))
     return habits.join(types, "account_id", "left").fillna({"peers": "unknown"})
@@ -111,16 +133,6 @@ def _peer_habits(habits: DataFrame) -> DataFrame:
     )
 
 
-def _merchant_familiarity(facts: DataFrame) -> DataFrame:
-    """Per account and merchant: its visits, and the log of its other visits, real and imagined."""
-    visits = facts.where(not_null("merchant")).groupBy("account_id", "merchant").agg(F.count("*").alias("visits"))
-    patrons = visits.groupBy("merchant").agg(F.count("*").alias("patrons"))
-    popularity = F.col("patrons") / patrons.agg(F.sum("patrons")).scalar()
-    familiarity = F.log(F.col("visits") - 1 + IMAGINED_TRANSACTIONS * popularity).alias("familiarity")
-    known = lookup(visits, patrons, ["merchant"], "inner", probe=facts)
-    return known.select("account_id", "merchant", "visits", familiarity)
-
-
 def _amount_surprise() -> Column:
     own, peers, size = F.col("sizes")[F.col("direction")], F.col("peer_sizes")[F.col("direction")], F.col("size")
     others = own["count"] - 1 + IMAGINED_TRANSACTIONS

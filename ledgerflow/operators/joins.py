@@ -1,7 +1,8 @@
 """Equi-joins that split hot keys.
 
-Each returns what the plain join would: null matches nothing, and the keys come once, first. Without hot keys it
-is the plain join, and Spark chooses whether to broadcast from the sizes it measures.
+Each returns what the plain join would: null matches nothing, and the keys come once, first. A right side that
+is read from small files is broadcast, which leaves the left rows where they are, hot or not. Otherwise the hot
+keys are salted, and without any it is the plain join.
 
 Looking for hot keys evaluates a side once more. When that side is costly, pass as ``probe`` a cheaper frame
 with the same keys, such as the table before it was de-duplicated.
@@ -46,13 +47,10 @@ def spread(left: DataFrame, right: DataFrame, left_hot: HotKeys, right_hot: HotK
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", probe: DataFrame | None = None
 ) -> DataFrame:
-    """Join ``rows``, where one key may dominate, to a ``table`` with few rows per key.
-
-    A table read from small files is broadcast, which leaves the rows where they are, hot or not.
-    """
+    """Join ``rows``, where one key may dominate, to a ``table`` with few rows per key."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
-    if is_small(table):
+    if _can_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     return spread(rows, table, find_hot_keys(rows if probe is None else probe, keys)).join(how)
 
@@ -76,6 +74,8 @@ def pair(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A pairing cannot be a {how} join")
+    if _can_broadcast(right):
+        return left.join(F.broadcast(right), list(keys), how)
     left_hot = find_hot_keys(left if left_probe is None else left_probe, keys)
     right_hot = find_hot_keys((right if right_probe is None else right_probe).where(not_null(*keys)), keys)
     grid = spread(left, right, left_hot, right_hot)
@@ -95,3 +95,9 @@ def matching(rows: DataFrame, other: DataFrame, keys: Sequence[str], probe: Data
 def unmatched(rows: DataFrame, other: DataFrame, keys: Sequence[str], probe: DataFrame | None = None) -> DataFrame:
     """The ``rows`` whose key is null or does not occur in ``other``, with their columns in place."""
     return lookup(rows, other.select(*keys).distinct(), keys, "left_anti", probe).select(*rows.columns)
+
+
+def _can_broadcast(table: DataFrame) -> bool:
+    """Whether the table's files are small, in a session that has not turned broadcasts off."""
+    turned_off = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return not turned_off and is_small(table)

@@ -1,43 +1,46 @@
 """Running sums and previous rows, for groups of any size.
 
-A window sorts each group in one task. Here a hot group is cut, at sampled rows, into consecutive slices. Each
+A window sorts each group in one task. Here the groups are cut, at sampled rows, into consecutive slices. Each
 slice gets its own window, and a small table carries what precedes it across the cuts. Because the cuts follow
-the data, a group is split evenly even if all its rows fall on one day.
+the data, a group is split evenly even if all its rows fall on one day. Any cuts give the same result.
 
-The rows are read three times, so store them first if they are costly to compute.
+The rows are read several times, so store them first if they are costly to compute.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from ledgerflow.functions.columns import once
 from ledgerflow.functions.predicates import all_of
-from ledgerflow.operators.skew import hot_keys_in_sample, is_small, thin_sample
+from ledgerflow.operators.skew import MIN_SLICES, rows_per_slice
 
-# Bounds the cuts, and with them the broadcast table of carried values: two rows per cut and one per hot key.
-MAX_CUTS = 20_000
+# Bounds the cuts, and with them the broadcast table of carried values, which has at most three rows per cut.
+MAX_CUTS = 40_000
+SLICES_PER_TASK = 2
 
-_SLICE, _SALT, _CARRIED = "_slice", "_salt", "_carried"
+_POSITION, _GROUP, _SLICE, _SALT, _CARRIED = "_position", "_group", "_slice", "_salt", "_carried"
 
 
 def with_running_sum(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the group up to this row. Rows tied in ``order`` share one sum."""
-    slice_number = _slice_number(rows, keys, order)
-    if slice_number is None:
+    sliced, cuts = _cut_into_slices(rows, keys, order)
+    if not cuts:
         return rows.withColumn(name, F.sum(value).over(Window.partitionBy(*keys).orderBy(*order)))
 
     # The rows tied with a cut need no order among themselves, so however many they are, they can stay apart.
     tied = F.col(_SLICE) % 2 == 1
-    sliced = rows.withColumn(_SLICE, slice_number)
     slices = Window.partitionBy(*keys).orderBy(_SLICE)
     before = F.sum(value).over(slices.rowsBetween(Window.unboundedPreceding, -1))
     carried = _per_slice(sliced, keys, F.sum(value).alias(value)).withColumn(
         _CARRIED, F.when(tied, F.sum(value).over(slices)).otherwise(before)
     )
     within = F.when(~tied, F.sum(value).over(Window.partitionBy(*keys, _SLICE, _SALT).orderBy(*order)))
-    summed = sliced.withColumn(_SALT, F.when(tied, F.spark_partition_id())).withColumn(name, within)
+    salted = sliced.withColumn(_SALT, F.when(tied, F.spark_partition_id()))
+    summed = _keep_apart(salted, cuts, *keys, _SLICE, _SALT).withColumn(name, within)
     total = F.coalesce(F.col(_CARRIED) + F.col(name), _CARRIED, name)
     return _with_carried(summed, carried, keys).select(*rows.columns, total.alias(name))
 
@@ -45,47 +48,54 @@ def with_running_sum(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add ``name``: a struct of the ``order`` columns of the group's row before. No two rows may be tied."""
     position = F.struct(*order)
-    slice_number = _slice_number(rows, keys, order)
-    if slice_number is None:
+    sliced, cuts = _cut_into_slices(rows, keys, order)
+    if not cuts:
         return rows.withColumn(name, F.lag(position).over(Window.partitionBy(*keys).orderBy(*order)))
 
-    sliced = rows.withColumn(_SLICE, slice_number)
     carried = _per_slice(sliced, keys, F.max(position).alias(name)).withColumn(
         _CARRIED, F.lag(name).over(Window.partitionBy(*keys).orderBy(_SLICE))
     )
-    lagged = sliced.withColumn(name, F.lag(position).over(Window.partitionBy(*keys, _SLICE).orderBy(*order)))
+    within = F.lag(position).over(Window.partitionBy(*keys, _SLICE).orderBy(*order))
+    lagged = _keep_apart(sliced, cuts, *keys, _SLICE).withColumn(name, within)
     return _with_carried(lagged, carried, keys).select(*rows.columns, F.coalesce(name, _CARRIED).alias(name))
 
 
-def _slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
-    """Each row's slice, or None when no group is hot.
+def _cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, int]:
+    """The rows with their slice, and the number of cuts, which is 0 if one task can take all the rows."""
+    total, slice_size = rows.count(), rows_per_slice(rows)
+    if total < MIN_SLICES * slice_size:
+        return rows, 0
+    placed = rows.withColumn(_POSITION, F.struct(F.xxhash64(*keys).alias(_GROUP), *order))
+    sample = placed.select(_POSITION).sample(min(1 / slice_size, MAX_CUTS / 2 / total), seed=2)
+    listed = [row[0] for row in sample.orderBy(_POSITION).select(F.to_json(_POSITION)).take(MAX_CUTS)]
+    # As JSON the cuts are one constant of the plan, instead of an expression with a node for every value.
+    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(listed)}]"), ArrayType(sample.schema[0].dataType)))
+    return placed.withColumn(_SLICE, once(_slice_number(cuts, len(listed)))).drop(_POSITION), len(listed)
 
-    Ordinary groups are whole in slice 0. In a hot group the number is positive and rises with ``order``; it is
-    odd for the rows tied with a cut and even for those between two cuts.
+
+def _slice_number(cuts: Column, count: int) -> Column:
+    """A row's slice, by binary search among the sorted ``cuts``.
+
+    A group without a cut is whole in slice 0. In the others the number is positive and rises with the order;
+    it is odd for the rows tied with a cut and even for those between two cuts.
     """
-    if is_small(rows):
-        return None
-    sample = thin_sample(rows.select(*keys, *order)).persist()
-    try:
-        hot = hot_keys_in_sample(sample, keys)
-        if not hot:
-            return None
-        position = F.struct(hot.key_hash().alias("_key_hash"), *order)
-        candidates = sample.where(hot.holds_row()).select(position.alias("cut"))
-        chosen = candidates.sample(min(1.0, MAX_CUTS / candidates.count()), seed=2)
-        listed = [row[0] for row in chosen.select(F.to_json("cut")).orderBy(F.rand(3)).take(MAX_CUTS)]
-    finally:
-        sample.unpersist()
-
-    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(listed)}]"), ArrayType(candidates.schema["cut"].dataType)))
-    halving = F.lit([1 << bit for bit in reversed(range(len(listed).bit_length()))])
-    by_binary_search = F.aggregate(
-        halving,
-        F.lit(0),
-        lambda passed, step: F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed),
-        lambda passed: 2 * passed + F.when(F.get(cuts, passed - 1) == position, 1).otherwise(2),
-    )
-    return F.when(hot.holds_row(), by_binary_search).otherwise(0)
+    position = F.col(_POSITION)
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
+
+    def number(passed: Column) -> Column:
+        below, above = F.get(cuts, passed - 1), F.get(cuts, passed)
+        group_is_cut = position[_GROUP].isin(below[_GROUP], above[_GROUP])
+        return F.when(below == position, 2 * passed + 1).when(group_is_cut, 2 * passed + 2).otherwise(0)
+
+    halving_steps = F.lit([1 << bit for bit in range(count.bit_length(), -1, -1)])
+    return F.aggregate(halving_steps, F.lit(0), advance, number)
+
+
+def _keep_apart(sliced: DataFrame, cuts: int, *columns: str) -> DataFrame:
+    """Shuffle a few slices to each task. Left to choose, adaptive execution may pack them back into one."""
+    return sliced.repartition(math.ceil(cuts / SLICES_PER_TASK), *columns)
 
 
 def _per_slice(sliced: DataFrame, keys: Sequence[str], summary: Column) -> DataFrame:

@@ -4,9 +4,8 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from ledgerflow.functions.columns import ColumnOrName, column
+from ledgerflow.functions.columns import ColumnOrName, column, once
 from ledgerflow.functions.predicates import all_of, is_complete
 from ledgerflow.functions.temporal import instant
 
@@ -27,12 +26,8 @@ def keep_valid(rows: DataFrame, conditions: Sequence[Column]) -> DataFrame:
 
 
 def keep_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
-    """Replace a column by its ``parsed`` value, and drop the rows in which that is null.
-
-    The generator has each cell parsed once. With a projection, Spark would copy the parse into the filter.
-    """
-    once = rows.select(*(F.explode(F.array(parsed)).alias(name) if other == name else other for other in rows.columns))
-    return once.where(column(name).isNotNull())
+    """Replace a column by its ``parsed`` value, and drop the rows in which that is null."""
+    return rows.withColumn(name, once(parsed)).where(column(name).isNotNull())
 
 
 def project(rows: DataFrame, columns: Mapping[str, ColumnOrName]) -> DataFrame:

@@ -14,7 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.joins import lookup, pair
+from ledgerflow.operators.joins import lookup, spread
+from ledgerflow.operators.skew import hot_keys_in_sample, thin_sample
 from ledgerflow.sources.scratch import materialize
 
 MAX_EDITS = 2
@@ -38,14 +39,19 @@ def near_texts(rows: DataFrame, block: str, text: str) -> DataFrame:
     """
     texts = rows.select(block, F.col(text).alias("text")).distinct()
     pieces = F.greatest(*(F.when(F.count("*") >= size, count) for size, count in PIECES_BY_BLOCK_SIZE.items()))
-    sized = lookup(texts, texts.groupBy(block).agg(pieces.alias("pieces")), [block], "inner", probe=rows)
-    sized = materialize(sized, "texts")
-
-    shorter = _signatures(sized, block, as_longer=False).toDF("signature", block, "text_a")
-    longer = _signatures(sized, block, as_longer=True).toDF("signature", block, "text_b")
+    blocks = rows.groupBy(block).agg(pieces.alias("pieces"))
+    texts = materialize(lookup(texts, blocks, [block], "inner", probe=rows), "texts")
+
+    # The signatures of a text as the longer one include those as the shorter, so one search serves both sides.
+    hot = hot_keys_in_sample(_signatures(thin_sample(texts), block, as_longer=True), ["signature", block])
+    # Spark cannot see that a text yields dozens of signatures. It would use too few tasks, and might broadcast them.
+    texts = texts.repartition(block, "text")
+    shorter = _signatures(texts, block, as_longer=False).withColumnRenamed("text", "text_a").hint("merge")
+    longer = _signatures(texts, block, as_longer=True).withColumnRenamed("text", "text_b")
     in_order = F.struct(F.length("text_a"), "text_a") < F.struct(F.length("text_b"), "text_b")
     return (
-        pair(longer, shorter, ["signature", block])
+        spread(longer, shorter, hot, hot)
+        .join("inner")
         .where(in_order)
         .select(block, "text_a", "text_b", F.levenshtein("text_a", "text_b", MAX_EDITS).alias("distance"))
         .where(F.col("distance") > 0)
@@ -69,7 +75,7 @@ def _signatures(texts: DataFrame, block: str, as_longer: bool) -> DataFrame:
     head = F.substr(text, F.lit(1), start(first))
     middle = F.substr(text, start(first + 1) + shift + 1, start(second) - start(first + 1))
     tail = F.substr(text, start(second + 1) + growth + 1)
-    return ways.select(F.xxhash64(length, first, second, head, middle, tail), block, text)
+    return ways.select(F.xxhash64(length, first, second, head, middle, tail).alias("signature"), block, text)
 
 
 def _alignments(pieces: int, as_longer: bool) -> list[_Alignment]:

@@ -97,7 +97,7 @@ def repeat_rows(rows: DataFrame, times: str, total: int) -> DataFrame:
 
     ``total`` is about the sum of ``times``. It sets how many tasks share the copies, even those of one row.
     """
-    run = MIN_SLICES * _setting(rows, ROWS_PER_SLICE)
+    run = MIN_SLICES * rows_per_slice(rows)
     if total > run:
         runs = rows.withColumn(times, F.explode(F.sequence(times, F.lit(1), F.lit(-run))))
         rows = runs.withColumn(times, F.least(times, F.lit(run))).repartition(min(math.ceil(total / run), MAX_SLICES))
@@ -106,10 +106,11 @@ def repeat_rows(rows: DataFrame, times: str, total: int) -> DataFrame:
 
 def thin_sample(rows: DataFrame) -> DataFrame:
     """About one row for each slice's worth."""
-    return rows.sample(1 / _setting(rows, ROWS_PER_SLICE), seed=1)
+    return rows.sample(1 / rows_per_slice(rows), seed=1)
 
 
 def hot_keys_in_sample(sample: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """``find_hot_keys`` for rows that already are, or derive from, a ``thin_sample``."""
     counts = sample.groupBy(F.xxhash64(*keys)).count().where(F.col("count") >= MIN_SLICES)
     busiest = counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
     sampled_per_slice = max(1, sum(seen for _, seen in busiest) / MAX_SLICES)
@@ -127,5 +128,10 @@ def is_small(rows: DataFrame) -> bool:
     return size < _setting(rows, SMALL_INPUT_BYTES)
 
 
+def rows_per_slice(rows: DataFrame) -> int:
+    """How many rows of a hot key make one slice, as set in the session of ``rows``."""
+    return _setting(rows, ROWS_PER_SLICE)
+
+
 def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(DEFAULTS[name])))

@@ -74,7 +74,8 @@ def unparseable_dates_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated primary keys of the five raw tables, telling re-sends from conflicts."""
     bank = BankTables(spark, data_dir)
-    return stack({raw_name(spec): profiling.duplicate_keys(bank.raw(spec), spec.key) for spec in LAYOUT_A})
+    reports = run_together(spark, [partial(profiling.duplicate_keys, bank.raw(spec), spec.key) for spec in LAYOUT_A])
+    return stack(dict(zip(map(raw_name, LAYOUT_A), reports, strict=True)))
 
 
 def orphan_reference_report(spark: SparkSession, data_dir: str) -> DataFrame:

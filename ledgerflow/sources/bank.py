@@ -5,6 +5,8 @@ from pyspark.sql.types import StructType
 
 from ledgerflow import layouts
 from ledgerflow.operators.cleaning import curate
+from ledgerflow.sources.filesystem import Location
+from ledgerflow.sources.tables import TableNotFound
 from ledgerflow.specs import TableSpec
 
 # Caps a micro-batch, so that a stop during a long backlog loses only part of the work.
@@ -53,6 +55,8 @@ class BankTables:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
 
     def _stream(self, name: str, schema: StructType) -> DataFrame:
+        if not Location(self.spark, f"{self.folder}/{name}.parquet").exists():
+            raise TableNotFound(f"No table at {self.folder}/{name}.parquet")
         reader = self.spark.readStream.schema(schema).option("maxBytesPerTrigger", STREAM_BYTES_PER_BATCH)
         # The braces make the path a pattern, which is the only way the file source accepts a single file.
         return reader.parquet(f"{self.folder}/{{{name}}}.parquet")

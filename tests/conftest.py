@@ -3,10 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from ledgerflow.operators.skew import ROWS_PER_SLICE, SMALL_INPUT_BYTES
 from ledgerflow.session import build_session, default_settings
 from ledgerflow.sources.scratch import CHECKPOINT_DIR
 from tests.awkward_bank import write_awkward_bank, write_empty_bank
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Thousands of tiny jobs end before the JVM's slower, optimizing compiler could pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
@@ -30,9 +32,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small inputs take the paths of large ones: a few rows make a key hot, and nothing is broadcast unasked."""
-    settings = {ROWS_PER_SLICE: "3", SMALL_INPUT_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with default_settings(spark, settings):
+    with default_settings(spark, AS_IF_LARGE):
         yield
 
 

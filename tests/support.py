@@ -8,6 +8,11 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from ledgerflow.operators.skew import ROWS_PER_SLICE, SMALL_INPUT_BYTES
+
+# Small inputs take the paths of large ones: a few rows make a key hot, and nothing is broadcast unasked.
+AS_IF_LARGE = {ROWS_PER_SLICE: "3", SMALL_INPUT_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 BANK_TABLES = (
     "raw_accounts raw_customers raw_loan_payments raw_loans raw_transactions "
     "account_updates balance_target balance_staging landing_lines"

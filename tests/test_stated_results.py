@@ -1,23 +1,38 @@
 """Every query whose result SQL can state gives that result, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.stated_results import STATED_RESULTS
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql
 
-pytestmark = [
-    pytest.mark.parametrize("query", STATED_RESULTS, ids=lambda query: query.__name__),
-    pytest.mark.filterwarnings("ignore:status is left unchanged"),
-]
+# The fixture that names each folder of tables, and the settings under which the queries read it.
+BANKS = {"bank": {}, "awkward_bank": AS_IF_LARGE, "empty_bank": {}}
+CONCURRENT_QUERIES = 6
 
 
-def test_on_ordinary_tables(spark, bank, query):
-    assert_matches_sql(query(spark, bank), STATED_RESULTS[query], bank)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Start the selected comparisons ahead of their tests, since a query on small tables keeps only one core busy."""
 
+    def compare(query, data_dir, settings):
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        assert_matches_sql(query(session, data_dir), STATED_RESULTS[query], data_dir)
 
-def test_on_awkward_tables_with_hot_keys_split(spark, awkward_bank, as_if_large, query):
-    assert_matches_sql(query(spark, awkward_bank), STATED_RESULTS[query], awkward_bank)
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    with ThreadPoolExecutor(CONCURRENT_QUERIES) as pool:
+        yield {
+            (tables, query): pool.submit(compare, query, request.getfixturevalue(tables), BANKS[tables])
+            for tables, query in ((case["tables"], case["query"]) for case in selected)
+        }
+        pool.shutdown(cancel_futures=True)
 
 
-def test_on_empty_tables(spark, empty_bank, query):
-    assert_matches_sql(query(spark, empty_bank), STATED_RESULTS[query], empty_bank)
+@pytest.mark.filterwarnings("ignore:status is left unchanged")
+@pytest.mark.parametrize("query", STATED_RESULTS, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("tables", BANKS)
+def test_query_gives_its_stated_result(comparisons, tables, query):
+    comparisons[tables, query].result()
