@@ -3,7 +3,8 @@
 Reports take the raw table, because a re-sent row is recognized by being equal in every delivered field.
 """
 
-from datetime import datetime
+from collections.abc import Callable
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,6 +58,41 @@ def monthly_statements(raw: DataFrame) -> DataFrame:
     )
 
 
+def average_balances(accounts: DataFrame, raw: DataFrame, year: int) -> DataFrame:
+    """For each account and month of ``year``, the ``closing_balance`` and the average of its days' closing balances.
+
+    ``accounts`` states the balances at the end of the year; of several for one account, the lowest counts. They
+    are rolled back through the transactions. An amount is weighted by the days of its month that precede it,
+    so no row per day is ever built.
+    """
+    year_end = accounts.where(is_finite("balance")).groupBy("account_id").agg(F.min("balance").alias("balance"))
+
+    def by_month(rows: DataFrame) -> DataFrame:
+        booked = bookings(rows).distinct().withColumn("day", utc_date("transaction_date"))
+        share_before = (F.dayofmonth("day") - 1) / F.dayofmonth(F.last_day("day"))
+        return (
+            booked.where(F.year("day") == year)
+            .groupBy("account_id", F.month("day").alias("month"))
+            .agg(F.sum("amount").alias("net"), F.sum(F.col("amount") * share_before).alias("not_yet_booked"))
+            .groupBy("account_id")
+            .agg(F.collect_list(F.struct("month", "net", "not_yet_booked")).alias("moves"))
+        )
+
+    def total(part: Callable[[Column], Column]) -> Column:
+        moves = F.coalesce("moves", F.array())
+        return F.aggregate(moves, F.lit(0.0), lambda so_far, move: so_far + F.coalesce(part(move), F.lit(0.0)))
+
+    month = F.col("month")
+    closing = F.col("balance") - total(lambda move: F.when(move["month"] > month, move["net"]))
+    average = F.col("closing_balance") - total(lambda move: F.when(move["month"] == month, move["not_yet_booked"]))
+    return (
+        year_end.join(per_key(raw.where(not_null("account_id")), _ACCOUNT, by_month), "account_id", "left")
+        .withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
+        .withColumns({"month_start": F.add_months(F.lit(date(year, 1, 1)), month - 1), "closing_balance": closing})
+        .select("account_id", "month_start", "closing_balance", average.alias("average_balance"))
+    )
+
+
 def running_totals(raw: DataFrame) -> DataFrame:
     """Every transaction with its account's total so far, in order of time and then id."""
     so_far = F.sum("amount").over(Window.partitionBy("account_id").orderBy(*_IN_ORDER))

@@ -17,7 +17,7 @@ from ledgerflow.plans.curation import LoadOptions, load_layout
 from ledgerflow.plans.daily import ValidationFailed, run_daily, validate_merge
 from ledgerflow.plans.merging import merge_staging_table
 from ledgerflow.plans.nightly import STAGES, NightlyRun
-from ledgerflow.plans.quality import inspect_table
+from ledgerflow.plans.quality import inspect_deliveries, inspect_table
 from ledgerflow.queries import cleaning, curation, predictions, quality, reports, streams, warehouse
 from ledgerflow.queries import gold as gold_queries
 from ledgerflow.session import build_session
@@ -37,6 +37,7 @@ GOLD_BUILDERS = {
 }
 GRAINS = {"customer": BY_CUSTOMER, "account": BY_ACCOUNT}
 TABLE_NAMES = [spec.name for spec in LAYOUT_A]
+SHOWN_ROWS = 40
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
@@ -77,6 +78,14 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     return 0
 
 
+def _check_deliveries(spark: SparkSession, arguments: Arguments) -> None:
+    """Store reports on the headers and malformed lines of landed files. Fails if a header does not fit."""
+    headers, malformed = inspect_deliveries(arguments.landing, Namespace(spark, arguments.output))
+    malformed.groupBy("feed", "reason").count().orderBy("feed", "reason").show(SHOWN_ROWS, truncate=False)
+    if unfit := headers.where("NOT header_ok").count():
+        raise ValidationFailed(f"{unfit} files lack their feed's header; see file_headers in {arguments.output}")
+
+
 def _curate(spark: SparkSession, arguments: Arguments) -> None:
     """Load CSV deliveries into curated tables."""
     specs = [spec for spec in LAYOUTS[arguments.layout] if spec.name in arguments.tables]
@@ -151,11 +160,19 @@ def _locate(spark: SparkSession, arguments: Arguments) -> None:
 
 def _query(spark: SparkSession, arguments: Arguments) -> None:
     """Run a ready-made query, and store its result or show its first rows."""
-    result = QUERIES[arguments.name](spark, arguments.data)
-    if arguments.output:
-        Table(spark, arguments.output).replace(result)
+    _store_or_show(QUERIES[arguments.name](spark, arguments.data), arguments.output)
+
+
+def _sql(spark: SparkSession, arguments: Arguments) -> None:
+    """Run Spark SQL over the tables of a folder, and store its result or show its first rows."""
+    _store_or_show(Namespace(spark, arguments.tables).sql(arguments.statement), arguments.output)
+
+
+def _store_or_show(result: DataFrame, table_path: str | None) -> None:
+    if table_path:
+        Table(result.sparkSession, table_path).replace(result)
     else:
-        result.show(truncate=False)
+        result.show(SHOWN_ROWS, truncate=False)
 
 
 def _load_options(arguments: Arguments) -> LoadOptions:
@@ -179,6 +196,10 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(option, **OPTIONS[option])
         return added
 
+    check = command("check-deliveries", _check_deliveries)
+    check.add_argument("--landing", required=True, help="folder that holds <feed>/<file>")
+    check.add_argument("--output", required=True, help="folder of the report tables")
+
     curate = command("curate", _curate, "--raw", "--curated", "--layout", *LOAD_OPTIONS)
     curate.add_argument("--tables", nargs="+", choices=TABLE_NAMES, default=TABLE_NAMES, help="default: all five")
 
@@ -210,6 +231,11 @@ def _parser() -> argparse.ArgumentParser:
     locate.add_argument("path", help="a table")
     locate.add_argument("--superseded", action="store_true", help="print its older folders instead")
 
+    sql = command("sql", _sql)
+    sql.add_argument("statement")
+    sql.add_argument("--tables", required=True, help="folder of the tables that the statement names")
+    sql.add_argument("--output", help="table to replace with the result")
+
     query = command("query", _query)
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of the queries below")
     query.add_argument("--data", required=True, help="folder of the bank's tables")

@@ -35,13 +35,10 @@ def predict_types(raw: DataFrame, cutoff: datetime) -> DataFrame:
     types = common_levels(lessons, "known_type")
     if not types:
         return questions.select("transaction_id", "known_type", F.lit(None).cast("string").alias("predicted_type"))
-    examples = (
-        lessons.groupBy((F.array_position(F.lit(types), F.col("known_type")) - 1).alias("label"), "clues")
-        .count()
-        .where(F.col("label") >= 0)
-    )
+    label = F.array_position(F.lit(types), F.col("known_type")) - 1
+    examples = lessons.where(F.col("known_type").isin(types)).select(label.alias("label"), "clues")
     hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
-    model = NaiveBayes(weightCol="count", smoothing=0.05).fit(hashing.transform(examples))
+    model = NaiveBayes(smoothing=0.05).fit(hashing.transform(examples))
     predicted = F.lit(types)[F.col("prediction").cast("int")].alias("predicted_type")
     return model.transform(hashing.transform(questions)).select("transaction_id", "known_type", predicted)
 

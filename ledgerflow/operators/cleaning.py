@@ -40,8 +40,9 @@ def converted_columns(conversions: Sequence[Conversion], strict: bool = False) -
     converted = {}
     for name, pattern, target in conversions:
         type_name = target.typeName() if hasattr(target, "typeName") else str(target).lower()
-        if type_name in _PARSERS:
-            converted[name] = _PARSERS[type_name](name, pattern, strict)
+        if parse := _PARSERS.get(type_name):
+            *first_choices, last = [pattern] if isinstance(pattern, str) else pattern
+            converted[name] = F.coalesce(*(parse(name, choice) for choice in first_choices), parse(name, last, strict))
         else:
             warnings.warn(f"{name} is left unchanged: {type_name} is neither date nor timestamp", stacklevel=3)
     return converted

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField, StructType, TimestampType
 
 from ledgerflow.functions.temporal import parse_loose_timestamp
-from ledgerflow.sources.csv import split_record
-from ledgerflow.sources.landing import feed_records, is_header, is_record
+from ledgerflow.operators.joins import matching, sized, unmatched
+from ledgerflow.sources.csv import parse_csv_lines, split_record
+from ledgerflow.sources.landing import feed_records, header_of, is_header, is_record
 
 # A comma and the field after it, whose quoted part may hold commas and escaped characters.
 _FIELD = r',(?:"(?:[^"\\]++|\\.)*+"?)?[^,]*+'
@@ -19,7 +20,7 @@ def check_headers(lines: DataFrame, schemas: Mapping[str, StructType]) -> DataFr
 
     Case is ignored. A missing header fails, and so does a feed that is not in ``schemas``.
     """
-    headers = [",".join(schema.names).lower() for schema in schemas.values()]
+    headers = [header_of(schema).lower() for schema in schemas.values()]
     declared = F.try_element_at(F.map_from_arrays(F.lit(list(schemas)), F.lit(headers)), F.col("feed"))
     # Grouping by the header first keeps the pass over all lines a hash aggregate; a maximum of text sorts.
     counted = lines.groupBy("feed", "file_name", F.when(is_header(), F.col("line")).alias("header")).agg(
@@ -58,6 +59,20 @@ def malformed_lines(lines: DataFrame, feed: str, schema: StructType) -> DataFram
     )
 
 
+def read_by_header(lines: DataFrame, feed: str, declared: StructType, other: StructType) -> DataFrame:
+    """The records of a feed in its ``declared`` schema, rescuing the files whose header is that of ``other``.
+
+    The fields of those files are matched by name, and the ones they lack are null. Read by position, their
+    values would land in the wrong columns.
+    """
+    has_other_header = (F.col("feed") == feed) & is_header() & (F.lower("line") == header_of(other).lower())
+    misfiled = sized(lines.where(has_other_header).select("file_name"), "misfiled")
+    records = feed_records(lines, feed)
+    as_declared = parse_csv_lines(unmatched(records, misfiled, ["file_name"]), "line", declared)
+    rescued = parse_csv_lines(matching(records, misfiled, ["file_name"]), "line", other)
+    return as_declared.unionByName(rescued, allowMissingColumns=True).select(*declared.names)
+
+
 def _unreadable(field: StructField) -> Column:
     text = F.col("text")[field.name]
     if field.dataType == TimestampType():

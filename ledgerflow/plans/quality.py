@@ -1,12 +1,17 @@
-"""The quality report of a stored table."""
+"""Quality reports on stored tables and on delivered files."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from ledgerflow.operators.profiling import quality_report
+from ledgerflow.layouts import FEEDS
+from ledgerflow.operators.deliveries import check_headers, malformed_lines
+from ledgerflow.operators.profiling import quality_report, stack
 from ledgerflow.operators.rows import preview
-from ledgerflow.sources.tables import Table
+from ledgerflow.sources.landing import read_landing_area
+from ledgerflow.sources.tables import Namespace, Table
+from ledgerflow.specs import TableSpec
 
 log = logging.getLogger(__name__)
 
@@ -20,3 +25,17 @@ def inspect_table(table: Table, key: str | None = None) -> DataFrame:
     log.info("Schema of %s:\n%s", table.path, rows.schema.treeString())
     log.info("Sample of %s:\n%s", table.path, "\n".join(map(str, preview(rows).collect())))
     return quality_report(rows, key or rows.columns[0])
+
+
+def inspect_deliveries(
+    landing_root: str, reports: Namespace, feeds: Mapping[str, TableSpec] = FEEDS
+) -> tuple[DataFrame, DataFrame]:
+    """Check the files ``<landing_root>/<feed>/<file>`` before they are loaded.
+
+    Stores their ``landing_lines``, and stores and returns the reports ``file_headers`` and ``malformed_lines``.
+    """
+    delivered = read_landing_area(reports.spark, landing_root)
+    lines = reports.table("landing_lines").replace(delivered, partition_by=("feed",))
+    headers = check_headers(lines, {feed: spec.schema for feed, spec in feeds.items()})
+    malformed = stack({feed: malformed_lines(lines, feed, spec.schema) for feed, spec in feeds.items()}, "feed")
+    return reports.table("file_headers").replace(headers), reports.table("malformed_lines").replace(malformed)

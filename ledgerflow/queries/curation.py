@@ -6,20 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import layouts
+from ledgerflow.functions.temporal import DATE_PATTERN, TIMESTAMP_PATTERN
 from ledgerflow.operators.cleaning import KEPT, OUTCOME, curate
+from ledgerflow.operators.deliveries import read_by_header
 from ledgerflow.operators.profiling import key_counts, null_count, stack
 from ledgerflow.plans import curation
 from ledgerflow.plans.curation import Load, delivery_path, load_layout, load_with_quarantine
 from ledgerflow.queries.workspace import EXPORTED, Workspace
 from ledgerflow.sources.bank import BankTables
 from ledgerflow.sources.csv import read_csv
-from ledgerflow.specs import Rule, TableSpec
+from ledgerflow.specs import Conversion, Rule, TableSpec
 
 CHECKED_PAYMENTS = replace(
     layouts.LOAN_PAYMENTS,
     rules=(Rule("bad_date", "payment_date IS NOT NULL"), Rule("not_positive", "amount > 0")),
     unique=True,
 )
+# The spellings of a booking time that can be read in only one way. Slashed dates cannot: 03/05 is March or May.
+UNAMBIGUOUS_TIMES = (TIMESTAMP_PATTERN, DATE_PATTERN, "yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd HH:mm:ss.SSSSSS")
 
 
 def curate_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +72,19 @@ def csv_to_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     return curation.csv_to_curated(spark, raw_path, curated_path, spec.schema, spec.required, spec.conversions).rows
 
 
+def curate_misfiled_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curate the landed layout A account files, rescuing those that are really in layout B instead of losing them."""
+    work, spec = Workspace(spark, data_dir), layouts.ACCOUNTS
+    records = read_by_header(work.bank.landing_lines(), "a_accounts", spec.schema, layouts.B_ACCOUNTS.schema)
+    return work.curated.table(spec.name).replace(curate(records, spec))
+
+
+def curate_with_fallback_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curate the transactions, also accepting booking times with a T, with a fraction, or as a bare date."""
+    conversion = Conversion("transaction_date", UNAMBIGUOUS_TIMES, "timestamp")
+    return BankTables(spark, data_dir).curated(replace(layouts.TRANSACTIONS, conversions=[conversion]))
+
+
 def clean_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the five layout B feeds, and count the records read and the rows and distinct keys written."""
     loads = _load_feeds(spark, data_dir, *layouts.LAYOUT_B)

@@ -15,6 +15,25 @@ CURATED_LOAN_PAYMENTS = f"SELECT * FROM {part.curated_from_csv('loan_payments')}
 CURATED_TRANSACTIONS = f"SELECT * FROM {part.curated_from_csv('transactions')}"
 CURATED_ACCOUNT_FILES = f"SELECT * FROM {part.curated('accounts', part.A_ACCOUNT_RECORDS)}"
 
+_ACCOUNT_RECORDS_BY_HEADER = f"""(
+    SELECT f[1] AS account_id, f[2] AS customer_id, {part.number_of("f[if(misfiled, 4, 3)]")} AS balance,
+        f[if(misfiled, 3, 4)] AS account_type, if(misfiled, NULL, f[5]) AS opened_date
+    FROM (
+        SELECT f, file_name IN (
+            SELECT file_name FROM landing_lines
+            WHERE feed = 'a_accounts' AND line_no = 1 AND lower(line) = 'account_id,customer_id,account_type,balance'
+        ) AS misfiled
+        FROM {part.records_of("a_accounts")}))"""
+RESCUED_ACCOUNT_FILES = f"SELECT * FROM {part.curated('accounts', _ACCOUNT_RECORDS_BY_HEADER)}"
+
+_CLOCK = r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+_UNAMBIGUOUS_TIME = rf"\d{{4}}-\d\d-\d\d(T{_CLOCK}| {_CLOCK}(\.\d{{1,6}})?)?"
+TRANSACTIONS_WITH_FALLBACK_TIMES = f"""
+    SELECT * REPLACE (
+        if(regexp_full_match(transaction_date, '{_UNAMBIGUOUS_TIME}'), try_cast(transaction_date AS TIMESTAMP), NULL)
+        AS transaction_date)
+    FROM raw_transactions WHERE {part.IS_COMPLETE["transactions"]}"""
+
 CLEANED_FEED_COUNTS = part.union_all(
     f"""SELECT 'b_{table}' AS feed, count(*) AS rows_read, count(f[1]) AS rows_written,
         count(DISTINCT f[1]) AS distinct_keys

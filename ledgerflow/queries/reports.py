@@ -65,6 +65,12 @@ def account_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     return transactions.monthly_statements(BankTables(spark, data_dir).raw(TRANSACTIONS))
 
 
+def account_average_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's closing and average daily balance per month, on which interest and fees are based."""
+    bank = BankTables(spark, data_dir)
+    return transactions.average_balances(bank.curated(ACCOUNTS), bank.raw(TRANSACTIONS), REPORTING_DAY.year)
+
+
 def account_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction with its account's running total."""
     return transactions.running_totals(BankTables(spark, data_dir).raw(TRANSACTIONS))

@@ -125,6 +125,21 @@ MONTHLY_STATEMENTS = f"""
         round(sum(sum(amount)) OVER (PARTITION BY account_id ORDER BY month_start), 2) AS cumulative_net
     FROM {_DISTINCT_BOOKINGS} GROUP BY account_id, month_start"""
 
+AVERAGE_BALANCES = f"""
+    WITH days AS (
+        SELECT account_id, min(balance) AS year_end, DATE '2024-01-01' + unnest(range(366))::INT AS day
+        FROM {part.ACCOUNTS} WHERE isfinite(balance) GROUP BY account_id
+    ), moves AS (
+        SELECT account_id, transaction_date::DATE AS day, sum(amount) AS net FROM {_DISTINCT_BOOKINGS} GROUP BY ALL
+    ), balances AS (
+        SELECT account_id, day, year_end - coalesce(sum(net) OVER later_days, 0) AS balance
+        FROM days LEFT JOIN moves USING (account_id, day)
+        WINDOW later_days AS (PARTITION BY account_id ORDER BY day ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+    )
+    SELECT account_id, date_trunc('month', day)::DATE AS month_start, arg_max(balance, day) AS closing_balance,
+        avg(balance) AS average_balance
+    FROM balances GROUP BY ALL"""
+
 RUNNING_TOTALS = f"""
     SELECT account_id, transaction_id, transaction_date, amount,
         round(sum(amount) OVER (PARTITION BY account_id ORDER BY transaction_date, transaction_id), 2) AS running_total

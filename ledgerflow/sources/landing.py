@@ -1,13 +1,43 @@
 """The landing table: delivered CSV files kept as one row per line (file_name, line_no, feed, line)."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerflow.sources.csv import parse_csv_lines
+from ledgerflow.sources.scratch import materialize
 
-# monotonically_increasing_id numbers the rows of each partition from 0 in its lower 33 bits.
-_IDS_PER_PARTITION = 1 << 33
+# A line holds no line break. With only those as its special characters, the CSV writer leaves every line as it is.
+_VERBATIM = dict(sep="\r", quote="\n", comment="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+
+
+def read_landing_area(spark: SparkSession, root: str) -> DataFrame:
+    """The landing table of the files ``<root>/<feed>/<file>``.
+
+    A large file is read in splits by many tasks. Each numbers its own lines, and only the sizes of a file's
+    splits are brought together to tell where each begins.
+    """
+    split = ["file_path", "file_block_start"]
+    text = spark.read.text(f"{root}/*/*").select(
+        *(f"_metadata.{name}" for name in split), F.monotonically_increasing_id().alias("id"), "value"
+    )
+    lines = materialize(text, "lines")
+    sizes = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
+    last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
+    # The path is a URI, in which, unlike in a form, a plus sign stands for itself.
+    file_name = F.url_decode(F.replace(F.substring_index("file_path", "/", -2), F.lit("+"), F.lit("%2B")))
+    splits = sizes.select(*split, file_name.alias("file_name"), (last_line_no - F.col("last_id")).alias("offset"))
+    return lines.join(splits, split).select(
+        "file_name",
+        (F.col("id") + F.col("offset")).alias("line_no"),
+        F.substring_index("file_name", "/", 1).alias("feed"),
+        F.col("value").alias("line"),
+    )
+
+
+def header_of(schema: StructType) -> str:
+    """The first line that a file of this schema should have."""
+    return ",".join(schema.names)
 
 
 def is_header() -> Column:
@@ -34,7 +64,5 @@ def lay_out_feed(lines: DataFrame, feed: str, schema: StructType, folder: str) -
     A record does not depend on its file or its neighbours. So each task writes the lines it holds under the
     declared header, nothing is shuffled, and a huge delivered file becomes many ordinary ones.
     """
-    header = F.lit(",".join(schema.names) + "\n")
-    opens_file = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
-    text = F.when(opens_file, F.concat(header, "line")).otherwise(F.col("line"))
-    feed_records(lines, feed).select(text.alias("line")).write.option("maxRecordsPerFile", 0).text(folder)
+    records = feed_records(lines, feed).select(F.col("line").alias(header_of(schema)))
+    records.write.options(header=True, **_VERBATIM).csv(folder)

@@ -24,6 +24,7 @@ _MARKER = "_SUCCESS"
 _VERSION = re.compile(r"v(?P<number>\d{8})(-(?P<label>[\w-]+))?")
 _PLAIN_NAME = "[A-Za-z0-9][A-Za-z0-9_-]*"
 _ESCAPED = "~"
+_QUARANTINE = "_quarantine"
 
 
 class TableNotFound(LookupError):
@@ -152,11 +153,18 @@ class Namespace:
 
     def quarantine(self, name: str) -> Journal:
         """Where the rows that were kept out of the named table collect."""
-        return Journal(self.spark, f"{self.path}/{folder_of(name + '_quarantine')}")
+        return Journal(self.spark, f"{self.path}/{folder_of(name + _QUARANTINE)}")
 
     def names(self) -> list[str]:
         return sorted(map(name_of, self.location.entries()))
 
+    def sql(self, statement: str) -> DataFrame:
+        """Run Spark SQL, after making the current rows of the tables that it names views of the session."""
+        for name in set(re.findall(r"\w+", statement)).intersection(self.names()):
+            stored = self.quarantine(name.removesuffix(_QUARANTINE)) if name.endswith(_QUARANTINE) else self.table(name)
+            stored.read().createOrReplaceTempView(name)
+        return self.spark.sql(statement)
+
 
 def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))

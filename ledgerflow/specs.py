@@ -11,11 +11,12 @@ from pyspark.sql.types import DataType, StructType
 class Conversion(NamedTuple):
     """Parse a text column by a Spark datetime pattern into a date or a timestamp.
 
-    ``target`` is a type, its class or its name: ``DateType()``, ``DateType`` or ``"date"``.
+    Of several patterns, the first that fits is used. ``target`` is a type, its class or its name:
+    ``DateType()``, ``DateType`` or ``"date"``.
     """
 
     column: str
-    pattern: str
+    pattern: str | Sequence[str]
     target: DataType | type[DataType] | str
 
 

@@ -28,13 +28,13 @@ DISK_STATE = {
 def drop_resent(raw: DataFrame, folder: str, progress: str, every: str | None = None) -> StreamingQuery:
     """Append each distinct transaction row with an id to ``folder`` once. Corrections differ, so they pass.
 
-    A re-send may come any time later, so nothing is ever forgotten and the state grows with the table. It is
-    spread by the whole row, not by account or id.
+    A re-send may come any time later, so nothing is ever forgotten and the state grows with the table. It holds
+    only each row's SHA-256 digest, which also spreads it evenly whichever account or id is busy.
     """
-    # State compares bytes, but 0.0 equals -0.0 and NaN has many encodings.
-    amount = F.when(F.isnan("amount"), float("nan")).otherwise(F.col("amount") + 0.0)
-    identity = [*(name for name in raw.columns if name != "amount"), "_amount"]
-    rows = require(raw, [TRANSACTIONS.key]).withColumn("_amount", amount).dropDuplicates(identity).drop("_amount")
+    # Adding zero turns -0.0 into 0.0, which it equals.
+    row = F.struct(*raw.columns).withField("amount", F.col("amount") + 0.0)
+    digested = require(raw, [TRANSACTIONS.key]).withColumn("_digest", F.unhex(F.sha2(F.to_json(row), 256)))
+    rows = digested.dropDuplicates(["_digest"]).drop("_digest")
     with default_settings(raw.sparkSession, DISK_STATE):
         return append_to_folder(rows, folder, progress, every)
 

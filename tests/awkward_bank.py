@@ -9,11 +9,10 @@ import random
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from ledgerflow import layouts
+from tests.support import arrow_table
 
 SCHEMAS = {
     **{f"raw_{spec.name}": spec.schema for spec in layouts.LAYOUT_A},
@@ -87,11 +86,10 @@ def write_empty_bank(folder: Path) -> str:
 
 def _write(folder: Path, tables: dict[str, list[tuple]]) -> None:
     for name, rows in tables.items():
-        schema = to_arrow_schema(SCHEMAS[name])
         (folder / f"{name}.parquet").mkdir()
         for part in range(FILES_PER_TABLE):
-            records = [dict(zip(schema.names, row, strict=True)) for row in rows[part::FILES_PER_TABLE]]
-            pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet" / f"{part}.parquet")
+            table = arrow_table(rows[part::FILES_PER_TABLE], SCHEMAS[name])
+            pq.write_table(table, folder / f"{name}.parquet" / f"{part}.parquet")
 
 
 def _raw_tables(dice: _Dice) -> dict[str, list[tuple]]:
@@ -180,5 +178,8 @@ def _landing_lines(dice: _Dice) -> list[tuple]:
             lines = [first_line, *(line(spec.schema) for _ in range(length))]
             numbered = enumerate(lines + lines[1:4], start=1)
             rows += [(f"{feed}/{number}.csv", line_no, feed, text) for line_no, text in numbered if text is not None]
+    other_layout = layouts.B_ACCOUNTS.schema
+    misfiled = [",".join(other_layout.names).upper(), *(line(other_layout) for _ in range(40))]
+    rows += [("a_accounts/misfiled.csv", line_no, "a_accounts", text) for line_no, text in enumerate(misfiled, start=1)]
     dice.shuffle(rows)
     return rows

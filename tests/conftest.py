@@ -2,11 +2,20 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import Phase, settings
+from pyspark.sql.types import StructType
 
+from ledgerflow.operators.skew import ROWS_PER_SLICE
 from ledgerflow.session import build_session, default_settings
 from ledgerflow.sources.scratch import CHECKPOINT_DIR
 from tests.awkward_bank import write_awkward_bank, write_empty_bank
-from tests.support import AS_IF_LARGE
+from tests.support import AS_IF_LARGE, arrow_table
+
+# Every example runs Spark jobs, so there are few of them, the same on every run, and failures are not shrunk.
+settings.register_profile(
+    "spark", max_examples=8, deadline=None, derandomize=True, database=None, phases=[Phase.explicit, Phase.generate]
+)
+settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +39,24 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def frame(spark):
+    """Build a DataFrame from tuples and a schema, which may be given as text."""
+
+    def build(rows, schema):
+        return spark.createDataFrame(arrow_table(rows, StructType.fromDDL(schema) if type(schema) is str else schema))
+
+    return build
+
+
+@pytest.fixture
+def spread_over_tasks(spark):
+    """Call a key hot from 400 rows, and keep small partitions apart, so that a test can see where rows went."""
+    chosen = {**AS_IF_LARGE, ROWS_PER_SLICE: "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with default_settings(spark, chosen):
+        yield
+
+
 @pytest.fixture
 def as_if_large(spark):
     with default_settings(spark, AS_IF_LARGE):

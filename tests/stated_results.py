@@ -25,6 +25,8 @@ STATED_RESULTS = {
     curation.curate_loan_payments: curation_sql.CURATED_LOAN_PAYMENTS,
     curation.curate_transactions: curation_sql.CURATED_TRANSACTIONS,
     curation.csv_to_curated: curation_sql.CURATED_ACCOUNT_FILES,
+    curation.curate_misfiled_accounts: curation_sql.RESCUED_ACCOUNT_FILES,
+    curation.curate_with_fallback_dates: curation_sql.TRANSACTIONS_WITH_FALLBACK_TIMES,
     curation.clean_all_tables: curation_sql.CLEANED_FEED_COUNTS,
     curation.clean_accounts: curation_sql.CLEANED_ACCOUNTS,
     curation.clean_customers: curation_sql.CLEANED_CUSTOMERS,
@@ -104,6 +106,7 @@ STATED_RESULTS = {
     reports.loan_amortization_schedule: reports_sql.AMORTIZATION_SCHEDULES,
     reports.loan_interest_rollforward: reports_sql.ROLLED_FORWARD_DEBTS,
     reports.account_monthly_statement: reports_sql.MONTHLY_STATEMENTS,
+    reports.account_average_balance: reports_sql.AVERAGE_BALANCES,
     reports.account_running_total: reports_sql.RUNNING_TOTALS,
     reports.dormant_accounts: reports_sql.DORMANT_ACCOUNTS,
     reports.repeated_charges: reports_sql.REPEATED_CHARGES,

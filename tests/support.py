@@ -1,12 +1,16 @@
-"""Comparing results."""
+"""Building small tables and comparing results."""
 
 import math
 from collections.abc import Iterable
+from itertools import compress
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ledgerflow.operators.skew import ROWS_PER_SLICE, SMALL_INPUT_BYTES
 
@@ -30,6 +34,11 @@ def connect(data_dir: str | Path):
     return connection
 
 
+def arrow_table(rows: Iterable[tuple], schema: StructType) -> pa.Table:
+    """Tuples as an Arrow table. Times without a zone are UTC."""
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """The rows as tuples, with times in UTC without a zone."""
     columns = [
@@ -63,6 +72,17 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_task_share(result: DataFrame) -> float:
+    """The greatest share of the rows that one task of the last stage puts out."""
+    sizes = [size for _, size in rows_of(result.groupBy(F.spark_partition_id()).count())]
+    return max(sizes) / sum(sizes)
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same columns, in a frame that fails as soon as one of its rows is computed."""
+    return rows.where(F.raise_error("the job was stopped").isNull())
+
+
 def _same(one: object, other: object) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-6) or (math.isnan(one) and math.isnan(other))
@@ -70,6 +90,8 @@ def _same(one: object, other: object) -> bool:
 
 
 def _order(row: tuple) -> tuple:
-    exact = [repr(value) if not isinstance(value, float) else "" for value in row]
-    floats = [(math.isnan(value), 0 if math.isnan(value) else round(value, 4)) for value in row if type(value) is float]
-    return exact, floats
+    """A sort key in which the last digits of floats, where two results may differ, matter least."""
+    is_number = [type(value) is float and not math.isnan(value) for value in row]
+    numbers = list(compress(row, is_number))
+    others = ["" if skipped else repr(value) for value, skipped in zip(row, is_number, strict=True)]
+    return others, [round(number, 4) for number in numbers], numbers
