@@ -20,7 +20,7 @@ from ledgerflow.plans.nightly import STAGES, NightlyRun
 from ledgerflow.plans.quality import inspect_deliveries, inspect_table
 from ledgerflow.queries import cleaning, curation, predictions, quality, reports, streams, warehouse
 from ledgerflow.queries import gold as gold_queries
-from ledgerflow.session import build_session
+from ledgerflow.session import build_session, size_shuffles
 from ledgerflow.sources.staging import StagingArea
 from ledgerflow.sources.tables import Namespace, Table, TableNotFound
 from ledgerflow.streaming.balances import merge_arrivals
@@ -63,6 +63,7 @@ OPTIONS = {
     "--strict-dates": dict(action="store_true", help="fail on a date that does not fit its pattern"),
 }
 LOAD_OPTIONS = ("--multi-line", "--check-header", "--strict-dates")
+INPUT_ARGUMENTS = ("raw", "landing", "curated", "warehouse", "folder", "data", "path")
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -70,8 +71,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ledgerflow").setLevel(logging.INFO)
+    spark = spark or build_session(f"ledgerflow {arguments.command}")
+    size_shuffles(spark, [path for name, path in vars(arguments).items() if name in INPUT_ARGUMENTS])
     try:
-        arguments.run(spark or build_session(f"ledgerflow {arguments.command}"), arguments)
+        arguments.run(spark, arguments)
     except (AmbiguousMerge, SchemaMismatch, TableNotFound, ValidationFailed) as refusal:
         log.error("%s", refusal)
         return 1
@@ -165,7 +168,7 @@ def _query(spark: SparkSession, arguments: Arguments) -> None:
 
 def _sql(spark: SparkSession, arguments: Arguments) -> None:
     """Run Spark SQL over the tables of a folder, and store its result or show its first rows."""
-    _store_or_show(Namespace(spark, arguments.tables).sql(arguments.statement), arguments.output)
+    _store_or_show(Namespace(spark, arguments.folder).sql(arguments.statement), arguments.output)
 
 
 def _store_or_show(result: DataFrame, table_path: str | None) -> None:
@@ -233,7 +236,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sql = command("sql", _sql)
     sql.add_argument("statement")
-    sql.add_argument("--tables", required=True, help="folder of the tables that the statement names")
+    sql.add_argument("--folder", required=True, help="folder of the tables that the statement names")
     sql.add_argument("--output", help="table to replace with the result")
 
     query = command("query", _query)

@@ -1,4 +1,7 @@
-"""Merging into stored tables. A merge that fails or is refused leaves its table as it was."""
+"""Merging into stored tables.
+
+A merge that fails or is refused leaves its table as it was. One whose ``label`` the table already has is skipped.
+"""
 
 import logging
 from collections.abc import Sequence
@@ -19,6 +22,8 @@ def merge_into(table: Table, source: DataFrame, keys: Sequence[str], label: str
 
     Raises ``SchemaMismatch`` or ``AmbiguousMerge`` before the table is written.
     """
+    if label and table.has(label):
+        return table.read(label)
     return table.replace(_merged(table, source, keys), label)
 
 
@@ -49,7 +54,10 @@ def merge_batches(
     Rows without a key, and rows whose batch disagrees on their key, go to the table's quarantine instead of
     stopping the merge. They are stored first, so a merged table always has its rejects on record.
     """
-    table, backlog = namespace.table(name), Backlog(rows, keys, batch)
+    table = namespace.table(name)
+    if label and table.has(label):
+        return table.read(label)
+    backlog = Backlog(rows, keys, batch)
     merged, _ = run_together(
         namespace.spark,
         [

@@ -34,9 +34,9 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove re-sent transactions from the stream, however late they come, and let corrections through."""
     work = Workspace(spark, data_dir)
-    folder = f"{work.curated.path}/distinct_transactions"
-    transactions.drop_resent(work.bank.stream_raw(TRANSACTIONS), folder, work.progress)
-    return spark.read.schema(TRANSACTIONS.schema).parquet(folder)
+    distinct = Journal(spark, f"{work.curated.path}/distinct_transactions", TRANSACTIONS.schema)
+    transactions.drop_resent(work.bank.stream_raw(TRANSACTIONS), distinct, work.progress)
+    return distinct.read()
 
 
 def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,23 @@
 """Starting a session, and running several jobs in one."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from ledgerflow.sources.filesystem import Location
+
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# Compressed Parquet takes several times its size in memory.
+INPUT_BYTES_PER_PARTITION = 64 << 20
+MAX_PARTITIONS = 200_000
+
 # No result depends on these settings, so the library also runs in a session made elsewhere.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -29,17 +35,14 @@ def build_session(app_name: str = "ledgerflow", settings: Mapping[str, str] | No
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those of ``settings`` that the session leaves unset."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def size_shuffles(spark: SparkSession, paths: Iterable[str]) -> None:
+    """Choose the number of shuffle partitions from the size of the input files, unless the session states one.
+
+    It errs on the high side: adaptive execution can join small partitions, but cannot split those of an aggregate.
+    """
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        needed = sum(Location(spark, path).size() for path in paths) // INPUT_BYTES_PER_PARTITION
+        spark.conf.set(SHUFFLE_PARTITIONS, min(max(needed, spark.sparkContext.defaultParallelism), MAX_PARTITIONS))
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:

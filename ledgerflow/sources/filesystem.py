@@ -21,6 +21,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path)
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files below the folder; 0 if there is none."""
+        return self._files.getContentSummary(self._hadoop_path).getLength() if self.exists() else 0
+
     def entries(self) -> Iterator[str]:
         """The names in a folder, without those that Spark treats as hidden. A file lists itself."""
         if not self.exists():

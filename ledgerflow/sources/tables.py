@@ -12,7 +12,7 @@ which makes restarts safe. A table has one writer at a time, and nothing is ever
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ _VERSION = re.compile(r"v(?P<number>\d{8})(-(?P<label>[\w-]+))?")
 _PLAIN_NAME = "[A-Za-z0-9][A-Za-z0-9_-]*"
 _ESCAPED = "~"
 _QUARANTINE = "_quarantine"
+_SECTION = "section"
 
 
 class TableNotFound(LookupError):
@@ -122,17 +123,35 @@ class Table(_NumberedFolders):
 
 
 class Journal(_NumberedFolders):
-    """A table that only grows: its content is all its complete writes together."""
+    """A table that only grows: its content is all its complete writes together.
 
-    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Add ``rows`` and return them as stored."""
-        return self._write(rows, label)
+    Rows can be filed in sections, such as months, so that a reader need not open the others. Without a declared
+    ``schema`` the journal has the columns of all its files.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
+        super().__init__(spark, path)
+        self.schema = schema
+
+    def exists(self) -> bool:
+        return next(self._complete(), None) is not None
+
+    def append(self, rows: DataFrame, label: str | None = None, section: Column | None = None) -> DataFrame:
+        """Add ``rows`` and return them as stored. ``section`` gives the number of each row's section."""
+        if section is None:
+            return self._write(rows, label)
+        return self._write(rows.withColumn(_SECTION, section), label, (_SECTION,)).drop(_SECTION)
 
-    def read(self) -> DataFrame:
+    def read(self, sections: Iterable[int] | None = None) -> DataFrame:
+        """All rows, or only those filed in ``sections``."""
         paths = list(self._complete())
         if not paths:
             raise TableNotFound(f"No table at {self.path}")
-        return self.spark.read.option("mergeSchema", True).parquet(*paths)
+        rows = self.spark.read.load(paths, "parquet", self.schema, mergeSchema=True, recursiveFileLookup=True)
+        if sections is None:
+            return rows
+        folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+        return rows.where(folder.isin([f"{_SECTION}={number}" for number in sections]))
 
 
 class Namespace:

@@ -1,6 +1,6 @@
 """Streams of transactions. ``progress`` and ``every`` are explained in ``ledgerflow.streaming.sinks``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,33 +10,28 @@ from ledgerflow.operators.cleaning import curate
 from ledgerflow.operators.dedupe import distinct_keys
 from ledgerflow.operators.joins import pair
 from ledgerflow.operators.rows import require
-from ledgerflow.session import default_settings
 from ledgerflow.sources.scratch import materialize
 from ledgerflow.sources.tables import Journal, Table
-from ledgerflow.streaming.sinks import append_to_folder, for_each_batch, keep_current
+from ledgerflow.streaming.sinks import for_each_batch, keep_current
 
-# Keeps state on the executors' disks instead of their heaps, and checkpoints only what each batch changed.
-DISK_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 
+def drop_resent(raw: DataFrame, output: Journal, progress: str, every: str | None = None) -> StreamingQuery:
+    """Append each distinct transaction row with an id to ``output`` once. Corrections differ, so they pass.
 
-def drop_resent(raw: DataFrame, folder: str, progress: str, every: str | None = None) -> StreamingQuery:
-    """Append each distinct transaction row with an id to ``folder`` once. Corrections differ, so they pass.
-
-    A re-send may come any time later, so nothing is ever forgotten and the state grows with the table. It holds
-    only each row's SHA-256 digest, which also spreads it evenly whichever account or id is busy.
+    A re-send may come any time later, so streaming state would grow into a second copy of the table. Instead
+    the output itself is the memory. It is filed by booking month, which a re-send shares with its original,
+    and a micro-batch is compared only with the months that it holds.
     """
-    # Adding zero turns -0.0 into 0.0, which it equals.
-    row = F.struct(*raw.columns).withField("amount", F.col("amount") + 0.0)
-    digested = require(raw, [TRANSACTIONS.key]).withColumn("_digest", F.unhex(F.sha2(F.to_json(row), 256)))
-    rows = digested.dropDuplicates(["_digest"]).drop("_digest")
-    with default_settings(raw.sparkSession, DISK_STATE):
-        return append_to_folder(rows, folder, progress, every)
+    month = _written_month("transaction_date")
+
+    def append(batch: DataFrame, label: str) -> None:
+        fresh = batch.distinct()
+        if output.exists():
+            fresh = materialize(fresh, "arrived")
+            fresh = _without(fresh, output.read(number for (number,) in fresh.select(month).distinct().collect()))
+        output.append(fresh, label, section=month)
+
+    return for_each_batch(require(raw, [TRANSACTIONS.key]), append, progress, every)
 
 
 def keep_daily_totals(raw: DataFrame, table: Table, progress: str, every: str | None = None) -> StreamingQuery:
@@ -59,3 +54,17 @@ def attach_owners(
         output.append(owned.select("transaction_id", "account_id", "customer_id", "transaction_date", "amount"), label)
 
     return for_each_batch(curate(raw, TRANSACTIONS).drop("type", "description"), append, progress, every)
+
+
+def _written_month(text: str) -> Column:
+    """The year and month with which a time begins, as a number such as 202403, or 0 for any other text."""
+    first_day = F.left(text, F.lit(len("yyyy-MM"))).try_cast("date")
+    return F.when(F.year(first_day).between(1, 9999), F.year(first_day) * 100 + F.month(first_day)).otherwise(0)
+
+
+def _without(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """The fresh rows that are not stored. As parts of a struct, nulls are equal and so are NaNs."""
+    fresh, stored = (rows.select(F.struct(*fresh.columns).alias("row")) for rows in (fresh, stored))
+    # Going through the repeats lets Spark broadcast a small batch, and leave the stored rows where they are.
+    repeats = stored.join(fresh, "row", "left_semi")
+    return fresh.join(repeats, "row", "left_anti").select("row.*")

@@ -6,10 +6,10 @@ from hypothesis import Phase, settings
 from pyspark.sql.types import StructType
 
 from ledgerflow.operators.skew import ROWS_PER_SLICE
-from ledgerflow.session import build_session, default_settings
+from ledgerflow.session import build_session
 from ledgerflow.sources.scratch import CHECKPOINT_DIR
 from tests.awkward_bank import write_awkward_bank, write_empty_bank
-from tests.support import AS_IF_LARGE, arrow_table
+from tests.support import AS_IF_LARGE, arrow_table, default_settings
 
 # Every example runs Spark jobs, so there are few of them, the same on every run, and failures are not shrunk.
 settings.register_profile(

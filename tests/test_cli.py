@@ -35,7 +35,7 @@ def test_from_files_to_the_target_step_by_step(spark, run, stored):
     assert spark.read.parquet(run("locate @gold/account_totals")).count() == 3
     run(f"daily --curated @curated --warehouse @warehouse --at {NIGHT.isoformat()}")
     assert_rows(stored(), [ANA_NEWEST, BO])
-    assert "75.0" in run("sql --tables @warehouse", f"SELECT sum(total_account_balance) FROM {STAGING_NAME}")
+    assert "75.0" in run("sql --folder @warehouse", f"SELECT sum(total_account_balance) FROM {STAGING_NAME}")
 
 
 def test_a_stopped_night_is_resumed_by_its_time(run, stored):

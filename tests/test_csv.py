@@ -9,10 +9,9 @@ from hypothesis import strategies as st
 
 from ledgerflow.layouts import ACCOUNTS, B_ACCOUNTS, B_LOAN_PAYMENTS, LANDING_SCHEMA, NUMBER, TEXT, fields
 from ledgerflow.operators.deliveries import check_headers, malformed_lines, read_by_header
-from ledgerflow.session import default_settings
 from ledgerflow.sources.csv import read_csv, write_csv
 from ledgerflow.sources.landing import lay_out_feed, read_feed, read_landing_area
-from tests.support import assert_rows
+from tests.support import assert_rows, default_settings
 
 SCHEMA = fields(id=TEXT, amount=NUMBER, note=TEXT)
 READINGS = {

@@ -12,8 +12,7 @@ from ledgerflow.operators.joins import lookup, pair
 from ledgerflow.operators.ordered import with_previous, with_running_sum
 from ledgerflow.operators.skew import SMALL_INPUT_BYTES, find_hot_keys, repeat_rows
 from ledgerflow.operators.totals import pair_with_total, with_group_total
-from ledgerflow.session import default_settings
-from tests.support import assert_rows, largest_task_share, plan_of
+from tests.support import assert_rows, default_settings, largest_task_share, plan_of
 
 KEY = ["key"]
 

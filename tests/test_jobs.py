@@ -12,7 +12,7 @@ from ledgerflow.plans import gold
 from ledgerflow.plans.admission import admit_batches
 from ledgerflow.plans.curation import LoadOptions, delivery_path, load_layout, load_table, load_with_quarantine
 from ledgerflow.plans.daily import ValidationFailed, run_daily, validate_merge
-from ledgerflow.plans.merging import merge_batches, merge_staging_table
+from ledgerflow.plans.merging import merge_batches, merge_into, merge_staging_table
 from ledgerflow.plans.nightly import STAGES, NightlyRun
 from ledgerflow.plans.quality import inspect_table
 from ledgerflow.queries import gold_sql
@@ -133,6 +133,11 @@ def test_a_refused_merge_leaves_the_target_unchanged(frame, area):
     assert_rows(area.table(TARGET_NAME).read(), [ANA_OLDEST])
 
 
+def test_a_replayed_merge_is_not_refused_for_the_repeats_that_it_inserted(frame, area):
+    for _ in range(2):
+        assert_rows(merge_into(area.table(TARGET_NAME), frame([BO, BO], TARGET_SCHEMA), BY_CUSTOMER, "run"), [BO, BO])
+
+
 def test_a_repeated_backlog_quarantines_its_rejects_once(frame, area):
     rows = [ANA_OLDEST, ANA_NEWEST, BO, BO, balance_row(None, 1.0)]
     backlog = frame([(*row, "day 1") for row in rows], fields(*TARGET_SCHEMA, batch=TEXT))

@@ -14,9 +14,8 @@ from ledgerflow.models.loans import default_scores, estimate_rates
 from ledgerflow.models.segments import customer_segments
 from ledgerflow.models.transaction_types import predict_types
 from ledgerflow.queries import predictions, sql_parts
-from ledgerflow.session import default_settings
 from ledgerflow.sources.bank import BankTables
-from tests.support import AS_IF_LARGE, assert_matches_sql, assert_rows
+from tests.support import AS_IF_LARGE, assert_matches_sql, assert_rows, default_settings
 
 CUTOFF = date(2024, 1, 1)
 

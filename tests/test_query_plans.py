@@ -9,10 +9,9 @@ from ledgerflow.layouts import ACCOUNTS, BY_CUSTOMER, CUSTOMERS
 from ledgerflow.operators.merge import upsert
 from ledgerflow.operators.skew import SMALL_INPUT_BYTES
 from ledgerflow.queries import cleaning, gold, quality, reports
-from ledgerflow.session import default_settings
 from ledgerflow.sources.bank import BankTables
 from ledgerflow.sources.scratch import materialize
-from tests.support import plan_of
+from tests.support import default_settings, plan_of
 
 
 @pytest.fixture

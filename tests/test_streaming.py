@@ -1,5 +1,6 @@
 """Streams give their stated result however their input is split, and whenever they are stopped."""
 
+import math
 import shutil
 from datetime import timedelta
 from pathlib import Path
@@ -51,10 +52,24 @@ def deliver_in_parts(spark, awkward_bank, tmp_path, progress):
 
 
 def test_resent_rows_are_dropped_across_restarts(spark, deliver_in_parts, awkward_bank, output, progress):
+    distinct = Journal(spark, output)
     deliver_in_parts(
-        "raw_transactions", lambda arrived: transactions.drop_resent(arrived.stream_raw(TRANSACTIONS), output, progress)
+        "raw_transactions",
+        lambda arrived: transactions.drop_resent(arrived.stream_raw(TRANSACTIONS), distinct, progress),
     )
-    assert_matches_sql(spark.read.parquet(output), streams_sql.DISTINCT_TRANSACTIONS, awkward_bank)
+    assert_matches_sql(distinct.read(), streams_sql.DISTINCT_TRANSACTIONS, awkward_bank)
+
+
+def test_a_resend_is_known_by_equal_values_not_equal_bytes(spark, frame, either_size, tmp_path, output, progress):
+    def sent(zero):
+        return [("T1", None, None, zero, None, None), ("T2", "A1", "2024-03-05", math.nan, "", None)]
+
+    correction = ("T2", "A1", "2024-03-05", math.nan, None, "")
+    distinct = Journal(spark, output)
+    for rows in (sent(0.0), [*sent(-0.0), correction]):
+        frame(rows, TRANSACTIONS.schema).write.parquet(str(tmp_path / "raw_transactions.parquet"), mode="append")
+        transactions.drop_resent(BankTables(spark, tmp_path).stream_raw(TRANSACTIONS), distinct, progress)
+    assert_rows(distinct.read(), [*sent(0.0), correction])
 
 
 def test_late_rows_count_for_their_own_day(spark, deliver_in_parts, awkward_bank, output, progress):

@@ -90,6 +90,15 @@ def test_a_journal_holds_each_labelled_write_once(spark, tmp_path):
     assert_rows(journal.read(), [(0,), (0,)])
 
 
+def test_a_journal_opens_only_the_sections_asked_for(spark, tmp_path):
+    rows = spark.range(4)
+    journal = Journal(spark, tmp_path, rows.schema)
+    journal.append(rows, section=F.col("id") % 2)
+    for unwanted in tmp_path.glob("*/section=0/*.parquet"):
+        unwanted.write_text("made unreadable for the test")
+    assert_rows(journal.read([1]), [(1,), (3,)])
+
+
 def test_sql_sees_current_tables_and_whole_quarantines(spark, tmp_path):
     namespace = Namespace(spark, tmp_path)
     for size in (1, 2):
