@@ -57,7 +57,7 @@ def distinct_account_totals(accounts: DataFrame, customers: DataFrame) -> DataFr
     return _each_account_once(balances, distinct_keys(customers, BY_CUSTOMER), F.min("balance"))
 
 
-def staging_rows(accounts: DataFrame, customers: DataFrame, keys: tuple[str, ...] = BY_CUSTOMER) -> DataFrame:
+def staging_rows(accounts: DataFrame, customers: DataFrame, keys: Sequence[str] = BY_CUSTOMER) -> DataFrame:
     """The day's rows in the target's schema, one per merge key, each with the customer's total.
 
     ``BY_CUSTOMER`` stages only a customer's newest account, because a merge on the customer cannot take two.
@@ -69,7 +69,7 @@ def staging_rows(accounts: DataFrame, customers: DataFrame, keys: tuple[str, ...
     return _in_target_columns(newest.join(owners, "customer_id"))
 
 
-def staging_rows_from_gold(gold: DataFrame, keys: tuple[str, ...] = BY_CUSTOMER) -> DataFrame:
+def staging_rows_from_gold(gold: DataFrame, keys: Sequence[str] = BY_CUSTOMER) -> DataFrame:
     """The rows of ``staging_rows``, from a stored ``account_totals`` table."""
     return _in_target_columns(keep_first(gold, keys, _newest_account_first()))
 

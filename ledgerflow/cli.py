@@ -9,13 +9,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.functions.temporal import in_utc
-from ledgerflow.layouts import BY_ACCOUNT, BY_CUSTOMER, LAYOUT_A, LAYOUTS, TARGET_NAME, TARGET_SCHEMA
+from ledgerflow.layouts import ACCOUNTS, BY_ACCOUNT, BY_CUSTOMER, LAYOUT_A, LAYOUTS, TARGET_NAME, TARGET_SCHEMA
 from ledgerflow.operators.merge import AmbiguousMerge
 from ledgerflow.operators.schemas import SchemaMismatch
+from ledgerflow.operators.validation import ValidationFailed, changed_keys
 from ledgerflow.plans import gold
 from ledgerflow.plans.curation import LoadOptions, load_layout
-from ledgerflow.plans.daily import ValidationFailed, run_daily, validate_merge
-from ledgerflow.plans.merging import merge_staging_table
+from ledgerflow.plans.daily import run_daily
+from ledgerflow.plans.merging import merge_staging_table, validate_merge
 from ledgerflow.plans.nightly import STAGES, NightlyRun
 from ledgerflow.plans.quality import inspect_deliveries, inspect_table
 from ledgerflow.queries import cleaning, curation, predictions, quality, reports, streams, warehouse
@@ -61,9 +62,10 @@ OPTIONS = {
     "--multi-line": dict(action="store_true", help="allow line breaks inside quoted fields"),
     "--check-header": dict(action="store_true", help="fail on a header that does not fit the schema"),
     "--strict-dates": dict(action="store_true", help="fail on a date that does not fit its pattern"),
+    "--max-dropped": dict(type=float, default=1.0, help="fail if a greater share of the rows is dropped, such as 0.1"),
+    "--output": dict(help="table to replace with the result (default: show its first rows)"),
 }
-LOAD_OPTIONS = ("--multi-line", "--check-header", "--strict-dates")
-INPUT_ARGUMENTS = ("raw", "landing", "curated", "warehouse", "folder", "data", "path")
+LOAD_OPTIONS = ("--multi-line", "--check-header", "--strict-dates", "--max-dropped")
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -72,7 +74,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ledgerflow").setLevel(logging.INFO)
     spark = spark or build_session(f"ledgerflow {arguments.command}")
-    size_shuffles(spark, [path for name, path in vars(arguments).items() if name in INPUT_ARGUMENTS])
+    size_shuffles(spark, _input_paths(spark, arguments))
     try:
         arguments.run(spark, arguments)
     except (AmbiguousMerge, SchemaMismatch, TableNotFound, ValidationFailed) as refusal:
@@ -162,15 +164,32 @@ def _locate(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _query(spark: SparkSession, arguments: Arguments) -> None:
-    """Run a ready-made query, and store its result or show its first rows."""
+    """Run a ready-made query."""
     _store_or_show(QUERIES[arguments.name](spark, arguments.data), arguments.output)
 
 
 def _sql(spark: SparkSession, arguments: Arguments) -> None:
-    """Run Spark SQL over the tables of a folder, and store its result or show its first rows."""
+    """Run Spark SQL over the tables of a folder."""
     _store_or_show(Namespace(spark, arguments.folder).sql(arguments.statement), arguments.output)
 
 
+def _diff(spark: SparkSession, arguments: Arguments) -> None:
+    """List the keys whose rows differ between two tables, or between two folders of one."""
+    old, new = (Table(spark, path).read() for path in (arguments.older, arguments.path))
+    _store_or_show(changed_keys(old, new, arguments.keys), arguments.output)
+
+
+def _input_paths(spark: SparkSession, arguments: Arguments) -> list[str]:
+    """Where the bulk of a command's input lies, leaving out the superseded folders of its tables."""
+    paths = [path for name, path in vars(arguments).items() if name in ("raw", "landing", "folder", "data", "path")]
+    tables = [Table(spark, path) for path in paths]
+    if "curated" in arguments:
+        tables.append(Namespace(spark, arguments.curated).table(ACCOUNTS.name))
+    if "warehouse" in arguments:
+        tables.append(Namespace(spark, arguments.warehouse).table(arguments.target))
+    return [table.data_path() for table in tables if table.exists()]
+
+
 def _store_or_show(result: DataFrame, table_path: str | None) -> None:
     if table_path:
         Table(result.sparkSession, table_path).replace(result)
@@ -179,7 +198,7 @@ def _store_or_show(result: DataFrame, table_path: str | None) -> None:
 
 
 def _load_options(arguments: Arguments) -> LoadOptions:
-    return LoadOptions(arguments.multi_line, arguments.check_header, arguments.strict_dates)
+    return LoadOptions(arguments.multi_line, arguments.check_header, arguments.strict_dates, arguments.max_dropped)
 
 
 def _staging_area(spark: SparkSession, arguments: Arguments) -> StagingArea:
@@ -234,14 +253,17 @@ def _parser() -> argparse.ArgumentParser:
     locate.add_argument("path", help="a table")
     locate.add_argument("--superseded", action="store_true", help="print its older folders instead")
 
-    sql = command("sql", _sql)
+    diff = command("diff", _diff, "--output")
+    diff.add_argument("older", help="a table, or one of the folders that 'locate --superseded' prints")
+    diff.add_argument("path", help="the newer table")
+    diff.add_argument("--keys", nargs="+", default=BY_CUSTOMER, help="the key columns (default: customer_id)")
+
+    sql = command("sql", _sql, "--output")
     sql.add_argument("statement")
     sql.add_argument("--folder", required=True, help="folder of the tables that the statement names")
-    sql.add_argument("--output", help="table to replace with the result")
 
-    query = command("query", _query)
+    query = command("query", _query, "--output")
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of the queries below")
     query.add_argument("--data", required=True, help="folder of the bank's tables")
-    query.add_argument("--output", help="table to replace with the result")
     query.epilog = "queries:\n" + "\n".join(f"  {name}: {QUERIES[name].__doc__}" for name in sorted(QUERIES))
     return parser

@@ -65,7 +65,8 @@ def default_scores(raw_loans: DataFrame, raw_accounts: DataFrame, cutoff: date)
     if defaults in (0, known):
         # With one outcome or none there is nothing to tell apart, and the smoothed base rate is all that is known.
         return newer.select("loan_id", "defaulted", F.lit((defaults + 1) / (known + 2)).alias("default_probability"))
-    examples = labelled.select(feature_vector(features).alias("features"), F.col("defaulted").cast("int").alias("label"))
+    label = F.col("defaulted").cast("int").alias("label")
+    examples = labelled.select(feature_vector(features).alias("features"), label)
     model = LogisticRegression(regParam=1 / known, maxIter=50, tol=1e-4).fit(examples)
     probability = 1 / (1 + F.exp(-linear_score(model, features)))
     return newer.select("loan_id", "defaulted", probability.alias("default_probability"))

@@ -1,4 +1,4 @@
-"""Checking that staged rows have reached the target.
+"""Checking that staged rows have reached the target, and what a merge has changed.
 
 Results are per batch when ``batch`` names columns, and otherwise for the staged rows as a whole.
 """
@@ -12,6 +12,7 @@ from ledgerflow.functions.predicates import all_of, not_null
 from ledgerflow.operators.dedupe import distinct_keys
 from ledgerflow.operators.joins import lookup, matching, sized, unmatched
 from ledgerflow.operators.schemas import conform
+from ledgerflow.operators.skew import per_key
 
 # A key with more target rows than this is compared by counting values instead of pairing rows.
 MAX_PAIRED_TARGET_ROWS = 16
@@ -19,6 +20,31 @@ MAX_PAIRED_TARGET_ROWS = 16
 _STAGED, _HELD, _COUNT, _CHECKSUM, _PAIRS = "_staged", "_held", "_count", "_checksum", "compared_pairs"
 
 
+class ValidationFailed(RuntimeError):
+    """A delivery or a freshly written table has failed a check."""
+
+
+def changed_keys(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys, null included, whose rows differ between two versions of a table, in their values or their number.
+
+    ``change`` is added, removed or changed, and ``old_rows`` and ``new_rows`` count the key's rows in each.
+    """
+    sides = old.withColumn("_is_new", F.lit(False)).union(conform(new, old.schema).withColumn("_is_new", F.lit(True)))
+
+    def compare(rows: DataFrame) -> DataFrame:
+        copies = rows.groupBy(*old.columns).agg(
+            F.count_if(~F.col("_is_new")).alias("_old"), F.count_if("_is_new").alias("_new")
+        )
+        return copies.groupBy(*keys).agg(
+            F.sum("_old").alias("old_rows"),
+            F.sum("_new").alias("new_rows"),
+            F.bool_or(F.col("_old") != F.col("_new")).alias("_differs"),
+        )
+
+    change = F.when(F.col("old_rows") == 0, "added").when(F.col("new_rows") == 0, "removed").otherwise("changed")
+    return per_key(sides, keys, compare).where("_differs").select(*keys, change.alias("change"), "old_rows", "new_rows")
+
+
 def check_merged(staged: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row with the counts of ``check_inserted``, and ``stale_keys``: present ones whose rows are not all equal.
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from ledgerflow.layouts import LAYOUT_A
 from ledgerflow.operators.cleaning import KEPT, OUTCOME, convert_temporal, curate, triage
+from ledgerflow.operators.validation import ValidationFailed
 from ledgerflow.session import run_together
 from ledgerflow.sources.csv import read_csv
 from ledgerflow.sources.scratch import materialize
@@ -25,12 +26,14 @@ class LoadOptions:
     """How carefully to read a delivery.
 
     ``multi_line`` allows line breaks inside quoted fields. ``check_header`` fails the load on a header that does
-    not fit the schema, and ``strict_dates`` on a date that does not fit its pattern.
+    not fit the schema, and ``strict_dates`` on a date that does not fit its pattern. A load also fails if it drops
+    more than ``max_dropped_share`` of its rows, as one in the wrong layout would.
     """
 
     multi_line: bool = False
     check_header: bool = False
     strict_dates: bool = False
+    max_dropped_share: float = 1.0
 
 
 TOLERANT = LoadOptions()
@@ -68,12 +71,18 @@ def load_table(
     spec: TableSpec, raw_path: str, table: Table, options: LoadOptions = TOLERANT, label: str | None = None
 ) -> Load:
     """Replace ``table`` with the curated rows of a delivery. The files are read once, counts included."""
-    if label is not None and table.has(label):
+    if label and table.has(label):
         raise ValueError(f"{table.path} was already loaded as {label}")
     read, written, count = Observation(), Observation(), F.count("*").alias("rows")
+
+    def check_losses(_: DataFrame) -> None:
+        rows_read, rows_dropped = read.get["rows"], read.get["rows"] - written.get["rows"]
+        if rows_dropped > options.max_dropped_share * rows_read:
+            raise ValidationFailed(f"Loading {raw_path} would drop {rows_dropped} of its {rows_read} rows")
+
     raw = read_csv(table.spark, raw_path, spec.schema, options.multi_line, options.check_header)
-    rows = table.replace(curate(raw.observe(read, count), spec, options.strict_dates).observe(written, count), label)
-    load = Load(rows, read.get["rows"], written.get["rows"])
+    curated = curate(raw.observe(read, count), spec, options.strict_dates).observe(written, count)
+    load = Load(table.replace(curated, label, check=check_losses), read.get["rows"], written.get["rows"])
     log.info("%s: %d rows read, %d kept and written to %s", spec.name, load.rows_read, load.rows_written, table.path)
     return load
 

@@ -1,55 +1,31 @@
 """The daily load of the warehouse: stage the day's balances, merge them into the target and validate it."""
 
-import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from ledgerflow.analytics.balances import staging_rows
 from ledgerflow.layouts import BY_CUSTOMER, TARGET_NAME, TARGET_SCHEMA
-from ledgerflow.operators.validation import check_merged, check_updated
 from ledgerflow.plans.gold import read_curated
 from ledgerflow.plans.merging import merge_into
 from ledgerflow.sources.staging import StagingArea
 from ledgerflow.sources.tables import Namespace
 
-log = logging.getLogger(__name__)
-
-
-class ValidationFailed(RuntimeError):
-    """After a merge, the target does not hold what was staged."""
-
 
 def run_daily(
     curated: Namespace,
     warehouse: Namespace,
     at: datetime,
     target_name: str = TARGET_NAME,
-    keys: tuple[str, ...] = BY_CUSTOMER,
+    keys: Sequence[str] = BY_CUSTOMER,
 ) -> DataFrame:
     """Load the curated layout A accounts and customers into the target, and return it as stored.
 
-    Running a day again replaces its staging table and changes nothing in the target.
+    The merged rows become the target only once they are validated. Running a day again replaces its staging
+    table and changes nothing in the target.
     """
     target = warehouse.table(target_name)
     target.create_if_absent(TARGET_SCHEMA)
     staging_name = StagingArea(warehouse, target_name).stage(staging_rows(*read_curated(curated), keys), at)
-    staged = warehouse.table(staging_name).read()
-    merged = merge_into(target, staged, keys)
-    validate_merge(staged, merged, keys)
-    return merged
-
-
-def validate_merge(staged: DataFrame, target: DataFrame, keys: tuple[str, ...] = BY_CUSTOMER) -> int:
-    """Return the number of staged keys, if all are in the target with the staged values. Else raise."""
-    found = check_merged(staged, target, keys).first()
-    if found.missing_keys or found.null_key_rows:
-        raise ValidationFailed(
-            f"{found.missing_keys} staged keys are not in the target, and {found.null_key_rows} staged rows have no key"
-        )
-    if found.stale_keys:
-        stale_columns = check_updated(staged, target, keys).where("mismatches > 0").collect()
-        listed = ", ".join(f"{row.column_name} ({row.mismatches} rows)" for row in stale_columns)
-        raise ValidationFailed(f"The target does not carry the staged values of {listed}")
-    log.info("All %d staged keys are in the target with their values", found.present_keys)
-    return found.present_keys
+    return merge_into(target, warehouse.table(staging_name).read(), keys, validate=True)

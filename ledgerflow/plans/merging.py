@@ -5,26 +5,32 @@ A merge that fails or is refused leaves its table as it was. One whose ``label``
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from ledgerflow.layouts import BY_CUSTOMER
 from ledgerflow.operators.batches import Backlog
 from ledgerflow.operators.merge import upsert
+from ledgerflow.operators.validation import ValidationFailed, check_merged, check_updated
 from ledgerflow.session import run_together
 from ledgerflow.sources.tables import Namespace, Table
 
 log = logging.getLogger(__name__)
 
 
-def merge_into(table: Table, source: DataFrame, keys: Sequence[str], label: str | None = None) -> DataFrame:
+def merge_into(
+    table: Table, source: DataFrame, keys: Sequence[str], label: str | None = None, validate: bool = False
+) -> DataFrame:
     """Merge ``source`` into a table, or store it as the first load if there is none. Returns the stored table.
 
-    Raises ``SchemaMismatch`` or ``AmbiguousMerge`` before the table is written.
+    Raises ``SchemaMismatch`` or ``AmbiguousMerge`` before anything is written. With ``validate``, the written
+    rows must pass ``validate_merge`` before they become the table.
     """
     if label and table.has(label):
         return table.read(label)
-    return table.replace(_merged(table, source, keys), label)
+    check = partial(validate_merge, source, keys=keys) if validate else None
+    return table.replace(_merged(table, source, keys), label, check=check)
 
 
 def merge_staging_table(
@@ -68,6 +74,20 @@ def merge_batches(
     return table.replace(merged, label)
 
 
+def validate_merge(staged: DataFrame, target: DataFrame, keys: Sequence[str] = BY_CUSTOMER) -> None:
+    """Raise ``ValidationFailed`` unless every staged key is in the target, with the staged values."""
+    found = check_merged(staged, target, keys).first()
+    if found.missing_keys or found.null_key_rows:
+        raise ValidationFailed(
+            f"{found.missing_keys} staged keys are not in the target, and {found.null_key_rows} staged rows have no key"
+        )
+    if found.stale_keys:
+        stale_columns = check_updated(staged, target, keys).where("mismatches > 0").collect()
+        listed = ", ".join(f"{row.column_name} ({row.mismatches} rows)" for row in stale_columns)
+        raise ValidationFailed(f"The target does not carry the staged values of {listed}")
+    log.info("All %d staged keys are in the target with their values", found.present_keys)
+
+
 def _merged(table: Table, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     if not table.exists():
         log.info("Creating %s from its first load", table.path)

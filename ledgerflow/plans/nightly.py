@@ -1,4 +1,4 @@
-"""The whole chain from CSV to the merged target, as stages that can be resumed.
+"""The whole chain from CSV to the validated target, as stages that can be resumed.
 
 Every stage writes one table, labelled with the time of the run. That write is also the record that the stage
 has finished, so the two cannot disagree: a resumed run skips the stages whose table has its label, and reads
@@ -11,13 +11,11 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerflow.analytics.balances import account_totals, staging_rows_from_gold
 from ledgerflow.layouts import ACCOUNTS, BY_CUSTOMER, CUSTOMERS, TARGET_NAME
 from ledgerflow.operators.profiling import quality_report
 from ledgerflow.plans.curation import TOLERANT, LoadOptions, delivery_path, load_table
-from ledgerflow.plans.daily import validate_merge
 from ledgerflow.plans.gold import ACCOUNT_TOTALS
 from ledgerflow.plans.merging import merge_into
 from ledgerflow.session import run_together
@@ -33,7 +31,6 @@ STEPS = (
     ("quality", "gold"),
     ("staging",),
     ("target",),
-    ("validation",),
 )
 STAGES = tuple(stage for step in STEPS for stage in step)
 
@@ -60,8 +57,7 @@ class NightlyRun:
             "quality": (curated.table(f"{ACCOUNTS.name}_quality"), self._report_quality),
             "gold": (gold.table(ACCOUNT_TOTALS), self._build_gold),
             "staging": (warehouse.table(StagingArea(warehouse, target_name).name_at(at)), self._stage),
-            "target": (warehouse.table(target_name), self._merge),
-            "validation": (warehouse.table(f"{target_name}_validation"), self._validate),
+            "target": (warehouse.table(target_name), self._merge_and_validate),
         }
 
     def finished(self) -> list[str]:
@@ -98,9 +94,5 @@ class NightlyRun:
     def _stage(self, table: Table) -> None:
         table.replace(staging_rows_from_gold(self.output("gold")), self.label)
 
-    def _merge(self, table: Table) -> None:
-        merge_into(table, self.output("staging"), BY_CUSTOMER, self.label)
-
-    def _validate(self, table: Table) -> None:
-        checked = validate_merge(self.output("staging"), self.output("target"))
-        table.replace(self.spark.range(1, numPartitions=1).select(F.lit(checked).alias("validated_keys")), self.label)
+    def _merge_and_validate(self, table: Table) -> None:
+        merge_into(table, self.output("staging"), BY_CUSTOMER, self.label, validate=True)

@@ -11,7 +11,7 @@ from ledgerflow.operators.batches import late_overwrites, version_history
 from ledgerflow.operators.cleaning import curate
 from ledgerflow.operators.merge import AmbiguousMerge, change_log, new_keys, repeated_keys
 from ledgerflow.operators.profiling import key_counts, stack
-from ledgerflow.operators.validation import check_inserted, check_updated
+from ledgerflow.operators.validation import changed_keys, check_inserted, check_updated
 from ledgerflow.plans.daily import run_daily
 from ledgerflow.plans.merging import merge_batches, merge_into, merge_staging_table
 from ledgerflow.plans.nightly import NightlyRun
@@ -105,7 +105,7 @@ def nightly_run_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the chain from CSV to the target, stopping after gold and resuming, and count what each table holds."""
     work, at = Workspace(spark, data_dir), in_utc()
     work.deliver_extracts([ACCOUNTS, CUSTOMERS])
-    for until in ("gold", "validation"):
+    for until in ("gold", "target"):
         night = NightlyRun(work.raw, work.curated, work.gold, work.warehouse, at, options=EXPORTED)
         night.run(until)
     tables = ("curated_accounts", "curated_customers", "gold", "staging", "target")
@@ -155,6 +155,11 @@ def merge_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def target_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catch the target up on all batches, and list the customers that differ between its two stored versions."""
+    return changed_keys(BankTables(spark, data_dir).target(), apply_staged_batches(spark, data_dir), BY_CUSTOMER)
+
+
 def late_batch_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers left with stale values because an older batch arrived after a newer one."""
     return late_overwrites(BankTables(spark, data_dir).staging(), BY_CUSTOMER, BATCH, "loaded_at")

@@ -107,6 +107,19 @@ NEWEST_BATCH_CHANGES = f"""
         if(change_type = 'update', differing, NULL) AS changed_columns, old_total, new_total
     FROM pairs"""
 
+CUSTOMERS_CHANGED_BY_CATCHING_UP = f"""
+    WITH earlier AS {part.TARGET}, later AS ({CAUGHT_UP_TARGET}),
+    differing AS ((FROM earlier EXCEPT ALL FROM later) UNION ALL (FROM later EXCEPT ALL FROM earlier)),
+    counted AS (
+        SELECT customer_id,
+            (SELECT count(*) FROM earlier e WHERE e.customer_id IS NOT DISTINCT FROM d.customer_id) AS old_rows,
+            (SELECT count(*) FROM later l WHERE l.customer_id IS NOT DISTINCT FROM d.customer_id) AS new_rows
+        FROM (SELECT DISTINCT customer_id FROM differing) d
+    )
+    SELECT customer_id, CASE WHEN old_rows = 0 THEN 'added' WHEN new_rows = 0 THEN 'removed' ELSE 'changed' END
+        AS change, old_rows, new_rows
+    FROM counted"""
+
 LATE_OVERWRITES = """
     SELECT customer_id, max(staging_table) AS newest_batch,
         last(staging_table ORDER BY arrived_at, staging_table) AS last_loaded_batch

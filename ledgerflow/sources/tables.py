@@ -1,8 +1,8 @@
 """Parquet tables that are written all or nothing.
 
 Overwriting a Parquet folder in place deletes it first: a failed job leaves no table, and a merge cannot read
-the table it replaces. Here every write goes to a new numbered folder, and counts only once Spark has put its
-``_SUCCESS`` marker there::
+the table it replaces. Here every write goes to a new numbered folder, and counts only once it has finished,
+passed its check if it has one, and been marked ``_COMPLETE``::
 
     accounts/v00000001/
     accounts/v00000002-20250112_020000/
@@ -12,7 +12,7 @@ which makes restarts safe. A table has one writer at a time, and nothing is ever
 """
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,9 @@ from pyspark.sql.types import StructType
 
 from ledgerflow.sources.filesystem import Location
 
-_MARKER = "_SUCCESS"
+Check = Callable[[DataFrame], object]
+
+_MARKER = "_COMPLETE"
 _VERSION = re.compile(r"v(?P<number>\d{8})(-(?P<label>[\w-]+))?")
 _PLAIN_NAME = "[A-Za-z0-9][A-Za-z0-9_-]*"
 _ESCAPED = "~"
@@ -58,16 +60,22 @@ class _NumberedFolders:
             raise ValueError(f"A label may hold only letters, digits, _ and -, not {label!r}")
         return self.location / name
 
-    def _write(self, rows: DataFrame, label: str | None, partition_by: tuple[str, ...] = ()) -> DataFrame:
-        path = None if label is None else next(self._complete(label), None)
-        if path is None:
-            folder = self._next_folder(label)
-            rows.write.parquet(folder.path, partitionBy=list(partition_by) or None)
-            # Some clusters turn the committer's own marker off.
-            (folder / _MARKER).touch()
-            path = folder.path
-        stored = self.spark.read.schema(rows.schema).parquet(path)
-        return stored.select(*rows.columns) if partition_by else stored
+    def _write(
+        self, rows: DataFrame, label: str | None, partition_by: Sequence[str] = (), check: Check | None = None
+    ) -> DataFrame:
+        def stored_at(path: str) -> DataFrame:
+            stored = self.spark.read.schema(rows.schema).parquet(path)
+            return stored.select(*rows.columns) if partition_by else stored
+
+        if label and self.has(label):
+            return stored_at(next(self._complete(label)))
+        folder = self._next_folder(label)
+        rows.write.parquet(folder.path, partitionBy=list(partition_by) or None)
+        written = stored_at(folder.path)
+        if check:
+            check(written)
+        (folder / _MARKER).touch()
+        return written
 
 
 class Table(_NumberedFolders):
@@ -95,9 +103,14 @@ class Table(_NumberedFolders):
         """The rows at ``data_path``, with their stored schema. Later writes do not change them."""
         return self.spark.read.parquet(self.data_path(label))
 
-    def replace(self, rows: DataFrame, label: str | None = None, partition_by: tuple[str, ...] = ()) -> DataFrame:
-        """Make ``rows``, which may derive from this table, its content, and return them as stored."""
-        return self._write(rows, label, partition_by)
+    def replace(
+        self, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = (), check: Check | None = None
+    ) -> DataFrame:
+        """Make ``rows``, which may derive from this table, its content, and return them as stored.
+
+        ``check`` gets the stored rows before any reader does. If it raises, the table stays as it was.
+        """
+        return self._write(rows, label, partition_by, check)
 
     def create_if_absent(self, schema: StructType) -> None:
         if not self.exists():
@@ -179,9 +192,10 @@ class Namespace:
 
     def sql(self, statement: str) -> DataFrame:
         """Run Spark SQL, after making the current rows of the tables that it names views of the session."""
-        for name in set(re.findall(r"\w+", statement)).intersection(self.names()):
+        for name in set(re.findall(r"\w+", statement)):
             stored = self.quarantine(name.removesuffix(_QUARANTINE)) if name.endswith(_QUARANTINE) else self.table(name)
-            stored.read().createOrReplaceTempView(name)
+            if stored.exists():
+                stored.read().createOrReplaceTempView(name)
         return self.spark.sql(statement)
 
 

@@ -95,6 +95,7 @@ STATED_RESULTS = {
     warehouse.validate_updates: warehouse_sql.UPDATE_CHECKS,
     warehouse.merge_cardinality_check: warehouse_sql.REPEATED_STAGED_CUSTOMERS,
     warehouse.merge_change_log: warehouse_sql.NEWEST_BATCH_CHANGES,
+    warehouse.target_version_diff: warehouse_sql.CUSTOMERS_CHANGED_BY_CATCHING_UP,
     warehouse.late_batch_overwrites: warehouse_sql.LATE_OVERWRITES,
     warehouse.balance_history: warehouse_sql.CUSTOMER_VERSIONS,
     reports.customer_position: reports_sql.CUSTOMER_POSITIONS,

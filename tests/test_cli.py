@@ -36,6 +36,8 @@ def test_from_files_to_the_target_step_by_step(spark, run, stored):
     run(f"daily --curated @curated --warehouse @warehouse --at {NIGHT.isoformat()}")
     assert_rows(stored(), [ANA_NEWEST, BO])
     assert "75.0" in run("sql --folder @warehouse", f"SELECT sum(total_account_balance) FROM {STAGING_NAME}")
+    run(f"diff @warehouse/{TARGET_NAME}/v00000001 @warehouse/{TARGET_NAME} --output @changes")
+    assert_rows(stored("changes"), [("C1", "added", 0, 1), ("C2", "added", 0, 1)])
 
 
 def test_a_stopped_night_is_resumed_by_its_time(run, stored):

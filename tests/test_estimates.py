@@ -58,7 +58,8 @@ def test_balance_percentiles(spark, tables):
 
 
 def test_busiest_accounts(spark, tables):
-    counts = dict(exact(tables, "SELECT account_id, count(*) FROM raw_transactions WHERE account_id NOTNULL GROUP BY 1"))
+    per_account = "SELECT account_id, count(*) FROM raw_transactions WHERE account_id IS NOT NULL GROUP BY ALL"
+    counts = dict(exact(tables, per_account))
     total = sum(counts.values())
     listed = rows_of(reports.approx_busiest_accounts(spark, tables))
     assert {row[0] for row in listed} >= {account for account, count in counts.items() if count >= 0.002 * total}

@@ -39,7 +39,11 @@ def test_a_time_is_utc_even_in_an_hour_that_the_sessions_zone_skips(check):
 
 @pytest.mark.parametrize(
     ("pattern", "written"),
-    [("yyyy-MM-dd", "2024-03-10"), ("yyyyMMdd_HHmm", "20240310_0000"), ("yyyy-MM-dd HH:mmXXX", "2024-03-10 02:00+02:00")],
+    [
+        ("yyyy-MM-dd", "2024-03-10"),
+        ("yyyyMMdd_HHmm", "20240310_0000"),
+        ("yyyy-MM-dd HH:mmXXX", "2024-03-10 02:00+02:00"),
+    ],
 )
 def test_a_time_in_another_pattern_is_utc_unless_it_names_a_zone(check, pattern, written):
     check(temporal.parse_timestamp("x", pattern), {written: datetime(2024, 3, 10), "unknown": None})

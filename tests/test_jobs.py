@@ -8,11 +8,12 @@ import pytest
 
 from ledgerflow.layouts import ACCOUNTS, BY_ACCOUNT, BY_CUSTOMER, TARGET_NAME, TARGET_SCHEMA, TEXT, TRANSACTIONS, fields
 from ledgerflow.operators.merge import AmbiguousMerge
+from ledgerflow.operators.validation import ValidationFailed
 from ledgerflow.plans import gold
 from ledgerflow.plans.admission import admit_batches
 from ledgerflow.plans.curation import LoadOptions, delivery_path, load_layout, load_table, load_with_quarantine
-from ledgerflow.plans.daily import ValidationFailed, run_daily, validate_merge
-from ledgerflow.plans.merging import merge_batches, merge_into, merge_staging_table
+from ledgerflow.plans.daily import run_daily
+from ledgerflow.plans.merging import merge_batches, merge_into, merge_staging_table, validate_merge
 from ledgerflow.plans.nightly import STAGES, NightlyRun
 from ledgerflow.plans.quality import inspect_table
 from ledgerflow.queries import gold_sql
@@ -73,6 +74,14 @@ def test_one_failed_table_does_not_hold_back_the_others(spark, raw, area):
     assert [name for name in area.names() if area.table(name).exists()] == ["loan_payments", "transactions"]
 
 
+def test_a_load_that_drops_too_much_leaves_the_table_as_it_was(raw, area):
+    table, options = area.table("accounts"), LoadOptions(max_dropped_share=0.2)
+    load_table(ACCOUNTS, delivery_path(raw, ACCOUNTS), table, options)
+    with pytest.raises(ValidationFailed, match="would drop 3 of its 3 rows"):
+        load_table(ACCOUNTS, f"{raw}/customers.csv", table, options)
+    assert table.read().count() == 4
+
+
 def test_rejected_rows_are_quarantined_as_delivered(spark, raw, area):
     spec = replace(ACCOUNTS, rules=[Rule("bad_date", "opened_date IS NOT NULL")])
     load_with_quarantine(read_csv(spark, delivery_path(raw, spec), spec.schema), spec, area)
@@ -133,6 +142,14 @@ def test_a_refused_merge_leaves_the_target_unchanged(frame, area):
     assert_rows(area.table(TARGET_NAME).read(), [ANA_OLDEST])
 
 
+def test_a_merge_that_fails_validation_never_becomes_the_target(frame, area):
+    target = area.table(TARGET_NAME)
+    target.replace(frame([BO], TARGET_SCHEMA))
+    with pytest.raises(ValidationFailed, match="1 staged rows have no key"):
+        merge_into(target, frame([ANA_NEWEST, balance_row(None, 1.0)], TARGET_SCHEMA), BY_CUSTOMER, validate=True)
+    assert_rows(target.read(), [BO])
+
+
 def test_a_replayed_merge_is_not_refused_for_the_repeats_that_it_inserted(frame, area):
     for _ in range(2):
         assert_rows(merge_into(area.table(TARGET_NAME), frame([BO, BO], TARGET_SCHEMA), BY_CUSTOMER, "run"), [BO, BO])
@@ -168,11 +185,11 @@ def test_a_night_can_be_resumed_after_every_stage(night):
 def test_a_night_that_fails_while_writing_the_target_redoes_only_the_rest(night, monkeypatch):
     write = Table.replace
 
-    def fail_on_target(table, rows, *arguments):
-        return write(table, failing(rows) if table.path.endswith(TARGET_NAME) else rows, *arguments)
+    def fail_on_target(table, rows, label, **options):
+        return write(table, failing(rows) if table.path.endswith(TARGET_NAME) else rows, label, **options)
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="the job was stopped"):
         patch.setattr(Table, "replace", fail_on_target)
         night().run()
-    assert night().run() == ["target", "validation"]
+    assert night().run() == ["target"]
     assert_rows(night().output("target"), [ANA_NEWEST, BO])

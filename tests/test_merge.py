@@ -10,7 +10,13 @@ from hypothesis import strategies as st
 from ledgerflow.operators.batches import Backlog, version_history
 from ledgerflow.operators.merge import AmbiguousMerge, change_log, new_keys, upsert
 from ledgerflow.operators.schemas import SchemaMismatch
-from ledgerflow.operators.validation import MAX_PAIRED_TARGET_ROWS, check_inserted, check_merged, check_updated
+from ledgerflow.operators.validation import (
+    MAX_PAIRED_TARGET_ROWS,
+    changed_keys,
+    check_inserted,
+    check_merged,
+    check_updated,
+)
 from tests.support import assert_rows
 
 KEY, ROWS, BATCHES = ["key"], "key string, value int", "key string, value int, batch int"
@@ -55,7 +61,8 @@ def test_a_backlog_equals_its_batches_merged_in_turn(frame, target, batches):
     backlog = Backlog(frame(stacked, BATCHES), KEY, ["batch"])
     expected = reduce(merged_by_hand, map(accepted, batches), target)
     assert_rows(upsert(frame(target, ROWS), backlog.winners(), KEY), expected)
-    assert_rows(backlog.set_aside().drop("reason"), [row for row in stacked if row[:2] not in accepted(batches[row[2]])])
+    rejected = [(key, value, number) for key, value, number in stacked if (key, value) not in accepted(batches[number])]
+    assert_rows(backlog.set_aside().drop("reason"), rejected)
 
 
 def test_a_return_to_earlier_values_starts_a_version(frame, either_size):
@@ -73,6 +80,13 @@ def test_the_change_log_tells_updates_from_unchanged_rows(frame):
     assert_rows(changes.select("key", "change_type", "changed_columns"), expected)
 
 
+def test_versions_differ_by_values_or_by_the_number_of_copies(frame, either_size):
+    old = frame([("same", None), ("gone", 1), ("copied", 1), ("edited", 1)] + [(None, 1)] * 30, ROWS)
+    new = frame([("same", None), ("new", 1), ("copied", 1), ("copied", 1), ("edited", 2)] + [(None, 1)] * 29, ROWS)
+    changed = [("copied", "changed", 1, 2), ("edited", "changed", 1, 1), (None, "changed", 30, 29)]
+    assert_rows(changed_keys(old, new, KEY), [("gone", "removed", 1, 0), ("new", "added", 0, 1), *changed])
+
+
 def test_checks_before_and_after_a_merge(frame):
     source, target, merged = (frame(rows, ROWS) for rows in (SOURCE, TARGET, merged_by_hand(TARGET, SOURCE)))
     assert_rows(check_merged(source, target, KEY), [(2, 2, 1, 2)])

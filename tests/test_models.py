@@ -117,7 +117,7 @@ def test_planted_oddities_score_highest_for_the_right_reason(frame):
     dice = random.Random(4)
     # The merchants and purchases are made up for the test.
     usual = [
-        (f"T{number}", f"A{number % 4}", f"2024-03-05 1{number % 2}:00:00", -dice.uniform(18, 22), None, "POS BAKERY #1")
+        (f"T{number}", f"A{number % 4}", f"2024-03-05 1{number % 2}:00:00", -dice.uniform(18, 22), None, "POS BAKERY")
         for number in range(400)
     ]
     planted = [

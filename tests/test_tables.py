@@ -45,9 +45,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
 
 
 def test_files_without_a_marker_are_not_a_table(spark, table):
-    spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(
-        f"{table.path}/v00000001"
-    )
+    spark.range(3).write.parquet(f"{table.path}/v00000001")
     assert not table.exists()
     with pytest.raises(TableNotFound):
         table.read()
