@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import finite
@@ -16,6 +16,8 @@ from ledgerflow.operators.skew import per_key
 MAX_TERM_MONTHS = 600
 # A debt below this is written off as repaid.
 REPAID_BELOW = 1.0
+# Loans that have gone this many months or more without a payment share the last stage of arrears.
+LAST_ARREARS_STAGE = 4
 
 
 def usable_loans(raw_loans: DataFrame) -> DataFrame:
@@ -150,14 +152,53 @@ def interest_rollforward(raw_loans: DataFrame, raw_payments: DataFrame, as_of: d
     first, last = _month_number(F.col("start_date")), _month_number(F.lit(as_of))
     months = F.slice(F.sequence(first, last), 2, last - first)
     final = F.aggregate(months, state(F.col("amount"), F.lit(None)), advance)
-    repaid_month = F.add_months(F.trunc("start_date", "month"), F.col("final.repaid_in") - first)
     return (
         lookup(loans, paid, ["loan_id"], probe=raw_loans)
         .withColumn("final", final)
-        .select(*loans.columns, "final.owed", repaid_month.alias("repaid_month"))
+        .select(*loans.columns, "final.owed", _month_start(F.col("final.repaid_in")).alias("repaid_month"))
     )
 
 
+def roll_rates(raw_loans: DataFrame, raw_payments: DataFrame, as_of: date) -> DataFrame:
+    """For each month, how many loans moved ``from_stage`` ``to_stage`` of arrears, and their share of the former.
+
+    A loan's stage is the number of months since its last payment or its start. It is followed from the month
+    after its start to that of ``as_of`` or, if it is closed, to that of its last payment.
+    """
+    started = F.col("started")
+    loans = (
+        keep_parsed(usable_loans(raw_loans), "start_date", parse_date("start_date"))
+        .groupBy("loan_id")
+        .agg(
+            _month_number(F.min("start_date")).alias("started"),
+            F.max("amount").alias("principal"),
+            F.bool_or(normalized("status") == "closed").alias("closed"),
+        )
+    )
+
+    def paid_months(payments: DataFrame) -> DataFrame:
+        per_loan = completed_payments(payments, as_of).where(F.col("amount") > 0).groupBy("loan_id")
+        return per_loan.agg(F.collect_set(_month_number(F.col("payment_date"))).alias("paid"))
+
+    def stage(month: Column) -> Column:
+        months_since = [
+            F.when((month - ago == started) | F.array_contains("paid", month - ago), ago)
+            for ago in range(LAST_ARREARS_STAGE)
+        ]
+        return F.coalesce(*months_since, F.lit(LAST_ARREARS_STAGE))
+
+    month = F.col("month")
+    last = F.when(F.col("closed"), F.array_max("paid")).otherwise(_month_number(F.lit(as_of)))
+    moves = (
+        loans.join(per_key(raw_payments.where(not_null("loan_id")), ["loan_id"], paid_months), "loan_id", "left")
+        .withColumn("month", F.explode(F.when(last > started, F.sequence(started + 1, last))))
+        .groupBy("month", stage(month - 1).alias("from_stage"), stage(month).alias("to_stage"))
+        .agg(F.count("*").alias("loan_count"), F.sum("principal").alias("principal"))
+    )
+    share = F.col("loan_count") / F.sum("loan_count").over(Window.partitionBy("month", "from_stage"))
+    return moves.select(_month_start(month).alias("month_start"), *moves.columns[1:], share.alias("roll_rate"))
+
+
 def _has_valid_terms(principal: str) -> Column:
     return is_finite(principal) & (F.col(principal) > 0) & F.col("interest_rate").between(0, 100)
 
@@ -168,4 +209,9 @@ def _monthly_rate() -> Column:
 
 
 def _month_number(day: Column) -> Column:
-    return F.year(day) * 12 + F.month(day)
+    """The months from January 1970 to that of the day."""
+    return (F.year(day) - 1970) * 12 + F.month(day) - 1
+
+
+def _month_start(month_number: Column) -> Column:
+    return F.add_months(F.lit(date(1970, 1, 1)), month_number)

@@ -1,25 +1,18 @@
-"""A customer's whole position, and the customer ids that may belong to one person."""
+"""A customer's whole position: accounts, loans and transaction activity in one row."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.predicates import is_finite, not_null
-from ledgerflow.functions.temporal import parse_date, parse_timestamp
-from ledgerflow.functions.text import email_address, normalized, phone_digits
+from ledgerflow.functions.temporal import parse_timestamp
 from ledgerflow.layouts import BY_ACCOUNT, BY_CUSTOMER
-from ledgerflow.operators.components import connected_components
 from ledgerflow.operators.dedupe import distinct_keys
 from ledgerflow.operators.joins import lookup, matching, pair, sized
-from ledgerflow.operators.rows import keep_parsed
-from ledgerflow.operators.similarity import near_texts
 from ledgerflow.operators.skew import HotKeys, per_key
 from ledgerflow.sources.scratch import materialize
 
-# A contact of more customers than this is a placeholder, such as the branch's own phone, and links nobody.
-MAX_CONTACT_HOLDERS = 10
 
-
-def positions(
+def customer_positions(
     customers: DataFrame, raw_accounts: DataFrame, raw_loans: DataFrame, raw_transactions: DataFrame
 ) -> DataFrame:
     """One row per customer: accounts and their balance, loans and their amount, and transaction activity.
@@ -39,57 +32,6 @@ def positions(
     )
 
 
-def identity_clusters(raw_customers: DataFrame, max_holders: int = MAX_CONTACT_HOLDERS) -> DataFrame:
-    """Each customer id with the lowest id and the size of its cluster: all ids chained by a shared email or phone.
-
-    The holders of a contact are linked to its lowest holder, not to each other.
-    """
-    known = raw_customers.where(not_null("customer_id"))
-    # An email has an @ and a phone only digits, so the two never collide.
-    contact = F.explode(F.array(email_address("email"), phone_digits("phone"))).alias("contact")
-    mentions = known.select("customer_id", contact).where(not_null("contact"))
-    contacts = mentions.distinct()
-    shared = (
-        contacts.groupBy("contact")
-        .agg(F.count("*").alias("holders"), F.min("customer_id").alias("lowest"))
-        .where(F.col("holders").between(2, max_holders))
-    )
-    links = lookup(contacts, shared, ["contact"], "inner", probe=mentions).select("customer_id", "lowest")
-
-    members = connected_components(links).toDF("customer_id", "cluster_id")
-    sizes = members.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
-    roots = sizes.withColumn("customer_id", F.col("cluster_id"))
-    clustered = lookup(members, sizes, ["cluster_id"], "inner").unionByName(roots)
-    alone = {"cluster_id": F.col("customer_id"), "cluster_size": F.lit(1)}
-    return (
-        distinct_keys(known, BY_CUSTOMER)
-        .join(clustered, "customer_id", "left")
-        .withColumns({name: F.coalesce(name, value) for name, value in alone.items()})
-    )
-
-
-def similar_pairs(raw_customers: DataFrame) -> DataFrame:
-    """The pairs of ids with the same date of birth and names at most two edits apart, with the fewest edits.
-
-    Distinct names are matched first, and only matching names are expanded to their ids.
-    """
-    named = raw_customers.where(not_null("customer_id", "first_name", "last_name"))
-    name = F.concat_ws(" ", normalized("first_name"), normalized("last_name")).alias("name")
-    born = keep_parsed(named, "dob", parse_date("dob"))
-    people = materialize(born.select("dob", name, "customer_id").distinct(), "people")
-
-    namesakes = people.groupBy("dob", "name").count().where(F.col("count") > 1)
-    matches = near_texts(people, "dob", "name").union(namesakes.select("dob", "name", "name", F.lit(0)))
-    matches = materialize(matches, "matching-names")
-    with_one = materialize(pair(matches, people.toDF("dob", "text_a", "one"), ["dob", "text_a"]), "matching-people")
-    return (
-        pair(with_one, people.toDF("dob", "text_b", "other"), ["dob", "text_b"])
-        .where(F.col("one") != F.col("other"))
-        .groupBy(F.least("one", "other").alias("customer_id_a"), F.greatest("one", "other").alias("customer_id_b"))
-        .agg(F.min("distance").alias("distance"))
-    )
-
-
 def _holdings(rows: DataFrame, key: str, value: str, count_name: str, total_name: str) -> DataFrame:
     def totals(held: DataFrame) -> DataFrame:
         per_customer = held.distinct().groupBy("customer_id")

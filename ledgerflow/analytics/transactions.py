@@ -3,7 +3,7 @@
 Reports take the raw table, because a re-sent row is recognized by being equal in every delivered field.
 """
 
-from collections.abc import Callable
+import calendar
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -65,31 +65,28 @@ def average_balances(accounts: DataFrame, raw: DataFrame, year: int) -> DataFram
     are rolled back through the transactions. An amount is weighted by the days of its month that precede it,
     so no row per day is ever built.
     """
-    year_end = accounts.where(is_finite("balance")).groupBy("account_id").agg(F.min("balance").alias("balance"))
+    month_starts = [date(year, month, 1) for month in range(1, 13)]
+
+    def still_to_come(month_start: date) -> Column:
+        """What an account books after the end of the month, and after its average day."""
+        share_of_month = F.datediff("day", F.lit(month_start)) / calendar.monthrange(year, month_start.month)[1]
+        weight = F.greatest(F.lit(0.0), F.least(share_of_month, F.lit(1.0)))
+        after_end = F.sum(F.when(share_of_month >= 1, F.col("amount")))
+        return F.struct(after_end.alias("closing"), F.sum(F.col("amount") * weight).alias("average"))
 
     def by_month(rows: DataFrame) -> DataFrame:
-        booked = bookings(rows).distinct().withColumn("day", utc_date("transaction_date"))
-        share_before = (F.dayofmonth("day") - 1) / F.dayofmonth(F.last_day("day"))
-        return (
-            booked.where(F.year("day") == year)
-            .groupBy("account_id", F.month("day").alias("month"))
-            .agg(F.sum("amount").alias("net"), F.sum(F.col("amount") * share_before).alias("not_yet_booked"))
-            .groupBy("account_id")
-            .agg(F.collect_list(F.struct("month", "net", "not_yet_booked")).alias("moves"))
-        )
+        booked = bookings(rows).distinct().withColumn("day", utc_date("transaction_date")).where(F.year("day") == year)
+        return booked.groupBy("account_id").agg(F.array(*map(still_to_come, month_starts)).alias("to_come"))
 
-    def total(part: Callable[[Column], Column]) -> Column:
-        moves = F.coalesce("moves", F.array())
-        return F.aggregate(moves, F.lit(0.0), lambda so_far, move: so_far + F.coalesce(part(move), F.lit(0.0)))
+    def rolled_back(kind: str) -> Column:
+        to_come = F.coalesce(F.col("to_come")[F.col("month")][kind], F.lit(0.0))
+        return (F.col("balance") - to_come).alias(f"{kind}_balance")
 
-    month = F.col("month")
-    closing = F.col("balance") - total(lambda move: F.when(move["month"] > month, move["net"]))
-    average = F.col("closing_balance") - total(lambda move: F.when(move["month"] == month, move["not_yet_booked"]))
+    year_end = accounts.where(is_finite("balance")).groupBy("account_id").agg(F.min("balance").alias("balance"))
     return (
         year_end.join(per_key(raw.where(not_null("account_id")), _ACCOUNT, by_month), "account_id", "left")
-        .withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
-        .withColumns({"month_start": F.add_months(F.lit(date(year, 1, 1)), month - 1), "closing_balance": closing})
-        .select("account_id", "month_start", "closing_balance", average.alias("average_balance"))
+        .select("*", F.posexplode(F.lit(month_starts)).alias("month", "month_start"))
+        .select("account_id", "month_start", rolled_back("closing"), rolled_back("average"))
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import column
-from ledgerflow.functions.predicates import not_null, null_flag
+from ledgerflow.functions.predicates import is_finite, not_null, null_flag
 from ledgerflow.functions.text import digit_shape
 from ledgerflow.operators.cleaning import converted_columns
 from ledgerflow.operators.dedupe import distinct_keys
@@ -94,6 +94,29 @@ def orphan_counts(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     )
 
 
+def distribution_drift(
+    rows: DataFrame, baseline: DataFrame, batch: str, value: str, edges: Sequence[float]
+) -> DataFrame:
+    """For each batch, its finite values and how far their spread over bands has moved from the baseline's.
+
+    Each of the ascending ``edges`` begins a band. ``drift`` is the population stability index, of which up to 0.1
+    is commonly read as no change. Every band starts with half a value, so an empty one does not make it infinite.
+    """
+    band = sum((column(value) >= edge).cast("int") for edge in edges).alias("_band")
+    bands = range(len(edges) + 1)
+    shares = F.array(*((F.count_if(F.col("_band") == at) + 0.5) / (F.count("_band") + len(bands) / 2) for at in bands))
+    usual = baseline.where(is_finite(value)).select(band).agg(shares).scalar()
+    terms = F.zip_with("_shares", "_usual", lambda share, expected: (share - expected) * F.log(share / expected))
+    return (
+        rows.where(is_finite(value))
+        .select(batch, band)
+        .groupBy(batch)
+        .agg(F.count("*").alias("value_count"), shares.alias("_shares"))
+        .withColumn("_usual", usual)
+        .select(batch, "value_count", F.aggregate(terms, F.lit(0.0), lambda total, term: total + term).alias("drift"))
+    )
+
+
 def rejected_date_shapes(raw: DataFrame, conversions: Sequence[Conversion]) -> DataFrame:
     """The spellings that the conversions reject, by column and digit shape, with a count and an example."""
     cells = [

@@ -18,6 +18,7 @@ from ledgerflow.sources.bank import BankTables, raw_name
 
 # Each child table holds its parent's primary key, under the same name.
 PARENTS = ((ACCOUNTS, CUSTOMERS), (LOANS, CUSTOMERS), (TRANSACTIONS, ACCOUNTS), (LOAN_PAYMENTS, LOANS))
+BALANCE_BAND_EDGES = (-1_000, 0, 100, 1_000, 10_000, 100_000)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +89,13 @@ def orphan_reference_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(counts, "child_table")
 
 
+def delivery_balance_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's delivered balances stray from the year-end ones, as they would after a change of unit."""
+    bank = BankTables(spark, data_dir)
+    deliveries, year_end = bank.account_updates(), bank.raw(ACCOUNTS)
+    return profiling.distribution_drift(deliveries, year_end, "batch_date", "balance", BALANCE_BAND_EDGES)
+
+
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered file, and whether its header fits the schema of its feed."""
     schemas = {feed: spec.schema for feed, spec in FEEDS.items()}

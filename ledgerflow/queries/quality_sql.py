@@ -86,3 +86,16 @@ MALFORMED_TRANSACTION_LINES = f"""
         WHEN f[3] IS NOT NULL AND {part.loose_time_of("f[3]")} IS NULL THEN 'bad_timestamp'
         WHEN f[4] IS NOT NULL AND {part.number_of("f[4]")} IS NULL THEN 'bad_number' END AS reason, line
     FROM {part.records_of("b_transactions")} WHERE reason IS NOT NULL"""
+
+_BALANCE_BAND = "len([edge FOR edge IN [-1000, 0, 100, 1000, 10000, 100000] IF balance >= edge])"
+_BAND_SHARE = f"(count(*) FILTER ({_BALANCE_BAND} = band) + 0.5) / (count(*) + 3.5)"
+BALANCE_DRIFT = f"""
+    WITH usual AS (
+        SELECT band, {_BAND_SHARE} AS expected
+        FROM (SELECT balance, unnest(range(7)) AS band FROM raw_accounts WHERE isfinite(balance)) GROUP BY band
+    ), delivered AS (
+        SELECT batch_date, band, count(*) AS value_count, {_BAND_SHARE} AS share
+        FROM (SELECT *, unnest(range(7)) AS band FROM account_updates WHERE isfinite(balance)) GROUP BY batch_date, band
+    )
+    SELECT batch_date, value_count, sum((share - expected) * ln(share / expected)) AS drift
+    FROM delivered JOIN usual USING (band) GROUP BY ALL"""

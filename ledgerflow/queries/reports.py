@@ -4,7 +4,8 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.analytics import balances, customers, loans, transactions
+from ledgerflow.analytics import balances, identity, loans, transactions
+from ledgerflow.analytics.positions import customer_positions
 from ledgerflow.functions.text import normalized
 from ledgerflow.layouts import ACCOUNTS, B_LOANS, CUSTOMERS, LOAN_PAYMENTS, LOANS, TRANSACTIONS
 from ledgerflow.operators.sketches import frequent_values, percentiles
@@ -18,7 +19,7 @@ LAST_QUARTER_START = datetime(2024, 10, 1, tzinfo=UTC)
 def customer_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's whole position in one row: accounts, balances, loans and transaction activity."""
     bank = BankTables(spark, data_dir)
-    return customers.positions(bank.curated(CUSTOMERS), bank.raw(ACCOUNTS), bank.raw(LOANS), bank.raw(TRANSACTIONS))
+    return customer_positions(bank.curated(CUSTOMERS), bank.raw(ACCOUNTS), bank.raw(LOANS), bank.raw(TRANSACTIONS))
 
 
 def top_customers_by_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,12 +30,12 @@ def top_customers_by_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_customer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """People who may be registered under two ids: the same date of birth and nearly the same name."""
-    return customers.similar_pairs(BankTables(spark, data_dir).raw(CUSTOMERS))
+    return identity.similar_pairs(BankTables(spark, data_dir).raw(CUSTOMERS))
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer ids that a shared email or phone links, directly or through others."""
-    return customers.identity_clusters(BankTables(spark, data_dir).raw(CUSTOMERS))
+    return identity.identity_clusters(BankTables(spark, data_dir).raw(CUSTOMERS))
 
 
 def loan_repayment_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +61,12 @@ def loan_interest_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
     return loans.interest_rollforward(bank.raw(LOANS), bank.raw(LOAN_PAYMENTS), REPORTING_DAY)
 
 
+def loan_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many loans fall further behind or catch up each month, as an early sign of defaults."""
+    bank = BankTables(spark, data_dir)
+    return loans.roll_rates(bank.raw(LOANS), bank.raw(LOAN_PAYMENTS), REPORTING_DAY)
+
+
 def account_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly figures for each account: credits, debits and the net movement carried forward."""
     return transactions.monthly_statements(BankTables(spark, data_dir).raw(TRANSACTIONS))

@@ -119,6 +119,28 @@ ROLLED_FORWARD_DEBTS = f"""
         if(repaid, month, NULL) AS repaid_month
     FROM debts WHERE repaid OR month = DATE '2024-12-01'"""
 
+ROLL_RATES = f"""
+    WITH loans AS (
+        SELECT loan_id, date_trunc('month', min(start_date)) AS started, max(amount) AS principal,
+            bool_or({part.normalized("status")} = 'closed') AS closed
+        FROM {part.curated("loans")} WHERE isfinite(amount) AND start_date IS NOT NULL GROUP BY loan_id
+    ), paid AS (
+        SELECT loan_id, date_trunc('month', payment_date) AS paid_in FROM {_COMPLETED_PAYMENTS} WHERE amount > 0
+    ), months AS (
+        SELECT *, unnest(generate_series(
+            started, if(closed, (SELECT max(paid_in) FROM paid p WHERE p.loan_id = l.loan_id), DATE '2024-12-01'),
+            INTERVAL 1 MONTH)) AS month
+        FROM loans l
+    ), stages AS (
+        SELECT m.loan_id, principal, month,
+            least(date_diff('month', greatest(started, max(paid_in)), month), 4)::INT AS to_stage
+        FROM months m LEFT JOIN paid p ON p.loan_id = m.loan_id AND paid_in <= month
+        GROUP BY m.loan_id, principal, started, month
+    ), moves AS (SELECT *, lag(to_stage) OVER (PARTITION BY loan_id ORDER BY month) AS from_stage FROM stages)
+    SELECT month::DATE AS month_start, from_stage, to_stage, count(*) AS loan_count, sum(principal) AS principal,
+        count(*) / sum(count(*)) OVER (PARTITION BY month, from_stage) AS roll_rate
+    FROM moves WHERE from_stage IS NOT NULL GROUP BY month, from_stage, to_stage"""
+
 MONTHLY_STATEMENTS = f"""
     SELECT account_id, date_trunc('month', transaction_date)::DATE AS month_start, count(*) AS transaction_count,
         round(sum(greatest(amount, 0)), 2) AS credits, round(sum(greatest(-amount, 0)), 2) AS debits,

@@ -35,11 +35,11 @@ class Location:
             if not name.startswith(("_", ".")):
                 yield name
 
-    def glob(self, pattern: str) -> list[str]:
-        """The sorted names in a folder that fit a glob pattern. The others, however many, stay in the JVM."""
+    def glob(self, pattern: str) -> Iterator[str]:
+        """The names in a folder that fit a glob pattern, greatest first. Each leaves the JVM only when asked for."""
         literal = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", self.path)
         found = self._files.globStatus(Location(self.spark, f"{literal}/{pattern}")._hadoop_path)
-        return sorted(status.getPath().getName() for status in found or ())
+        return (status.getPath().getName() for status in reversed(found or ()))
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._hadoop_path)

@@ -23,7 +23,7 @@ from ledgerflow.sources.filesystem import Location
 Check = Callable[[DataFrame], object]
 
 _MARKER = "_COMPLETE"
-_VERSION = re.compile(r"v(?P<number>\d{8})(-(?P<label>[\w-]+))?")
+_VERSION = re.compile(r"v(?P<number>\d{8})(-.+)?")
 _PLAIN_NAME = "[A-Za-z0-9][A-Za-z0-9_-]*"
 _ESCAPED = "~"
 _QUARANTINE = "_quarantine"
@@ -35,6 +35,8 @@ class TableNotFound(LookupError):
 
 
 class _NumberedFolders:
+    """The writes below one path."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.location = Location(spark, path)
@@ -46,19 +48,19 @@ class _NumberedFolders:
 
     def _complete(self, label: str | None = None) -> Iterator[str]:
         """The paths of the completed writes, newest first."""
-        for version in reversed(self._versions()):
-            if label in (None, version["label"]) and (self.location / f"{version[0]}/{_MARKER}").exists():
+        for version in self._versions(label):
+            if (self.location / f"{version[0]}/{_MARKER}").exists():
                 yield f"{self.path}/{version[0]}"
 
-    def _versions(self) -> list[re.Match]:
-        return [match for match in map(_VERSION.fullmatch, self.location.glob("v[0-9]*")) if match]
+    def _versions(self, label: str | None = None) -> Iterator[re.Match]:
+        """The names of the writes that were begun, newest first."""
+        names = self.location.glob(f"v????????{_label_suffix(label) or '*'}")
+        return filter(None, map(_VERSION.fullmatch, names))
 
     def _next_folder(self, label: str | None = None) -> Location:
-        number = max((int(version["number"]) for version in self._versions()), default=0) + 1
-        name = f"v{number:08d}" if label is None else f"v{number:08d}-{label}"
-        if not _VERSION.fullmatch(name):
-            raise ValueError(f"A label may hold only letters, digits, _ and -, not {label!r}")
-        return self.location / name
+        newest = next(self._versions(), None)
+        number = int(newest["number"]) + 1 if newest else 1
+        return self.location / f"v{number:08d}{_label_suffix(label)}"
 
     def _write(
         self, rows: DataFrame, label: str | None, partition_by: Sequence[str] = (), check: Check | None = None
@@ -125,7 +127,7 @@ class Table(_NumberedFolders):
     def superseded_paths(self) -> list[str]:
         """The folders older than the current one, for a retention policy to remove."""
         current = next(self._complete(), "")
-        return [path for version in self._versions() if (path := f"{self.path}/{version[0]}") < current]
+        return sorted(path for version in self._versions() if (path := f"{self.path}/{version[0]}") < current)
 
     def _find(self) -> str | None:
         if newest := next(self._complete(), None):
@@ -222,3 +224,9 @@ def name_column(file_path: Column) -> Column:
     parent = F.split_part(file_path, F.lit("/"), F.lit(-2))
     folder = F.when(parent.rlike(r"\Av\d{8}"), F.split_part(file_path, F.lit("/"), F.lit(-3))).otherwise(parent)
     return F.when(folder.startswith(_ESCAPED), F.unhex(F.substr(folder, F.lit(2))).cast("string")).otherwise(folder)
+
+
+def _label_suffix(label: str | None) -> str:
+    if label and not re.fullmatch(r"[\w-]+", label):
+        raise ValueError(f"A label may hold only letters, digits, _ and -, not {label!r}")
+    return f"-{label}" if label else ""

@@ -62,6 +62,7 @@ STATED_RESULTS = {
     quality.unparseable_dates_report: quality_sql.REJECTED_DATE_SHAPES,
     quality.duplicate_key_report: quality_sql.DUPLICATE_KEYS,
     quality.orphan_reference_report: quality_sql.ORPHAN_COUNTS,
+    quality.delivery_balance_drift: quality_sql.BALANCE_DRIFT,
     quality.csv_header_check: quality_sql.FILE_HEADERS,
     quality.csv_malformed_lines: quality_sql.MALFORMED_TRANSACTION_LINES,
     gold.gold_account_totals: gold_sql.ACCOUNT_TOTALS,
@@ -106,6 +107,7 @@ STATED_RESULTS = {
     reports.loan_portfolio_summary: reports_sql.PORTFOLIO_SUMMARY,
     reports.loan_amortization_schedule: reports_sql.AMORTIZATION_SCHEDULES,
     reports.loan_interest_rollforward: reports_sql.ROLLED_FORWARD_DEBTS,
+    reports.loan_roll_rates: reports_sql.ROLL_RATES,
     reports.account_monthly_statement: reports_sql.MONTHLY_STATEMENTS,
     reports.account_average_balance: reports_sql.AVERAGE_BALANCES,
     reports.account_running_total: reports_sql.RUNNING_TOTALS,

@@ -13,6 +13,7 @@ from ledgerflow.sources.bank import BankTables
 from ledgerflow.sources.staging import StagingArea
 from ledgerflow.sources.tables import Journal, Namespace, Table, TableNotFound
 from ledgerflow.streaming import balances, ingest, transactions
+from ledgerflow.streaming.sinks import for_each_batch
 from tests.small_bank import FILES, NIGHT, balance_row
 from tests.support import assert_matches_sql, assert_rows, failing
 
@@ -147,6 +148,13 @@ def test_the_batch_that_arrived_last_wins_and_none_is_merged_twice(spark, frame,
     assert_rows(warehouse.quarantine(TARGET_NAME).read().select("reason"), [("null_key",)])
 
 
+def test_a_new_stream_is_not_taken_for_a_replay_of_an_old_one(spark, awkward_bank, tmp_path):
+    labels, arriving = set(), BankTables(spark, awkward_bank).stream_account_updates()
+    for name in ("old", "new"):
+        for_each_batch(arriving, lambda _, label: labels.add(label), str(tmp_path / name))
+    assert len(labels) == 2
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, awkward_bank, output, progress):
     totals, arriving = Table(spark, output), BankTables(spark, awkward_bank).stream_raw(TRANSACTIONS)
     stream = transactions.keep_daily_totals(arriving, totals, progress, every="1 second")

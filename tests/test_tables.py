@@ -1,5 +1,6 @@
 """Stored tables, staging tables and scratch space."""
 
+import random
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -36,6 +37,17 @@ def test_a_table_can_be_replaced_by_rows_derived_from_itself(spark, table):
     assert table.superseded_paths() == [f"{table.path}/v00000001"]
 
 
+def test_the_newest_complete_write_is_found_among_many(table):
+    for number in random.Random(5).sample(range(1, 200), 199):
+        folder = Path(table.path, f"v{number:08d}-run_{200 - number}")
+        folder.mkdir(parents=True)
+        if number <= 150:
+            (folder / "_COMPLETE").touch()
+    assert table.data_path().endswith("v00000150-run_50")
+    assert table.data_path("run_199").endswith("v00000001-run_199") and not table.has("run_19")
+    assert len(table.superseded_paths()) == 149
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     table.replace(spark.range(1))
     with pytest.raises(Exception, match="the job was stopped"):
