@@ -20,10 +20,11 @@ def parse_date(text: ColumnOrName, pattern: str = DATE_PATTERN, strict: bool = F
     """A real date written exactly in ``pattern``. Other text gives null, or with ``strict`` fails the job."""
     text = column(text)
     if pattern == DATE_PATTERN:
-        # A shape test and a cast outrun the pattern parser, and do not take a sign before the year.
+        # A shape test and a cast outrun the pattern parser.
         parsed = F.when(text.rlike(r"\A\d{4}-\d\d-\d\d\z"), text.try_cast("date"))
     else:
-        parsed = F.try_to_date(text, pattern)
+        day = F.try_to_date(text, pattern)
+        parsed = F.when(_has_plain_year(day), day)
     return _or_fail(parsed, text, pattern) if strict else parsed
 
 
@@ -34,10 +35,10 @@ def parse_timestamp(text: ColumnOrName, pattern: str = TIMESTAMP_PATTERN, strict
         parsed = F.when(text.rlike(r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"), _ending(text, "Z").try_cast("timestamp"))
     elif pattern == DATE_PATTERN:
         parsed = F.timestamp_seconds(F.unix_date(parse_date(text)).cast("long") * SECONDS_PER_DAY)
-    elif _names_a_zone(pattern):
-        parsed = F.try_to_timestamp(text, F.lit(pattern))
     else:
-        parsed = F.try_to_timestamp(_ending(text, "Z"), F.lit(pattern + "X"))
+        zoned_text, zoned_pattern = (text, pattern) if _names_a_zone(pattern) else (_ending(text, "Z"), pattern + "X")
+        moment = F.try_to_timestamp(zoned_text, F.lit(zoned_pattern))
+        parsed = F.when(_has_plain_year(utc_date(moment)), moment)
     return _or_fail(parsed, text, pattern) if strict else parsed
 
 
@@ -62,11 +63,6 @@ def utc_date(moment: ColumnOrName) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(column(moment)) / SECONDS_PER_DAY).cast("int"))
 
 
-def utc_hour(moment: ColumnOrName) -> Column:
-    """The hour of a timestamp in UTC, from 0 to 23."""
-    return (F.pmod(F.unix_seconds(column(moment)), F.lit(SECONDS_PER_DAY)) / 3600).cast("int")
-
-
 def in_utc(at: datetime | None = None) -> datetime:
     """The time of a run in UTC: ``at``, or now."""
     if at is None:
@@ -83,6 +79,11 @@ def _ending(text: Column, suffix: str) -> Column:
     return F.concat(text, F.lit(suffix))
 
 
+def _has_plain_year(day: Column) -> Column:
+    """Spark's pattern parser also takes signed years, such as +12024."""
+    return F.year(day).between(0, 9999)
+
+
 def _names_a_zone(pattern: str) -> bool:
     return re.search("[VzOXxZ]", re.sub("'[^']*'", "", pattern)) is not None
 

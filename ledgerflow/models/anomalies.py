@@ -2,56 +2,53 @@
 
 A transaction is compared with the account's other transactions, never with itself, so a lone outlier cannot
 make itself look normal. Every account also starts with a few imagined transactions that are typical of its
-account type, so a short history gives cautious scores. Scores are log-likelihood ratios: 0 is usual, and each
-further point is about 2.7 times rarer.
+account type, so a short history gives cautious scores. Scores are logarithms: 0 is usual, and each further
+point is roughly 2.7 times rarer.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.predicates import is_finite, not_null
-from ledgerflow.functions.temporal import parse_timestamp, utc_hour
+from ledgerflow.functions.temporal import SECONDS_PER_DAY, parse_timestamp
 from ledgerflow.functions.text import normalized
 from ledgerflow.operators.joins import lookup, sized
 from ledgerflow.operators.skew import HotKeys, per_key
 from ledgerflow.sources.scratch import materialize
 
 IMAGINED_TRANSACTIONS = 10.0
-HOURS_PER_BAND = 3
+PERIODS_PER_DAY = 8
 # Log amounts are taken to follow Student's t with this many degrees of freedom and at least this variance.
-AMOUNT_DEGREES, MIN_AMOUNT_VARIANCE = 10, 0.05
+AMOUNT_DEGREES, MIN_AMOUNT_VARIANCE = 30, 0.05
+# A burst of twice the size is taken to be eight times rarer. An account's pace is measured over a month at least.
+BURST_EXPONENT, MIN_HISTORY_DAYS = 3, 30
 
 # The words with which a description names the payment channel before the merchant.
 CHANNEL_WORDS = "atm|bill|card|cash|cheque|contactless|counter|direct debit|misc|online|pos|standing order|wire|xfer"
 
-_BANDS = range(24 // HOURS_PER_BAND)
+_BANDS = range(PERIODS_PER_DAY)
 _DIRECTIONS = range(2)
-_PARTS = ("amount", "time", "merchant")
+# Each transaction learns how many of its account's share its merchant, and how many its period.
+_GROUP_SIZES = {"visits": ["account_id", "merchant"], "burst": ["account_id", "period"]}
 
 
 def anomaly_scores(raw_transactions: DataFrame, raw_accounts: DataFrame) -> DataFrame:
     """Score every distinct transaction row that has both ids and a finite amount.
 
-    ``anomaly_score`` is the sum of ``amount_score``, ``time_score`` and ``merchant_score``, and ``main_reason``
-    names the largest. An unreadable time or a missing description scores 0 in its part.
+    ``anomaly_score`` is the sum of ``amount_score``, ``time_score``, ``pace_score`` and ``merchant_score``, and
+    ``main_reason`` names the largest. A part whose time or description is missing scores 0.
     """
     facts = materialize(_facts(raw_transactions), "transactions")
-    familiar = _with_familiarity(facts).withColumns(
-        {
-            "direction": (F.col("amount") > 0).cast("int"),
-            "size": F.log1p(F.abs("amount")),
-            "band": (utc_hour("transaction_date") / HOURS_PER_BAND).cast("int"),
-        }
-    )
-    habits = materialize(_habits(familiar, raw_accounts), "habits")
+    habits = materialize(_habits(facts, raw_accounts), "habits")
     profiles = lookup(habits, sized(_peer_habits(habits), "peer-habits"), ["peers"], "inner")
-    rows = lookup(familiar, profiles, ["account_id"], probe=facts)
 
-    surprises = (_amount_surprise(), _time_surprise(), F.col("usual_familiarity") - F.col("familiarity"))
-    scores = [F.greatest(score, F.lit(0.0)).alias(f"{part}_score") for part, score in zip(_PARTS, surprises)]
-    largest = F.greatest(*(F.struct(F.col(f"{part}_score").alias("score"), F.lit(part).alias("of")) for part in _PARTS))
-    return rows.select("transaction_id", "account_id", "transaction_date", "amount", "merchant", *scores).withColumns(
-        {"anomaly_score": sum(F.col(f"{part}_score") for part in _PARTS), "main_reason": largest["of"]}
+    parts = {"amount": _large_amount(), "time": _odd_hour(), "pace": _burst(), "merchant": _new_merchant()}
+    scores = [F.greatest(surprise, F.lit(0.0)).alias(f"{part}_score") for part, surprise in parts.items()]
+    largest = F.greatest(*(F.struct(F.col(f"{part}_score").alias("score"), F.lit(part).alias("of")) for part in parts))
+    return (
+        lookup(facts, profiles, ["account_id"])
+        .select("transaction_id", "account_id", "transaction_date", "amount", "merchant", *scores)
+        .withColumns({"anomaly_score": sum(F.col(f"{part}_score") for part in parts), "main_reason": largest["of"]})
     )
 
 
@@ -62,55 +59,47 @@ def merchant_name(description: str) -> Column:
 
 
 def _facts(raw: DataFrame) -> DataFrame:
-    """The distinct transactions with their merchant, and the number of their account's ``visits`` to it.
+    """The distinct transactions with their merchant, their period of the calendar and the sizes of those groups.
 
-    Ordinary accounts come out together, so that later aggregates by account shrink before they shuffle.
+    Ordinary accounts come out together, so that a later aggregate by account shrinks before it shuffles.
     """
-    visit = ["account_id", "merchant"]
 
     def described(rows: DataFrame) -> DataFrame:
         timed = rows.distinct().withColumn("transaction_date", parse_timestamp("transaction_date"))
-        return timed.select(
-            "transaction_id",
-            "account_id",
-            "transaction_date",
-            "amount",
-            merchant_name("description").alias("merchant"),
-        )
+        seconds = F.unix_seconds("transaction_date")
+        # The bank books its own fees and interest at midnight sharp, which says nothing about the customer.
+        period = F.when(seconds % SECONDS_PER_DAY != 0, F.floor(seconds * PERIODS_PER_DAY / SECONDS_PER_DAY))
+        details = {"merchant": merchant_name("description"), "period": period}
+        return timed.withColumns(details).drop("type", "description")
 
-    def whole(rows: DataFrame) -> DataFrame:
-        return described(rows).withColumn("visits", F.count("*").over(Window.partitionBy(*visit)))
+    def by_window(rows: DataFrame) -> DataFrame:
+        sizes = {name: F.count("*").over(Window.partitionBy(*keys)) for name, keys in _GROUP_SIZES.items()}
+        return described(rows).withColumns(sizes)
 
     def by_join(rows: DataFrame, _: HotKeys) -> DataFrame:
-        busy = materialize(described(rows), "busy-accounts")
-        return lookup(busy, sized(busy.groupBy(*visit).agg(F.count("*").alias("visits")), "visits"), visit)
+        counted = busy = materialize(described(rows), "busy-accounts")
+        for name, keys in _GROUP_SIZES.items():
+            counted = lookup(counted, sized(busy.groupBy(*keys).agg(F.count("*").alias(name)), name), keys, probe=busy)
+        return counted
 
     usable = raw.where(not_null("transaction_id", "account_id") & is_finite("amount"))
-    return per_key(usable, ["account_id"], whole, by_join)
-
-
-def _with_familiarity(facts: DataFrame) -> DataFrame:
-    """Add the log of the account's other visits to the merchant, real and imagined."""
-    # The transactions of one account at one merchant add up to one patron.
-    patrons = facts.where(not_null("merchant")).groupBy("merchant").agg(F.sum(1 / F.col("visits")).alias("patrons"))
-    patrons = materialize(patrons, "merchants")
-    popularity = F.col("patrons") / F.lit(patrons.agg(F.sum("patrons")).first()[0])
-    familiarity = F.log(F.col("visits") - 1 + IMAGINED_TRANSACTIONS * popularity)
-    return lookup(facts, patrons, ["merchant"]).withColumn("familiarity", familiarity).drop("visits", "patrons")
+    return per_key(usable, ["account_id"], by_window, by_join)
 
 
 def _habits(facts: DataFrame, raw_accounts: DataFrame) -> DataFrame:
-    """Per account: its peers, the moments of its log amounts, its counts by time of day and its usual familiarity."""
+    """Per account: its peers, the moments of its log amounts, its times of day and how often it tries a merchant."""
 
     def moments(direction: int) -> Column:
-        size = F.when(F.col("direction") == direction, F.col("size"))
+        size = F.when(_direction() == direction, _size())
         return F.struct(F.count(size).alias("count"), F.sum(size).alias("sum"), F.sum(size * size).alias("squares"))
 
     habits = facts.groupBy("account_id").agg(
         F.array(*map(moments, _DIRECTIONS)).alias("sizes"),
-        F.array(*(F.count_if(F.col("band") == band) for band in _BANDS)).alias("bands"),
-        F.count("band").alias("timed"),
-        F.avg("familiarity").alias("usual_familiarity"),
+        F.array(*(F.count_if(_band() == band) for band in _BANDS)).alias("bands"),
+        F.count("period").alias("timed"),
+        ((F.max("period") - F.min("period")) / PERIODS_PER_DAY).alias("days"),
+        F.count("merchant").alias("named"),
+        F.count_if(_is_only_visit()).alias("only_visits"),
     )
     types = raw_accounts.groupBy("account_id").agg(F.min(normalized("account_type")).alias("peers"))
     return habits.join(types, "account_id", "left").fillna({"peers": "unknown"})
@@ -123,28 +112,65 @@ def _peer_habits(habits: DataFrame) -> DataFrame:
         own = F.col("sizes")[direction]
         return F.struct(*(F.avg(F.try_divide(own[name], own["count"])).alias(name) for name in ("sum", "squares")))
 
-    def share(band: int) -> Column:
-        # One further account that is active at all hours keeps every share above zero.
-        shares = F.try_divide(F.col("bands")[band], F.col("timed"))
-        return (F.sum(shares) + 1 / len(_BANDS)) / (F.count(shares) + 1)
+    def share(part: Column, whole: str, neutral: float) -> Column:
+        # One further account with a neutral share keeps the average above zero.
+        shares = F.try_divide(part, F.col(whole))
+        return (F.sum(shares) + neutral) / (F.count(shares) + 1)
 
     return habits.groupBy("peers").agg(
-        F.array(*map(moments, _DIRECTIONS)).alias("peer_sizes"), F.array(*map(share, _BANDS)).alias("peer_bands")
+        F.array(*map(moments, _DIRECTIONS)).alias("peer_sizes"),
+        F.array(*(share(F.col("bands")[band], "timed", 1 / PERIODS_PER_DAY) for band in _BANDS)).alias("peer_bands"),
+        share(F.col("only_visits"), "named", 0.05).alias("peer_only_visits"),
     )
 
 
-def _amount_surprise() -> Column:
-    own, peers, size = F.col("sizes")[F.col("direction")], F.col("peer_sizes")[F.col("direction")], F.col("size")
-    others = own["count"] - 1 + IMAGINED_TRANSACTIONS
-    mean = (own["sum"] - size + IMAGINED_TRANSACTIONS * peers["sum"]) / others
-    mean_square = (own["squares"] - size * size + IMAGINED_TRANSACTIONS * peers["squares"]) / others
+def _large_amount() -> Column:
+    """How far the amount exceeds the account's other credits or debits."""
+    own, peers = F.col("sizes")[_direction()], F.col("peer_sizes")[_direction()]
+    mean = _mean_of_others(own["sum"] - _size(), own["count"], peers["sum"])
+    mean_square = _mean_of_others(own["squares"] - _size() ** 2, own["count"], peers["squares"])
     variance = F.greatest(mean_square - mean**2, F.lit(MIN_AMOUNT_VARIANCE))
-    return (AMOUNT_DEGREES + 1) / 2 * F.log1p((size - mean) ** 2 / variance / AMOUNT_DEGREES)
+    excess = F.greatest(_size() - mean, F.lit(0.0))
+    return (AMOUNT_DEGREES + 1) / 2 * F.log1p(excess**2 / variance / AMOUNT_DEGREES)
+
+
+def _odd_hour() -> Column:
+    """How much less the account is used at this time of day than an even spread would have it."""
+    return -F.log(_share_of_band() * PERIODS_PER_DAY)
+
+
+def _burst() -> Column:
+    """How many more transactions this period holds than the account has in such a period on an average day."""
+    usual = F.col("timed") * _share_of_band() / F.greatest("days", F.lit(MIN_HISTORY_DAYS))
+    return BURST_EXPONENT * F.log(F.col("burst") / (1 + usual))
+
+
+def _new_merchant() -> Column:
+    """For the only visit to a merchant, how seldom the account makes such visits."""
+    share = _mean_of_others(F.col("only_visits") - 1, F.col("named"), F.col("peer_only_visits"))
+    return F.when(_is_only_visit(), -F.log(share))
+
+
+def _mean_of_others(total: Column, count: Column, peer_mean: Column) -> Column:
+    """A mean over the account's other transactions, real and imagined. ``count`` still includes this one."""
+    return (total + IMAGINED_TRANSACTIONS * peer_mean) / (count - 1 + IMAGINED_TRANSACTIONS)
+
+
+def _share_of_band() -> Column:
+    return _mean_of_others(F.col("bands")[_band()] - 1, F.col("timed"), F.col("peer_bands")[_band()])
+
+
+def _is_only_visit() -> Column:
+    return not_null("merchant") & (F.col("visits") == 1)
+
+
+def _band() -> Column:
+    return F.pmod("period", F.lit(PERIODS_PER_DAY)).cast("int")
+
 
+def _direction() -> Column:
+    return (F.col("amount") > 0).cast("int")
 
-def _time_surprise() -> Column:
-    def familiarity(band: Column | int) -> Column:
-        return F.log(F.col("bands")[band] - 1 + IMAGINED_TRANSACTIONS * F.col("peer_bands")[band])
 
-    usual = sum(F.coalesce(F.col("bands")[band] * familiarity(band), F.lit(0.0)) for band in _BANDS)
-    return F.try_divide(usual, F.col("timed")) - familiarity(F.col("band"))
+def _size() -> Column:
+    return F.log1p(F.abs("amount"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import layouts
-from ledgerflow.functions.temporal import DATE_PATTERN, TIMESTAMP_PATTERN
+from ledgerflow.functions.temporal import TIMESTAMP_PATTERN
 from ledgerflow.operators.cleaning import KEPT, OUTCOME, curate
 from ledgerflow.operators.deliveries import read_by_header
 from ledgerflow.operators.profiling import key_counts, null_count, stack
@@ -23,7 +23,7 @@ CHECKED_PAYMENTS = replace(
     unique=True,
 )
 # The spellings of a booking time that can be read in only one way. Slashed dates cannot: 03/05 is March or May.
-UNAMBIGUOUS_TIMES = (TIMESTAMP_PATTERN, DATE_PATTERN, "yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+UNAMBIGUOUS_TIMES = (TIMESTAMP_PATTERN, "yyyy-M-d[ HH:mm:ss[.SSSSSS]]", "yyyy-M-d'T'HH:mm:ss[.SSSSSS]")
 
 
 def curate_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def curate_misfiled_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curate_with_fallback_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curate the transactions, also accepting booking times with a T, with a fraction, or as a bare date."""
+    """Curate the transactions, also accepting times with a T or a fraction, and bare or unpadded dates."""
     conversion = Conversion("transaction_date", UNAMBIGUOUS_TIMES, "timestamp")
     return BankTables(spark, data_dir).curated(replace(layouts.TRANSACTIONS, conversions=[conversion]))
 

@@ -27,7 +27,7 @@ _ACCOUNT_RECORDS_BY_HEADER = f"""(
 RESCUED_ACCOUNT_FILES = f"SELECT * FROM {part.curated('accounts', _ACCOUNT_RECORDS_BY_HEADER)}"
 
 _CLOCK = r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-_UNAMBIGUOUS_TIME = rf"\d{{4}}-\d\d-\d\d(T{_CLOCK}| {_CLOCK}(\.\d{{1,6}})?)?"
+_UNAMBIGUOUS_TIME = rf"\d{{4}}-\d\d?-\d\d?([ T]{_CLOCK}(\.\d{{1,6}})?)?"
 TRANSACTIONS_WITH_FALLBACK_TIMES = f"""
     SELECT * REPLACE (
         if(regexp_full_match(transaction_date, '{_UNAMBIGUOUS_TIME}'), try_cast(transaction_date AS TIMESTAMP), NULL)

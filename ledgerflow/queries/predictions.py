@@ -34,6 +34,6 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual every transaction's amount, time and merchant are for its account."""
+    """How unusual every transaction's amount, time, pace and merchant are for its account."""
     bank = BankTables(spark, data_dir)
     return anomalies.anomaly_scores(bank.raw(TRANSACTIONS), bank.raw(ACCOUNTS))

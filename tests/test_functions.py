@@ -28,7 +28,8 @@ def test_a_date_must_be_real_and_written_exactly(check):
 
 
 def test_a_date_in_another_pattern(check):
-    check(temporal.parse_date("x", "dd.MM.yyyy"), {"05.03.2024": date(2024, 3, 5), "2024-03-05": None})
+    rejected = ["2024-03-05", "05.03.+12024", "05.03.-2024"]
+    check(temporal.parse_date("x", "dd.MM.yyyy"), {"05.03.2024": date(2024, 3, 5), **dict.fromkeys(rejected)})
 
 
 def test_a_time_is_utc_even_in_an_hour_that_the_sessions_zone_skips(check):
@@ -67,10 +68,9 @@ def test_loose_times_take_every_year_first_spelling(check):
     check(temporal.parse_loose_timestamp("x"), {**cases, **dict.fromkeys(rejected)})
 
 
-def test_day_and_hour_are_those_of_utc(check):
+def test_the_day_of_a_time_is_that_of_utc(check):
     late, early = datetime(1969, 12, 31, 23, 59, 59), datetime(2024, 3, 10, 1)
     check(temporal.utc_date("x"), {late: late.date(), early: early.date()}, "timestamp")
-    check(temporal.utc_hour("x"), {late: 23, early: 1}, "timestamp")
 
 
 def test_a_run_time_without_a_zone_is_utc():

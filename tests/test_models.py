@@ -2,7 +2,7 @@
 
 import math
 import random
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -117,8 +117,9 @@ def test_planted_oddities_score_highest_for_the_right_reason(frame):
     dice = random.Random(4)
     # The merchants and purchases are made up for the test.
     usual = [
-        (f"T{number}", f"A{number % 4}", f"2024-03-05 1{number % 2}:00:00", -dice.uniform(18, 22), None, "POS BAKERY")
-        for number in range(400)
+        (f"T{day}", account, str(datetime(2024, 4, 1, 10) + timedelta(day)), -dice.uniform(18, 22), None, "POS BAKERY")
+        for account in ("A0", "A1", "A2", "A3")
+        for day in range(100)
     ]
     planted = [
         ("amount", "A0", "2024-03-06 10:00:00", -9000.0, None, "POS BAKERY #2"),
@@ -131,6 +132,18 @@ def test_planted_oddities_score_highest_for_the_right_reason(frame):
     assert_rows(flagged, [(reason, reason) for reason in ("amount", "time", "merchant")])
 
 
+def test_a_burst_stands_out_only_on_a_quiet_account(frame):
+    def purchases(account, month, day, count):
+        moment = f"2024-{month:02}-{day:02} 10:00:00"
+        return [(f"{count} at once", account, moment, -20.0 - cent / 100, None, None) for cent in range(count)]
+
+    quiet = [row for month in range(1, 13) for row in purchases("quiet", month, 1, 8 if month == 6 else 1)]
+    busy = [row for day in range(1, 31) for row in purchases("busy", 6, day, 8)]
+    scores = anomaly_scores(frame(quiet + busy, TRANSACTIONS.schema), frame([], ACCOUNTS.schema))
+    flagged = scores.where("anomaly_score > 2").select("transaction_id", "account_id", "main_reason")
+    assert_rows(flagged, [("8 at once", "quiet", "pace")] * 8)
+
+
 @pytest.mark.parametrize("tables", ["awkward_bank", "empty_bank"])
 def test_every_transaction_gets_the_same_finite_score_on_either_path(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
