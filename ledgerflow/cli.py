@@ -22,8 +22,9 @@ from ledgerflow.plans.quality import inspect_deliveries, inspect_table
 from ledgerflow.queries import cleaning, curation, predictions, quality, reports, streams, warehouse
 from ledgerflow.queries import gold as gold_queries
 from ledgerflow.session import build_session, size_shuffles
+from ledgerflow.sources.namespace import Namespace
 from ledgerflow.sources.staging import StagingArea
-from ledgerflow.sources.tables import Namespace, Table, TableNotFound
+from ledgerflow.sources.tables import Table, TableNotFound
 from ledgerflow.streaming.balances import merge_arrivals
 from ledgerflow.streaming.ingest import ingest_csv
 
@@ -170,7 +171,8 @@ def _query(spark: SparkSession, arguments: Arguments) -> None:
 
 def _sql(spark: SparkSession, arguments: Arguments) -> None:
     """Run Spark SQL over the tables of a folder."""
-    _store_or_show(Namespace(spark, arguments.folder).sql(arguments.statement), arguments.output)
+    tables = Namespace(spark, arguments.folder, seeds=arguments.folder)
+    _store_or_show(tables.sql(arguments.statement), arguments.output)
 
 
 def _diff(spark: SparkSession, arguments: Arguments) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.profiling import stack
 from ledgerflow.operators.schemas import compare_schemas, conform
-from ledgerflow.sources.tables import Namespace
+from ledgerflow.sources.namespace import Namespace
 
 log = logging.getLogger(__name__)
 

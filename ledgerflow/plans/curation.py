@@ -14,8 +14,9 @@ from ledgerflow.operators.cleaning import KEPT, OUTCOME, convert_temporal, curat
 from ledgerflow.operators.validation import ValidationFailed
 from ledgerflow.session import run_together
 from ledgerflow.sources.csv import read_csv
+from ledgerflow.sources.namespace import Namespace
 from ledgerflow.sources.scratch import materialize
-from ledgerflow.sources.tables import Namespace, Table
+from ledgerflow.sources.tables import Table
 from ledgerflow.specs import Conversion, TableSpec
 
 log = logging.getLogger(__name__)

@@ -9,8 +9,8 @@ from ledgerflow.analytics.balances import staging_rows
 from ledgerflow.layouts import BY_CUSTOMER, TARGET_NAME, TARGET_SCHEMA
 from ledgerflow.plans.gold import read_curated
 from ledgerflow.plans.merging import merge_into
+from ledgerflow.sources.namespace import Namespace
 from ledgerflow.sources.staging import StagingArea
-from ledgerflow.sources.tables import Namespace
 
 
 def run_daily(

@@ -8,8 +8,9 @@ from ledgerflow.analytics import balances
 from ledgerflow.layouts import ACCOUNTS, BY_CUSTOMER, CUSTOMERS
 from ledgerflow.operators.joins import matching, sized, unmatched
 from ledgerflow.operators.merge import upsert
+from ledgerflow.sources.namespace import Namespace
 from ledgerflow.sources.scratch import materialize
-from ledgerflow.sources.tables import Namespace, Table
+from ledgerflow.sources.tables import Table
 
 ACCOUNT_TOTALS = "account_totals"
 BALANCE_SNAPSHOT = "balance_snapshot"

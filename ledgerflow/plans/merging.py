@@ -14,7 +14,8 @@ from ledgerflow.operators.batches import Backlog
 from ledgerflow.operators.merge import upsert
 from ledgerflow.operators.validation import ValidationFailed, check_merged, check_updated
 from ledgerflow.session import run_together
-from ledgerflow.sources.tables import Namespace, Table
+from ledgerflow.sources.namespace import Namespace
+from ledgerflow.sources.tables import Table
 
 log = logging.getLogger(__name__)
 

@@ -19,8 +19,9 @@ from ledgerflow.plans.curation import TOLERANT, LoadOptions, delivery_path, load
 from ledgerflow.plans.gold import ACCOUNT_TOTALS
 from ledgerflow.plans.merging import merge_into
 from ledgerflow.session import run_together
+from ledgerflow.sources.namespace import Namespace
 from ledgerflow.sources.staging import StagingArea, run_id
-from ledgerflow.sources.tables import Namespace, Table
+from ledgerflow.sources.tables import Table
 from ledgerflow.specs import TableSpec
 
 log = logging.getLogger(__name__)

@@ -10,7 +10,8 @@ from ledgerflow.operators.deliveries import check_headers, malformed_lines
 from ledgerflow.operators.profiling import quality_report, stack
 from ledgerflow.operators.rows import preview
 from ledgerflow.sources.landing import read_landing_area
-from ledgerflow.sources.tables import Namespace, Table
+from ledgerflow.sources.namespace import Namespace
+from ledgerflow.sources.tables import Table
 from ledgerflow.specs import TableSpec
 
 log = logging.getLogger(__name__)

@@ -8,9 +8,13 @@ from ledgerflow.operators.cleaning import curate
 from ledgerflow.plans.curation import delivery_path
 from ledgerflow.queries.workspace import Workspace
 from ledgerflow.sources.staging import BATCH, StagingArea
-from ledgerflow.sources.tables import Journal, empty_rows
+from ledgerflow.sources.tables import empty_rows
 from ledgerflow.streaming import balances, ingest, transactions
 
+# The aggregates take a long backlog in steps, so that a stop loses only part of the work. The jobs that read a
+# stored table in every micro-batch take it at once.
+IN_STEPS = {"maxBytesPerTrigger": str(256 << 30)}
+
 
 def incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge staging tables into the target in the order of their arrival, each exactly once."""
@@ -34,7 +38,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove re-sent transactions from the stream, however late they come, and let corrections through."""
     work = Workspace(spark, data_dir)
-    distinct = Journal(spark, f"{work.curated.path}/distinct_transactions", TRANSACTIONS.schema)
+    distinct = work.curated.journal("distinct_transactions", TRANSACTIONS.schema)
     transactions.drop_resent(work.bank.stream_raw(TRANSACTIONS), distinct, work.progress)
     return distinct.read()
 
@@ -43,14 +47,14 @@ def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep transaction counts and sums per day and type current, late rows included."""
     work = Workspace(spark, data_dir)
     totals = work.gold.table("daily_totals")
-    transactions.keep_daily_totals(work.bank.stream_raw(TRANSACTIONS), totals, work.progress)
+    transactions.keep_daily_totals(work.bank.stream_raw(TRANSACTIONS, **IN_STEPS), totals, work.progress)
     return totals.read()
 
 
 def stream_enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach the account's owner to each arriving transaction, keeping those on unknown accounts."""
     work = Workspace(spark, data_dir)
-    owned = Journal(spark, f"{work.gold.path}/owned_transactions")
+    owned = work.gold.journal("owned_transactions")
     transactions.attach_owners(work.bank.stream_raw(TRANSACTIONS), work.bank.curated(ACCOUNTS), owned, work.progress)
     return owned.read()
 
@@ -68,5 +72,5 @@ def stream_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the counts of rows, missing keys, rejects and bad dates of each account delivery current."""
     work = Workspace(spark, data_dir)
     quality = work.curated.table("delivery_quality")
-    ingest.watch_quality(work.bank.stream_account_updates(), ACCOUNTS, "batch_date", quality, work.progress)
+    ingest.watch_quality(work.bank.stream_account_updates(**IN_STEPS), ACCOUNTS, "batch_date", quality, work.progress)
     return quality.read()

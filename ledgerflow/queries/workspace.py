@@ -10,8 +10,8 @@ from ledgerflow.session import run_together
 from ledgerflow.sources.bank import BankTables
 from ledgerflow.sources.csv import write_csv
 from ledgerflow.sources.landing import lay_out_feed
+from ledgerflow.sources.namespace import Namespace
 from ledgerflow.sources.scratch import scratch_path
-from ledgerflow.sources.tables import Namespace
 from ledgerflow.specs import TableSpec
 
 # Exported text may hold line breaks, and exported files are short enough to be read whole.

@@ -9,9 +9,6 @@ from ledgerflow.sources.filesystem import Location
 from ledgerflow.sources.tables import TableNotFound
 from ledgerflow.specs import TableSpec
 
-# Caps a micro-batch, so that a stop during a long backlog loses only part of the work.
-STREAM_BYTES_PER_BATCH = 256 << 30
-
 
 class BankTables:
     """Reads ``<folder>/<table>.parquet``, a file or a folder of files, with the table's declared schema."""
@@ -45,19 +42,20 @@ class BankTables:
     def landing_lines(self) -> DataFrame:
         return self._read("landing_lines", layouts.LANDING_SCHEMA)
 
-    def stream_raw(self, spec: TableSpec) -> DataFrame:
-        return self._stream(raw_name(spec), spec.schema)
+    def stream_raw(self, spec: TableSpec, **options: str) -> DataFrame:
+        """A layout A table as a stream of its files; ``options`` go to Spark's file source."""
+        return self._stream(raw_name(spec), spec.schema, options)
 
-    def stream_account_updates(self) -> DataFrame:
-        return self._stream("account_updates", layouts.ACCOUNT_UPDATES_SCHEMA)
+    def stream_account_updates(self, **options: str) -> DataFrame:
+        return self._stream("account_updates", layouts.ACCOUNT_UPDATES_SCHEMA, options)
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
 
-    def _stream(self, name: str, schema: StructType) -> DataFrame:
+    def _stream(self, name: str, schema: StructType, options: dict[str, str]) -> DataFrame:
         if not Location(self.spark, f"{self.folder}/{name}.parquet").exists():
             raise TableNotFound(f"No table at {self.folder}/{name}.parquet")
-        reader = self.spark.readStream.schema(schema).option("maxBytesPerTrigger", STREAM_BYTES_PER_BATCH)
+        reader = self.spark.readStream.schema(schema).options(**options)
         # The braces make the path a pattern, which is the only way the file source accepts a single file.
         return reader.parquet(f"{self.folder}/{{{name}}}.parquet")
 

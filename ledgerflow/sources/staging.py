@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType, TimestampNTZType
 from ledgerflow.functions.temporal import in_utc, parse_timestamp
 from ledgerflow.layouts import TARGET_NAME, TARGET_SCHEMA, TEXT, fields
 from ledgerflow.operators.schemas import conform
-from ledgerflow.sources.tables import Namespace, empty_rows, folder_column, folder_of, name_column, name_of
+from ledgerflow.sources.namespace import Namespace, folder_column, folder_of, name_column, name_of
+from ledgerflow.sources.tables import empty_rows
 
 BATCH = "staging_table"
 ARRIVAL_SCHEMA = fields(staging_table=TEXT, arrived_at=TimestampNTZType())

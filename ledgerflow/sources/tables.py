@@ -23,10 +23,7 @@ from ledgerflow.sources.filesystem import Location
 Check = Callable[[DataFrame], object]
 
 _MARKER = "_COMPLETE"
-_VERSION = re.compile(r"v(?P<number>\d{8})(-.+)?")
-_PLAIN_NAME = "[A-Za-z0-9][A-Za-z0-9_-]*"
-_ESCAPED = "~"
-_QUARANTINE = "_quarantine"
+_WRITE = re.compile(r"[av](?P<number>\d{8})(-.+)?")
 _SECTION = "section"
 
 
@@ -35,7 +32,9 @@ class TableNotFound(LookupError):
 
 
 class _NumberedFolders:
-    """The writes below one path."""
+    """The writes below one path. The first letter of a folder tells a whole version from an addition."""
+
+    _letter: str
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -48,19 +47,19 @@ class _NumberedFolders:
 
     def _complete(self, label: str | None = None) -> Iterator[str]:
         """The paths of the completed writes, newest first."""
-        for version in self._versions(label):
-            if (self.location / f"{version[0]}/{_MARKER}").exists():
-                yield f"{self.path}/{version[0]}"
+        for write in self._begun(label):
+            if (self.location / f"{write[0]}/{_MARKER}").exists():
+                yield f"{self.path}/{write[0]}"
 
-    def _versions(self, label: str | None = None) -> Iterator[re.Match]:
+    def _begun(self, label: str | None = None) -> Iterator[re.Match]:
         """The names of the writes that were begun, newest first."""
-        names = self.location.glob(f"v????????{_label_suffix(label) or '*'}")
-        return filter(None, map(_VERSION.fullmatch, names))
+        names = self.location.glob(f"{self._letter}????????{_label_suffix(label) or '*'}")
+        return filter(None, map(_WRITE.fullmatch, names))
 
     def _next_folder(self, label: str | None = None) -> Location:
-        newest = next(self._versions(), None)
+        newest = next(self._begun(), None)
         number = int(newest["number"]) + 1 if newest else 1
-        return self.location / f"v{number:08d}{_label_suffix(label)}"
+        return self.location / f"{self._letter}{number:08d}{_label_suffix(label)}"
 
     def _write(
         self, rows: DataFrame, label: str | None, partition_by: Sequence[str] = (), check: Check | None = None
@@ -87,6 +86,8 @@ class Table(_NumberedFolders):
     existing table can be taken over without copying it.
     """
 
+    _letter = "v"
+
     def __init__(self, spark: SparkSession, path: str, seed: str | None = None):
         super().__init__(spark, path)
         self.seed = seed
@@ -127,12 +128,12 @@ class Table(_NumberedFolders):
     def superseded_paths(self) -> list[str]:
         """The folders older than the current one, for a retention policy to remove."""
         current = next(self._complete(), "")
-        return sorted(path for version in self._versions() if (path := f"{self.path}/{version[0]}") < current)
+        return sorted(path for write in self._begun() if (path := f"{self.path}/{write[0]}") < current)
 
     def _find(self) -> str | None:
         if newest := next(self._complete(), None):
             return newest
-        if not all(map(_VERSION.fullmatch, self.location.entries())):
+        if not all(map(_WRITE.fullmatch, self.location.entries())):
             return self.path
         return self.seed if self.seed and Location(self.spark, self.seed).exists() else None
 
@@ -144,6 +145,8 @@ class Journal(_NumberedFolders):
     ``schema`` the journal has the columns of all its files.
     """
 
+    _letter = "a"
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
         super().__init__(spark, path)
         self.schema = schema
@@ -169,63 +172,10 @@ class Journal(_NumberedFolders):
         return rows.where(folder.isin([f"{_SECTION}={number}" for number in sections]))
 
 
-class Namespace:
-    """A folder of named tables.
-
-    A table that has not been written here yet starts from ``<seeds>/<name>.parquet``, which is only read.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, seeds: str | None = None):
-        self.spark = spark
-        self.location = Location(spark, root)
-        self.path = self.location.path
-        self.seeds = seeds
-
-    def table(self, name: str) -> Table:
-        folder = folder_of(name)
-        return Table(self.spark, f"{self.path}/{folder}", self.seeds and f"{self.seeds}/{folder}.parquet")
-
-    def quarantine(self, name: str) -> Journal:
-        """Where the rows that were kept out of the named table collect."""
-        return Journal(self.spark, f"{self.path}/{folder_of(name + _QUARANTINE)}")
-
-    def names(self) -> list[str]:
-        return sorted(map(name_of, self.location.entries()))
-
-    def sql(self, statement: str) -> DataFrame:
-        """Run Spark SQL, after making the current rows of the tables that it names views of the session."""
-        for name in set(re.findall(r"\w+", statement)):
-            stored = self.quarantine(name.removesuffix(_QUARANTINE)) if name.endswith(_QUARANTINE) else self.table(name)
-            if stored.exists():
-                stored.read().createOrReplaceTempView(name)
-        return self.spark.sql(statement)
-
-
 def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
 
 
-def folder_of(name: str) -> str:
-    """The folder of a table. Names can come from data, so any that is not a plain word is spelled in hex."""
-    return name if re.fullmatch(_PLAIN_NAME, name) else _ESCAPED + name.encode().hex().upper()
-
-
-def name_of(folder: str) -> str:
-    return bytes.fromhex(folder[1:]).decode() if folder.startswith(_ESCAPED) else folder
-
-
-def folder_column(name: Column) -> Column:
-    """``folder_of`` for a column of names."""
-    return F.when(name.rlike(rf"\A{_PLAIN_NAME}\z"), name).otherwise(F.concat(F.lit(_ESCAPED), F.hex(name)))
-
-
-def name_column(file_path: Column) -> Column:
-    """The name of the table that each data file belongs to."""
-    parent = F.split_part(file_path, F.lit("/"), F.lit(-2))
-    folder = F.when(parent.rlike(r"\Av\d{8}"), F.split_part(file_path, F.lit("/"), F.lit(-3))).otherwise(parent)
-    return F.when(folder.startswith(_ESCAPED), F.unhex(F.substr(folder, F.lit(2))).cast("string")).otherwise(folder)
-
-
 def _label_suffix(label: str | None) -> str:
     if label and not re.fullmatch(r"[\w-]+", label):
         raise ValueError(f"A label may hold only letters, digits, _ and -, not {label!r}")

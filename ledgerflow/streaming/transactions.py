@@ -25,10 +25,13 @@ def drop_resent(raw: DataFrame, output: Journal, progress: str, every: str | Non
     month = _written_month("transaction_date")
 
     def append(batch: DataFrame, label: str) -> None:
+        if output.has(label):
+            return
         fresh = batch.distinct()
         if output.exists():
             fresh = materialize(fresh, "arrived")
-            fresh = _without(fresh, output.read(number for (number,) in fresh.select(month).distinct().collect()))
+            months = [number for (number,) in fresh.select(month).distinct().collect()]
+            fresh = _without(fresh, output.read(months))
         output.append(fresh, label, section=month)
 
     return for_each_batch(require(raw, [TRANSACTIONS.key]), append, progress, every)

@@ -19,7 +19,8 @@ from ledgerflow.plans.quality import inspect_table
 from ledgerflow.queries import gold_sql
 from ledgerflow.queries.gold import gold_balance_snapshot
 from ledgerflow.sources.csv import read_csv
-from ledgerflow.sources.tables import Namespace, Table, TableNotFound
+from ledgerflow.sources.namespace import Namespace
+from ledgerflow.sources.tables import Table, TableNotFound
 from ledgerflow.specs import Rule
 from tests.small_bank import ANA_NEWEST, ANA_OLDEST, BO, NIGHT, STAGING_NAME, balance_row, deliver
 from tests.support import assert_matches_sql, assert_rows, failing

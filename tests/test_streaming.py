@@ -10,8 +10,9 @@ import pytest
 from ledgerflow.layouts import ACCOUNTS, TARGET_NAME, TARGET_SCHEMA, TRANSACTIONS
 from ledgerflow.queries import streams_sql
 from ledgerflow.sources.bank import BankTables
+from ledgerflow.sources.namespace import Namespace
 from ledgerflow.sources.staging import StagingArea
-from ledgerflow.sources.tables import Journal, Namespace, Table, TableNotFound
+from ledgerflow.sources.tables import Journal, Table, TableNotFound
 from ledgerflow.streaming import balances, ingest, transactions
 from ledgerflow.streaming.sinks import for_each_batch
 from tests.small_bank import FILES, NIGHT, balance_row

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from ledgerflow.layouts import NUMBER, TEXT, fields
 from ledgerflow.operators.schemas import SchemaMismatch
+from ledgerflow.sources.namespace import Namespace
 from ledgerflow.sources.scratch import CHECKPOINT_DIR, materialize, scratch_path
 from ledgerflow.sources.staging import StagingArea
-from ledgerflow.sources.tables import Journal, Namespace, Table, TableNotFound
+from ledgerflow.sources.tables import Journal, Table, TableNotFound
 from tests.support import assert_rows, failing
 
 SCHEMA = fields(customer_id=TEXT, balance=NUMBER)
@@ -80,6 +81,13 @@ def test_plain_parquet_is_taken_over_without_being_touched(spark, table, tmp_pat
     assert_rows(table.read(), [(0,), (1,)])
 
 
+def test_a_write_that_fails_its_check_stays_out_of_plain_parquet(spark, table):
+    spark.range(2).write.parquet(table.path)
+    with pytest.raises(ZeroDivisionError):
+        table.replace(spark.range(5), check=lambda _: 1 / 0)
+    assert_rows(table.read(), [(0,), (1,)])
+
+
 def test_creating_a_table_again_keeps_its_rows(frame, table):
     table.create_if_absent(SCHEMA)
     assert table.read().schema == SCHEMA and table.read().isEmpty()
@@ -98,6 +106,7 @@ def test_a_journal_holds_each_labelled_write_once(spark, tmp_path):
     for label in ("first", "second", "first"):
         journal.append(spark.range(1), label)
     assert_rows(journal.read(), [(0,), (0,)])
+    assert Table(spark, tmp_path).superseded_paths() == [] and not Table(spark, tmp_path).exists()
 
 
 def test_a_journal_opens_only_the_sections_asked_for(spark, tmp_path):
