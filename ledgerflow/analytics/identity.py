@@ -1,6 +1,6 @@
 """The customer ids that may belong to one person."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.predicates import not_null
@@ -12,6 +12,7 @@ from ledgerflow.operators.dedupe import distinct_keys
 from ledgerflow.operators.joins import lookup, pair
 from ledgerflow.operators.rows import keep_parsed
 from ledgerflow.operators.similarity import near_texts
+from ledgerflow.operators.skew import HotKeys, per_key
 from ledgerflow.sources.scratch import materialize
 
 # A contact of more customers than this is a placeholder, such as the branch's own phone, and links nobody.
@@ -19,23 +20,9 @@ MAX_CONTACT_HOLDERS = 10
 
 
 def identity_clusters(raw_customers: DataFrame, max_holders: int = MAX_CONTACT_HOLDERS) -> DataFrame:
-    """Each customer id with the lowest id and the size of its cluster: all ids chained by a shared email or phone.
-
-    The holders of a contact are linked to its lowest holder, not to each other.
-    """
+    """Each customer id with the lowest id and the size of its cluster: all ids chained by shared contacts."""
     known = raw_customers.where(not_null("customer_id"))
-    # An email has an @ and a phone only digits, so the two never collide.
-    contact = F.explode(F.array(email_address("email"), phone_digits("phone"))).alias("contact")
-    mentions = known.select("customer_id", contact).where(not_null("contact"))
-    contacts = mentions.distinct()
-    shared = (
-        contacts.groupBy("contact")
-        .agg(F.count("*").alias("holders"), F.min("customer_id").alias("lowest"))
-        .where(F.col("holders").between(2, max_holders))
-    )
-    links = lookup(contacts, shared, ["contact"], "inner", probe=mentions).select("customer_id", "lowest")
-
-    members = connected_components(links).toDF("customer_id", "cluster_id")
+    members = connected_components(_contact_links(known, max_holders)).toDF("customer_id", "cluster_id")
     sizes = members.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
     roots = sizes.withColumn("customer_id", F.col("cluster_id"))
     clustered = lookup(members, sizes, ["cluster_id"], "inner").unionByName(roots)
@@ -67,3 +54,23 @@ def similar_pairs(raw_customers: DataFrame) -> DataFrame:
         .groupBy(F.least("one", "other").alias("customer_id_a"), F.greatest("one", "other").alias("customer_id_b"))
         .agg(F.min("distance").alias("distance"))
     )
+
+
+def _contact_links(customers: DataFrame, max_holders: int) -> DataFrame:
+    """Link the holders of each email and phone to its lowest holder, which connects them without pairing them."""
+    summaries = {"holders": F.count("*"), "lowest": F.min("customer_id")}
+
+    def by_window(rows: DataFrame) -> DataFrame:
+        holders = Window.partitionBy("contact")
+        return rows.distinct().withColumns({name: summary.over(holders) for name, summary in summaries.items()})
+
+    def by_join(rows: DataFrame, _: HotKeys) -> DataFrame:
+        held = rows.distinct().groupBy("contact").agg(*(summary.alias(name) for name, summary in summaries.items()))
+        # One row per hot key, which bounds the broadcast.
+        return rows.distinct().join(F.broadcast(held), "contact")
+
+    # An email has an @ and a phone only digits, so the two never collide.
+    contact = F.explode(F.array(email_address("email"), phone_digits("phone"))).alias("contact")
+    mentions = customers.select("customer_id", contact).where(not_null("contact"))
+    shared = per_key(mentions, ["contact"], by_window, by_join).where(F.col("holders").between(2, max_holders))
+    return shared.select("customer_id", "lowest")
