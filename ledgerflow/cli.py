@@ -14,19 +14,21 @@ from ledgerflow.operators.merge import AmbiguousMerge
 from ledgerflow.operators.schemas import SchemaMismatch
 from ledgerflow.operators.validation import ValidationFailed, changed_keys
 from ledgerflow.plans import gold
-from ledgerflow.plans.curation import LoadOptions, load_layout
+from ledgerflow.plans.curation import LoadOptions, delivery_path, load_increment, load_layout
 from ledgerflow.plans.daily import run_daily
-from ledgerflow.plans.merging import merge_staging_table, validate_merge
+from ledgerflow.plans.merging import merge_batches, merge_staging_table, validate_merge
 from ledgerflow.plans.nightly import STAGES, NightlyRun
 from ledgerflow.plans.quality import inspect_deliveries, inspect_table
 from ledgerflow.queries import cleaning, curation, predictions, quality, reports, streams, warehouse
 from ledgerflow.queries import gold as gold_queries
 from ledgerflow.session import build_session, size_shuffles
+from ledgerflow.sources.bank import BankTables
 from ledgerflow.sources.namespace import Namespace
-from ledgerflow.sources.staging import StagingArea
+from ledgerflow.sources.staging import BATCH, StagingArea
 from ledgerflow.sources.tables import Table, TableNotFound
 from ledgerflow.streaming.balances import merge_arrivals
 from ledgerflow.streaming.ingest import ingest_csv
+from ledgerflow.streaming.jobs import STREAMS, BankStream
 
 log = logging.getLogger(__name__)
 
@@ -49,6 +51,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 OPTIONS = {
+    "--data": dict(required=True, help="folder that holds the bank's tables as <name>.parquet"),
     "--raw": dict(required=True, help="folder that holds <table>.csv, as a file or a folder of files"),
     "--curated": dict(required=True, help="folder of the curated tables"),
     "--gold": dict(required=True, help="folder of the gold tables"),
@@ -95,7 +98,12 @@ def _check_deliveries(spark: SparkSession, arguments: Arguments) -> None:
 def _curate(spark: SparkSession, arguments: Arguments) -> None:
     """Load CSV deliveries into curated tables."""
     specs = [spec for spec in LAYOUTS[arguments.layout] if spec.name in arguments.tables]
-    load_layout(spark, arguments.raw, arguments.curated, specs, _load_options(arguments))
+    curated, options = Namespace(spark, arguments.curated), _load_options(arguments)
+    if arguments.incremental:
+        for spec in specs:
+            load_increment(spec, delivery_path(arguments.raw, spec), curated, options)
+    else:
+        load_layout(spark, arguments.raw, curated.path, specs, options)
 
 
 def _ingest(spark: SparkSession, arguments: Arguments) -> None:
@@ -104,6 +112,13 @@ def _ingest(spark: SparkSession, arguments: Arguments) -> None:
     ingest_csv(spark, arguments.landing, spec, arguments.output, arguments.progress, arguments.every).awaitTermination()
 
 
+def _stream(spark: SparkSession, arguments: Arguments) -> None:
+    """Bring a table up to date with the transactions or account changes that have arrived since the last run."""
+    bank, output = BankTables(spark, arguments.data), Namespace(spark, arguments.gold)
+    start = getattr(BankStream(bank, output, arguments.progress, arguments.every), arguments.table)
+    start().awaitTermination()
+
+
 def _quality(spark: SparkSession, arguments: Arguments) -> None:
     """Report a table's schema, five rows, row count, null keys and nulls per column."""
     inspect_table(Table(spark, arguments.path), arguments.key).show(truncate=False)
@@ -138,6 +153,12 @@ def _validate(spark: SparkSession, arguments: Arguments) -> None:
     validate_merge(staged, target, GRAINS[arguments.grain])
 
 
+def _catch_up(spark: SparkSession, arguments: Arguments) -> None:
+    """Merge all stored staging tables into the target at once; the newest wins."""
+    staging = _staging_area(spark, arguments)
+    merge_batches(staging.namespace, arguments.target, staging.read(staging.names()), GRAINS[arguments.grain], [BATCH])
+
+
 def _merge_arrivals(spark: SparkSession, arguments: Arguments) -> None:
     """Merge the staging tables announced since the last run."""
     staging = _staging_area(spark, arguments)
@@ -226,12 +247,15 @@ def _parser() -> argparse.ArgumentParser:
 
     curate = command("curate", _curate, "--raw", "--curated", "--layout", *LOAD_OPTIONS)
     curate.add_argument("--tables", nargs="+", choices=TABLE_NAMES, default=TABLE_NAMES, help="default: all five")
+    curate.add_argument("--incremental", action="store_true", help="merge by primary key instead of replacing")
 
     ingest = command("ingest", _ingest, "--layout", "--progress", "--every")
     ingest.add_argument("table", choices=TABLE_NAMES)
     ingest.add_argument("--landing", required=True, help="folder in which the CSV files land")
     ingest.add_argument("--output", required=True, help="Parquet folder to append to")
 
+    command("stream", _stream, "--data", "--gold", "--progress", "--every").add_argument("table", choices=STREAMS)
+
     report = command("quality", _quality)
     report.add_argument("path", help="a table, or plain Parquet data")
     report.add_argument("--key", help="the key column (default: the first)")
@@ -243,6 +267,7 @@ def _parser() -> argparse.ArgumentParser:
     command("stage", _stage, "--warehouse", "--target", "--at").add_argument("path", help="the batch, as Parquet")
     command("merge", _merge, "--warehouse", "--target", "--staging", "--grain")
     command("validate", _validate, "--warehouse", "--target", "--staging", "--grain")
+    command("catch-up", _catch_up, "--warehouse", "--target", "--grain")
     command("merge-arrivals", _merge_arrivals, "--warehouse", "--target", "--grain", "--progress", "--every")
     command("daily", _daily, "--curated", "--warehouse", "--target", "--grain", "--at")
 
@@ -264,8 +289,7 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     sql.add_argument("--folder", required=True, help="folder of the tables that the statement names")
 
-    query = command("query", _query, "--output")
+    query = command("query", _query, "--data", "--output")
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of the queries below")
-    query.add_argument("--data", required=True, help="folder of the bank's tables")
     query.epilog = "queries:\n" + "\n".join(f"  {name}: {QUERIES[name].__doc__}" for name in sorted(QUERIES))
     return parser

@@ -12,10 +12,11 @@ from pyspark.sql.types import StructType
 from ledgerflow.layouts import LAYOUT_A
 from ledgerflow.operators.cleaning import KEPT, OUTCOME, convert_temporal, curate, triage
 from ledgerflow.operators.validation import ValidationFailed
+from ledgerflow.plans.merging import merge_batches
 from ledgerflow.session import run_together
 from ledgerflow.sources.csv import read_csv
 from ledgerflow.sources.namespace import Namespace
-from ledgerflow.sources.scratch import materialize
+from ledgerflow.sources.scratch import materialize, scratch_path
 from ledgerflow.sources.tables import Table
 from ledgerflow.specs import Conversion, TableSpec
 
@@ -106,6 +107,15 @@ def load_layout(
     return {spec.name: load for spec, load in zip(layout, run_together(spark, jobs), strict=True)}
 
 
+def load_increment(spec: TableSpec, raw_path: str, curated: Namespace, options: LoadOptions = TOLERANT) -> DataFrame:
+    """Merge a delivery of new and changed rows into its curated table by primary key, or create the table from it.
+
+    Rows that disagree on a key go to the table's quarantine. Returns the table as stored.
+    """
+    delivery = load_table(spec, raw_path, Table(curated.spark, scratch_path(curated.spark, "delivery")), options)
+    return merge_batches(curated, spec.name, delivery.rows, [spec.key], batch=[])
+
+
 def load_with_quarantine(raw: DataFrame, spec: TableSpec, curated: Namespace) -> tuple[DataFrame, DataFrame]:
     """Replace a curated table, and add every rejected row, unchanged and with its outcome, to its quarantine.
 

@@ -2,18 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.layouts import ACCOUNTS, TARGET_NAME, TRANSACTIONS
+from ledgerflow.layouts import TARGET_NAME, TRANSACTIONS
 from ledgerflow.operators.batches import arrivals
 from ledgerflow.operators.cleaning import curate
 from ledgerflow.plans.curation import delivery_path
 from ledgerflow.queries.workspace import Workspace
 from ledgerflow.sources.staging import BATCH, StagingArea
 from ledgerflow.sources.tables import empty_rows
-from ledgerflow.streaming import balances, ingest, transactions
-
-# The aggregates take a long backlog in steps, so that a stop loses only part of the work. The jobs that read a
-# stored table in every micro-batch take it at once.
-IN_STEPS = {"maxBytesPerTrigger": str(256 << 30)}
+from ledgerflow.streaming.balances import merge_arrivals
+from ledgerflow.streaming.ingest import ingest_csv
+from ledgerflow.streaming.jobs import BankStream
 
 
 def incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +20,7 @@ def incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     staging, stacked = StagingArea(work.warehouse), work.bank.staging()
     staging.stage_all(stacked.drop("loaded_at"))
     staging.announce(arrivals(stacked, BATCH, "loaded_at"))
-    balances.merge_arrivals(staging, work.progress)
+    merge_arrivals(staging, work.progress)
     return work.warehouse.table(TARGET_NAME).read()
 
 
@@ -31,46 +29,45 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     work, spec = Workspace(spark, data_dir), TRANSACTIONS
     work.deliver_feeds("a", [spec])
     folder = f"{work.curated.path}/{spec.name}"
-    ingest.ingest_csv(spark, delivery_path(work.raw, spec), spec, folder, work.progress)
+    ingest_csv(spark, delivery_path(work.raw, spec), spec, folder, work.progress)
     return spark.read.schema(curate(empty_rows(spark, spec.schema), spec).schema).parquet(folder)
 
 
 def stream_dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove re-sent transactions from the stream, however late they come, and let corrections through."""
-    work = Workspace(spark, data_dir)
-    distinct = work.curated.journal("distinct_transactions", TRANSACTIONS.schema)
-    transactions.drop_resent(work.bank.stream_raw(TRANSACTIONS), distinct, work.progress)
-    return distinct.read()
+    stream = _new_stream(spark, data_dir)
+    stream.distinct_transactions()
+    return stream.output.journal("distinct_transactions", TRANSACTIONS.schema).read()
 
 
 def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep transaction counts and sums per day and type current, late rows included."""
-    work = Workspace(spark, data_dir)
-    totals = work.gold.table("daily_totals")
-    transactions.keep_daily_totals(work.bank.stream_raw(TRANSACTIONS, **IN_STEPS), totals, work.progress)
-    return totals.read()
+    stream = _new_stream(spark, data_dir)
+    stream.daily_totals()
+    return stream.output.table("daily_totals").read()
 
 
 def stream_enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach the account's owner to each arriving transaction, keeping those on unknown accounts."""
-    work = Workspace(spark, data_dir)
-    owned = work.gold.journal("owned_transactions")
-    transactions.attach_owners(work.bank.stream_raw(TRANSACTIONS), work.bank.curated(ACCOUNTS), owned, work.progress)
-    return owned.read()
+    stream = _new_stream(spark, data_dir)
+    stream.owned_transactions()
+    return stream.output.journal("owned_transactions").read()
 
 
 def stream_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each customer's total balance current as account changes arrive, late or with a new owner."""
-    work = Workspace(spark, data_dir)
-    accounts, totals = work.curated.table("current_accounts"), work.gold.table("customer_totals")
-    changes, opening = work.bank.stream_account_updates(), work.bank.raw(ACCOUNTS)
-    balances.keep_customer_totals(changes, opening, accounts, totals, work.progress)
-    return totals.read()
+    stream = _new_stream(spark, data_dir)
+    stream.customer_totals()
+    return stream.output.table("customer_totals").read()
 
 
 def stream_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the counts of rows, missing keys, rejects and bad dates of each account delivery current."""
+    stream = _new_stream(spark, data_dir)
+    stream.delivery_quality()
+    return stream.output.table("delivery_quality").read()
+
+
+def _new_stream(spark: SparkSession, data_dir: str) -> BankStream:
     work = Workspace(spark, data_dir)
-    quality = work.curated.table("delivery_quality")
-    ingest.watch_quality(work.bank.stream_account_updates(**IN_STEPS), ACCOUNTS, "batch_date", quality, work.progress)
-    return quality.read()
+    return BankStream(work.bank, work.gold, work.progress)

@@ -1,7 +1,8 @@
 """Starting a session, and running several jobs in one."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -48,6 +49,20 @@ def size_shuffles(spark: SparkSession, paths: Iterable[str]) -> None:
         spark.conf.set(SHUFFLE_PARTITIONS, min(max(needed, spark.sparkContext.defaultParallelism), MAX_PARTITIONS))
 
 
+@contextmanager
+def temporarily(spark: SparkSession, setting: str, value: str | int) -> Iterator[None]:
+    """Change a setting of the session for the length of a block."""
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent jobs at once, so that the last tasks of one do not leave the cluster idle.
 

@@ -6,12 +6,17 @@
 """
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ledgerflow.session import SHUFFLE_PARTITIONS, temporarily
 from ledgerflow.sources.tables import Table
 
+# Every partition of an aggregate writes a state file in every micro-batch, however few groups it holds.
+MAX_STATE_PARTITIONS = 16
+
 
 def append_to_folder(stream: DataFrame, folder: str, progress: str, every: str | None = None) -> StreamingQuery:
     """Append to a Parquet folder, in which Spark keeps its own log of the committed files."""
@@ -31,7 +36,10 @@ def keep_current(totals: DataFrame, table: Table, progress: str, every: str | No
         else:
             table.replace(rows, label)
 
-    return _start(totals.writeStream.outputMode("complete").foreachBatch(_labelled(store)), progress, every)
+    spark = totals.sparkSession
+    partitions = min(int(spark.conf.get(SHUFFLE_PARTITIONS)), MAX_STATE_PARTITIONS)
+    writer = totals.writeStream.outputMode("complete").foreachBatch(_labelled(store))
+    return _start(writer, progress, every, temporarily(spark, SHUFFLE_PARTITIONS, partitions))
 
 
 def for_each_batch(
@@ -53,10 +61,13 @@ def _labelled(write: Callable[[DataFrame, str], object]) -> Callable[[DataFrame,
     return handle
 
 
-def _start(writer: DataStreamWriter, progress: str, every: str | None) -> StreamingQuery:
-    writer = writer.option("checkpointLocation", progress)
-    if every:
-        return writer.trigger(processingTime=every).start()
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+def _start(
+    writer: DataStreamWriter, progress: str, every: str | None, settings: AbstractContextManager | None = None
+) -> StreamingQuery:
+    """Start a stream, which takes its own copy of the session's settings at that moment."""
+    triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    with settings or nullcontext():
+        query = triggered.option("checkpointLocation", progress).start()
+    if not every:
+        query.awaitTermination()
     return query

@@ -9,7 +9,7 @@ from ledgerflow.operators.skew import ROWS_PER_SLICE
 from ledgerflow.session import build_session
 from ledgerflow.sources.scratch import CHECKPOINT_DIR
 from tests.awkward_bank import write_awkward_bank, write_empty_bank
-from tests.support import AS_IF_LARGE, arrow_table, default_settings
+from tests.support import AS_IF_LARGE, arrow_table, session_settings
 
 # Every example runs Spark jobs, so there are few of them, the same on every run, and failures are not shrunk.
 settings.register_profile(
@@ -54,13 +54,13 @@ def frame(spark):
 def spread_over_tasks(spark):
     """Call a key hot from 400 rows, and keep small partitions apart, so that a test can see where rows went."""
     chosen = {**AS_IF_LARGE, ROWS_PER_SLICE: "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with default_settings(spark, chosen):
+    with session_settings(spark, chosen):
         yield
 
 
 @pytest.fixture
 def as_if_large(spark):
-    with default_settings(spark, AS_IF_LARGE):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from itertools import compress
 from pathlib import Path
 
@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerflow.operators.skew import ROWS_PER_SLICE, SMALL_INPUT_BYTES
+from ledgerflow.session import temporarily
 
 # Small inputs take the paths of large ones: a few rows make a key hot, and nothing is broadcast unasked.
 AS_IF_LARGE = {ROWS_PER_SLICE: "3", SMALL_INPUT_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -27,16 +28,12 @@ _SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those of ``settings`` that the session leaves unset."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` for the length of a block."""
+    with ExitStack() as stack:
+        for name, value in settings.items():
+            stack.enter_context(temporarily(spark, name, value))
         yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
 
 
 def connect(data_dir: str | Path):

@@ -6,9 +6,10 @@ import pytest
 
 from ledgerflow.cli import main
 from ledgerflow.layouts import TARGET_NAME, TARGET_SCHEMA
+from ledgerflow.queries import streams_sql
 from ledgerflow.sources.tables import Table
 from tests.small_bank import ANA_NEWEST, ANA_OLDEST, BO, FILES, NIGHT, STAGING_NAME, deliver
-from tests.support import assert_rows
+from tests.support import assert_matches_sql, assert_rows
 
 
 @pytest.fixture
@@ -40,6 +41,16 @@ def test_from_files_to_the_target_step_by_step(spark, run, stored):
     assert_rows(stored("changes"), [("C1", "added", 0, 1), ("C2", "added", 0, 1)])
 
 
+def test_an_incremental_load_creates_its_table_and_then_merges_into_it(run, stored, tmp_path):
+    load = "curate --incremental --tables loan_payments --raw @raw --curated @curated"
+    run(load)
+    later = ["header", "P1,L1,2024-02-15,85.0,completed", "P2,L1,,1.0,", "P3,L1,,2.0,", "P3,L1,,3.0,"]
+    (tmp_path / "raw" / "loan_payments.csv").write_text("\n".join(later))
+    run(load)
+    assert_rows(stored("curated/loan_payments").select("payment_id", "amount"), [("P1", 85.0), ("P2", 1.0)])
+    assert "5.0" in run("sql --folder @curated", "SELECT sum(amount) FROM loan_payments_quarantine")
+
+
 def test_a_stopped_night_is_resumed_by_its_time(run, stored):
     night = f"nightly --raw @raw --curated @curated --gold @gold --warehouse @warehouse --at {NIGHT.isoformat()}"
     run(f"{night} --until gold")
@@ -48,7 +59,7 @@ def test_a_stopped_night_is_resumed_by_its_time(run, stored):
     assert run("locate @gold/account_totals --superseded") == ""
 
 
-@pytest.mark.parametrize("merge", [f"merge --staging {STAGING_NAME}", "merge-arrivals --progress @progress"])
+@pytest.mark.parametrize("merge", [f"merge --staging {STAGING_NAME}", "catch-up", "merge-arrivals --progress @seen"])
 def test_validation_passes_only_after_the_merge(frame, run, stored, tmp_path, merge):
     frame([ANA_OLDEST, ANA_NEWEST], TARGET_SCHEMA).write.parquet(str(tmp_path / "batch"))
     run("create-target --warehouse @warehouse")
@@ -75,6 +86,13 @@ def test_landed_files_are_checked_and_ingested(run, stored, tmp_path):
     run("check-deliveries --landing @landing --output @reports", status=1)
 
 
+def test_a_stream_that_is_caught_up_writes_nothing(run, stored, awkward_bank):
+    for _ in range(2):
+        run("stream delivery_quality --gold @gold --progress @progress --data", awkward_bank)
+    assert_matches_sql(stored("gold/delivery_quality"), streams_sql.DELIVERY_QUALITY, awkward_bank)
+    assert run("locate @gold/delivery_quality --superseded") == ""
+
+
 def test_a_query_stores_its_result(run, stored, bank):
     run("query balance_control_totals --output @result --data", bank)
     assert stored("result").count() == 3

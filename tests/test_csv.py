@@ -11,7 +11,7 @@ from ledgerflow.layouts import ACCOUNTS, B_ACCOUNTS, B_LOAN_PAYMENTS, LANDING_SC
 from ledgerflow.operators.deliveries import check_headers, malformed_lines, read_by_header
 from ledgerflow.sources.csv import read_csv, write_csv
 from ledgerflow.sources.landing import lay_out_feed, read_feed, read_landing_area
-from tests.support import assert_rows, default_settings
+from tests.support import assert_rows, session_settings
 
 SCHEMA = fields(id=TEXT, amount=NUMBER, note=TEXT)
 READINGS = {
@@ -86,7 +86,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     for name, lines in files.items():
         (tmp_path / name).parent.mkdir()
         (tmp_path / name).write_text("\n".join(lines) + "\n")
-    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
         numbered = read_landing_area(spark, str(tmp_path))
     expected = [(name, number, name[:3], line) for name in files for number, line in enumerate(files[name], 1)]
     assert numbered.dtypes == [(field.name, field.dataType.simpleString()) for field in LANDING_SCHEMA]

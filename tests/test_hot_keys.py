@@ -12,7 +12,7 @@ from ledgerflow.operators.joins import lookup, pair
 from ledgerflow.operators.ordered import with_previous, with_running_sum
 from ledgerflow.operators.skew import SMALL_INPUT_BYTES, find_hot_keys, repeat_rows
 from ledgerflow.operators.totals import pair_with_total, with_group_total
-from tests.support import assert_rows, default_settings, largest_task_share, plan_of
+from tests.support import assert_rows, largest_task_share, plan_of, session_settings
 
 KEY = ["key"]
 
@@ -73,7 +73,7 @@ def test_joins_that_cannot_be_split_are_refused(left, right, join):
 )
 def test_a_table_is_broadcast_only_if_small_and_allowed(spark, left, right, settings):
     assert "Broadcast" in plan_of(lookup(left, right, KEY))
-    with default_settings(spark, settings):
+    with session_settings(spark, settings):
         assert "Broadcast" not in plan_of(lookup(left, right, KEY))
 
 

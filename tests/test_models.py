@@ -15,7 +15,7 @@ from ledgerflow.models.segments import customer_segments
 from ledgerflow.models.transaction_types import predict_types
 from ledgerflow.queries import predictions, sql_parts
 from ledgerflow.sources.bank import BankTables
-from tests.support import AS_IF_LARGE, assert_matches_sql, assert_rows, default_settings
+from tests.support import AS_IF_LARGE, assert_matches_sql, assert_rows, session_settings
 
 CUTOFF = date(2024, 1, 1)
 
@@ -151,7 +151,7 @@ def test_every_transaction_gets_the_same_finite_score_on_either_path(spark, requ
     stated = f"SELECT transaction_id, account_id, transaction_date, amount FROM {_TRANSACTIONS} WHERE isfinite(amount)"
     assert_matches_sql(scores.select(scores.columns[:4]), stated, data_dir)
     assert scores.where("(anomaly_score BETWEEN 0 AND 1000) IS NOT TRUE").isEmpty()
-    with default_settings(spark, AS_IF_LARGE):
+    with session_settings(spark, AS_IF_LARGE):
         assert_rows(predictions.transaction_anomaly_scores(spark, data_dir), scores)
 
 

@@ -11,12 +11,12 @@ from ledgerflow.operators.skew import SMALL_INPUT_BYTES
 from ledgerflow.queries import cleaning, gold, quality, reports
 from ledgerflow.sources.bank import BankTables
 from ledgerflow.sources.scratch import materialize
-from tests.support import default_settings, plan_of
+from tests.support import plan_of, session_settings
 
 
 @pytest.fixture
 def too_large_to_broadcast(spark):
-    with default_settings(spark, {SMALL_INPUT_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, {SMALL_INPUT_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
 

@@ -9,12 +9,13 @@ import pytest
 
 from ledgerflow.layouts import ACCOUNTS, TARGET_NAME, TARGET_SCHEMA, TRANSACTIONS
 from ledgerflow.queries import streams_sql
+from ledgerflow.session import SHUFFLE_PARTITIONS
 from ledgerflow.sources.bank import BankTables
 from ledgerflow.sources.namespace import Namespace
 from ledgerflow.sources.staging import StagingArea
 from ledgerflow.sources.tables import Journal, Table, TableNotFound
 from ledgerflow.streaming import balances, ingest, transactions
-from ledgerflow.streaming.sinks import for_each_batch
+from ledgerflow.streaming.sinks import MAX_STATE_PARTITIONS, for_each_batch
 from tests.small_bank import FILES, NIGHT, balance_row
 from tests.support import assert_matches_sql, assert_rows, failing
 
@@ -156,6 +157,14 @@ def test_a_new_stream_is_not_taken_for_a_replay_of_an_old_one(spark, awkward_ban
     assert len(labels) == 2
 
 
+def test_a_small_aggregate_keeps_few_state_files_in_a_session_sized_for_large_shuffles(spark, bank, output, progress):
+    own = spark.newSession()
+    own.conf.set(SHUFFLE_PARTITIONS, 5000)
+    transactions.keep_daily_totals(BankTables(own, bank).stream_raw(TRANSACTIONS), Table(own, output), progress)
+    assert len(list(Path(progress).glob("state/0/[0-9]*"))) == MAX_STATE_PARTITIONS
+    assert own.conf.get(SHUFFLE_PARTITIONS) == "5000"
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, awkward_bank, output, progress):
     totals, arriving = Table(spark, output), BankTables(spark, awkward_bank).stream_raw(TRANSACTIONS)
     stream = transactions.keep_daily_totals(arriving, totals, progress, every="1 second")
