@@ -11,7 +11,7 @@ from ledgerflow.functions.temporal import parse_date
 from ledgerflow.functions.text import normalized
 from ledgerflow.operators.joins import lookup
 from ledgerflow.operators.rows import keep_parsed
-from ledgerflow.operators.skew import per_key
+from ledgerflow.operators.skew import before_fan_out, per_key
 
 MAX_TERM_MONTHS = 600
 # A debt below this is written off as repaid.
@@ -100,6 +100,7 @@ def amortization_schedule(loans: DataFrame) -> DataFrame:
         loans.where(not_null("loan_id") & _has_valid_terms("loan_amount") & term.between(1, MAX_TERM_MONTHS))
         .select("loan_id", "loan_amount", "interest_rate", "loan_term")
         .distinct()
+        .transform(before_fan_out)
         .withColumn("rate", _monthly_rate())
         .withColumn("growth", F.log1p(rate))
         .withColumn("total_growth", F.expm1(growth * term))

@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.joins import lookup, spread
-from ledgerflow.operators.skew import hot_keys_in_sample, thin_sample
+from ledgerflow.operators.skew import before_fan_out, hot_keys_in_sample, thin_sample
 from ledgerflow.sources.scratch import materialize
 
 MAX_EDITS = 2
-# A block with at least this many texts is cut into this many pieces.
+# A block with at least this many rows is cut into this many pieces.
 PIECES_BY_BLOCK_SIZE = {0: 3, 1_000: 4, 20_000: 6, 1_000_000: 8}
 
 
@@ -44,8 +44,8 @@ def near_texts(rows: DataFrame, block: str, text: str) -> DataFrame:
 
     # The signatures of a text as the longer one include those as the shorter, so one search serves both sides.
     hot = hot_keys_in_sample(_signatures(thin_sample(texts), block, as_longer=True), ["signature", block])
-    # Spark cannot see that a text yields dozens of signatures. It would use too few tasks, and might broadcast them.
-    texts = texts.repartition(block, "text")
+    texts = before_fan_out(texts)
+    # Spark cannot see that a text yields dozens of signatures, so without the hint it might broadcast them.
     shorter = _signatures(texts, block, as_longer=False).withColumnRenamed("text", "text_a").hint("merge")
     longer = _signatures(texts, block, as_longer=True).withColumnRenamed("text", "text_b")
     in_order = F.struct(F.length("text_a"), "text_a") < F.struct(F.length("text_b"), "text_b")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from ledgerflow.functions.columns import column
+from ledgerflow.session import SHUFFLE_PARTITIONS
 
 ROWS_PER_SLICE = "spark.ledgerflow.skew.rowsPerSlice"
 SMALL_INPUT_BYTES = "spark.ledgerflow.skew.smallInputBytes"
@@ -104,6 +105,13 @@ def repeat_rows(rows: DataFrame, times: str, total: int) -> DataFrame:
     return rows.withColumn(_COPY, F.explode(F.sequence(F.lit(1), times))).drop(times, _COPY)
 
 
+def before_fan_out(rows: DataFrame) -> DataFrame:
+    """Spread distinct rows that will each become many. Adaptive execution would size the tasks by their input alone."""
+    spark = rows.sparkSession
+    tasks = spark.sparkContext.defaultParallelism if is_small(rows) else int(spark.conf.get(SHUFFLE_PARTITIONS))
+    return rows.repartition(tasks, *rows.columns)
+
+
 def thin_sample(rows: DataFrame) -> DataFrame:
     """About one row for each slice's worth."""
     return rows.sample(1 / rows_per_slice(rows), seed=1)

@@ -42,6 +42,11 @@ def test_only_frequent_keys_are_hot(skewed, spread_over_tasks):
     assert_rows(skewed.where(find_hot_keys(skewed, KEY).holds_row()).select("key").distinct(), [(0,)])
 
 
+def test_a_row_gets_the_same_salt_when_its_task_meets_it_in_another_order(skewed, spread_over_tasks):
+    hot = find_hot_keys(skewed, KEY)
+    assert_rows(hot.scatter(skewed.sortWithinPartitions(F.desc("id")), "salt"), hot.scatter(skewed, "salt"))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_is_a_join(left, right, either_size, how):
     table = right.where("key != 'left'").distinct()
