@@ -47,9 +47,9 @@ def similar_pairs(raw_customers: DataFrame) -> DataFrame:
     namesakes = people.groupBy("dob", "name").count().where(F.col("count") > 1)
     matches = near_texts(people, "dob", "name").union(namesakes.select("dob", "name", "name", F.lit(0)))
     matches = materialize(matches, "matching-names")
-    with_one = materialize(pair(matches, people.toDF("dob", "text_a", "one"), ["dob", "text_a"]), "matching-people")
+    with_one = materialize(pair(people.toDF("dob", "text_a", "one"), matches, ["dob", "text_a"]), "matching-people")
     return (
-        pair(with_one, people.toDF("dob", "text_b", "other"), ["dob", "text_b"])
+        pair(people.toDF("dob", "text_b", "other"), with_one, ["dob", "text_b"])
         .where(F.col("one") != F.col("other"))
         .groupBy(F.least("one", "other").alias("customer_id_a"), F.greatest("one", "other").alias("customer_id_b"))
         .agg(F.min("distance").alias("distance"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.predicates import not_null
-from ledgerflow.operators.skew import HotKeys, find_hot_keys, is_small
+from ledgerflow.operators.skew import HotKeys, find_hot_keys, input_bytes
 from ledgerflow.sources.scratch import materialize
 
 _LEFT_SALT, _RIGHT_SALT, _FOUND = "_left_salt", "_right_salt", "_found"
@@ -57,7 +57,7 @@ def lookup(
 
 def sized(table: DataFrame, purpose: str) -> DataFrame:
     """Store a table that is usually far smaller than what it is computed from, so that joins see its true size."""
-    return table if is_small(table) else materialize(table, purpose)
+    return table if _can_broadcast(table) else materialize(table, purpose)
 
 
 def pair(
@@ -98,6 +98,5 @@ def unmatched(rows: DataFrame, other: DataFrame, keys: Sequence[str], probe: Dat
 
 
 def _can_broadcast(table: DataFrame) -> bool:
-    """Whether the table's files are small, in a session that has not turned broadcasts off."""
-    turned_off = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return not turned_off and is_small(table)
+    """Whether all the files that the table is computed from fit the session's limit for broadcasts."""
+    return input_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

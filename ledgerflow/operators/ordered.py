@@ -20,7 +20,7 @@ from ledgerflow.operators.skew import MIN_SLICES, rows_per_slice
 
 # Bounds the cuts, and with them the broadcast table of carried values, which has at most three rows per cut.
 MAX_CUTS = 40_000
-SLICES_PER_TASK = 2
+SLICES_PER_TASK = 3
 
 _POSITION, _GROUP, _SLICE, _SALT, _CARRIED = "_position", "_group", "_slice", "_salt", "_carried"
 

@@ -10,14 +10,14 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import IntegralType, StringType, StructField
 
 from ledgerflow.functions.columns import column
 from ledgerflow.session import SHUFFLE_PARTITIONS
 
 ROWS_PER_SLICE = "spark.ledgerflow.skew.rowsPerSlice"
 SMALL_INPUT_BYTES = "spark.ledgerflow.skew.smallInputBytes"
-DEFAULTS = {ROWS_PER_SLICE: 25_000, SMALL_INPUT_BYTES: 8 << 20}
+DEFAULTS = {ROWS_PER_SLICE: 10_000, SMALL_INPUT_BYTES: 2 << 20}
 
 # A key is hot from this many slices' worth of rows.
 MIN_SLICES = 4
@@ -53,10 +53,14 @@ class HotKeys:
     def scatter(self, rows: DataFrame, salt: str) -> DataFrame:
         """Put each row in one of its key's slices, numbered in the column ``salt``.
 
-        The slice follows from the row's input partition. That separates even identical rows and, unlike a
-        random number, is the same when a lost task is run again.
+        The slice follows from the row's first other text or integer, usually an id, and from its input partition,
+        which separates even identical rows. Unlike a random number or a floating-point sum, both are the same
+        when a lost task is run again.
         """
-        return rows.withColumn(salt, F.spark_partition_id() % self._slices())
+        exact = [other.name for other in rows.schema if isinstance(other.dataType, StringType | IntegralType)]
+        detail = next((column(name) for name in exact if name not in self.keys), F.lit(0))
+        number = F.pmod(F.xxhash64(detail), F.lit(MAX_SLICES)) + F.spark_partition_id()
+        return rows.withColumn(salt, (number % self._slices()).cast("int"))
 
     def replicate(self, rows: DataFrame, salt: str) -> DataFrame:
         """Copy each row into every one of its key's slices."""
@@ -108,8 +112,8 @@ def repeat_rows(rows: DataFrame, times: str, total: int) -> DataFrame:
 def before_fan_out(rows: DataFrame) -> DataFrame:
     """Spread distinct rows that will each become many. Adaptive execution would size the tasks by their input alone."""
     spark = rows.sparkSession
-    tasks = spark.sparkContext.defaultParallelism if is_small(rows) else int(spark.conf.get(SHUFFLE_PARTITIONS))
-    return rows.repartition(tasks, *rows.columns)
+    one_per_megabyte = min(input_bytes(rows) >> 20, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    return rows.repartition(max(one_per_megabyte, spark.sparkContext.defaultParallelism), *rows.columns)
 
 
 def thin_sample(rows: DataFrame) -> DataFrame:
@@ -130,10 +134,14 @@ def hot_keys_in_sample(sample: DataFrame, keys: Sequence[str]) -> HotKeys:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether all that ``rows`` read is small enough for one task. A source of unknown size is not."""
+    """Whether ``rows`` read so little that no key can be worth splitting."""
+    return input_bytes(rows) < _setting(rows, SMALL_INPUT_BYTES)
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that ``rows`` read, known without running a job. A source of unknown size counts as huge."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(sources.apply(index).computeStats().sizeInBytes() for index in range(sources.size()))
-    return size < _setting(rows, SMALL_INPUT_BYTES)
+    return sum(sources.apply(index).computeStats().sizeInBytes() for index in range(sources.size()))
 
 
 def rows_per_slice(rows: DataFrame) -> int:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.dedupe import flag_first, keep_first
 from ledgerflow.operators.joins import lookup, pair
 from ledgerflow.operators.ordered import with_previous, with_running_sum
-from ledgerflow.operators.skew import SMALL_INPUT_BYTES, find_hot_keys, repeat_rows
+from ledgerflow.operators.skew import find_hot_keys, repeat_rows
 from ledgerflow.operators.totals import pair_with_total, with_group_total
 from tests.support import assert_rows, largest_task_share, plan_of, session_settings
 
@@ -69,16 +69,10 @@ def test_joins_that_cannot_be_split_are_refused(left, right, join):
         join(left, right, KEY, "full")
 
 
-@pytest.mark.parametrize(
-    "settings",
-    [
-        {SMALL_INPUT_BYTES: "100", "spark.sql.autoBroadcastJoinThreshold": "100"},
-        {"spark.sql.autoBroadcastJoinThreshold": "-1"},
-    ],
-)
-def test_a_table_is_broadcast_only_if_small_and_allowed(spark, left, right, settings):
+@pytest.mark.parametrize("limit", ["100b", "-1"])
+def test_a_table_is_broadcast_only_if_small_and_allowed(spark, left, right, limit):
     assert "Broadcast" in plan_of(lookup(left, right, KEY))
-    with session_settings(spark, settings):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
         assert "Broadcast" not in plan_of(lookup(left, right, KEY))
 
 
@@ -141,3 +135,13 @@ def test_a_plain_join_sends_the_hot_key_to_one_task(spark, skewed, spread_over_t
 @pytest.mark.parametrize("name", SPLIT_OPERATIONS)
 def test_no_task_gets_the_whole_hot_key(spark, skewed, spread_over_tasks, name):
     assert largest_task_share(SPLIT_OPERATIONS[name](skewed, spark.range(8000).toDF("key"))) < 0.3
+
+
+@pytest.mark.parametrize("layout", ["one partition", "partitioned by id", "identical rows"])
+def test_a_hot_key_is_split_however_its_rows_arrive(spark, skewed, spread_over_tasks, layout):
+    rows = {
+        "one partition": skewed.repartition(8, "key"),
+        "partitioned by id": skewed.repartition(64, "id"),
+        "identical rows": skewed.drop("id"),
+    }[layout]
+    assert largest_task_share(lookup(rows, spark.range(8000).toDF("key"), KEY, "inner")) < 0.3
