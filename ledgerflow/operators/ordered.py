@@ -66,7 +66,7 @@ def _cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     if total < MIN_SLICES * slice_size:
         return rows, 0
     placed = rows.withColumn(_POSITION, F.struct(F.xxhash64(*keys).alias(_GROUP), *order))
-    sample = placed.select(_POSITION).sample(min(1 / slice_size, MAX_CUTS / 2 / total), seed=2)
+    sample = placed.select(_POSITION).sample(fraction=min(1 / slice_size, MAX_CUTS / 2 / total), seed=2)
     listed = [row[0] for row in sample.orderBy(_POSITION).select(F.to_json(_POSITION)).take(MAX_CUTS)]
     # As JSON the cuts are one constant of the plan, instead of an expression with a node for every value.
     cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(listed)}]"), ArrayType(sample.schema[0].dataType)))

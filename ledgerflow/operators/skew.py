@@ -118,7 +118,7 @@ def before_fan_out(rows: DataFrame) -> DataFrame:
 
 def thin_sample(rows: DataFrame) -> DataFrame:
     """About one row for each slice's worth."""
-    return rows.sample(1 / rows_per_slice(rows), seed=1)
+    return rows.sample(fraction=1 / rows_per_slice(rows), seed=1)
 
 
 def hot_keys_in_sample(sample: DataFrame, keys: Sequence[str]) -> HotKeys:
