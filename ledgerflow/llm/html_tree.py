@@ -27,7 +27,7 @@ FRAME_WORDS = frozenset(
     "related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # For a start tag: the open elements that it ends, and those beyond which it does not look for them.
 _ENDS = {
     "a": ({"a"}, BLOCKS),
@@ -35,7 +35,7 @@ _ENDS = {
     "tr": ({"tr"}, {"table"}),
     **dict.fromkeys(("dd", "dt"), ({"dd", "dt"}, {"dl"})),
     **dict.fromkeys(("td", "th"), ({"td", "th"}, {"tr", "table"})),
-    **dict.fromkeys(_HEADINGS, (_HEADINGS, BLOCKS)),
+    **dict.fromkeys(HEADINGS, (HEADINGS, BLOCKS)),
 }
 # Browsers, too, stop nesting at some depth. Deeper elements become siblings, and no text is lost.
 _MAX_DEPTH = 256
@@ -48,16 +48,19 @@ _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 class Element:
     """``children`` are elements and texts. ``framing`` says that the markup calls this a menu, advert or the like."""
 
-    def __init__(self, tag: str, parent: "Element | None", framing: bool = False, classes: str = ""):
-        self.tag, self.parent, self.framing, self.kind = tag, parent, framing, (tag, classes)
+    def __init__(self, tag: str, parent: "Element | None", framing: bool = False, kind: str = ""):
+        self.tag, self.parent, self.framing, self.kind = tag, parent, framing, kind
         self.children: list[Element | str] = []
 
+    def elements(self) -> list["Element"]:
+        return [child for child in self.children if type(child) is not str]
+
     def walk(self, enter: Callable[["Element"], bool] = lambda element: True) -> list["Element"]:
         """This element and those below it in page order, leaving out each that ``enter`` refuses with all below it."""
         found, waiting = [], [self]
         while waiting:
             found.append(element := waiting.pop())
-            waiting += [child for child in reversed(element.children) if type(child) is not str and enter(child)]
+            waiting += filter(enter, reversed(element.elements()))
         return found
 
     def lineage(self) -> Iterator["Element"]:

@@ -9,6 +9,7 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import dropwhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,15 +17,18 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.expressions import text_or_empty
 from ledgerflow.llm.frames import on_all_cores
-from ledgerflow.llm.html_tree import BLOCKS, Element, parse_page
+from ledgerflow.llm.html_tree import BLOCKS, HEADINGS, Element, parse_page
 
 # Elements that can hold a whole article, as opposed to one of its paragraphs, lists or quotations.
 CONTAINERS = frozenset("article body center div form main section td".split())
 # A sibling of the densest element continues the article if its density sum reaches this share of the greatest.
 CONTINUATION_SHARE = 0.1
+# An untitled text that is shorter than this may be a mere notice, however dense it is.
+NOTICE_CHARS = 400
 
 # On a page without links the logarithm's base would be 1, and near that, short texts would be as dense as long ones.
 _LEAST_LINK_SHARE = 0.1
+_BYLINE_TAGS = frozenset("a b cite small span strong time".split())
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -50,7 +54,7 @@ def main_text(html: str) -> str:
     if not measures[body].chars:
         return ""
     densest = max(reversed(body.walk()), key=lambda element: measures[element].density_sum)
-    article = _enclosing_article(densest, measures)
+    article = _enclosing_article(_holder_of_paragraphs(densest, body, measures), measures)
     threshold = min(measures[element].density for element in article.lineage())
 
     def is_prose(element: Element) -> bool:
@@ -74,6 +78,8 @@ class Measures:
     link_tags: int = 0
     density: float = 0.0
     density_sum: float = 0.0
+    # The part of the sum that comes from paragraphs, lists and the like, not from other containers.
+    paragraph_sum: float = 0.0
 
     def composite_density(self, page_link_share: float) -> float:
         """Characters per tag, weighted by how far text outweighs links, to a base that grows with the links."""
@@ -107,9 +113,10 @@ def measure(body: Element) -> dict[Element, Measures]:
         counts = measures[element]
         counts.density = counts.composite_density(link_share)
         if element.tag in CONTAINERS and not linked[element]:
-            counts.density_sum += Measures(own_chars[element]).composite_density(link_share)
+            counts.density_sum = counts.paragraph_sum = Measures(own_chars[element]).composite_density(link_share)
         if element is not body:
             measures[element.parent].density_sum += counts.density
+            measures[element.parent].paragraph_sum += counts.density * (element.tag not in CONTAINERS)
     return measures
 
 
@@ -125,6 +132,8 @@ def _remove_frame(body: Element) -> None:
         elif element.tag == "h1":
             large = (above for above in element.lineage() if 2 * chars[above] > chars[body])
             wrappers.update(above for above in large if above.tag in CONTAINERS)
+    for element in dropwhile(lambda element: element.tag != "h1", elements):
+        element.framing |= _is_thread(element)
     for parent in {element.parent for element in elements if element.framing}:
         parent.children = [
             _gap(child) if type(child) is not str and child.framing and child not in wrappers else child
@@ -132,11 +141,40 @@ def _remove_frame(body: Element) -> None:
         ]
 
 
+def _is_thread(element: Element) -> bool:
+    """Whether an element consists of several posts, each some paragraphs beside a name, time or link."""
+
+    def is_post(post: Element) -> bool:
+        outside_prose = post.walk(lambda inner: inner.parent.tag in CONTAINERS or inner.parent is post)
+        tags = {inner.tag for inner in outside_prose}
+        return "p" in tags and not tags.isdisjoint(_BYLINE_TAGS)
+
+    parts = [child for child in element.elements() if child.children and child.tag not in HEADINGS]
+    return len(parts) > 1 and all((part.tag in CONTAINERS or part.tag == "li") and is_post(part) for part in parts)
+
+
 def _gap(element: Element) -> Element | str:
     """What stays of a dropped element: a block still parts the text before it from the text after it."""
     return Element("hr", element.parent) if element.tag in BLOCKS else ""
 
 
+def _holder_of_paragraphs(densest: Element, body: Element, measures: dict[Element, Measures]) -> Element:
+    """The densest element, unless it only lays out other containers or is a notice beside a short, titled article."""
+
+    def best(elements: list[Element]) -> Element:
+        return max(elements, key=lambda element: measures[element].paragraph_sum)
+
+    def child_tags(element: Element) -> set[str]:
+        return {child.tag for child in element.elements()}
+
+    if "h1" in child_tags(densest):
+        return densest
+    holder = best([densest, *(element for element in densest.walk() if element.tag in CONTAINERS)])
+    if measures[holder].chars >= NOTICE_CHARS:
+        return holder
+    return best([element for element in body.walk() if {"h1", "p"} <= child_tags(element)] or [holder])
+
+
 def _enclosing_article(densest: Element, measures: dict[Element, Measures]) -> Element:
     """The article element around the densest one, or else its container with any wrappers that add nothing."""
     lineage = list(densest.lineage())
@@ -151,12 +189,12 @@ def _article_parts(article: Element, measures: dict[Element, Measures], threshol
     if article.parent is None:
         yield article
         return
-    siblings = [child for child in article.parent.children if type(child) is not str]
-    least_sum = math.inf if article.tag == "article" else CONTINUATION_SHARE * measures[article].density_sum
     needs_title = all(element.tag != "h1" for element in article.walk())
-    for sibling in siblings:
-        counts = measures[sibling]
-        continues = sibling.kind == article.kind and counts.density >= threshold and counts.density_sum >= least_sum
+    may_go_on = article.tag != "article" and (needs_title or article.kind)
+    least_sum = CONTINUATION_SHARE * measures[article].density_sum if may_go_on else math.inf
+    for sibling in article.parent.elements():
+        counts, alike = measures[sibling], (sibling.tag, sibling.kind) == (article.tag, article.kind)
+        continues = alike and counts.density >= threshold and counts.density_sum >= least_sum
         if sibling is article or continues or (needs_title and sibling.tag == "h1"):
             needs_title = False
             yield sibling
