@@ -14,7 +14,7 @@ HOMOGLYPHS = {
 # Digits and signs that stand in for letters. A 1 or | may be an i or an l, so it is kept as 1.
 SUBSTITUTES = {"0": "o", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "!": "i", "$": "s", "@": "a", "|": "1"}
 # The soft hyphen, and zero-width spaces, joiners and direction marks.
-INVISIBLE = "­​‌‍‎‏⁠﻿"
+INVISIBLE = "\u00ad\u200b\u200c\u200d\u200e\u200f\u2060\ufeff"
 
 _MAX_AMBIGUOUS_LETTERS = 6
 
