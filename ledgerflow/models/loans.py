@@ -1,6 +1,5 @@
 """How loans are priced and which ones default, learned from the loans that began before a cutoff day."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -14,23 +13,25 @@ from ledgerflow.functions.predicates import is_finite, not_null
 from ledgerflow.functions.temporal import parse_date
 from ledgerflow.functions.text import normalized
 from ledgerflow.layouts import BY_CUSTOMER
-from ledgerflow.models.features import common_levels, feature_vector, linear_score, one_hot
-from ledgerflow.operators.joins import lookup
+from ledgerflow.models.features import feature_vector, linear_score
+from ledgerflow.operators.joins import lookup, sized
 from ledgerflow.operators.rows import keep_parsed
 from ledgerflow.sources.scratch import materialize
 
 # Assumed for a loan whose end date is missing or a placeholder.
 USUAL_TERM_MONTHS = 48
+# A type's default rate starts from the overall one, as if it had this many ordinary loans.
+PRIOR_LOANS = 20
 
 
 def estimate_rates(raw_loans: DataFrame, cutoff: date) -> DataFrame:
     """(loan_id, known_rate, predicted_rate) for every loan not learned from: the newer and the unpriced ones.
 
-    The model is linear in the loan's type, size and start. It never sees the rate of a loan that it prices, so
-    the newer loans with a known rate measure its error.
+    The model is linear in the mean rate of the loan's type, and in its size and start. It never sees the rate of
+    a loan that it prices, so the newer loans with a known rate measure its error.
     """
-    loans = materialize(_loan_facts(raw_loans), "loans")
-    predicted = _fit_usual_rate(loans, cutoff, common_levels(loans.where(_is_older(cutoff)), "loan_type"))
+    loans = _with_type_statistics(_loan_facts(raw_loans), cutoff)
+    predicted = _fit_usual_rate(loans, cutoff)
     unseen = loans.where(~(_is_older(cutoff) & not_null("known_rate")))
     return unseen.select("loan_id", "known_rate", predicted.alias("predicted_rate"))
 
@@ -46,18 +47,9 @@ def default_scores(raw_loans: DataFrame, raw_accounts: DataFrame, cutoff: date)
         .groupBy(*BY_CUSTOMER)
         .agg(F.sum(credit("balance")).alias("held"), F.sum(debit("balance")).alias("owed"))
     )
-    loans = materialize(lookup(_loan_facts(raw_loans), borrowers, BY_CUSTOMER, probe=raw_loans), "loans")
-    types = common_levels(loans.where(_is_older(cutoff)), "loan_type")
+    loans = _with_type_statistics(lookup(_loan_facts(raw_loans), borrowers, BY_CUSTOMER, probe=raw_loans), cutoff)
     # An interest-free loan is a promotion, and says nothing about its borrower.
-    premium = F.when(F.col("known_rate") != 0, F.col("known_rate") - _fit_usual_rate(loans, cutoff, types))
-    features = [
-        *one_hot("loan_type", types),
-        _size(),
-        premium,
-        F.col("held").isNull(),
-        F.log1p(finite("held") / 1000),
-        F.log1p(finite("owed") / 1000),
-    ]
+    premium = F.when(F.col("known_rate") != 0, F.col("known_rate") - _fit_usual_rate(loans, cutoff))
     newer = loans.where(~_is_older(cutoff))
     labelled = loans.where(_is_older(cutoff) & not_null("defaulted"))
 
@@ -65,6 +57,15 @@ def default_scores(raw_loans: DataFrame, raw_accounts: DataFrame, cutoff: date)
     if defaults in (0, known):
         # With one outcome or none there is nothing to tell apart, and the smoothed base rate is all that is known.
         return newer.select("loan_id", "defaulted", F.lit((defaults + 1) / (known + 2)).alias("default_probability"))
+    usual_defaults = PRIOR_LOANS * defaults / known
+    features = [
+        F.log((F.zeroifnull("type_defaults") + usual_defaults) / (F.zeroifnull("type_outcomes") + PRIOR_LOANS)),
+        _size() - F.col("type_size"),
+        premium,
+        F.col("held").isNull(),
+        F.log1p(finite("held") / 1000),
+        F.log1p(finite("owed") / 1000),
+    ]
     label = F.col("defaulted").cast("int").alias("label")
     examples = labelled.select(feature_vector(features).alias("features"), label)
     model = LogisticRegression(regParam=1 / known, maxIter=50, tol=1e-4).fit(examples)
@@ -87,18 +88,33 @@ def _loan_facts(raw_loans: DataFrame) -> DataFrame:
     )
 
 
-def _fit_usual_rate(loans: DataFrame, cutoff: date, types: Sequence[str]) -> Column:
+def _with_type_statistics(facts: DataFrame, cutoff: date) -> DataFrame:
+    """Add what the older loans of each type were like. The types stay in a table, so there may be any number."""
+    loans = materialize(facts, "loans")
+    by_type = loans.where(_is_older(cutoff)).groupBy("loan_type")
+    statistics = by_type.agg(
+        F.avg("known_rate").alias("type_rate"),
+        F.avg(_size()).alias("type_size"),
+        F.count("defaulted").alias("type_outcomes"),
+        F.count_if("defaulted").alias("type_defaults"),
+    )
+    return materialize(lookup(loans, sized(statistics, "loan-types"), ["loan_type"]), "typed-loans")
+
+
+def _fit_usual_rate(loans: DataFrame, cutoff: date) -> Column:
     """The rate that older loans with a row's terms had, kept within their range, or null if there are none."""
     priced = loans.where(_is_older(cutoff) & not_null("known_rate"))
     lowest, highest = priced.agg(F.min("known_rate"), F.max("known_rate")).first()
     if lowest == highest:
         return F.lit(lowest).cast("double")
 
-    # Where the type is unknown, the term stands in for it.
-    untyped = ~F.col("loan_type").isin(types).eqNullSafe(True)
+    # Where the type is unknown, size and term stand in for it.
+    untyped = F.col("type_rate").isNull()
     features = [
-        *one_hot("loan_type", types),
-        _size(),
+        F.col("type_rate"),
+        _size() - F.col("type_size"),
+        untyped,
+        F.when(untyped, _size()),
         F.datediff("start_date", F.lit(cutoff)),
         F.when(untyped, F.log(F.col("term") / USUAL_TERM_MONTHS)),
     ]

@@ -2,8 +2,6 @@
 
 from datetime import datetime
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +9,10 @@ from ledgerflow.analytics.transactions import bookings
 from ledgerflow.functions.predicates import not_null
 from ledgerflow.functions.temporal import instant
 from ledgerflow.functions.text import normalized, words
-from ledgerflow.models.features import common_levels
+from ledgerflow.operators.joins import lookup, pair
 from ledgerflow.sources.scratch import materialize
 
-HASHED_FEATURES = 1 << 15
+SMOOTHING = 0.05
 AMOUNT_BANDS_PER_DOUBLING = 2
 
 
@@ -27,20 +25,44 @@ def predict_types(raw: DataFrame, cutoff: datetime) -> DataFrame:
     teaches = (F.col("transaction_date") < instant(cutoff)) & not_null("type")
     facts = bookings(raw).distinct()
     facts = facts.select(
-        "transaction_id", normalized("type").alias("known_type"), "description", "amount", teaches.alias("teaches")
+        "transaction_id", normalized("type").alias("known_type"), _clues().alias("clues"), teaches.alias("teaches")
     )
-    facts = materialize(facts, "transactions").withColumn("clues", _clues())
+    facts = materialize(facts.withColumn("clues", F.array_join("clues", " ")), "transactions")
     lessons, questions = facts.where("teaches"), facts.where(~F.col("teaches"))
 
-    types = common_levels(lessons, "known_type")
-    if not types:
-        return questions.select("transaction_id", "known_type", F.lit(None).cast("string").alias("predicted_type"))
-    label = F.array_position(F.lit(types), F.col("known_type")) - 1
-    examples = lessons.where(F.col("known_type").isin(types)).select(label.alias("label"), "clues")
-    hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
-    model = NaiveBayes(smoothing=0.05).fit(hashing.transform(examples))
-    predicted = F.lit(types)[F.col("prediction").cast("int")].alias("predicted_type")
-    return model.transform(hashing.transform(questions)).select("transaction_id", "known_type", predicted)
+    examples = materialize(lessons.groupBy("known_type", "clues").count(), "examples")
+    counts = materialize(_each_clue(examples).groupBy("clue", "known_type").agg(_total("seen")), "clue-counts")
+    types = examples.groupBy("known_type").agg(_total("rows"), F.sum(F.col("count") * _clue_count()).alias("uses"))
+    commonest = types.orderBy(F.desc("rows"), "known_type").first()
+    answers = materialize(_likeliest_types(questions.select("clues").distinct(), counts, types), "answers")
+    predicted = F.coalesce("likeliest", F.lit(commonest and commonest.known_type)).alias("predicted_type")
+    return lookup(questions, answers, ["clues"]).select("transaction_id", "known_type", predicted)
+
+
+def _likeliest_types(cases: DataFrame, counts: DataFrame, types: DataFrame) -> DataFrame:
+    """For each set of clues, the likeliest of the types that were seen with any of them.
+
+    The model is the two tables of counts, so it can hold any number of types and words.
+    """
+    vocabulary = counts.select("clue").distinct().count()
+    support = F.sum(F.log1p(F.col("seen") / SMOOTHING)).alias("support")
+    candidates = pair(_each_clue(cases), counts, ["clue"]).groupBy("clues", "known_type").agg(support)
+    unsupported = F.log("rows") + _clue_count() * F.log(SMOOTHING / (F.col("uses") + SMOOTHING * vocabulary))
+    best = F.max(F.struct(F.round(unsupported + F.col("support"), 9), "known_type"))["known_type"]
+    scored = lookup(candidates, materialize(types, "types"), ["known_type"], "inner")
+    return scored.groupBy("clues").agg(best.alias("likeliest"))
+
+
+def _each_clue(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("clue", F.explode(F.split("clues", " ")))
+
+
+def _clue_count() -> Column:
+    return F.size(F.split("clues", " "))
+
+
+def _total(name: str) -> Column:
+    return F.sum("count").alias(name)
 
 
 def _clues() -> Column:
@@ -48,4 +70,5 @@ def _clues() -> Column:
     amount = F.col("amount")
     band = F.floor(F.log2(F.abs(amount) + 1) * AMOUNT_BANDS_PER_DOUBLING)
     size = F.concat(F.when(amount < 0, "-").otherwise("+"), band.cast("string"))
-    return F.concat(words("description"), F.array(size, F.when(amount % 10 == 0, "=tens").otherwise("=change")))
+    of_amount = F.array(size, F.when(amount % 10 == 0, "=tens").otherwise("=change"))
+    return F.array_union(words("description"), of_amount)

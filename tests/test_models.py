@@ -158,3 +158,26 @@ def test_every_transaction_gets_the_same_finite_score_on_either_path(spark, requ
 def test_a_merchant_is_named_without_channel_or_branch(frame):
     names = {"POS CORNER SHOP #12": "corner shop", "online corner shop ref 7": "corner shop", " ": None}
     assert_rows(frame([(text,) for text in names], "text string").select("text", merchant_name("text")), names.items())
+
+
+def test_every_one_of_a_hundred_transaction_types_is_learned(frame):
+    names = [first + second for first in "abcdefghij" for second in "klmnopqrst"]
+    rows = [
+        (f"T{month}{name}", "A1", f"2024-{month}-05 10:00:00", -7.5, name, f"paid for {name}")
+        for name in names
+        for month in ("02", "03", "11")
+    ]
+    predicted = predict_types(frame(rows, TRANSACTIONS.schema), datetime(2024, 10, 1))
+    assert_rows(predicted.select("known_type", "predicted_type"), zip(names, names, strict=True))
+
+
+def test_every_one_of_two_hundred_loan_types_has_its_own_rate_and_risk(frame):
+    rows = [
+        (f"L{kind}-{copy}", "C1", f"type {kind}", 900.0 + copy, 1 + kind / 10, f"{year}-03-01", None, status)
+        for kind, status in enumerate(["closed", "defaulted"] * 100)
+        for copy, year in enumerate((2022, 2023, 2023, 2024))
+    ]
+    loans = frame(rows, LOANS.schema)
+    assert estimate_rates(loans, CUTOFF).selectExpr("max(abs(predicted_rate - known_rate))").first()[0] < 0.1
+    scores = default_scores(loans, frame([], ACCOUNTS.schema), CUTOFF)
+    assert_rows(scores.selectExpr("count_if(defaulted = (default_probability > 0.5))"), [(200,)])
