@@ -1,4 +1,4 @@
-"""Parts of signed amounts."""
+"""Reading amounts, and taking their parts."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,6 +6,13 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.columns import ColumnOrName, column
 from ledgerflow.functions.predicates import is_finite
 
+_NUMBER = r"\A(?: *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+|NaN|-?Inf)\z"
+
+
+def parse_number(text: ColumnOrName) -> Column:
+    """A plain or exponent decimal, NaN, Inf or -Inf. Other text gives null, also ``5f`` and ``0x1p3``, unlike a cast."""
+    return F.when(column(text).rlike(_NUMBER), column(text).try_cast("double"))
+
 
 def finite(amount: ColumnOrName) -> Column:
     """The amount, or null if it is NaN or infinite, so that aggregates skip it."""

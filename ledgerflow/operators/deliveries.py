@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField, StructType, TimestampType
 
-from ledgerflow.functions.temporal import parse_loose_timestamp
 from ledgerflow.operators.joins import matching, sized, unmatched
-from ledgerflow.sources.csv import parse_csv_lines, split_record
+from ledgerflow.sources.csv import PARSERS, parse_csv_lines, split_record
 from ledgerflow.sources.landing import feed_records, header_of, is_header, is_record
 
 # A comma and the field after it, whose quoted part may hold commas and escaped characters.
@@ -75,6 +74,6 @@ def read_by_header(lines: DataFrame, feed: str, declared: StructType, other: Str
 
 def _unreadable(field: StructField) -> Column:
     text = F.col("text")[field.name]
-    if field.dataType == TimestampType():
-        return F.when(text.isNotNull() & parse_loose_timestamp(text).isNull(), "bad_timestamp")
-    return F.when(text.isNotNull() & F.col("typed")[field.name].isNull(), "bad_number")
+    value = PARSERS[field.dataType](text) if field.dataType in PARSERS else F.col("typed")[field.name]
+    reason = "bad_timestamp" if field.dataType == TimestampType() else "bad_number"
+    return F.when(text.isNotNull() & value.isNull(), reason)

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 from ledgerflow import layouts
 from ledgerflow.operators.cleaning import curate
 from ledgerflow.sources.filesystem import Location
+from ledgerflow.sources.streams import file_stream
 from ledgerflow.sources.tables import TableNotFound
 from ledgerflow.specs import TableSpec
 
@@ -55,7 +56,7 @@ class BankTables:
     def _stream(self, name: str, schema: StructType, options: dict[str, str]) -> DataFrame:
         if not Location(self.spark, f"{self.folder}/{name}.parquet").exists():
             raise TableNotFound(f"No table at {self.folder}/{name}.parquet")
-        reader = self.spark.readStream.schema(schema).options(**options)
+        reader = file_stream(self.spark, schema, **options)
         # The braces make the path a pattern, which is the only way the file source accepts a single file.
         return reader.parquet(f"{self.folder}/{{{name}}}.parquet")
 

@@ -1,19 +1,25 @@
 """Headed CSV files with a declared schema.
 
 Fields bind by position and nothing is inferred. A malformed record is kept: missing fields and unreadable
-values are null and extra fields are ignored. Blank lines are skipped. An empty field is null, while spaces and
-the word NULL are text. Inside double quotes a comma is text and a backslash escapes a quote.
+values are null and extra fields are ignored. Lines of nothing but spaces, tabs or other control characters are
+skipped. An empty field is null, while spaces and the word NULL are text. Inside double quotes a comma is text and
+a backslash escapes a quote.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
 
 from ledgerflow.functions.columns import column
+from ledgerflow.functions.money import parse_number
 from ledgerflow.functions.temporal import parse_loose_timestamp
+from ledgerflow.sources.streams import file_stream
 
 ROWS_PER_FILE = 1_000_000
 
+# Spark's reader accepts too much for these types, so they are read as text and parsed afterwards.
+PARSERS = {TimestampType(): parse_loose_timestamp, DoubleType(): parse_number}
+
 
 def read_csv(
     spark: SparkSession, path: str, schema: StructType, multi_line: bool = False, check_header: bool = False
@@ -24,23 +30,22 @@ def read_csv(
     the job on a file whose header names other fields than the schema.
     """
     reader = spark.read.options(header=True, multiLine=multi_line, enforceSchema=not check_header)
-    return _with_timestamps(reader.schema(_timestamps_as_text(schema)).csv(path), schema)
+    return _parsed(reader.schema(_as_read(schema)).csv(path), schema)
 
 
 def stream_csv(spark: SparkSession, folder: str, schema: StructType, **options: str) -> DataFrame:
     """Read the files that land in ``folder`` as a stream; ``options`` go to Spark's file source."""
-    reader = spark.readStream.options(header=True, **options)
-    return _with_timestamps(reader.schema(_timestamps_as_text(schema)).csv(folder), schema)
+    return _parsed(file_stream(spark, _as_read(schema), header=True, **options).csv(folder), schema)
 
 
 def parse_csv_lines(lines: DataFrame, line: str, schema: StructType) -> DataFrame:
     """Parse a column of records exactly as ``read_csv`` would parse them from a file."""
-    return _with_timestamps(lines.select(F.inline(F.array(split_record(column(line), schema)))), schema)
+    return _parsed(lines.select(F.inline(F.array(split_record(column(line), schema)))), schema)
 
 
 def split_record(line: Column, schema: StructType) -> Column:
-    """The fields of one record as a struct, with timestamps still as text."""
-    return F.from_csv(line, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in _timestamps_as_text(schema)))
+    """The fields of one record as a struct, with the types in ``PARSERS`` still as text."""
+    return F.from_csv(line, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in _as_read(schema)))
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -48,7 +53,9 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
     Read with ``multi_line``, they give back every value unchanged, except that empty text becomes null.
     """
-    rows.write.options(
+    numbers = [field.name for field in rows.schema if field.dataType == DoubleType()]
+    spelled = {name: F.replace(column(name).cast("string"), F.lit("Infinity"), F.lit("Inf")) for name in numbers}
+    (rows.withColumns(spelled) if spelled else rows).write.options(
         header=True,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
@@ -58,10 +65,10 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     ).csv(folder)
 
 
-def _timestamps_as_text(schema: StructType) -> StructType:
-    return StructType([StructField(f.name, StringType()) if f.dataType == TimestampType() else f for f in schema])
+def _as_read(schema: StructType) -> StructType:
+    return StructType([StructField(f.name, StringType()) if f.dataType in PARSERS else f for f in schema])
 
 
-def _with_timestamps(rows: DataFrame, schema: StructType) -> DataFrame:
-    parsed = {field.name: parse_loose_timestamp(field.name) for field in schema if field.dataType == TimestampType()}
+def _parsed(rows: DataFrame, schema: StructType) -> DataFrame:
+    parsed = {field.name: PARSERS[field.dataType](field.name) for field in schema if field.dataType in PARSERS}
     return rows.withColumns(parsed) if parsed else rows

@@ -12,6 +12,7 @@ from ledgerflow.functions.temporal import in_utc, parse_timestamp
 from ledgerflow.layouts import TARGET_NAME, TARGET_SCHEMA, TEXT, fields
 from ledgerflow.operators.schemas import conform
 from ledgerflow.sources.namespace import Namespace, folder_column, folder_of, name_column, name_of
+from ledgerflow.sources.streams import file_stream
 from ledgerflow.sources.tables import empty_rows
 
 BATCH = "staging_table"
@@ -94,4 +95,4 @@ class StagingArea:
         A stream over the data files could see half a batch; an announcement always stands for a whole one.
         """
         self._arrivals.make_folder()
-        return self.namespace.spark.readStream.schema(ARRIVAL_SCHEMA).parquet(self._arrivals.path)
+        return file_stream(self.namespace.spark, ARRIVAL_SCHEMA).parquet(self._arrivals.path)

@@ -18,6 +18,7 @@ READINGS = {
     "plain,1.5,x": ("plain", 1.5, "x"),
     'grouped,"1,000.5",x': ("grouped", None, "x"),
     "exponent, 1.25E2 ,x": ("exponent", 125.0, "x"),
+    **{f"suffixed,{number},x": ("suffixed", None, "x") for number in ("100D", "5f", "0x1p3", "nan")},
     "nan,NaN,NULL": ("nan", math.nan, "NULL"),
     "short": ("short", None, None),
     "long,1,x,extra": ("long", 1.0, "x"),
@@ -118,3 +119,9 @@ def test_a_misfiled_delivery_is_read_by_its_header(landed):
     )
     expected = [("A1", "C1", 5.0, "savings", "2024-03-05"), ("A2", "C2", -7.0, "credit", None)]
     assert_rows(read_by_header(lines, "feed", ACCOUNTS.schema, B_ACCOUNTS.schema), expected)
+
+
+def test_a_number_that_only_a_programming_language_would_read_is_reported(landed):
+    lines = landed(file=["header", "a,100D,x", "b,5f,x", "c,0x1p3,x", "d,1e3,x"])
+    found = malformed_lines(lines, "feed", SCHEMA).select("line_no", "reason")
+    assert_rows(found, [(line_no, "bad_number") for line_no in (2, 3, 4)])
