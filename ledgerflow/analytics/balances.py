@@ -17,6 +17,7 @@ from ledgerflow.operators.dedupe import distinct_keys, keep_first
 from ledgerflow.operators.rows import require, stamp
 from ledgerflow.operators.skew import HotKeys, per_key
 from ledgerflow.operators.totals import pair_with_total, sum_by
+from ledgerflow.sources.scratch import materialize
 
 
 def customer_totals(accounts: DataFrame) -> DataFrame:
@@ -165,10 +166,11 @@ def _each_account_once(
         return held.select(*accounts.columns, total).join(owners, "customer_id")
 
     def in_slices(rows: DataFrame, hot: HotKeys) -> DataFrame:
-        totals = sum_by(rows.groupBy(*BY_ACCOUNT).agg(share.alias("share")), BY_CUSTOMER, "share", "total_balance")
+        held = materialize(keep_first(rows, BY_ACCOUNT, order, {"share": share}), "hot-accounts")
+        totals = sum_by(held, BY_CUSTOMER, "share", "total_balance")
         hot_owners = owners.where(hot.holds_row()).join(totals, "customer_id")
         # One row per hot key, which bounds the broadcast.
-        return keep_first(rows, BY_ACCOUNT, order).join(F.broadcast(hot_owners), "customer_id")
+        return held.drop("share").join(F.broadcast(hot_owners), "customer_id")
 
     return per_key(accounts.where(not_null("customer_id")), BY_CUSTOMER, whole, in_slices)
 

@@ -50,14 +50,14 @@ def lookup(
     """Join ``rows``, where one key may dominate, to a ``table`` with few rows per key."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
-    if _can_broadcast(table):
+    if can_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     return spread(rows, table, find_hot_keys(rows if probe is None else probe, keys)).join(how)
 
 
 def sized(table: DataFrame, purpose: str) -> DataFrame:
     """Store a table that is usually far smaller than what it is computed from, so that joins see its true size."""
-    return table if _can_broadcast(table) else materialize(table, purpose)
+    return table if can_broadcast(table) else materialize(table, purpose)
 
 
 def pair(
@@ -74,7 +74,7 @@ def pair(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A pairing cannot be a {how} join")
-    if _can_broadcast(right):
+    if can_broadcast(right):
         return left.join(F.broadcast(right), list(keys), how)
     left_hot = find_hot_keys(left if left_probe is None else left_probe, keys)
     right_hot = find_hot_keys((right if right_probe is None else right_probe).where(not_null(*keys)), keys)
@@ -97,6 +97,17 @@ def unmatched(rows: DataFrame, other: DataFrame, keys: Sequence[str], probe: Dat
     return lookup(rows, other.select(*keys).distinct(), keys, "left_anti", probe).select(*rows.columns)
 
 
-def _can_broadcast(table: DataFrame) -> bool:
+def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the rows of a large ``table`` that ``rows`` can match, and only those if ``rows`` have few keys.
+
+    Then the table is scanned but not shuffled, and a join to what is left costs what the few rows cost.
+    """
+    if can_broadcast(table):
+        return table
+    wanted = materialize(rows.select(*keys).distinct(), "wanted-keys")
+    return materialize(lookup(table, wanted, keys, "left_semi"), "narrowed") if can_broadcast(wanted) else table
+
+
+def can_broadcast(table: DataFrame) -> bool:
     """Whether all the files that the table is computed from fit the session's limit for broadcasts."""
     return input_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -3,11 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.analytics.balances import account_totals, balance_snapshot
 from ledgerflow.layouts import ACCOUNTS, BY_CUSTOMER, CUSTOMERS
+from ledgerflow.operators.joins import narrowed, pair
 from ledgerflow.operators.merge import upsert
-from ledgerflow.operators.skew import SMALL_INPUT_BYTES
+from ledgerflow.operators.skew import SMALL_INPUT_BYTES, find_hot_keys
 from ledgerflow.queries import cleaning, gold, quality, reports
 from ledgerflow.sources.bank import BankTables
 from ledgerflow.sources.scratch import materialize
@@ -59,6 +61,30 @@ def test_a_small_batch_is_merged_without_shuffling_the_target(spark, bank):
     assert shuffled == ["HashAggregate(keys=[customer_id"] * plan.count("Exchange hashpartitioning")
 
 
+@pytest.mark.parametrize(("build", "expected"), [(account_totals, (3, 3)), (balance_snapshot, (5, 4))])
+def test_a_hot_customer_costs_one_more_scan_of_the_accounts(spark, bank, spread_over_tasks, build, expected):
+    tables = BankTables(spark, bank)
+    accounts = tables.curated(ACCOUNTS)
+    skewed = materialize(accounts.union(accounts.withColumn("customer_id", F.lit("C1"))), "skewed")
+    plan = plan_of(build(skewed, tables.curated(CUSTOMERS)))
+    # Two of the snapshot's scans read only the hot customer's accounts, which one more pass has stored.
+    assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning")) == expected
+
+
+def test_the_same_keys_are_found_hot_every_time(spark, spread_over_tasks):
+    borderline = spark.range(8000).selectExpr("id % 20 AS key")
+    found = [find_hot_keys(borderline, ["key"]).hashes.values() for _ in range(3)]
+    assert len({frozenset(key for keys in hashes for key in keys) for hashes in found}) == 1 and found[0]
+
+
+def test_a_small_batch_meets_only_its_own_part_of_a_large_table(spark):
+    owners = materialize(spark.range(100_000).selectExpr("id AS account", "xxhash64(id) AS owner"), "owners")
+    batch = spark.range(3).toDF("account")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+        needed = narrowed(owners, batch, ["account"])
+        assert needed.count() == 3 and "hashpartitioning" not in plan_of(pair(batch, needed, ["account"], "left"))
+
+
 def test_required_columns_and_projections_reach_the_scan(spark, bank):
     plan = plan_of(gold.sum_by_customer(spark, bank))
     assert "PushedFilters: [IsNotNull(account_id), IsNotNull(customer_id), IsNotNull(balance)]" in plan
