@@ -80,7 +80,13 @@ def write_awkward_bank(folder: Path, seed: int = 11) -> str:
 
 
 def write_empty_bank(folder: Path) -> str:
-    _write(folder, dict.fromkeys(SCHEMAS, []))
+    return write_bank(folder)
+
+
+def write_bank(folder: Path, **tables: list[tuple]) -> str:
+    """A bank with the given rows, which are padded with nulls to their table's width, and no others."""
+    padded = {name: [(*row, *[None] * (len(SCHEMAS[name]) - len(row))) for row in tables[name]] for name in tables}
+    _write(folder, dict.fromkeys(SCHEMAS, []) | padded)
     return str(folder)
 
 
