@@ -9,7 +9,7 @@ from ledgerflow.plans.curation import delivery_path
 from ledgerflow.queries.workspace import Workspace
 from ledgerflow.sources.staging import BATCH, StagingArea
 from ledgerflow.sources.tables import empty_rows
-from ledgerflow.streaming.balances import merge_arrivals
+from ledgerflow.streaming.balances import CustomerTotals, merge_arrivals
 from ledgerflow.streaming.ingest import ingest_csv
 from ledgerflow.streaming.jobs import BankStream
 
@@ -58,7 +58,7 @@ def stream_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each customer's total balance current as account changes arrive, late or with a new owner."""
     stream = _new_stream(spark, data_dir)
     stream.customer_totals()
-    return stream.output.table("customer_totals").read()
+    return CustomerTotals(stream.output).read()
 
 
 def stream_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:

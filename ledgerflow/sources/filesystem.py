@@ -18,6 +18,17 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    def beside(self, folder: str) -> "Location":
+        """The entry of the same name in a folder next to this one."""
+        return Location(self.spark, f"{self.path.removesuffix(self.name)}{folder}/{self.name}")
+
+    def is_file(self) -> bool:
+        return self._files.isFile(self._hadoop_path)
+
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path)
 
@@ -35,11 +46,16 @@ class Location:
             if not name.startswith(("_", ".")):
                 yield name
 
-    def glob(self, pattern: str) -> Iterator[str]:
-        """The names in a folder that fit a glob pattern, greatest first. Each leaves the JVM only when asked for."""
+    def glob(self, pattern: str) -> list[str]:
+        """The names in a folder that fit a glob pattern, greatest first."""
         literal = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", self.path)
         found = self._files.globStatus(Location(self.spark, f"{literal}/{pattern}")._hadoop_path)
-        return (status.getPath().getName() for status in reversed(found or ()))
+        if not found:
+            return []
+        # However many they are, the names leave the JVM in one call.
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listed = getattr(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{listed[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:], reverse=True)
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._hadoop_path)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerflow.sources.filesystem import Location
-from ledgerflow.sources.tables import Journal, Table
+from ledgerflow.sources.journals import Journal
+from ledgerflow.sources.tables import Table
 
 _PLAIN_NAME = "[A-Za-z0-9][A-Za-z0-9_-]*"
 _ESCAPED = "~"
@@ -36,6 +37,10 @@ class Namespace:
         """Where the rows that were kept out of the named table collect."""
         return self.journal(f"{name}_quarantine")
 
+    def folder(self, name: str) -> "Namespace":
+        """A namespace within this one."""
+        return Namespace(self.spark, f"{self.path}/{folder_of(name)}")
+
     def names(self) -> list[str]:
         return sorted(map(name_of, self.location.entries()))
 

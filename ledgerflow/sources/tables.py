@@ -1,109 +1,70 @@
 """Parquet tables that are written all or nothing.
 
 Overwriting a Parquet folder in place deletes it first: a failed job leaves no table, and a merge cannot read
-the table it replaces. Here every write goes to a new numbered folder, and counts only once it has finished,
-passed its check if it has one, and been marked ``_COMPLETE``::
+the table it replaces. Here every write goes to a new numbered folder, and counts only once it has finished and
+passed its check, if it has one.
 
-    accounts/v00000001/
-    accounts/v00000002-20250112_020000/
-
-The text after the number is an optional label, such as the id of a run. Writing a label again does nothing,
-which makes restarts safe. A table has one writer at a time, and nothing is ever deleted.
+A write may have a label, such as the id of a run. Writing a label again does nothing, which makes restarts safe.
+A table has one writer at a time, and nothing is ever deleted.
 """
 
 import re
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerflow.sources.filesystem import Location
+from ledgerflow.sources.writes import MARKER, WRITE, begun, completed, next_folder
 
 Check = Callable[[DataFrame], object]
 
-_MARKER = "_COMPLETE"
-_WRITE = re.compile(r"[av](?P<number>\d{8})(-.+)?")
-_SECTION = "section"
+STREAM_LOG = "_spark_metadata"
+
+_PARQUET_ENTRY = re.compile(r".*\.parquet|part-.*|.+=.*")
 
 
 class TableNotFound(LookupError):
     """No complete write exists at a table's path."""
 
 
-class _NumberedFolders:
-    """The writes below one path. The first letter of a folder tells a whole version from an addition."""
+class FolderInUse(ValueError):
+    """A path holds something that a write of this kind would hide or mix with."""
 
-    _letter: str
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.location = Location(spark, path)
-        self.path = self.location.path
+class Table:
+    """A plain Parquet folder at a fixed path, which any reader can open, and its earlier versions::
 
-    def has(self, label: str) -> bool:
-        """Whether a write with this label was completed."""
-        return next(self._complete(label), None) is not None
-
-    def _complete(self, label: str | None = None) -> Iterator[str]:
-        """The paths of the completed writes, newest first."""
-        for write in self._begun(label):
-            if (self.location / f"{write[0]}/{_MARKER}").exists():
-                yield f"{self.path}/{write[0]}"
-
-    def _begun(self, label: str | None = None) -> Iterator[re.Match]:
-        """The names of the writes that were begun, newest first."""
-        names = self.location.glob(f"{self._letter}????????{_label_suffix(label) or '*'}")
-        return filter(None, map(_WRITE.fullmatch, names))
-
-    def _next_folder(self, label: str | None = None) -> Location:
-        newest = next(self._begun(), None)
-        number = int(newest["number"]) + 1 if newest else 1
-        return self.location / f"{self._letter}{number:08d}{_label_suffix(label)}"
-
-    def _write(
-        self, rows: DataFrame, label: str | None, partition_by: Sequence[str] = (), check: Check | None = None
-    ) -> DataFrame:
-        def stored_at(path: str) -> DataFrame:
-            stored = self.spark.read.schema(rows.schema).parquet(path)
-            return stored.select(*rows.columns) if partition_by else stored
+        curated/accounts/part-00000.parquet
+        curated/_versions/accounts/v00000001-20250112_020000/
 
-        if label and self.has(label):
-            return stored_at(next(self._complete(label)))
-        folder = self._next_folder(label)
-        rows.write.parquet(folder.path, partitionBy=list(partition_by) or None)
-        written = stored_at(folder.path)
-        if check:
-            check(written)
-        (folder / _MARKER).touch()
-        return written
-
-
-class Table(_NumberedFolders):
-    """A table whose newest complete write is its content.
-
-    Until its first write it reads as the ordinary Parquet data at ``path`` or, failing that, at ``seed``, so an
-    existing table can be taken over without copying it.
+    New rows are written among the versions. The current folder then joins those, and the new one takes its place.
+    Parquet data that is already at ``path`` is the table's first content. Failing that, so is the data at ``seed``.
     """
 
-    _letter = "v"
-
     def __init__(self, spark: SparkSession, path: str, seed: str | None = None):
-        super().__init__(spark, path)
+        self.spark = spark
+        self.location = Location(spark, path)
+        self.path = self.location.path
         self.seed = seed
+        self._versions = self.location.beside("_versions")
 
     def exists(self) -> bool:
         return self._find() is not None
 
+    def has(self, label: str) -> bool:
+        """Whether a write with this label was completed."""
+        return self._find(label) is not None
+
     def data_path(self, label: str | None = None) -> str:
-        """The plain Parquet folder with the current rows, or with those written under ``label``."""
-        path = self._find() if label is None else next(self._complete(label), None)
-        if path is None:
-            raise TableNotFound(f"No table at {self.path}" + (f" with the label {label}" if label else ""))
-        return path
+        """The folder with the current rows, or with those written under ``label``."""
+        if path := self._find(label):
+            return path
+        raise TableNotFound(f"No table at {self.path}" + (f" with the label {label}" if label else ""))
 
     def read(self, label: str | None = None) -> DataFrame:
-        """The rows at ``data_path``, with their stored schema. Later writes do not change them."""
+        """The rows at ``data_path``, with their stored schema. Read again after the table has been replaced."""
         return self.spark.read.parquet(self.data_path(label))
 
     def replace(
@@ -113,7 +74,20 @@ class Table(_NumberedFolders):
 
         ``check`` gets the stored rows before any reader does. If it raises, the table stays as it was.
         """
-        return self._write(rows, label, partition_by, check)
+
+        def stored_at(path: str) -> DataFrame:
+            stored = self.spark.read.schema(rows.schema).parquet(path)
+            return stored.select(*rows.columns) if partition_by else stored
+
+        if label and self.has(label):
+            return stored_at(self.data_path(label))
+        self._require_plain()
+        folder = next_folder(self._versions, "v", label, self._current_version())
+        rows.write.parquet(folder.path, partitionBy=list(partition_by) or None)
+        if check:
+            check(stored_at(folder.path))
+        self._publish(folder, folder.name)
+        return stored_at(self.path)
 
     def create_if_absent(self, schema: StructType) -> None:
         if not self.exists():
@@ -121,62 +95,46 @@ class Table(_NumberedFolders):
 
     def adopt(self, written: Location) -> None:
         """Make a freshly written Parquet folder the table's content, by moving it."""
-        folder = self._next_folder()
-        written.move_to(folder)
-        (folder / _MARKER).touch()
+        self._require_plain()
+        self._publish(written, next_folder(self._versions, "v", None, self._current_version()).name)
 
     def superseded_paths(self) -> list[str]:
-        """The folders older than the current one, for a retention policy to remove."""
-        current = next(self._complete(), "")
-        return sorted(path for write in self._begun() if (path := f"{self.path}/{write[0]}") < current)
-
-    def _find(self) -> str | None:
-        if newest := next(self._complete(), None):
-            return newest
-        if not all(map(_WRITE.fullmatch, self.location.entries())):
+        """The folders of earlier versions and failed writes, oldest first, for a retention policy to remove."""
+        current = self._current_version()
+        older = (write[0] for write in begun(self._versions, "v") if current and write[0] < current[0])
+        return [f"{self._versions.path}/{name}" for name in sorted(older)]
+
+    def _publish(self, written: Location, version: str) -> None:
+        (written / f"_{version}").touch()
+        if self.location.exists():
+            current = self._current_version()
+            (self.location / MARKER).touch()
+            self.location.move_to(self._versions / (current[0] if current else f"v00000000-before_{version[:9]}"))
+        written.move_to(self.location)
+
+    def _current_version(self) -> re.Match | None:
+        """The name under which the rows at the fixed path were written, which they carry as a hidden file."""
+        return next((WRITE.fullmatch(name[1:]) for name in self.location.glob("_v[0-9]*")), None)
+
+    def _find(self, label: str | None = None) -> str | None:
+        if label:
+            current = self._current_version()
+            if current and current["label"] == label:
+                return self.path
+        elif next(self.location.entries(), None) and not begun(self.location, "a"):
             return self.path
-        return self.seed if self.seed and Location(self.spark, self.seed).exists() else None
-
-
-class Journal(_NumberedFolders):
-    """A table that only grows: its content is all its complete writes together.
-
-    Rows can be filed in sections, such as months, so that a reader need not open the others. Without a declared
-    ``schema`` the journal has the columns of all its files.
-    """
+        # Without a label, this finds the former content after a stop between the two moves of a write.
+        if earlier := next(completed(self._versions, begun(self._versions, "v", label)), None):
+            return f"{self._versions.path}/{earlier[0]}"
+        return self.seed if not label and self.seed and Location(self.spark, self.seed).exists() else None
 
-    _letter = "a"
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
-        super().__init__(spark, path)
-        self.schema = schema
-
-    def exists(self) -> bool:
-        return next(self._complete(), None) is not None
-
-    def append(self, rows: DataFrame, label: str | None = None, section: Column | None = None) -> DataFrame:
-        """Add ``rows`` and return them as stored. ``section`` gives the number of each row's section."""
-        if section is None:
-            return self._write(rows, label)
-        return self._write(rows.withColumn(_SECTION, section), label, (_SECTION,)).drop(_SECTION)
-
-    def read(self, sections: Iterable[int] | None = None) -> DataFrame:
-        """All rows, or only those filed in ``sections``."""
-        paths = list(self._complete())
-        if not paths:
-            raise TableNotFound(f"No table at {self.path}")
-        rows = self.spark.read.load(paths, "parquet", self.schema, mergeSchema=True, recursiveFileLookup=True)
-        if sections is None:
-            return rows
-        folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
-        return rows.where(folder.isin([f"{_SECTION}={number}" for number in sections]))
+    def _require_plain(self) -> None:
+        visible = (name for name in self.location.glob("*") if not name.startswith(("_", ".")))
+        if (self.location / STREAM_LOG).exists():
+            raise FolderInUse(f"A stream appends to {self.path}, so it cannot be replaced")
+        if self.location.is_file() or not all(map(_PARQUET_ENTRY.fullmatch, visible)):
+            raise FolderInUse(f"{self.path} is not a folder of Parquet files, so it cannot be replaced")
 
 
 def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
-
-
-def _label_suffix(label: str | None) -> str:
-    if label and not re.fullmatch(r"[\w-]+", label):
-        raise ValueError(f"A label may hold only letters, digits, _ and -, not {label!r}")
-    return f"-{label}" if label else ""

@@ -5,19 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType
 
-from ledgerflow.layouts import ACCOUNTS, BY_CUSTOMER
+from ledgerflow.layouts import ACCOUNTS, BY_CUSTOMER, DATE, NUMBER, TEXT, fields
 from ledgerflow.operators.dedupe import keep_first
 from ledgerflow.operators.joins import matching, unmatched
 from ledgerflow.operators.rows import require
 from ledgerflow.plans.merging import merge_batches
+from ledgerflow.sources.journals import ChangeLog
+from ledgerflow.sources.namespace import Namespace
 from ledgerflow.sources.scratch import materialize
 from ledgerflow.sources.staging import BATCH, StagingArea
-from ledgerflow.sources.tables import Table
 from ledgerflow.streaming.sinks import for_each_batch
 
 _ACCOUNT = ["account_id"]
-_HELD_COLUMNS = ("account_id", "customer_id", "balance", "batch_date")
+_HELD = fields(account_id=TEXT, customer_id=TEXT, balance=NUMBER, batch_date=DATE)
+_TOTALS = fields(customer_id=TEXT, account_count=LongType(), total_balance=NUMBER)
 
 
 def merge_arrivals(
@@ -40,33 +43,48 @@ def merge_arrivals(
     return for_each_batch(staging.stream_arrivals(), merge, progress, every)
 
 
-def keep_customer_totals(
-    changes: DataFrame, opening: DataFrame, accounts: Table, totals: Table, progress: str, every: str | None = None
-) -> StreamingQuery:
-    """Keep each customer's number of accounts and total balance current in ``totals``.
+class CustomerTotals:
+    """Each customer's number of accounts and total balance, stored in a namespace as a log of their changes.
 
-    ``changes`` is a stream of raw account rows with a ``batch_date``, and ``opening`` holds the accounts from
-    before any change. ``accounts`` stores each account's current row, which is how a late change is told from a
-    new one and how an account's former owner is found. A micro-batch recomputes only the owners it touches.
+    A second log has each account's current row, which is how a late change is told from a new one and how an
+    account's former owner is found.
     """
-    if not accounts.exists():
-        undated = require(opening, ACCOUNTS.required).withColumn("batch_date", F.lit(None).cast("date"))
-        accounts.replace(keep_first(undated.select(*_HELD_COLUMNS), _ACCOUNT, _current_row_first()))
-    if not totals.exists():
-        totals.replace(_totals(accounts.read()))
-
-    def apply(batch: DataFrame, label: str) -> None:
-        if accounts.has(label):
+
+    def __init__(self, namespace: Namespace):
+        self.accounts = ChangeLog(namespace.spark, f"{namespace.path}/account_changes", _ACCOUNT, _HELD)
+        self.totals = ChangeLog(namespace.spark, f"{namespace.path}/customer_total_changes", BY_CUSTOMER, _TOTALS)
+
+    def read(self) -> DataFrame:
+        """The current totals of the customers who have accounts."""
+        return self.totals.current().where(F.col("account_count") > 0)
+
+    def follow(self, changes: DataFrame, opening: DataFrame, progress: str, every: str | None = None) -> StreamingQuery:
+        """Keep the totals current. A micro-batch writes only the accounts and owners that it touches.
+
+        ``changes`` is a stream of raw account rows with a ``batch_date``, and ``opening`` holds the accounts from
+        before any change.
+        """
+        if not self.accounts.exists():
+            undated = require(opening, ACCOUNTS.required).withColumn("batch_date", F.lit(None).cast("date"))
+            self.accounts.append(keep_first(undated.select(*_HELD.names), _ACCOUNT, _current_row_first()))
+        if not self.totals.exists():
+            self.totals.append(_totals(self.accounts.current()))
+        return for_each_batch(require(changes, ACCOUNTS.required).select(*_HELD.names), self._apply, progress, every)
+
+    def _apply(self, batch: DataFrame, label: str) -> None:
+        if self.accounts.has(label):
             return
-        stored = accounts.read()
+        stored = self.accounts.current()
         rivals = materialize(matching(stored, batch, _ACCOUNT).unionByName(batch), "changed-accounts")
-        current = unmatched(stored, rivals, _ACCOUNT).unionByName(keep_first(rivals, _ACCOUNT, _current_row_first()))
-        recomputed = _totals(matching(current, rivals, BY_CUSTOMER, probe=stored.unionByName(rivals)))
+        winners = keep_first(rivals, _ACCOUNT, _current_row_first())
+        untouched = unmatched(matching(stored, rivals, BY_CUSTOMER), rivals, _ACCOUNT, probe=rivals)
+        # An owner who is left without accounts gets a count of 0, which hides their earlier totals.
+        owned = untouched.unionByName(winners).unionByName(rivals.select(*BY_CUSTOMER), allowMissingColumns=True)
         # The totals go first: if the job stops in between, the replay still finds the former owners.
-        totals.replace(unmatched(totals.read(), rivals, BY_CUSTOMER).unionByName(recomputed), label)
-        accounts.replace(current, label)
-
-    return for_each_batch(require(changes, ACCOUNTS.required).select(*_HELD_COLUMNS), apply, progress, every)
+        self.totals.append(_totals(owned), label)
+        self.accounts.append(winners, label)
+        self.totals.compact()
+        self.accounts.compact()
 
 
 def _current_row_first() -> list[Column]:
@@ -76,4 +94,4 @@ def _current_row_first() -> list[Column]:
 
 def _totals(accounts: DataFrame) -> DataFrame:
     per_customer = accounts.groupBy(*BY_CUSTOMER)
-    return per_customer.agg(F.count("*").alias("account_count"), F.sum("balance").alias("total_balance"))
+    return per_customer.agg(F.count("account_id").alias("account_count"), F.sum("balance").alias("total_balance"))

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerflow.layouts import ACCOUNTS, TRANSACTIONS
 from ledgerflow.sources.bank import BankTables
 from ledgerflow.sources.namespace import Namespace
-from ledgerflow.streaming.balances import keep_customer_totals
+from ledgerflow.streaming.balances import CustomerTotals
 from ledgerflow.streaming.ingest import watch_quality
 from ledgerflow.streaming.transactions import attach_owners, drop_resent, keep_daily_totals
 
@@ -43,9 +43,9 @@ class BankStream:
         return keep_daily_totals(arriving, self.output.table("daily_totals"), self.progress, self.every)
 
     def customer_totals(self) -> StreamingQuery:
+        """Unlike the others, these are read through ``CustomerTotals(output)``."""
         changes, opening = self.bank.stream_account_updates(), self.bank.raw(ACCOUNTS)
-        accounts, totals = self.output.table("current_accounts"), self.output.table("customer_totals")
-        return keep_customer_totals(changes, opening, accounts, totals, self.progress, self.every)
+        return CustomerTotals(self.output).follow(changes, opening, self.progress, self.every)
 
     def delivery_quality(self) -> StreamingQuery:
         deliveries, quality = self.bank.stream_account_updates(**_IN_STEPS), self.output.table("delivery_quality")

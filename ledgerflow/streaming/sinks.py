@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerflow.session import SHUFFLE_PARTITIONS, temporarily
-from ledgerflow.sources.tables import Table
+from ledgerflow.sources.filesystem import Location
+from ledgerflow.sources.tables import STREAM_LOG, FolderInUse, Table
 
 # Every partition of an aggregate writes a state file in every micro-batch, however few groups it holds.
 MAX_STATE_PARTITIONS = 16
@@ -20,6 +21,9 @@ MAX_STATE_PARTITIONS = 16
 
 def append_to_folder(stream: DataFrame, folder: str, progress: str, every: str | None = None) -> StreamingQuery:
     """Append to a Parquet folder, in which Spark keeps its own log of the committed files."""
+    location = Location(stream.sparkSession, folder)
+    if any(location.entries()) and not (location / STREAM_LOG).exists():
+        raise FolderInUse(f"{folder} holds rows that no stream wrote, which the log of a stream would hide")
     return _start(stream.writeStream.format("parquet").option("path", folder), progress, every)
 
 

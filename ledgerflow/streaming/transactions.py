@@ -8,21 +8,28 @@ from ledgerflow.analytics.transactions import daily_totals
 from ledgerflow.layouts import BY_ACCOUNT, TRANSACTIONS
 from ledgerflow.operators.cleaning import curate
 from ledgerflow.operators.dedupe import distinct_keys
-from ledgerflow.operators.joins import pair
+from ledgerflow.operators.joins import matching, narrowed, pair
 from ledgerflow.operators.rows import require
+from ledgerflow.sources.journals import Journal
 from ledgerflow.sources.scratch import materialize
-from ledgerflow.sources.tables import Journal, Table
+from ledgerflow.sources.tables import Table
 from ledgerflow.streaming.sinks import for_each_batch, keep_current
 
+# Rows without a readable month are spread over this many sections by their id.
+UNDATED_SECTIONS = 32
+
 
 def drop_resent(raw: DataFrame, output: Journal, progress: str, every: str | None = None) -> StreamingQuery:
     """Append each distinct transaction row with an id to ``output`` once. Corrections differ, so they pass.
 
     A re-send may come any time later, so streaming state would grow into a second copy of the table. Instead
     the output itself is the memory. It is filed by booking month, which a re-send shares with its original,
-    and a micro-batch is compared only with the months that it holds.
+    and a micro-batch looks only at the ids of its own months. Whole rows are read where an id is found again.
     """
-    month = _written_month("transaction_date")
+    section, key = _section(), TRANSACTIONS.key
+
+    def sections_of(rows: DataFrame) -> list[int]:
+        return [number for (number,) in rows.select(section).distinct().collect()]
 
     def append(batch: DataFrame, label: str) -> None:
         if output.has(label):
@@ -30,9 +37,10 @@ def drop_resent(raw: DataFrame, output: Journal, progress: str, every: str | Non
         fresh = batch.distinct()
         if output.exists():
             fresh = materialize(fresh, "arrived")
-            months = [number for (number,) in fresh.select(month).distinct().collect()]
-            fresh = _without(fresh, output.read(months))
-        output.append(fresh, label, section=month)
+            seen_again = matching(output.read(sections_of(fresh)).select(key, "transaction_date"), fresh, [key])
+            fresh = _without(fresh, output.read(sections_of(seen_again)))
+        output.append(fresh, label, section)
+        output.compact(section)
 
     return for_each_batch(require(raw, [TRANSACTIONS.key]), append, progress, every)
 
@@ -47,22 +55,26 @@ def attach_owners(
 ) -> StreamingQuery:
     """Append each curated transaction once per owner of its account, or once without an owner if none is known.
 
-    The owners are read from the curated ``accounts`` once, at the start. The join runs per micro-batch so that
-    the accounts that are hot in that batch are split.
+    The owners are read from the curated ``accounts`` once, at the start. Each micro-batch is joined to the
+    owners of its own accounts only, and the accounts that are hot in it are split.
     """
     owners = materialize(distinct_keys(accounts, BY_ACCOUNT), "owners")
 
     def append(batch: DataFrame, label: str) -> None:
-        owned = pair(batch, owners, ["account_id"], "left")
+        if output.has(label):
+            return
+        owned = pair(batch, narrowed(owners, batch, ["account_id"]), ["account_id"], "left")
         output.append(owned.select("transaction_id", "account_id", "customer_id", "transaction_date", "amount"), label)
+        output.compact()
 
     return for_each_batch(curate(raw, TRANSACTIONS).drop("type", "description"), append, progress, every)
 
 
-def _written_month(text: str) -> Column:
-    """The year and month with which a time begins, as a number such as 202403, or 0 for any other text."""
-    first_day = F.left(text, F.lit(len("yyyy-MM"))).try_cast("date")
-    return F.when(F.year(first_day).between(1, 9999), F.year(first_day) * 100 + F.month(first_day)).otherwise(0)
+def _section() -> Column:
+    """The year and month with which the booking time begins, such as 202403, or a number below 100 for other text."""
+    first_day = F.left("transaction_date", F.lit(len("yyyy-MM"))).try_cast("date")
+    month = F.when(F.year(first_day).between(1, 9999), F.year(first_day) * 100 + F.month(first_day))
+    return F.coalesce(month, F.pmod(F.hash(TRANSACTIONS.key), F.lit(UNDATED_SECTIONS)))
 
 
 def _without(fresh: DataFrame, stored: DataFrame) -> DataFrame:

@@ -1,19 +1,22 @@
 """Streams give their stated result however their input is split, and whenever they are stopped."""
 
 import math
+import os
 import shutil
-from datetime import timedelta
+import time
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 
-from ledgerflow.layouts import ACCOUNTS, TARGET_NAME, TARGET_SCHEMA, TRANSACTIONS
+from ledgerflow.layouts import ACCOUNT_UPDATES_SCHEMA, ACCOUNTS, TARGET_NAME, TARGET_SCHEMA, TRANSACTIONS
 from ledgerflow.queries import streams_sql
 from ledgerflow.session import SHUFFLE_PARTITIONS
 from ledgerflow.sources.bank import BankTables
+from ledgerflow.sources.journals import Journal
 from ledgerflow.sources.namespace import Namespace
 from ledgerflow.sources.staging import StagingArea
-from ledgerflow.sources.tables import Journal, Table, TableNotFound
+from ledgerflow.sources.tables import Table, TableNotFound
 from ledgerflow.streaming import balances, ingest, transactions
 from ledgerflow.streaming.sinks import MAX_STATE_PARTITIONS, for_each_batch
 from tests.small_bank import FILES, NIGHT, balance_row
@@ -38,15 +41,22 @@ def forget_last_commit(progress):
     (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
+def backdate(path, days):
+    os.utime(path, (time.time() - days * 86_400,) * 2)
+
+
 @pytest.fixture
 def deliver_in_parts(spark, awkward_bank, tmp_path, progress):
-    """Let a table's files arrive last to first. The job runs after each, and repeats one micro-batch."""
+    """Let a table's files arrive last to first, each a month older than the one before.
+
+    The job runs after each, and repeats one micro-batch.
+    """
 
     def deliver(table, job):
         folder = tmp_path / "arrived" / f"{table}.parquet"
         folder.mkdir(parents=True)
         for turn, part in enumerate(sorted(Path(awkward_bank, folder.name).iterdir(), reverse=True)):
-            shutil.copy(part, folder)
+            backdate(shutil.copy(part, folder), days=30 * turn)
             job(BankTables(spark, folder.parent))
             if turn == 1:
                 forget_last_commit(progress)
@@ -106,25 +116,37 @@ def test_customer_totals_survive_a_stop_between_their_two_writes(
     spark, deliver_in_parts, awkward_bank, output, progress, monkeypatch
 ):
     opening = BankTables(spark, awkward_bank).raw(ACCOUNTS)
-    accounts, totals = Table(spark, f"{output}/accounts"), Table(spark, f"{output}/totals")
+    totals = balances.CustomerTotals(Namespace(spark, output))
+    accounts = totals.accounts
 
     def stop_then_resume(arrived):
         changes = arrived.stream_account_updates()
         if accounts.exists():
             with monkeypatch.context() as patch, pytest.raises(Exception, match="the job was stopped"):
-                patch.setattr(accounts, "replace", lambda rows, label: Table.replace(accounts, failing(rows), label))
-                balances.keep_customer_totals(changes, opening, accounts, totals, progress)
-        balances.keep_customer_totals(changes, opening, accounts, totals, progress)
+                patch.setattr(accounts, "append", lambda rows, label: Journal.append(accounts, failing(rows), label))
+                totals.follow(changes, opening, progress)
+        totals.follow(changes, opening, progress)
 
     deliver_in_parts("account_updates", stop_then_resume)
     assert_matches_sql(totals.read(), streams_sql.CURRENT_CUSTOMER_TOTALS, awkward_bank)
 
 
+def test_one_changed_account_writes_one_account_and_its_two_owners(spark, frame, tmp_path, output, progress):
+    opening = frame([(f"A{number}", f"C{number}", 1.0, None, None) for number in range(5000)], ACCOUNTS.schema)
+    moved = frame([("A1", "C2", 5.0, None, None, date(2025, 1, 1))], ACCOUNT_UPDATES_SCHEMA)
+    moved.write.parquet(str(tmp_path / "account_updates.parquet"))
+    totals = balances.CustomerTotals(Namespace(spark, output))
+    totals.follow(BankTables(spark, tmp_path).stream_account_updates(), opening, progress)
+    assert (totals.accounts.read().count(), totals.totals.read().count()) == (5001, 5002)
+    assert_rows(totals.read().where("customer_id IN ('C1', 'C2')"), [("C2", 2, 6.0)])
+
+
 def test_each_landed_file_is_ingested_once(spark, tmp_path, output, progress):
     landing = tmp_path / "landing"
     landing.mkdir()
-    for name in ("first.csv", "same again.csv"):
+    for turn, name in enumerate(("first.csv", "same again.csv")):
         (landing / name).write_text("\n".join(FILES["accounts"]))
+        backdate(landing / name, days=30 * turn)
         ingest.ingest_csv(spark, str(landing), ACCOUNTS, output, progress)
         forget_last_commit(progress)
     assert_rows(spark.read.parquet(output).select("account_id"), [("A1",), ("A2",), ("A3",), ("A4",)] * 2)

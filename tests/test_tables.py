@@ -1,19 +1,21 @@
 """Stored tables, staging tables and scratch space."""
 
-import random
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.layouts import NUMBER, TEXT, fields
 from ledgerflow.operators.schemas import SchemaMismatch
+from ledgerflow.sources.filesystem import Location
+from ledgerflow.sources.journals import WRITES_PER_COMPACTION, ChangeLog, Journal
 from ledgerflow.sources.namespace import Namespace
 from ledgerflow.sources.scratch import CHECKPOINT_DIR, materialize, scratch_path
 from ledgerflow.sources.staging import StagingArea
-from ledgerflow.sources.tables import Journal, Table, TableNotFound
+from ledgerflow.sources.tables import FolderInUse, Table, TableNotFound
 from tests.support import assert_rows, failing
 
 SCHEMA = fields(customer_id=TEXT, balance=NUMBER)
@@ -30,23 +32,42 @@ def staging(spark, tmp_path):
     return StagingArea(Namespace(spark, tmp_path / "warehouse"), "target", SCHEMA)
 
 
-def test_a_table_can_be_replaced_by_rows_derived_from_itself(spark, table):
-    before = table.replace(spark.range(2))
-    table.replace(table.read().select((F.col("id") + 10).alias("id")))
-    assert_rows(table.read(), [(10,), (11,)])
-    assert_rows(before, [(0,), (1,)])
-    assert table.superseded_paths() == [f"{table.path}/v00000001"]
+def test_any_reader_finds_exactly_the_latest_rows_at_the_path(spark, table, tmp_path):
+    spark.range(7).write.parquet(table.path)
+    for label in ("first", None):
+        table.replace(table.read().where("id > 0").select((F.col("id") - 1).alias("id")), label)
+    for recursive in (False, True):
+        assert_rows(spark.read.parquet(table.path, recursiveFileLookup=recursive), spark.range(5))
+    assert pq.read_table(table.path).num_rows == 5
+    assert [spark.read.parquet(path).count() for path in table.superseded_paths()] == [7, 6]
+    assert table.data_path("first") == f"{tmp_path}/_versions/table/v00000001-first" and not table.has("firs")
 
 
-def test_the_newest_complete_write_is_found_among_many(table):
-    for number in random.Random(5).sample(range(1, 200), 199):
-        folder = Path(table.path, f"v{number:08d}-run_{200 - number}")
-        folder.mkdir(parents=True)
-        if number <= 150:
-            (folder / "_COMPLETE").touch()
-    assert table.data_path().endswith("v00000150-run_50")
-    assert table.data_path("run_199").endswith("v00000001-run_199") and not table.has("run_19")
-    assert len(table.superseded_paths()) == 149
+def test_a_stop_between_the_two_moves_leaves_the_former_rows(spark, table, monkeypatch):
+    table.replace(spark.range(1))
+    move = Location.move_to
+
+    def stop_before_publishing(source, destination):
+        if destination.path == table.path:
+            raise OSError("the job was stopped")
+        move(source, destination)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Location, "move_to", stop_before_publishing)
+        table.replace(spark.range(2), "run")
+    assert table.read().count() == 1 and not table.has("run")
+    table.replace(spark.range(2), "run")
+    assert spark.read.parquet(table.path).count() == 2
+
+
+def test_a_folder_with_other_content_is_neither_replaced_nor_appended_to(spark, table, tmp_path):
+    table.replace(spark.range(1))
+    Journal(spark, tmp_path / "journal").append(spark.range(1))
+    for path in (tmp_path, tmp_path / "journal", next(Path(table.path).glob("*.parquet"))):
+        with pytest.raises(FolderInUse):
+            Table(spark, path).replace(spark.range(2))
+    with pytest.raises(FolderInUse):
+        Journal(spark, table.path).append(spark.range(2))
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
@@ -57,8 +78,8 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     assert_rows(table.replace(spark.range(7, 8)), [(7,)])
 
 
-def test_files_without_a_marker_are_not_a_table(spark, table):
-    spark.range(3).write.parquet(f"{table.path}/v00000001")
+def test_files_that_were_never_published_are_not_a_table(spark, table, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/_versions/table/v00000001")
     assert not table.exists()
     with pytest.raises(TableNotFound):
         table.read()
@@ -116,6 +137,28 @@ def test_a_journal_opens_only_the_sections_asked_for(spark, tmp_path):
     for unwanted in tmp_path.glob("*/section=0/*.parquet"):
         unwanted.write_text("made unreadable for the test")
     assert_rows(journal.read([1]), [(1,), (3,)])
+    assert all("section=1" in path for path in journal.read([1, 7]).inputFiles())
+    assert_rows(journal.read([7]), [])
+
+
+def test_a_compacted_journal_has_the_same_rows_in_few_folders(spark, tmp_path):
+    journal, section = Journal(spark, tmp_path), F.col("id") % 2
+    for number in range(WRITES_PER_COMPACTION + 1):
+        journal.append(spark.range(number, number + 1), f"run_{number}", section)
+        journal.compact(section)
+    assert len({Path(path).parent.parent for path in journal.read().inputFiles()}) == 2
+    assert_rows(journal.read([0]), [(number,) for number in range(0, WRITES_PER_COMPACTION + 1, 2)])
+    assert journal.has("run_0") and len(journal.superseded_paths()) == WRITES_PER_COMPACTION
+
+
+def test_the_latest_row_of_a_key_wins_before_and_after_compaction(spark, frame, tmp_path):
+    changes, latest = ChangeLog(spark, tmp_path, ["customer_id"], SCHEMA), {}
+    for number in range(WRITES_PER_COMPACTION + 2):
+        change = {f"C{number % 3}": float(number % 5)}
+        changes.append(frame(change.items(), SCHEMA))
+        changes.compact()
+        latest |= change
+    assert_rows(changes.current(), latest.items())
 
 
 def test_sql_sees_current_tables_and_whole_quarantines(spark, tmp_path):
