@@ -16,17 +16,22 @@ from ledgerflow.operators.validation import ValidationFailed, changed_keys
 from ledgerflow.plans import gold
 from ledgerflow.plans.curation import LoadOptions, delivery_path, load_increment, load_layout
 from ledgerflow.plans.daily import run_daily
-from ledgerflow.plans.merging import merge_batches, merge_staging_table, validate_merge
+from ledgerflow.plans.linking import load_linked
+from ledgerflow.plans.merge_log import merge_in_order
+from ledgerflow.plans.merging import merge_batches, merge_staging_table, record_failures
 from ledgerflow.plans.nightly import STAGES, NightlyRun
 from ledgerflow.plans.quality import inspect_deliveries, inspect_table
 from ledgerflow.queries import cleaning, curation, predictions, quality, reports, streams, warehouse
 from ledgerflow.queries import gold as gold_queries
 from ledgerflow.session import build_session, size_shuffles
 from ledgerflow.sources.bank import BankTables
+from ledgerflow.sources.catalog import Catalog
+from ledgerflow.sources.csv import read_csv
+from ledgerflow.sources.journals import Journal
 from ledgerflow.sources.namespace import Namespace
 from ledgerflow.sources.staging import BATCH, StagingArea
-from ledgerflow.sources.tables import Table, TableNotFound
-from ledgerflow.streaming.balances import merge_arrivals
+from ledgerflow.sources.tables import FolderInUse, Table, TableNotFound
+from ledgerflow.streaming.balances import CustomerTotals, merge_arrivals
 from ledgerflow.streaming.ingest import ingest_csv
 from ledgerflow.streaming.jobs import STREAMS, BankStream
 
@@ -81,7 +86,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     size_shuffles(spark, _input_paths(spark, arguments))
     try:
         arguments.run(spark, arguments)
-    except (AmbiguousMerge, SchemaMismatch, TableNotFound, ValidationFailed) as refusal:
+    except (AmbiguousMerge, FolderInUse, SchemaMismatch, TableNotFound, ValidationFailed) as refusal:
         log.error("%s", refusal)
         return 1
     return 0
@@ -106,6 +111,16 @@ def _curate(spark: SparkSession, arguments: Arguments) -> None:
         load_layout(spark, arguments.raw, curated.path, specs, options)
 
 
+def _curate_linked(spark: SparkSession, arguments: Arguments) -> None:
+    """Load all five CSV deliveries so that every reference resolves, and quarantine the other rows."""
+    layout = LAYOUTS[arguments.layout]
+    raw = {
+        spec.name: read_csv(spark, delivery_path(arguments.raw, spec), spec.schema, arguments.multi_line)
+        for spec in layout
+    }
+    load_linked(raw, Namespace(spark, arguments.curated), layout)
+
+
 def _ingest(spark: SparkSession, arguments: Arguments) -> None:
     """Append newly landed CSV files to a curated Parquet folder, each exactly once."""
     spec = next(spec for spec in LAYOUTS[arguments.layout] if spec.name == arguments.table)
@@ -119,6 +134,11 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
     start().awaitTermination()
 
 
+def _totals(spark: SparkSession, arguments: Arguments) -> None:
+    """Give the current customer totals that 'stream customer_totals' keeps."""
+    _store_or_show(CustomerTotals(Namespace(spark, arguments.gold)).read(), arguments.output)
+
+
 def _quality(spark: SparkSession, arguments: Arguments) -> None:
     """Report a table's schema, five rows, row count, null keys and nulls per column."""
     inspect_table(Table(spark, arguments.path), arguments.key).show(truncate=False)
@@ -132,7 +152,7 @@ def _gold(spark: SparkSession, arguments: Arguments) -> None:
 
 def _create_target(spark: SparkSession, arguments: Arguments) -> None:
     """Create the empty target table unless it exists."""
-    Namespace(spark, arguments.warehouse).table(arguments.target).create_if_absent(TARGET_SCHEMA)
+    _warehouse(spark, arguments).table(arguments.target).create_if_absent(TARGET_SCHEMA)
 
 
 def _stage(spark: SparkSession, arguments: Arguments) -> None:
@@ -142,15 +162,22 @@ def _stage(spark: SparkSession, arguments: Arguments) -> None:
 
 def _merge(spark: SparkSession, arguments: Arguments) -> None:
     """Merge one staging table into the target."""
-    namespace = Namespace(spark, arguments.warehouse)
-    merge_staging_table(namespace, arguments.target, arguments.staging, GRAINS[arguments.grain])
+    merge_staging_table(_warehouse(spark, arguments), arguments.target, arguments.staging, GRAINS[arguments.grain])
+
+
+def _merge_in_order(spark: SparkSession, arguments: Arguments) -> None:
+    """Merge staging tables one after another, each only once, and give the log of what each did."""
+    merge_log = merge_in_order(_warehouse(spark, arguments), arguments.target, arguments.staging, GRAINS[arguments.grain])
+    _store_or_show(merge_log, arguments.output)
 
 
 def _validate(spark: SparkSession, arguments: Arguments) -> None:
-    """Check that the target holds every row of a staging table."""
-    namespace = Namespace(spark, arguments.warehouse)
-    staged, target = namespace.table(arguments.staging).read(), namespace.table(arguments.target).read()
-    validate_merge(staged, target, GRAINS[arguments.grain])
+    """Check that the target holds the rows of a staging table, and store the keys for which it does not."""
+    tables, keys = _warehouse(spark, arguments), GRAINS[arguments.grain]
+    failures = record_failures(tables, arguments.target, [arguments.staging], keys)
+    if counts := failures.groupBy("finding").count().collect():
+        found = " and ".join(f"{count} {finding}" for finding, count in sorted(counts))
+        raise ValidationFailed(f"Staged keys: {found}; see {tables.folder(f'{arguments.target}_findings').path}")
 
 
 def _catch_up(spark: SparkSession, arguments: Arguments) -> None:
@@ -178,11 +205,11 @@ def _nightly(spark: SparkSession, arguments: Arguments) -> None:
     night.run(arguments.until)
 
 
-def _locate(spark: SparkSession, arguments: Arguments) -> None:
-    """Print the plain Parquet folder that holds a table's current rows."""
-    table = Table(spark, arguments.path)
-    for path in table.superseded_paths() if arguments.superseded else [table.data_path()]:
-        print(path)
+def _superseded(spark: SparkSession, arguments: Arguments) -> None:
+    """Print the folders of a table that no longer hold current rows."""
+    for stored in (Table(spark, arguments.path), Journal(spark, arguments.path)):
+        for path in stored.superseded_paths():
+            print(path)
 
 
 def _query(spark: SparkSession, arguments: Arguments) -> None:
@@ -203,12 +230,12 @@ def _diff(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _input_paths(spark: SparkSession, arguments: Arguments) -> list[str]:
-    """Where the bulk of a command's input lies, leaving out the superseded folders of its tables."""
+    """Where the bulk of a command's input lies."""
     paths = [path for name, path in vars(arguments).items() if name in ("raw", "landing", "folder", "data", "path")]
     tables = [Table(spark, path) for path in paths]
     if "curated" in arguments:
         tables.append(Namespace(spark, arguments.curated).table(ACCOUNTS.name))
-    if "warehouse" in arguments:
+    if vars(arguments).get("warehouse"):
         tables.append(Namespace(spark, arguments.warehouse).table(arguments.target))
     return [table.data_path() for table in tables if table.exists()]
 
@@ -224,6 +251,10 @@ def _load_options(arguments: Arguments) -> LoadOptions:
     return LoadOptions(arguments.multi_line, arguments.check_header, arguments.strict_dates, arguments.max_dropped)
 
 
+def _warehouse(spark: SparkSession, arguments: Arguments) -> Namespace | Catalog:
+    return Catalog(spark) if arguments.catalog else Namespace(spark, arguments.warehouse)
+
+
 def _staging_area(spark: SparkSession, arguments: Arguments) -> StagingArea:
     return StagingArea(Namespace(spark, arguments.warehouse), arguments.target)
 
@@ -241,6 +272,12 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(option, **OPTIONS[option])
         return added
 
+    def by_folder_or_catalog(added: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        where = added.add_mutually_exclusive_group(required=True)
+        where.add_argument("--warehouse", help=OPTIONS["--warehouse"]["help"])
+        where.add_argument("--catalog", action="store_true", help="take names as database.table in Spark's catalog")
+        return added
+
     check = command("check-deliveries", _check_deliveries)
     check.add_argument("--landing", required=True, help="folder that holds <feed>/<file>")
     check.add_argument("--output", required=True, help="folder of the report tables")
@@ -249,12 +286,15 @@ def _parser() -> argparse.ArgumentParser:
     curate.add_argument("--tables", nargs="+", choices=TABLE_NAMES, default=TABLE_NAMES, help="default: all five")
     curate.add_argument("--incremental", action="store_true", help="merge by primary key instead of replacing")
 
+    command("curate-linked", _curate_linked, "--raw", "--curated", "--layout", "--multi-line")
+
     ingest = command("ingest", _ingest, "--layout", "--progress", "--every")
     ingest.add_argument("table", choices=TABLE_NAMES)
     ingest.add_argument("--landing", required=True, help="folder in which the CSV files land")
     ingest.add_argument("--output", required=True, help="Parquet folder to append to")
 
     command("stream", _stream, "--data", "--gold", "--progress", "--every").add_argument("table", choices=STREAMS)
+    command("totals", _totals, "--gold", "--output")
 
     report = command("quality", _quality)
     report.add_argument("path", help="a table, or plain Parquet data")
@@ -263,10 +303,12 @@ def _parser() -> argparse.ArgumentParser:
     build = command("gold", _gold, "--curated", "--gold")
     build.add_argument("--tables", nargs="+", choices=GOLD_BUILDERS, default=GOLD_BUILDERS, help="default: all three")
 
-    command("create-target", _create_target, "--warehouse", "--target")
+    by_folder_or_catalog(command("create-target", _create_target, "--target"))
     command("stage", _stage, "--warehouse", "--target", "--at").add_argument("path", help="the batch, as Parquet")
-    command("merge", _merge, "--warehouse", "--target", "--staging", "--grain")
-    command("validate", _validate, "--warehouse", "--target", "--staging", "--grain")
+    by_folder_or_catalog(command("merge", _merge, "--target", "--staging", "--grain"))
+    by_folder_or_catalog(command("validate", _validate, "--target", "--staging", "--grain"))
+    in_order = by_folder_or_catalog(command("merge-in-order", _merge_in_order, "--target", "--grain", "--output"))
+    in_order.add_argument("staging", nargs="+", help="names of the staging tables")
     command("catch-up", _catch_up, "--warehouse", "--target", "--grain")
     command("merge-arrivals", _merge_arrivals, "--warehouse", "--target", "--grain", "--progress", "--every")
     command("daily", _daily, "--curated", "--warehouse", "--target", "--grain", "--at")
@@ -276,12 +318,10 @@ def _parser() -> argparse.ArgumentParser:
     )
     nightly.add_argument("--until", choices=STAGES, default=STAGES[-1], help="stop after this stage")
 
-    locate = command("locate", _locate)
-    locate.add_argument("path", help="a table")
-    locate.add_argument("--superseded", action="store_true", help="print its older folders instead")
+    command("superseded", _superseded).add_argument("path", help="a table")
 
     diff = command("diff", _diff, "--output")
-    diff.add_argument("older", help="a table, or one of the folders that 'locate --superseded' prints")
+    diff.add_argument("older", help="a table, or one of the folders that 'superseded' prints")
     diff.add_argument("path", help="the newer table")
     diff.add_argument("--keys", nargs="+", default=BY_CUSTOMER, help="the key columns (default: customer_id)")
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import (
 )
 
 from ledgerflow.functions.temporal import DATE_PATTERN, TIMESTAMP_PATTERN
-from ledgerflow.specs import Conversion, TableSpec
+from ledgerflow.specs import Conversion, Reference, TableSpec
 
 TEXT, NUMBER, DATE, TIMESTAMP = StringType(), DoubleType(), DateType(), TimestampType()
 
@@ -110,6 +110,14 @@ LAYOUT_B = (B_ACCOUNTS, B_CUSTOMERS, B_LOAN_PAYMENTS, B_LOANS, B_TRANSACTIONS)
 
 LAYOUTS = {"a": LAYOUT_A, "b": LAYOUT_B}
 
+# What each table refers to, in either layout. Customers refer to nothing.
+REFERENCES = {
+    "accounts": Reference("customer_id", "customers"),
+    "loans": Reference("customer_id", "customers"),
+    "transactions": Reference("account_id", "accounts"),
+    "loan_payments": Reference("loan_id", "loans"),
+}
+
 # The folders of the landing area. Each receives the files of one table in one layout.
 FEEDS = {"a_accounts": ACCOUNTS, "a_transactions": TRANSACTIONS, **{f"b_{spec.name}": spec for spec in LAYOUT_B}}
 

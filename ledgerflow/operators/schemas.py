@@ -26,8 +26,8 @@ class SchemaDifference:
 class SchemaMismatch(ValueError):
     """A batch does not have the columns of its table."""
 
-    def __init__(self, difference: SchemaDifference):
-        super().__init__(f"The batch does not fit the table; {difference}")
+    def __init__(self, difference: SchemaDifference, batch: str = "The batch"):
+        super().__init__(f"{batch} does not fit the table; {difference}")
         self.difference = difference
 
 

@@ -46,22 +46,22 @@ def changed_keys(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFra
 
 
 def check_merged(staged: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row with the counts of ``check_inserted``, and ``stale_keys``: present ones whose rows are not all equal.
+    """One row with the counts of ``check_inserted``, and ``stale_keys``: present ones with another set of rows.
 
     This is the check to run after every merge. It scans each side once and shuffles only keys and 64-bit
-    checksums of the values; ``check_updated`` then tells which columns differ.
+    checksums of the values; ``failed_keys`` then names the keys, and ``check_updated`` the columns.
     """
-    values = [F.col(name) for name in target.columns if name not in keys]
-    # The hash skips nulls, so without the flags a value could move to an empty neighbour unnoticed.
-    checksum = F.xxhash64(*keys, *values, *(value.isNull() for value in values)).alias(_CHECKSUM)
+    checksum = _checksum(target, keys)
     offered = conform(staged, target.schema).select(*keys, checksum, F.lit(True).alias(_STAGED))
     groups = (
         offered.union(target.select(*keys, checksum, F.lit(False)))
+        .groupBy(*keys, _CHECKSUM)
+        .agg(F.count_if(_STAGED).alias(_STAGED), F.bool_or(~F.col(_STAGED)).alias(_HELD))
         .groupBy(*keys)
         .agg(
-            F.count_if(_STAGED).alias(_STAGED),
-            F.bool_or(~F.col(_STAGED)).alias(_HELD),
-            (F.min(_CHECKSUM) != F.max(_CHECKSUM)).alias("_differs"),
+            F.sum(_STAGED).alias(_STAGED),
+            F.bool_or(_HELD).alias(_HELD),
+            F.bool_or((F.col(_STAGED) > 0) != F.col(_HELD)).alias("_differs"),
         )
         .where(F.col(_STAGED) > 0)
     )
@@ -74,6 +74,25 @@ def check_merged(staged: DataFrame, target: DataFrame, keys: Sequence[str]) -> D
     )
 
 
+def failed_keys(staged: DataFrame, target: DataFrame, keys: Sequence[str], batch: Sequence[str] = ()) -> DataFrame:
+    """The staged keys whose ``finding`` is missing or different, with their ``staged_rows`` and ``target_rows``.
+
+    A null key is missing. A key is different unless it has the same set of rows on both sides, repeats aside.
+    """
+    checksum, kinds = _checksum(target, keys), F.count("*")
+    offered = staged.groupBy(*batch, *keys, checksum).agg(kinds.alias(_STAGED))
+    held = target.where(not_null(*keys)).groupBy(*keys, checksum).agg(kinds.alias(_HELD))
+    compared = offered.join(held, [*keys, _CHECKSUM], "left").groupBy(*batch, *keys)
+    per_batch = compared.agg(F.sum(_STAGED).alias("staged_rows"), kinds.alias("_offered"), F.count(_HELD).alias("_found"))
+    in_target = held.groupBy(*keys).agg(F.sum(_HELD).alias("target_rows"), kinds.alias(_HELD))
+    finding = F.when(F.isnull(_HELD), "missing").when(F.col("_found") < F.greatest("_offered", _HELD), "different")
+    return (
+        per_batch.join(in_target, list(keys), "left")
+        .select(*batch, *keys, finding.alias("finding"), "staged_rows", F.zeroifnull("target_rows").alias("target_rows"))
+        .where(not_null("finding"))
+    )
+
+
 def check_inserted(staged: DataFrame, target: DataFrame, keys: Sequence[str], batch: Sequence[str] = ()) -> DataFrame:
     """Count the distinct staged keys that are present in and missing from the target, and the rows without a key.
 
@@ -113,6 +132,12 @@ def check_updated(staged: DataFrame, target: DataFrame, keys: Sequence[str], bat
     )
 
 
+def _checksum(target: DataFrame, keys: Sequence[str]) -> Column:
+    values = [F.col(name) for name in target.columns if name not in keys]
+    # The hash skips nulls, so without the flags a value could move to an empty neighbour unnoticed.
+    return F.xxhash64(*keys, *values, *(value.isNull() for value in values)).alias(_CHECKSUM)
+
+
 def _compare_pairs(
     staged: DataFrame, target: DataFrame, keys: Sequence[str], batch: Sequence[str], values: Sequence[str]
 ) -> DataFrame:

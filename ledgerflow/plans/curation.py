@@ -15,6 +15,7 @@ from ledgerflow.operators.validation import ValidationFailed
 from ledgerflow.plans.merging import merge_batches
 from ledgerflow.session import run_together
 from ledgerflow.sources.csv import read_csv
+from ledgerflow.sources.journals import content_label
 from ledgerflow.sources.namespace import Namespace
 from ledgerflow.sources.scratch import materialize, scratch_path
 from ledgerflow.sources.tables import Table
@@ -119,9 +120,15 @@ def load_increment(spec: TableSpec, raw_path: str, curated: Namespace, options:
 def load_with_quarantine(raw: DataFrame, spec: TableSpec, curated: Namespace) -> tuple[DataFrame, DataFrame]:
     """Replace a curated table, and add every rejected row, unchanged and with its outcome, to its quarantine.
 
-    The rejects are stored first, so that no load loses rows without a trace. Returns (kept, rejected) as stored.
+    The rejects are stored first, so that no load loses rows without a trace, and only once however often the same
+    delivery is loaded. Returns (kept, rejected) as stored.
     """
-    judged, is_kept = materialize(triage(raw, spec), "judged-rows"), F.col(OUTCOME) == KEPT
-    rejected = curated.quarantine(spec.name).append(judged.where(~is_kept))
+    return store_judged(materialize(triage(raw, spec), "judged-rows"), spec, curated)
+
+
+def store_judged(judged: DataFrame, spec: TableSpec, curated: Namespace) -> tuple[DataFrame, DataFrame]:
+    """``load_with_quarantine`` for raw rows that already have their ``outcome``."""
+    is_kept = F.col(OUTCOME) == KEPT
+    rejected = curated.quarantine(spec.name).append(judged.where(~is_kept), content_label(judged))
     kept = curated.table(spec.name).replace(convert_temporal(judged.where(is_kept).drop(OUTCOME), spec.conversions))
     return kept, rejected

@@ -12,10 +12,15 @@ from pyspark.sql import DataFrame
 from ledgerflow.layouts import BY_CUSTOMER
 from ledgerflow.operators.batches import Backlog
 from ledgerflow.operators.merge import upsert
-from ledgerflow.operators.validation import ValidationFailed, check_merged, check_updated
+from ledgerflow.operators.profiling import stack
+from ledgerflow.operators.schemas import conform
+from ledgerflow.operators.validation import ValidationFailed, check_merged, check_updated, failed_keys
 from ledgerflow.session import run_together
+from ledgerflow.sources.catalog import Catalog
+from ledgerflow.sources.journals import content_label
 from ledgerflow.sources.namespace import Namespace
-from ledgerflow.sources.tables import Table
+from ledgerflow.sources.staging import BATCH, StagingArea
+from ledgerflow.sources.tables import Table, empty_rows
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +40,7 @@ def merge_into(
 
 
 def merge_staging_table(
-    namespace: Namespace,
+    namespace: Namespace | Catalog,
     target_name: str,
     staging_name: str,
     keys: Sequence[str] = BY_CUSTOMER,
@@ -59,19 +64,21 @@ def merge_batches(
     """Merge a backlog of batches, ordered by the ``batch`` columns, in one rewrite of the named table.
 
     Rows without a key, and rows whose batch disagrees on their key, go to the table's quarantine instead of
-    stopping the merge. They are stored first, so a merged table always has its rejects on record.
+    stopping the merge. They are stored first, so a merged table always has its rejects on record. Merging a
+    batch again does not quarantine its rows again.
     """
     table = namespace.table(name)
     if label and table.has(label):
         return table.read(label)
     backlog = Backlog(rows, keys, batch)
-    merged, _ = run_together(
-        namespace.spark,
-        [
-            lambda: _merged(table, backlog.winners(), keys),
-            lambda: namespace.quarantine(name).append(backlog.set_aside(), label),
-        ],
-    )
+
+    def quarantine() -> None:
+        if batch and not label:
+            namespace.quarantine(name).append_missing(backlog.set_aside())
+        else:
+            namespace.quarantine(name).append(backlog.set_aside(), label or content_label(rows))
+
+    merged, _ = run_together(namespace.spark, [lambda: _merged(table, backlog.winners(), keys), quarantine])
     return table.replace(merged, label)
 
 
@@ -89,6 +96,22 @@ def validate_merge(staged: DataFrame, target: DataFrame, keys: Sequence[str] = B
     log.info("All %d staged keys are in the target with their values", found.present_keys)
 
 
+def record_failures(
+    namespace: Namespace | Catalog, target_name: str, staging_names: Sequence[str], keys: Sequence[str] = BY_CUSTOMER
+) -> DataFrame:
+    """Store the ``failed_keys`` of each staging table in place of its earlier ones, and return them as stored.
+
+    They go to ``<target>_findings/<staging table>``, which is empty for a staging table that passes.
+    """
+    target = namespace.table(target_name).read()
+    batches = {name: conform(namespace.table(name).read(), target.schema) for name in staging_names}
+    failures = failed_keys(stack(batches or {"": target.limit(0)}, BATCH), target, keys, [BATCH])
+    findings = StagingArea(namespace.folder(f"{target_name}_findings"), schema=failures.drop(BATCH).schema)
+    for passed in batches.keys() - findings.stage_all(failures):
+        findings.namespace.table(passed).replace(empty_rows(namespace.spark, findings.schema))
+    return findings.read(list(batches)).select(*failures.columns)
+
+
 def _merged(table: Table, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     if not table.exists():
         log.info("Creating %s from its first load", table.path)

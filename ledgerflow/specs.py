@@ -30,6 +30,13 @@ class Rule(NamedTuple):
     condition: Column | str
 
 
+class Reference(NamedTuple):
+    """A ``column`` that holds the primary key of the table ``parent``."""
+
+    column: str
+    parent: str
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """One delivered table. The first field of ``schema`` is its primary key.

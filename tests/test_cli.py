@@ -8,7 +8,7 @@ from ledgerflow.cli import main
 from ledgerflow.layouts import TARGET_NAME, TARGET_SCHEMA
 from ledgerflow.queries import streams_sql
 from ledgerflow.sources.tables import Table
-from tests.small_bank import ANA_NEWEST, ANA_OLDEST, BO, FILES, NIGHT, STAGING_NAME, deliver
+from tests.small_bank import ANA_NEWEST, ANA_OLDEST, BO, FILES, NIGHT, STAGING_NAME, balance_row, deliver
 from tests.support import assert_matches_sql, assert_rows
 
 
@@ -29,15 +29,15 @@ def stored(spark, tmp_path):
     return lambda path=f"warehouse/{TARGET_NAME}": Table(spark, tmp_path / path).read()
 
 
-def test_from_files_to_the_target_step_by_step(spark, run, stored):
+def test_from_files_to_the_target_step_by_step(spark, run, stored, tmp_path):
     run("curate --raw @raw --curated @curated")
     assert "total_rows" in run("quality @curated/accounts")
     run("gold --curated @curated --gold @gold")
-    assert spark.read.parquet(run("locate @gold/account_totals")).count() == 3
+    assert spark.read.parquet(f"{tmp_path}/gold/account_totals").count() == 3
     run(f"daily --curated @curated --warehouse @warehouse --at {NIGHT.isoformat()}")
     assert_rows(stored(), [ANA_NEWEST, BO])
     assert "75.0" in run("sql --folder @warehouse", f"SELECT sum(total_account_balance) FROM {STAGING_NAME}")
-    run(f"diff @warehouse/{TARGET_NAME}/v00000001 @warehouse/{TARGET_NAME} --output @changes")
+    run(f"diff @warehouse/_versions/{TARGET_NAME}/v00000001 @warehouse/{TARGET_NAME} --output @changes")
     assert_rows(stored("changes"), [("C1", "added", 0, 1), ("C2", "added", 0, 1)])
 
 
@@ -47,6 +47,7 @@ def test_an_incremental_load_creates_its_table_and_then_merges_into_it(run, stor
     later = ["header", "P1,L1,2024-02-15,85.0,completed", "P2,L1,,1.0,", "P3,L1,,2.0,", "P3,L1,,3.0,"]
     (tmp_path / "raw" / "loan_payments.csv").write_text("\n".join(later))
     run(load)
+    run(load)
     assert_rows(stored("curated/loan_payments").select("payment_id", "amount"), [("P1", 85.0), ("P2", 1.0)])
     assert "5.0" in run("sql --folder @curated", "SELECT sum(amount) FROM loan_payments_quarantine")
 
@@ -56,7 +57,7 @@ def test_a_stopped_night_is_resumed_by_its_time(run, stored):
     run(f"{night} --until gold")
     run(night)
     assert_rows(stored(), [ANA_NEWEST, BO])
-    assert run("locate @gold/account_totals --superseded") == ""
+    assert run("superseded @gold/account_totals") == ""
 
 
 @pytest.mark.parametrize("merge", [f"merge --staging {STAGING_NAME}", "catch-up", "merge-arrivals --progress @seen"])
@@ -72,6 +73,45 @@ def test_validation_passes_only_after_the_merge(frame, run, stored, tmp_path, me
     assert_rows(stored(), [ANA_OLDEST, ANA_NEWEST])
 
 
+def test_a_new_customer_with_two_accounts_is_named_as_missing_until_merged(frame, run, stored, tmp_path):
+    frame([ANA_OLDEST, ANA_NEWEST], TARGET_SCHEMA).write.parquet(str(tmp_path / "batch"))
+    run("create-target --warehouse @warehouse")
+    run(f"stage @batch --warehouse @warehouse --at {NIGHT.isoformat()}")
+    tables, findings = f"--warehouse @warehouse --staging {STAGING_NAME}", f"warehouse/{TARGET_NAME}_findings"
+    run(f"validate {tables}", status=1)
+    assert_rows(stored(f"{findings}/{STAGING_NAME}"), [("C1", "missing", 2, 0)])
+    run(f"merge {tables}")
+    run(f"validate {tables}")
+    assert_rows(stored(f"{findings}/{STAGING_NAME}"), [])
+
+
+def test_catching_up_again_quarantines_only_the_new_batch(frame, run, stored, tmp_path):
+    frame([balance_row(None, 1.0)] * 2, TARGET_SCHEMA).write.parquet(str(tmp_path / "batch"))
+    for day in ("2025-01-01", "2025-01-02"):
+        run(f"stage @batch --warehouse @warehouse --at {day}")
+        run("catch-up --warehouse @warehouse")
+    run("sql --folder @warehouse --output @counted", f"SELECT count(*) AS n FROM {TARGET_NAME}_quarantine")
+    assert_rows(stored("counted"), [(4,)])
+
+
+def test_a_table_is_either_loaded_or_ingested(run, stored, tmp_path):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "accounts.csv").write_text("\n".join(FILES["accounts"][:3]))
+    run("curate --tables accounts --raw @raw --curated @loaded")
+    run("ingest accounts --landing @landing --output @loaded/accounts --progress @refused", status=1)
+    run("ingest accounts --landing @landing --output @ingested/accounts --progress @progress")
+    run("curate --tables accounts --raw @raw --curated @ingested", status=1)
+    assert (stored("loaded/accounts").count(), stored("ingested/accounts").count()) == (4, 2)
+
+
+def test_linked_tables_lose_their_orphans_once(run, stored):
+    for _ in range(2):
+        run("curate-linked --raw @raw --curated @curated")
+    assert_rows(stored("curated/accounts").select("account_id"), [("A1",), ("A2",), ("A3",)])
+    run("sql --folder @curated --output @rejects", "SELECT account_id, outcome FROM accounts_quarantine")
+    assert_rows(stored("rejects"), [("A4", "unknown_parent"), ("A5", "missing_required")])
+
+
 def test_landed_files_are_checked_and_ingested(run, stored, tmp_path):
     feed = Path(tmp_path, "landing", "a_accounts")
     feed.mkdir(parents=True)
@@ -90,7 +130,7 @@ def test_a_stream_that_is_caught_up_writes_nothing(run, stored, awkward_bank):
     for _ in range(2):
         run("stream delivery_quality --gold @gold --progress @progress --data", awkward_bank)
     assert_matches_sql(stored("gold/delivery_quality"), streams_sql.DELIVERY_QUALITY, awkward_bank)
-    assert run("locate @gold/delivery_quality --superseded") == ""
+    assert run("superseded @gold/delivery_quality") == ""
 
 
 def test_a_query_stores_its_result(run, stored, bank):
