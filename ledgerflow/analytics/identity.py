@@ -1,6 +1,6 @@
-"""The customer ids that may belong to one person."""
+"""The customer ids that may belong to one person, and the records that belong to one id."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.predicates import not_null
@@ -8,7 +8,7 @@ from ledgerflow.functions.temporal import parse_date
 from ledgerflow.functions.text import email_address, normalized, phone_digits
 from ledgerflow.layouts import BY_CUSTOMER
 from ledgerflow.operators.components import connected_components
-from ledgerflow.operators.dedupe import distinct_keys
+from ledgerflow.operators.dedupe import distinct_keys, keep_first
 from ledgerflow.operators.joins import lookup, pair
 from ledgerflow.operators.rows import keep_parsed
 from ledgerflow.operators.similarity import near_texts
@@ -19,6 +19,30 @@ from ledgerflow.sources.scratch import materialize
 MAX_CONTACT_HOLDERS = 10
 
 
+def unified_customers(layout_a: DataFrame, layout_b: DataFrame) -> DataFrame:
+    """One row per customer of either curated table, with their numbers of rows in each (``a_rows``, ``b_rows``).
+
+    Names and contacts come from one whole row of layout A, and the postal address from one of layout B. Where a
+    customer is missing from one layout, the other supplies what it can.
+    """
+    a, b = (
+        keep_first(rows, BY_CUSTOMER, summaries={"rows": F.count("*")}).alias(side)
+        for side, rows in (("a", layout_a), ("b", layout_b))
+    )
+
+    def prefer(side: str, other: str, name: str) -> Column:
+        return F.nvl2(f"{side}.rows", f"{side}.{name}", f"{other}.{name}").alias(name)
+
+    return a.join(b, "customer_id", "full").select(
+        "customer_id",
+        *(prefer("a", "b", name) for name in ("first_name", "last_name")),
+        *("email", "phone", "dob"),
+        prefer("b", "a", "address"),
+        *("city", "state", "zip"),
+        *(F.zeroifnull(f"{side}.rows").alias(f"{side}_rows") for side in "ab"),
+    )
+
+
 def identity_clusters(raw_customers: DataFrame, max_holders: int = MAX_CONTACT_HOLDERS) -> DataFrame:
     """Each customer id with the lowest id and the size of its cluster: all ids chained by shared contacts."""
     known = raw_customers.where(not_null("customer_id"))

@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import layouts
+from ledgerflow.analytics.identity import unified_customers
+from ledgerflow.functions.money import finite
 from ledgerflow.functions.temporal import TIMESTAMP_PATTERN
 from ledgerflow.operators.cleaning import KEPT, OUTCOME, curate
 from ledgerflow.operators.deliveries import read_by_header
 from ledgerflow.operators.profiling import key_counts, null_count, stack
 from ledgerflow.plans import curation
 from ledgerflow.plans.curation import Load, delivery_path, load_layout, load_with_quarantine
+from ledgerflow.plans.linking import load_linked
+from ledgerflow.plans.publishing import GOLD, publish
 from ledgerflow.queries.workspace import EXPORTED, Workspace
 from ledgerflow.sources.bank import BankTables
-from ledgerflow.sources.csv import read_csv
+from ledgerflow.sources.csv import read_csv, write_csv
 from ledgerflow.specs import Conversion, Rule, TableSpec
 
 CHECKED_PAYMENTS = replace(
@@ -132,6 +136,44 @@ def curate_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.groupBy("payment_id", OUTCOME).agg(F.count("*").alias("row_count"))
 
 
+def curate_linked_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curate the five tables so that every reference resolves, and count the rows and keys of each outcome."""
+    work = Workspace(spark, data_dir)
+    loads = load_linked({spec.name: work.bank.raw(spec) for spec in layouts.LAYOUT_A}, work.curated)
+    outcomes = {
+        name: rejected.select(F.col(kept.columns[0]).alias("key"), OUTCOME).union(kept.select(kept[0], F.lit(KEPT)))
+        for name, (kept, rejected) in loads.items()
+    }
+    counts = F.count("*").alias("row_count"), F.count_distinct("key").alias("distinct_keys")
+    return stack(outcomes).groupBy("table_name", OUTCOME).agg(*counts)
+
+
+def publish_plain_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the curated and gold tables, then a new accounts extract, and tell what a plain reader finds each time."""
+    work = Workspace(spark, data_dir)
+    paths = {spec.name: f"{work.curated.path}/{spec.name}" for spec in layouts.LAYOUT_A} | {GOLD: work.gold.path}
+    work.deliver_extracts(layouts.LAYOUT_A)
+    first = {spec.name: delivery_path(work.raw, spec) for spec in layouts.LAYOUT_A}
+    second = {"accounts": f"{work.raw}/new_accounts.csv"}
+    write_csv(work.bank.account_updates().drop("batch_date"), second["accounts"])
+
+    figures = work.warehouse.journal("published_figures")
+    for load_no, extracts in enumerate((first, second), start=1):
+        publish(spark, extracts, paths, options=EXPORTED)
+        found = stack({name: _rows_and_money(spark.read.parquet(path)) for name, path in paths.items()})
+        figures.append(found.select(F.lit(load_no).alias("load_no"), "*"))
+    return figures.read()
+
+
+def unify_customer_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build one row per customer from both layouts: layout A's names and contacts with layout B's postal address."""
+    work, spec = Workspace(spark, data_dir), layouts.B_CUSTOMERS
+    work.deliver_feeds("b", [spec])
+    layout_a = work.curated.folder("a").table(spec.name).replace(work.bank.curated(layouts.CUSTOMERS))
+    layout_b = load_layout(spark, work.raw, work.curated.folder("b").path, [spec])[spec.name].rows
+    return work.curated.table("unified_customers").replace(unified_customers(layout_a, layout_b))
+
+
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the layout A transaction files with their declared schema, keeping malformed records."""
     return _scan_feed(spark, data_dir, "a", layouts.TRANSACTIONS)
@@ -154,6 +196,11 @@ def parquet_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     return loans.read()
 
 
+def _rows_and_money(rows: DataFrame) -> DataFrame:
+    money = next((finite(name) for name in ("balance", "amount") if name in rows.columns), F.lit(0.0))
+    return rows.agg(F.count("*").alias("row_count"), F.coalesce(F.sum(money), F.lit(0.0)).alias("money_total"))
+
+
 def _load_extracts(spark: SparkSession, data_dir: str, *specs: TableSpec) -> dict[str, Load]:
     work = Workspace(spark, data_dir)
     work.deliver_extracts(specs)

@@ -61,3 +61,56 @@ SCANNED_TRANSACTION_FILES = f"SELECT * FROM {part.A_TRANSACTION_RECORDS}"
 SCANNED_PAYMENT_FILES = f"SELECT * FROM {part.B_PAYMENT_RECORDS}"
 STORED_ACCOUNTS = "SELECT * FROM raw_accounts"
 REPLACED_LOANS = f"SELECT * FROM {part.curated('loans')}"
+
+
+def _published(load_no: int, accounts: str) -> str:
+    tables = {table: part.curated_from_csv(table) for table in part.RAW_COLUMNS} | {"accounts": accounts}
+    tables["gold"] = f"({accounts} JOIN {tables['customers']} USING (customer_id))"
+    money = {"accounts": "balance", "gold": "balance", "customers": "0::DOUBLE"}
+    return part.union_all(
+        f"""SELECT {load_no} AS load_no, '{table}' AS table_name, count(*) AS row_count,
+            coalesce(sum(money) FILTER (isfinite(money)), 0) AS money_total
+        FROM (SELECT {money.get(table, "amount")} AS money FROM {rows})"""
+        for table, rows in tables.items()
+    )
+
+
+PUBLISHED_FIGURES = part.union_all(
+    _published(load_no, part.curated_from_csv("accounts", source))
+    for load_no, source in enumerate(("raw_accounts", "account_updates"), start=1)
+)
+
+
+def _linked(table: str, reference: str | None = None, parent: str | None = None) -> str:
+    key = part.RAW_COLUMNS[table][0]
+    by_parent = f"""
+        WHEN NOT EXISTS (FROM {parent} WHERE id = {reference}) THEN 'unknown_parent'
+        WHEN NOT EXISTS (FROM {parent} WHERE id = {reference} AND outcome = 'kept') THEN 'rejected_parent'"""
+    return f"""{table} AS (
+        SELECT '{table}' AS table_name, {key} AS id, CASE
+            WHEN NOT {part.IS_COMPLETE[table]} OR '' IN ({key}, {reference or "email"}) THEN 'missing_required'
+            {by_parent if parent else ""} ELSE 'kept' END AS outcome
+        FROM raw_{table})"""
+
+
+LINKED_OUTCOMES = f"""
+    WITH {_linked("customers")}, {_linked("accounts", "customer_id", "customers")},
+    {_linked("loans", "customer_id", "customers")}, {_linked("transactions", "account_id", "accounts")},
+    {_linked("loan_payments", "loan_id", "loans")}
+    SELECT table_name, outcome, count(*) AS row_count, count(DISTINCT id) AS distinct_keys
+    FROM ({part.union_all(f"FROM {table}" for table in part.RAW_COLUMNS)}) GROUP BY ALL"""
+
+UNIFIED_CUSTOMERS = f"""
+    WITH a AS (
+        SELECT *, count(*) OVER (PARTITION BY customer_id) AS n FROM {part.CUSTOMERS}
+        QUALIFY row_number() OVER (PARTITION BY customer_id
+            ORDER BY {part.lowest_first("first_name, last_name, email, phone, address, dob")}) = 1
+    ), b AS (
+        SELECT *, count(*) OVER (PARTITION BY customer_id) AS n FROM ({CLEANED_CUSTOMERS})
+        QUALIFY row_number() OVER (PARTITION BY customer_id
+            ORDER BY {part.lowest_first("first_name, last_name, address, city, state, zip")}) = 1)
+    SELECT customer_id, if(a.n IS NULL, b.first_name, a.first_name) AS first_name,
+        if(a.n IS NULL, b.last_name, a.last_name) AS last_name, email, phone, dob,
+        if(b.n IS NULL, a.address, b.address) AS address, city, state, zip,
+        coalesce(a.n, 0) AS a_rows, coalesce(b.n, 0) AS b_rows
+    FROM a FULL JOIN b USING (customer_id)"""

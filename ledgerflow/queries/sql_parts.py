@@ -81,11 +81,11 @@ def curated(table: str, source: str | None = None) -> str:
     return f"(SELECT * REPLACE ({dates}) FROM {source or 'raw_' + table} WHERE {IS_COMPLETE[table]})"
 
 
-def curated_from_csv(table: str) -> str:
+def curated_from_csv(table: str, source: str | None = None) -> str:
     """A raw table curated after a trip through CSV, where empty text becomes null."""
     texts = [name for name in RAW_COLUMNS[table] if name not in ("balance", "amount", "interest_rate")]
     emptied = ", ".join(f"nullif({name}, '') AS {name}" for name in texts)
-    return curated(table, f"(SELECT * REPLACE ({emptied}) FROM raw_{table})")
+    return curated(table, f"(SELECT * REPLACE ({emptied}) FROM {source or 'raw_' + table})")
 
 
 def accepted(rows: str, keys: str, batch: str) -> str:

@@ -1,6 +1,8 @@
 """Staging, merging and validating the warehouse's table of customer balances."""
 
 import logging
+import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +15,13 @@ from ledgerflow.operators.merge import AmbiguousMerge, change_log, new_keys, rep
 from ledgerflow.operators.profiling import key_counts, stack
 from ledgerflow.operators.validation import changed_keys, check_inserted, check_updated
 from ledgerflow.plans.daily import run_daily
-from ledgerflow.plans.merging import merge_batches, merge_into, merge_staging_table
+from ledgerflow.plans.merge_log import merge_in_order
+from ledgerflow.plans.merging import merge_batches, merge_into, merge_staging_table, record_failures
 from ledgerflow.plans.nightly import NightlyRun
 from ledgerflow.queries.workspace import EXPORTED, Workspace
+from ledgerflow.session import run_together
 from ledgerflow.sources.bank import BankTables
+from ledgerflow.sources.catalog import Catalog
 from ledgerflow.sources.staging import BATCH, StagingArea
 
 log = logging.getLogger(__name__)
@@ -137,6 +142,32 @@ def validate_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_updated(bank.staging(), bank.target(), BY_CUSTOMER, [BATCH])
 
 
+def validation_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store, for each staging table, the customers that the target lacks or holds with other rows."""
+    work = Workspace(spark, data_dir)
+    return record_failures(work.warehouse, TARGET_NAME, StagingArea(work.warehouse).stage_all(_batches(work.bank)))
+
+
+def catalog_merge_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the batches one after another as tables of the session's catalog, and log what each did to the target."""
+    work, catalog, database = Workspace(spark, data_dir), Catalog(spark), f"bank_{uuid.uuid4().hex}"
+    catalog.create_database(database, f"{work.root}/database")
+    target = f"{database}.{TARGET_NAME}"
+    batches, _ = run_together(
+        spark,
+        [
+            partial(StagingArea(work.warehouse).stage_all, _batches(work.bank)),
+            partial(catalog.table(target).replace, work.bank.target()),
+        ],
+    )
+    # A batch may be called anything, a table of the catalog may not.
+    tables = {f"{database}.staging_{number:04d}": batch for number, batch in enumerate(batches, start=1)}
+    for name, batch in tables.items():
+        spark.catalog.createTable(name, work.warehouse.table(batch).data_path(), "parquet", TARGET_SCHEMA)
+    merge_log = merge_in_order(catalog, target, list(tables))
+    return merge_log.replace(tables, subset=[BATCH]) if tables else merge_log
+
+
 def merge_cardinality_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers staged more than once in a batch, who would stop a merge or be inserted twice."""
     bank = BankTables(spark, data_dir)

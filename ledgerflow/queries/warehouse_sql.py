@@ -135,3 +135,36 @@ CUSTOMER_VERSIONS = f"""
     SELECT * EXCLUDE (staging_table), staging_table AS from_batch,
         lead(staging_table) OVER (PARTITION BY customer_id ORDER BY staging_table) AS to_batch
     FROM starts"""
+
+_ROW = f"struct_pack({', '.join(_VALUES)})"
+
+FAILED_CUSTOMERS = f"""
+    WITH staged AS (
+        SELECT staging_table, customer_id, count(*) AS staged_rows, list_sort(list(DISTINCT {_ROW})) AS staged
+        FROM balance_staging GROUP BY staging_table, customer_id
+    ), held AS (
+        SELECT customer_id, count(*) AS held_rows, list_sort(list(DISTINCT {_ROW})) AS held
+        FROM balance_target GROUP BY customer_id)
+    SELECT staging_table, customer_id, if(held_rows IS NULL, 'missing', 'different') AS finding, staged_rows,
+        coalesce(held_rows, 0) AS target_rows
+    FROM staged LEFT JOIN held USING (customer_id) WHERE staged.staged IS DISTINCT FROM held.held"""
+
+# Before a batch, a customer's rows hold their last accepted row or, failing that, what the target began with.
+MERGE_EFFECTS = f"""
+    WITH accepted AS (
+        SELECT staging_table, customer_id, {_ROW} AS incoming,
+            lag({_ROW}) OVER (PARTITION BY customer_id ORDER BY staging_table) AS earlier
+        FROM {part.accepted(part.BATCHES, "customer_id", "staging_table")}
+    ), met AS (
+        SELECT staging_table, customer_id, incoming, coalesce(earlier, original) AS held
+        FROM accepted LEFT JOIN (SELECT customer_id, {_ROW} AS original FROM balance_target) USING (customer_id)
+    ), batches AS (SELECT staging_table, count(*) AS n FROM (SELECT DISTINCT * FROM {part.BATCHES}) GROUP BY ALL
+    ), effects AS (
+        SELECT staging_table, n - count(DISTINCT customer_id) AS rows_set_aside,
+            count(customer_id) - count(held) AS rows_inserted,
+            count(held) FILTER (held IS DISTINCT FROM incoming) AS rows_changed,
+            count(held) FILTER (held IS NOT DISTINCT FROM incoming) AS rows_unchanged
+        FROM batches LEFT JOIN met USING (staging_table) GROUP BY staging_table, n)
+    SELECT *,
+        (SELECT count(*) FROM balance_target) + sum(rows_inserted) OVER (ORDER BY staging_table)::BIGINT AS target_rows
+    FROM effects"""

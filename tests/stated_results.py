@@ -34,6 +34,9 @@ STATED_RESULTS = {
     curation.clean_loan_payments: curation_sql.CLEANED_LOAN_PAYMENTS,
     curation.clean_transactions: curation_sql.CLEANED_TRANSACTIONS,
     curation.curate_with_quarantine: curation_sql.PAYMENT_OUTCOMES,
+    curation.curate_linked_tables: curation_sql.LINKED_OUTCOMES,
+    curation.publish_plain_tables: curation_sql.PUBLISHED_FIGURES,
+    curation.unify_customer_layouts: curation_sql.UNIFIED_CUSTOMERS,
     curation.csv_scan: curation_sql.SCANNED_TRANSACTION_FILES,
     curation.csv_scan_typed: curation_sql.SCANNED_PAYMENT_FILES,
     curation.parquet_scan: curation_sql.STORED_ACCOUNTS,
@@ -94,6 +97,8 @@ STATED_RESULTS = {
     warehouse.new_keys_anti_join: warehouse_sql.NEW_CUSTOMERS_OF_NEWEST_BATCH,
     warehouse.validate_inserts: warehouse_sql.INSERT_CHECKS,
     warehouse.validate_updates: warehouse_sql.UPDATE_CHECKS,
+    warehouse.validation_failures: warehouse_sql.FAILED_CUSTOMERS,
+    warehouse.catalog_merge_log: warehouse_sql.MERGE_EFFECTS,
     warehouse.merge_cardinality_check: warehouse_sql.REPEATED_STAGED_CUSTOMERS,
     warehouse.merge_change_log: warehouse_sql.NEWEST_BATCH_CHANGES,
     warehouse.target_version_diff: warehouse_sql.CUSTOMERS_CHANGED_BY_CATCHING_UP,
