@@ -1,43 +1,47 @@
 """Near-duplicate vectors, found by comparing them within the cells of a spherical k-means.
 
-The method is that of Abbas et al., "SemDeDup" (2023), with three additions. Equal vectors are compared once,
-for all their copies. Each vector joins its few nearest cells, so that a border seldom parts a close pair; a
-pair counts in the lowest cell that it shares. And a crowded cell is worked through in tiles by many tasks.
+The method is that of Abbas et al., "SemDeDup" (2023). All vectors of a label start in one cell, and any large cell
+is split by a k-means of its own, so cells stay small however many vectors there are. A vector joins its few
+nearest cells, so that a border seldom parts a close pair, and a pair counts in the first cell that it shares.
+Equal vectors are compared once for all their copies. A crowd of near copies, which no k-means can split, is worked
+through in tiles by many tasks.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from ledgerflow.functions.columns import column
-from ledgerflow.llm.arrays import whole_groups
+from ledgerflow.llm.arrays import as_lists, offsets_of, whole_groups
 from ledgerflow.llm.frames import stored
 from ledgerflow.llm.tiles import BOTH_SIDES, Forest, tiled
 from ledgerflow.operators.components import connected_components
 from ledgerflow.operators.joins import lookup
 
-_PRODUCTS_AT_ONCE = 1 << 21
 _SAMPLED_PER_CELL = 16
+_PLACED_AT_ONCE = 8192
 
 
 @dataclass(frozen=True)
 class CellOptions:
     """How vectors are put in cells. Every vector is placed; only the centres come from a sample.
 
-    ``cell_rows`` is the aim for the vectors of one label that are nearest to one centre, and ``probes`` the
-    number of cells that a vector joins. ``sample_rows`` bounds the vectors that the centres are fitted on, and
-    a sixteenth of it the centres. A task multiplies about ``block_rows`` vectors by as many at a time.
+    A cell of over ``block_rows`` vectors is split, with one centre for every ``cell_rows`` of them, and each vector
+    joins up to ``probes`` of the parts. The centres are fitted on at most ``sample_rows`` vectors of the cell, and
+    are at most a sixteenth as many. A task multiplies about ``block_rows`` vectors by as many at a time.
     """
 
     cell_rows: int = 128
     probes: int = 3
-    sample_rows: int = 65_536
+    sample_rows: int = 8192
     iterations: int = 8
     block_rows: int = 1024
 
@@ -94,7 +98,7 @@ def fit_centres(sample: np.ndarray, cells: int, threshold: float, iterations: in
     centres = sample[:cells]
     for _ in range(iterations):
         sums = np.zeros_like(centres)
-        np.add.at(sums, _nearest(sample, centres, 1)[:, 0], sample)
+        np.add.at(sums, (sample @ centres.T).argmax(axis=1), sample)
         centres = _unit(np.where(sums.any(axis=1, keepdims=True), sums, centres))
         centres = centres[~np.tril(centres @ centres.T >= too_close, -1).any(axis=1)]
     return centres
@@ -102,49 +106,66 @@ def fit_centres(sample: np.ndarray, cells: int, threshold: float, iterations: in
 
 def _compare_in_cells(distinct: DataFrame, threshold: float, options: CellOptions) -> DataFrame:
     """For each vector and tile in which it has links: the rows that it links to there, and its root there."""
-    sizes = distinct.groupBy("label").agg(F.count("*").alias("rows"), F.max(F.size("vector")).alias("width"))
-    total, largest, width = (value or 1 for value in sizes.agg(F.sum("rows"), F.max("rows"), F.max("width")).first())
-    cells = min(math.ceil(largest / options.cell_rows), options.sample_rows // _SAMPLED_PER_CELL)
-    if cells <= options.probes:
-        placed = distinct.withColumn("centres", F.array(F.lit(0)))
-    else:
-        wanted = min(options.sample_rows, 4 * _SAMPLED_PER_CELL * cells)
-        lot = F.xxhash64("node")
-        thinned = distinct.where(F.pmod(lot, F.lit(max(1, total // (2 * wanted)))) == 0)
-        sample = thinned.orderBy(lot).limit(wanted).select("vector").toArrow()["vector"].combine_chunks()
-        centres = fit_centres(_unit(_matrix(sample, width)), cells, threshold, options.iterations)
-        placed = stored(_with_nearest_centres(distinct, centres, options.probes), "placed-vectors")
-
-    members = placed.withColumn("centre", F.explode("centres")).select(
-        F.struct("label", F.size("vector").alias("width"), "centre").alias("cell"), "node", "vector", "copies", "centres"
+    cell = F.struct("label", F.size("vector").alias("width"), F.array().cast("array<int>").alias("path"))
+    members = distinct.select(cell.alias("cell"), "node", "vector", "copies").withColumns(
+        {"earlier": F.array().cast("array<int>"), "parent_rows": F.lit(math.inf)}
     )
-    tiles = tiled(members, "node", options.block_rows).withColumn("cell", F.col("cell.centre"))
+    for level in count():
+        sizes = members.groupBy("cell", "parent_rows").agg(F.count("*").alias("rows"))
+        # A part that kept most of its parent's vectors is a crowd, and would not shrink next time either.
+        splittable = (F.col("rows") > options.block_rows) & (2 * F.col("rows") < F.col("parent_rows"))
+        large = stored(sizes.where(splittable).drop("parent_rows"), "large-cells")
+        if large.isEmpty():
+            break
+        parts = _split(lookup(members, large, ["cell"], "inner"), level, threshold, options)
+        members = stored(lookup(members, large, ["cell"], "left_anti").unionByName(parts), "cells")
+    tiles = tiled(members.drop("parent_rows"), "node", options.block_rows).drop("cell")
     return tiles.mapInArrow(partial(_link_within_tiles, threshold=threshold), "node string, root string, links long")
 
 
-def _with_nearest_centres(vectors: DataFrame, centres: np.ndarray, probes: int) -> DataFrame:
-    shared = vectors.sparkSession.sparkContext.broadcast(centres)
-
-    @F.arrow_udf("array<int>")
-    def nearest_centres(values: pa.Array) -> pa.Array:
-        chosen = _nearest(_unit(_matrix(values, shared.value.shape[1])), shared.value, probes)
-        return pa.FixedSizeListArray.from_arrays(chosen.ravel(), chosen.shape[1]).cast(pa.list_(pa.int32()))
-
-    return vectors.withColumn("centres", nearest_centres("vector"))
+def _split(members: DataFrame, level: int, threshold: float, options: CellOptions) -> DataFrame:
+    """Put the vectors of cells, which have ``rows`` of them, in their parts. ``earlier`` gains the parts before."""
+    most_centres = options.sample_rows // _SAMPLED_PER_CELL
+
+    def fit(sample: pa.Table) -> pa.Table:
+        vectors = _unit(_matrix(sample.sort_by("lot")["vector"][: options.sample_rows].combine_chunks()))
+        cells = min(math.ceil(sample["rows"][0].as_py() / options.cell_rows), most_centres)
+        centres = fit_centres(vectors, cells, threshold, options.iterations)
+        return sample.select(["group", "rows"])[:1].append_column("centres", [[centres.tobytes()]])
+
+    def place(rows: pa.Table, fitted: pa.Table) -> pa.Table:
+        vectors = _unit(_matrix(rows["vector"].combine_chunks()))
+        centres = np.frombuffer(fitted["centres"][0].as_py()).reshape(-1, vectors.shape[1])
+        chosen, offsets = _nearest(vectors, centres, options.probes, threshold)
+        return rows.append_column("parts", as_lists((level * most_centres + chosen).astype(np.int32), offsets))
+
+    lot, slices = F.xxhash64("node", F.lit(level)), F.ceil(F.col("rows") / _PLACED_AT_ONCE)
+    grouped = members.withColumn("group", F.xxhash64("cell"))
+    sample = grouped.where(F.pmod(lot, "rows") < options.sample_rows).select("group", "rows", lot.alias("lot"), "vector")
+    fitted = sample.groupBy("group").applyInArrow(fit, "group long, rows long, centres binary")
+    for_each_slice = fitted.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1))).groupBy("group", "slice")
+    sliced = grouped.withColumn("slice", F.pmod(lot, slices))
+    schema = StructType([*sliced.schema, StructField("parts", ArrayType(IntegerType()))])
+    placed = sliced.groupBy("group", "slice").cogroup(for_each_slice).applyInArrow(place, schema)
+    return placed.select("*", F.posexplode("parts").alias("before", "part")).select(
+        F.col("cell").withField("path", F.array_append("cell.path", F.col("part"))).alias("cell"),
+        *("node", "vector", "copies"),
+        F.concat("earlier", F.slice("parts", 1, "before")).alias("earlier"),
+        F.col("rows").alias("parent_rows"),
+    )
 
 
 def _link_within_tiles(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
     for tile in whole_groups(batches, "tile", 1):
         side, copies = tile["side"].to_numpy(), tile["copies"].to_numpy()
-        vectors, centres = _unit(_matrix(tile["vector"])), _matrix(tile["centres"])
+        vectors, earlier = _unit(_matrix(tile["vector"])), _matrix(tile["earlier"], padding=-1)
         left, right = np.flatnonzero(side <= BOTH_SIDES), np.flatnonzero(side >= BOTH_SIDES)
         close = vectors[left] @ vectors[right].T >= threshold
         if side[0] == BOTH_SIDES:
             close = np.triu(close, 1)
-        for lower in np.unique(centres[left[close.any(axis=1)]]):
-            if lower < tile["cell"][0].as_py():
-                inside = (centres == lower).any(axis=1)
-                close[inside[left]] &= ~inside[right]
+        for other_cell in np.setdiff1d(earlier[left[close.any(axis=1)]], -1):
+            inside = (earlier == other_cell).any(axis=1)
+            close[inside[left]] &= ~inside[right]
 
         links = np.zeros(len(side), np.int64)
         links[left] += close @ copies[right]
@@ -168,16 +189,22 @@ def _digest(label: Column, values: Column) -> Column:
     return F.concat_ws("-", *(F.hex(F.xxhash64(F.lit(half), label, values)) for half in range(2)))
 
 
-def _nearest(vectors: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    count, step = min(count, len(centres)), max(1, _PRODUCTS_AT_ONCE // len(centres))
-    blocks = np.split(vectors, range(step, len(vectors), step))
-    return np.concatenate([np.argpartition(block @ centres.T, -count)[:, -count:].copy() for block in blocks])
+def _nearest(vectors: np.ndarray, centres: np.ndarray, probes: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest centres of all vectors, in ascending order for each, and the offsets of each vector among them.
+
+    A centre is left out if it is so much farther than the nearest that it cannot be nearest to a linked vector.
+    """
+    cosines, probes = vectors @ centres.T, min(probes, len(centres))
+    chosen = np.sort(np.argpartition(cosines, -probes)[:, -probes:])
+    lead = cosines.max(axis=1, keepdims=True) - np.take_along_axis(cosines, chosen, axis=1)
+    between = (centres @ centres.T)[cosines.argmax(axis=1, keepdims=True), chosen]
+    within_reach = (lead == 0) | (lead**2 <= (2 - 2 * threshold) * (2 - 2 * between))
+    return chosen[within_reach], offsets_of(within_reach.sum(axis=1))
 
 
-def _matrix(lists: pa.ListArray, width: int | None = None) -> np.ndarray:
-    """The lists as rows, the shorter ones padded with zeros."""
+def _matrix(lists: pa.ListArray, padding: int = 0) -> np.ndarray:
     lengths, values = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
-    rows = np.zeros((len(lengths), width or lengths.max()), values.dtype)
+    rows = np.full((len(lengths), lengths.max()), padding, values.dtype)
     rows[np.arange(rows.shape[1]) < lengths[:, None]] = values
     return rows
 

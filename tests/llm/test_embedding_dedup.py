@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from ledgerflow.llm.embedding_dedup import CellOptions, embedding_groups, fit_centres
 from tests.support import assert_rows, rows_of
@@ -14,7 +15,8 @@ def unit(vectors):
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def test_links_are_true_counted_once_and_nearly_all_found(frame):
+@pytest.mark.parametrize("sample_rows", [8192, 320], ids=["one level", "several levels"])
+def test_links_are_true_counted_once_and_nearly_all_found(frame, sample_rows):
     chance = np.random.default_rng(1)
     singles = unit(chance.normal(size=(1200, 64)))
     borderline = singles[:600] + chance.normal(size=(600, 64)) * 0.024
@@ -27,7 +29,7 @@ def test_links_are_true_counted_once_and_nearly_all_found(frame):
         lowest = np.where(linked, lowest, len(vectors)).min(axis=1)
 
     rows = frame(list(zip(range(len(vectors)), vectors.tolist(), labels.tolist(), strict=True)), EMBEDDINGS)
-    found = embedding_groups(rows, label="label", options=CellOptions(cell_rows=40, block_rows=200))
+    found = embedding_groups(rows, label="label", options=CellOptions(40, sample_rows=sample_rows, block_rows=200))
     ids, links, components, kept = np.array(sorted(rows_of(found))).T
     true_links = linked.sum(axis=1) - 1
     assert (links <= true_links).all() and (lowest[components] == lowest).all() and (kept == (ids == components)).all()
