@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from ledgerflow.llm import queries, queries_sql
+from ledgerflow.llm.__main__ import main
 from ledgerflow.llm.frames import stored
 from ledgerflow.llm.vocabulary import tokenizer_path
 from tests.llm.corpora import has_clashing_columns_intact, odd_documents, prose, split, with_clashing_columns
@@ -34,6 +35,11 @@ def test_query_gives_what_sql_can_state(spark, bank, query, sql):
     assert_rows(query(spark, bank).select(*stated.columns), stated.fetchall())
 
 
+def test_the_command_stores_a_result_as_plain_parquet(spark, bank, tmp_path):
+    main(["page_texts", "--data", bank, "--output", str(tmp_path / "texts")], spark)
+    assert spark.read.parquet(str(tmp_path / "texts")).count() == queries.read_table(spark, bank, "pages").count()
+
+
 def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, frame, tmp_path):
     clean = {key: prose(f"clean {key}", 120) for key in range(40)}
     junk = {key: prose(key, 80).replace(" ", "### ") for key in range(40, 55)}
