@@ -64,7 +64,9 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: i
     """
     known = labels.groupBy(column(key).alias("id")).agg(F.max(column(label).cast("boolean")).alias("label")).dropna()
     texts = documents.select(column(key).alias("id"), text_or_empty(text).alias("text"))
-    present = known.join(texts.select("id").distinct(), "id", "left_semi")
-    chosen = stored(present.orderBy(F.xxhash64("id"), "id").limit(rows), "labels")
+    present = stored(known.join(texts.select("id").distinct(), "id", "left_semi"), "labels")
+    # Thinning first bounds the rows that meet in the one task that applies the limit.
+    thinned = present.where(F.pmod(F.xxhash64("id"), F.lit(max(1, present.count() // (2 * rows)))) == 0)
+    chosen = stored(thinned.orderBy(F.xxhash64("id"), "id").limit(rows), "sampled-labels")
     examples = on_all_cores(texts).join(F.broadcast(chosen), "id")
     return examples.groupBy("id", "label").agg(F.min("text").alias("text"))
