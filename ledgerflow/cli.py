@@ -167,8 +167,8 @@ def _merge(spark: SparkSession, arguments: Arguments) -> None:
 
 def _merge_in_order(spark: SparkSession, arguments: Arguments) -> None:
     """Merge staging tables one after another, each only once, and give the log of what each did."""
-    merge_log = merge_in_order(_warehouse(spark, arguments), arguments.target, arguments.staging, GRAINS[arguments.grain])
-    _store_or_show(merge_log, arguments.output)
+    tables, keys = _warehouse(spark, arguments), GRAINS[arguments.grain]
+    _store_or_show(merge_in_order(tables, arguments.target, arguments.staging, keys), arguments.output)
 
 
 def _validate(spark: SparkSession, arguments: Arguments) -> None:

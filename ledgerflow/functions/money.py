@@ -10,7 +10,7 @@ _NUMBER = r"\A(?: *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+|NaN|-?Inf)\
 
 
 def parse_number(text: ColumnOrName) -> Column:
-    """A plain or exponent decimal, NaN, Inf or -Inf. Other text gives null, also ``5f`` and ``0x1p3``, unlike a cast."""
+    """A plain or exponent decimal, NaN, Inf or -Inf. Unlike a cast, it gives null for ``5f`` and ``0x1p3``."""
     return F.when(column(text).rlike(_NUMBER), column(text).try_cast("double"))
 
 

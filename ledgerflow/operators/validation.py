@@ -83,12 +83,15 @@ def failed_keys(staged: DataFrame, target: DataFrame, keys: Sequence[str], batch
     offered = staged.groupBy(*batch, *keys, checksum).agg(kinds.alias(_STAGED))
     held = target.where(not_null(*keys)).groupBy(*keys, checksum).agg(kinds.alias(_HELD))
     compared = offered.join(held, [*keys, _CHECKSUM], "left").groupBy(*batch, *keys)
-    per_batch = compared.agg(F.sum(_STAGED).alias("staged_rows"), kinds.alias("_offered"), F.count(_HELD).alias("_found"))
+    per_batch = compared.agg(
+        F.sum(_STAGED).alias("staged_rows"), kinds.alias("_offered"), F.count(_HELD).alias("_found")
+    )
     in_target = held.groupBy(*keys).agg(F.sum(_HELD).alias("target_rows"), kinds.alias(_HELD))
     finding = F.when(F.isnull(_HELD), "missing").when(F.col("_found") < F.greatest("_offered", _HELD), "different")
     return (
         per_batch.join(in_target, list(keys), "left")
-        .select(*batch, *keys, finding.alias("finding"), "staged_rows", F.zeroifnull("target_rows").alias("target_rows"))
+        .select(*batch, *keys, finding.alias("finding"), "staged_rows", "target_rows")
+        .fillna(0, ["target_rows"])
         .where(not_null("finding"))
     )
 

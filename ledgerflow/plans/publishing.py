@@ -28,6 +28,7 @@ def publish(
     Every table is replaced all or nothing, so a stopped run is completed by running it again.
     """
     specs, tables = {spec.name: spec for spec in layout}, {name: Table(spark, path) for name, path in paths.items()}
-    run_together(spark, [partial(load_table, specs[name], raw, tables[name], options) for name, raw in extracts.items()])
+    loads = [partial(load_table, specs[name], raw, tables[name], options) for name, raw in extracts.items()]
+    run_together(spark, loads)
     if ACCOUNTS.name in extracts or CUSTOMERS.name in extracts:
         tables[GOLD].replace(account_totals(tables[ACCOUNTS.name].read(), tables[CUSTOMERS.name].read()))

@@ -149,7 +149,7 @@ def curate_linked_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_plain_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the curated and gold tables, then a new accounts extract, and tell what a plain reader finds each time."""
+    """Publish the curated and gold tables, then a new accounts extract, and tell what a plain reader finds."""
     work = Workspace(spark, data_dir)
     paths = {spec.name: f"{work.curated.path}/{spec.name}" for spec in layouts.LAYOUT_A} | {GOLD: work.gold.path}
     work.deliver_extracts(layouts.LAYOUT_A)

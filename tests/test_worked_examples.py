@@ -115,7 +115,7 @@ def test_a_tie_for_the_hundredth_place_goes_to_the_lower_id(run):
 
 
 def test_only_completed_payments_up_to_the_reporting_day_count(run):
-    paid = [("2024-12-31", " Completed"), ("2024-12-31", " Completed"), ("2025-01-01", "completed"), ("2024-05-01", "x")]
+    paid = [("2024-12-31", " Completed")] * 2 + [("2025-01-01", "completed"), ("2024-05-01", "x")]
     status = run(
         reports.loan_repayment_status,
         raw_loans=[("L1", "C1", None, 100.0), ("L1", "C1", None, 120.0), ("L2", "C1", None, 50.0)],
