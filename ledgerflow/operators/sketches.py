@@ -10,7 +10,8 @@ from ledgerflow.functions.columns import column
 
 # 2^14 registers give a standard error of 0.8 percent.
 DISTINCT_PRECISION = 14
-QUANTILE_ACCURACY = 10_000
+# A quantile sketch of this size is off by about 0.02 percent of the rows at most.
+QUANTILE_SKETCH_SIZE = 16_384
 # Each scan task emits a sketch. They are merged in this many groups first, so that no task receives them all.
 MERGE_GROUPS = 256
 
@@ -54,11 +55,14 @@ def trailing_distinct(rows: DataFrame, day: str, value: str, days: int) -> DataF
 
 
 def percentiles(rows: DataFrame, keys: Sequence[str], value: str, points: Sequence[int]) -> DataFrame:
-    """One row per key and ``percentile``: the exact ``row_count``, and a value within 0.01 percent of that rank."""
-    estimates = F.percentile_approx(value, [point / 100 for point in points], QUANTILE_ACCURACY)
+    """One row per key and ``percentile``: the exact ``row_count``, and one of the values close to that rank."""
+    sketch = F.kll_sketch_agg_double(value, QUANTILE_SKETCH_SIZE)
+    partial = rows.groupBy(*keys, _merge_group()).agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+    merged = F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE)
+    estimates = F.kll_sketch_get_quantile_double(merged, F.lit([point / 100 for point in points]))
     return (
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("row_count"), F.map_from_arrays(F.lit(list(points)), estimates).alias(value))
+        partial.groupBy(*keys)
+        .agg(F.sum("rows").alias("row_count"), F.map_from_arrays(F.lit(list(points)), estimates).alias(value))
         .select(*keys, "row_count", F.explode(value).alias("percentile", value))
         .select(*keys, "percentile", "row_count", value)
     )
