@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
-from html.parser import HTMLParser
+from html import unescape
 
 # Elements that begin a new block of text.
 BLOCKS = frozenset(
@@ -37,6 +37,18 @@ _ENDS = {
     **dict.fromkeys(("td", "th"), ({"td", "th"}, {"tr", "table"})),
     **dict.fromkeys(HEADINGS, (HEADINGS, BLOCKS)),
 }
+# Whatever is never closed runs to the end of the page, as in a browser, so no text is searched twice.
+_MARKUP = re.compile(
+    r"""<(?: !-- (?: -?> | .*? (?: --!?> | \Z ) )
+           | (?P<closing>/?) (?P<tag>[A-Za-z][^\s/>]*+) (?P<rest>(?: =\s*+"[^"]*+" | =\s*+'[^']*+' | [^>] )*+) >?
+           | [!?/] [^>]*+ >? )""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+# The end tags of the elements whose content is not markup.
+_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in ("script", "style", "textarea")}
+# Python refuses to read a number of thousands of digits. Eight are already beyond Unicode.
+_LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*+")
 # Browsers, too, stop nesting at some depth. Deeper elements become siblings, and no text is lost.
 _MAX_DEPTH = 256
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -73,20 +85,29 @@ class Element:
 
 def parse_page(html: str) -> Element:
     """The body of a page. Missing end tags are supplied, stray ones ignored and character references decoded."""
-    builder = _TreeBuilder()
-    # The parser refuses marked sections of kinds that it does not know. To a browser, all of them are comments.
-    builder.feed(html.replace("<![", "<! ["))
-    builder.close()
+    builder, place = _TreeBuilder(), 0
+    while markup := _MARKUP.search(html, place):
+        builder.add_text(html[place : markup.start()])
+        place, tag = markup.end(), (markup["tag"] or "").lower()
+        if markup["closing"]:
+            builder.end(tag)
+        elif tag:
+            builder.start(tag, {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(markup["rest"])})
+            if markup["rest"].endswith("/") and tag in UNREAD:
+                builder.end(tag)
+            elif tag in _RAW_TEXT_ENDS:
+                place = _RAW_TEXT_ENDS[tag].search(html, place).start()
+    builder.add_text(html[place:])
     return builder.open[0]
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     def __init__(self):
-        HTMLParser.__init__(self)
         self.open, self._open_tags = [Element("body", None)], Counter()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in ("html", "head", "body"):
+            self._close({"title"})
             return
         if tag in BLOCKS:
             self._close({"p"}, BLOCKS)
@@ -94,7 +115,6 @@ class _TreeBuilder(HTMLParser):
             self._close(*_ENDS[tag])
         if len(self.open) > _MAX_DEPTH:
             self._close({self.open[-1].tag})
-        attributes = {name: value or "" for name, value in attrs}
         element = Element(tag, self.open[-1], self._is_framing(tag, attributes), _kind_of(attributes))
         if tag not in UNREAD and not _is_hidden(attributes):
             self.open[-1].children.append(element)
@@ -102,11 +122,12 @@ class _TreeBuilder(HTMLParser):
             self.open.append(element)
             self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         self._close({tag}, () if tag in BLOCKS or tag in UNREAD or tag == "a" else BLOCKS)
 
-    def handle_data(self, data: str) -> None:
-        self.open[-1].children.append(data)
+    def add_text(self, text: str) -> None:
+        if text:
+            self.open[-1].children.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
 
     def _close(self, tags: set[str], barriers: set[str] | tuple = ()) -> None:
         """End the innermost open element of ``tags``, and all inside it, unless one of ``barriers`` comes first."""

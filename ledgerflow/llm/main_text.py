@@ -29,6 +29,7 @@ NOTICE_CHARS = 400
 # On a page without links the logarithm's base would be 1, and near that, short texts would be as dense as long ones.
 _LEAST_LINK_SHARE = 0.1
 _BYLINE_TAGS = frozenset("a b cite small span strong time".split())
+_PARAGRAPHS_PER_POST = 4
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -50,6 +51,7 @@ def main_text(html: str) -> str:
     """The blocks of a page's article in page order, one to a line, with single spaces between their words."""
     body = parse_page(html)
     _remove_frame(body)
+    _remove_threads(body)
     measures = measure(body)
     if not measures[body].chars:
         return ""
@@ -132,25 +134,32 @@ def _remove_frame(body: Element) -> None:
         elif element.tag == "h1":
             large = (above for above in element.lineage() if 2 * chars[above] > chars[body])
             wrappers.update(above for above in large if above.tag in CONTAINERS)
-    for element in dropwhile(lambda element: element.tag != "h1", elements):
-        element.framing |= _is_thread(element)
-    for parent in {element.parent for element in elements if element.framing}:
-        parent.children = [
-            _gap(child) if type(child) is not str and child.framing and child not in wrappers else child
-            for child in parent.children
-        ]
+    _remove({element for element in elements if element.framing} - wrappers)
+
+
+def _remove_threads(body: Element) -> None:
+    """Drop what looks like readers' comments, though it is not marked as such, if an article came before it."""
+    from_title = dropwhile(lambda element: element.tag != "h1", body.walk())
+    _remove(set(filter(_is_thread, dropwhile(lambda element: element.tag != "p", from_title))))
 
 
 def _is_thread(element: Element) -> bool:
-    """Whether an element consists of several posts, each some paragraphs beside a name, time or link."""
+    """Whether an element consists of several posts of one kind, each a few paragraphs beside a name, time or link."""
 
     def is_post(post: Element) -> bool:
-        outside_prose = post.walk(lambda inner: inner.parent.tag in CONTAINERS or inner.parent is post)
-        tags = {inner.tag for inner in outside_prose}
-        return "p" in tags and not tags.isdisjoint(_BYLINE_TAGS)
+        boxes = [post, *(child for child in post.elements() if child.tag in CONTAINERS)]
+        tags = [child.tag for box in boxes for child in box.elements()]
+        return 0 < tags.count("p") <= _PARAGRAPHS_PER_POST and "h1" not in tags and not _BYLINE_TAGS.isdisjoint(tags)
+
+    posts = [child for child in element.elements() if child.children and child.tag not in HEADINGS]
+    if len(posts) < 2 or len({(post.tag, post.kind) for post in posts}) > 1:
+        return False
+    return (posts[0].tag in CONTAINERS or posts[0].tag == "li") and all(map(is_post, posts))
+
 
-    parts = [child for child in element.elements() if child.children and child.tag not in HEADINGS]
-    return len(parts) > 1 and all((part.tag in CONTAINERS or part.tag == "li") and is_post(part) for part in parts)
+def _remove(unwanted: set[Element]) -> None:
+    for parent in {element.parent for element in unwanted}:
+        parent.children = [_gap(child) if child in unwanted else child for child in parent.children]
 
 
 def _gap(element: Element) -> Element | str:
@@ -164,40 +173,56 @@ def _holder_of_paragraphs(densest: Element, body: Element, measures: dict[Elemen
     def best(elements: list[Element]) -> Element:
         return max(elements, key=lambda element: measures[element].paragraph_sum)
 
-    def child_tags(element: Element) -> set[str]:
-        return {child.tag for child in element.elements()}
-
-    if "h1" in child_tags(densest):
+    if "h1" in _child_tags(densest):
         return densest
     holder = best([densest, *(element for element in densest.walk() if element.tag in CONTAINERS)])
     if measures[holder].chars >= NOTICE_CHARS:
         return holder
-    return best([element for element in body.walk() if {"h1", "p"} <= child_tags(element)] or [holder])
+    return best([element for element in body.walk() if {"h1", "p"} <= _child_tags(element)] or [holder])
 
 
 def _enclosing_article(densest: Element, measures: dict[Element, Measures]) -> Element:
-    """The article element around the densest one, or else its container with any wrappers that add nothing."""
+    """The article element around the densest one, or else its container with any wrappers that add nothing.
+
+    A section under a title is only a part of the container that holds both.
+    """
     lineage = list(densest.lineage())
     if marked := next((element for element in lineage if element.tag == "article"), None):
         return marked
     container = next(element for element in lineage if element.tag in CONTAINERS)
+    if container.tag == "section" and container.parent.tag != "body" and "h1" in _child_tags(container.parent):
+        container = container.parent
     return [above for above in container.lineage() if measures[above].chars == measures[container].chars][-1]
 
 
-def _article_parts(article: Element, measures: dict[Element, Measures], threshold: float) -> Iterator[Element]:
-    """The article with the title before it and with the siblings, made like it, in which it goes on."""
-    if article.parent is None:
-        yield article
-        return
-    needs_title = all(element.tag != "h1" for element in article.walk())
-    may_go_on = article.tag != "article" and (needs_title or article.kind)
-    least_sum = CONTINUATION_SHARE * measures[article].density_sum if may_go_on else math.inf
-    for sibling in article.parent.elements():
+def _article_parts(article: Element, measures: dict[Element, Measures], threshold: float) -> list[Element]:
+    """The article with the siblings, made like it, in which it goes on, and with a title and lead that precede them."""
+    is_titled = _has_title(article)
+    if article.parent is None or (is_titled and not article.kind):
+        return [article]
+
+    def goes_on_in(sibling: Element) -> bool:
         counts, alike = measures[sibling], (sibling.tag, sibling.kind) == (article.tag, article.kind)
-        continues = alike and counts.density >= threshold and counts.density_sum >= least_sum
-        if sibling is article or continues or (needs_title and sibling.tag == "h1"):
-            needs_title = False
-            yield sibling
+        substantial = counts.density_sum >= CONTINUATION_SHARE * measures[article].density_sum
+        return alike and article.tag != "article" and counts.density >= threshold and substantial
+
+    siblings = article.parent.elements()
+    parts = [sibling for sibling in siblings if sibling is article or goes_on_in(sibling)]
+    lead = []
+    for sibling in () if is_titled else reversed(siblings[: siblings.index(parts[0])]):
+        if _has_title(sibling) and not measures[sibling].link_chars:
+            return [sibling, *reversed(lead), *parts]
+        if sibling.tag == "p":
+            lead.append(sibling)
+    return parts
+
+
+def _child_tags(element: Element) -> set[str]:
+    return {child.tag for child in element.elements()}
+
+
+def _has_title(element: Element) -> bool:
+    return any(inner.tag == "h1" for inner in element.walk())
 
 
 def _lines(top: Element, enter: Callable[[Element], bool]) -> Iterator[str]:

@@ -29,6 +29,7 @@ TITLE, BODY = "A title", [line("first", 70), "Short.", line("second", 45), line(
 STORY = f"<h1>{TITLE}</h1>{paragraphs(BODY)}"
 COMMENTS = "".join(f"<div><a href='/u'>reader {n}</a><p>{line(-n, 150)}</p></div>" for n in range(9))
 NOTICE = f"<p>{line('notice', 30)}</p>"
+SCRAPS = "< > </ <! <![ <? &# &#99999999999; <p> </p> <a> <div <div> <td> <h1> <nav> <section> x ' = --".split()
 
 PAGES = {
     "semantic": f"<header><h1>Site</h1>{links(5)}</header><main><article><header><h1>{TITLE}</h1></header>"
@@ -41,6 +42,11 @@ PAGES = {
     "table": f"<table><tr><td>{links(10)}<td>{STORY}<tr><td colspan=2>Imprint</table>",
     "split": f"<div>{links(8)}</div><div><h1>{TITLE}</h1><div class='part1'>{paragraphs(BODY[:2])}</div>"
     f"<div class='x'>{links(3)}</div><div class='part2'>{paragraphs(BODY[2:])}</div></div>",
+    "title and lead apart": f"<div>{links(8)}</div><div><div class='top'><h1>{TITLE}</h1></div><p>{BODY[0]}</p>"
+    f"<div class='text'>{paragraphs(BODY[1:])}</div></div><p>Imprint</p>",
+    "sections": f"<div>{links(8)}</div><div><h1>{TITLE}</h1><section>{paragraphs(BODY[:1])}</section>"
+    f"<section>{paragraphs(BODY[1:2])}</section><section>{paragraphs(BODY[2:])}</section></div><div>{NOTICE}</div>",
+    "divisions as paragraphs": f"<div>{links(8)}</div><div>{STORY.replace('p>', 'div>')}</div><div>Imprint</div>",
     "form around all": f"<form><nav>{links(5)}</nav><div>{STORY}<form>Your name <input></form></div></form>",
     "unclosed": f"<div>{links(7)}</div><div><h1>{TITLE}</h1><p><b>{'<br><p>'.join(BODY)}</i></div><div>Imprint",
     "unseen": f"<title>T</title><article>{STORY}<script>let a = '</p>';</script><style>p {{}}</style><!-- <p>c -->"
@@ -75,8 +81,18 @@ def test_very_deep_and_very_long_pages_lose_nothing():
     assert main_text("<article>" + "<p><b>word" * 20_000) == "\n".join(["word"] * 20_000)
 
 
+@pytest.mark.parametrize("scrap", ["<a ", "<!--", "<a b='", '<a b="', "<script>"])
+def test_markup_that_never_ends_is_read_in_one_pass(scrap):
+    assert main_text("<p>before" + scrap * 100_000) == "before"
+
+
+def test_markup_is_read_as_a_browser_would():
+    page = f"<title>T<body><P title='a>b'>1 < 2 <!-->&#{'0' * 5000}65; &#{'9' * 5000};<SCRIPT>'<p>'</Script >!"
+    assert main_text(page) == "1 < 2 A \ufffd!"
+
+
 @settings(max_examples=300)
-@given(st.lists(st.sampled_from("< > </ <! <![ <? &# &#99999999999; <p> </p> <a> <div <td> <h1> <nav> x ' = --".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_fails(parts):
     assert all(text and text == text.strip() for text in main_text("".join(parts)).splitlines())
 
