@@ -68,23 +68,34 @@ class PpmModel:
 
     def scores(self, texts: DataFrame, frequent_units: int) -> DataFrame:
         """``score`` and ``n_bytes`` (with the end mark) for each ``ROW_KEY``."""
-        longest = self.edges.where(F.col("edge") >= _marker(self.order + 1))
-        frequent = most_frequent(longest, frequent_units).withColumn("context", _context()).join(self.nodes, "context")
-        direct = F.log10(F.col("count") / (F.col("total") + F.col("kinds")))
-        priced = frequent.select(F.col("edge").alias("unit"), direct.alias("score"))
-        summed = sum_scores(texts, _byte_units(self.order), priced, self._price)
+        frequent = most_frequent(self._longest_edges(), frequent_units)
+        summed = sum_scores(texts, _byte_units(self.order), self._without_escape(frequent), self._price)
         return summed.select(*ROW_KEY, "score", F.col("n_units").alias("n_bytes"))
 
+    def _longest_edges(self) -> DataFrame:
+        return self.edges.where(F.col("edge") >= _marker(self.order + 1))
+
     def _price(self, rows: DataFrame) -> DataFrame:
-        """Walk each distinct unit down its contexts, from the longest to the one that knows its byte."""
-        units = stored(rows.select("unit").distinct(), "ppm-units")
-        paths = units.select("unit", F.explode(_suffixes(F.col("unit"), self.order)).alias("edge"))
+        wanted = rows.select(F.col("unit").alias("edge")).distinct()
+        edges = stored(wanted.join(self._longest_edges(), "edge", "left"), "ppm-units")
+        seen = F.isnotnull("count")
+        prices = self._without_escape(edges.where(seen)).unionByName(self._with_escapes(edges.where(~seen)))
+        return lookup(rows, stored(prices, "ppm-prices"), ["unit"], "inner")
+
+    def _without_escape(self, edges: DataFrame) -> DataFrame:
+        """The scores of bytes that were seen after their whole context."""
+        score = F.log10(F.col("count") / (F.col("total") + F.col("kinds")))
+        placed = edges.withColumn("context", _context()).join(self.nodes, "context")
+        return placed.select(F.col("edge").alias("unit"), score.alias("score"), F.lit(True).alias("known"))
+
+    def _with_escapes(self, edges: DataFrame) -> DataFrame:
+        """Walk each other byte down its contexts, from the longest to the one that knows it."""
+        paths = edges.select(F.col("edge").alias("unit"), F.explode(_suffixes(F.col("edge"), self.order)).alias("edge"))
         paths = paths.withColumn("context", _context())
         steps = lookup(lookup(paths, self.nodes, ["context"]), self.edges, ["edge"], probe=paths)
         step = F.when(F.isnotnull("total"), F.struct("context", "count", "total", "kinds", "excluded"))
         walks = steps.groupBy("unit").agg(F.sort_array(F.collect_list(step), asc=False).alias("steps"))
-        prices = walks.select("unit", _code(F.col("steps")).alias("score"), F.lit(True).alias("known"))
-        return lookup(rows, stored(prices, "ppm-prices"), ["unit"], "inner")
+        return walks.select("unit", _code(F.col("steps")).alias("score"), F.lit(False).alias("known"))
 
 
 @dataclass(frozen=True)
