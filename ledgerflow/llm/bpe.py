@@ -23,7 +23,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 from ledgerflow.functions.columns import column
 from ledgerflow.llm.arrays import PerWorker, as_lists, cuts_by_size, flat, offsets_of, text_slices
 from ledgerflow.llm.expressions import text_or_empty
-from ledgerflow.llm.frames import on_all_cores
+from ledgerflow.llm.frames import for_python
 from ledgerflow.llm.vocabulary import WordCache, encodes_word_by_word, load_tokenizer, read_definition
 
 _TEXT_BYTES_AT_ONCE = 3 << 20
@@ -44,7 +44,7 @@ class BpeTokenizer:
 
     def encode(self, documents: DataFrame, key: str = "doc_id", text: str = "text", decode: bool = False) -> DataFrame:
         """``key`` and ``ids``. With ``decode`` also ``decoded``, the text as a model would give it back."""
-        rows = on_all_cores(documents.select(column(key).alias("id"), text_or_empty(text).alias("text")))
+        rows = for_python(documents.select(column(key).alias("id"), text_or_empty(text).alias("text")))
         schema = StructType([rows.schema["id"]]).add("ids", ArrayType(IntegerType()))
         shared = self._codec
 
@@ -76,7 +76,6 @@ class BpeCodec:
         config = json.loads(definition)
         model = config["model"]
         self.merges = Merges(model["vocab"], model["merges"], model["end_of_word_suffix"] or "")
-        self.encode = WordCache(self._encode) if word_by_word else self._encode
 
         preparation = load_tokenizer(json.dumps(config | {"model": model | {"vocab": {}, "merges": []}}))
         self._normalize = preparation.normalizer.normalize_str if preparation.normalizer else str
@@ -88,6 +87,7 @@ class BpeCodec:
         tokens = {number: token for token, number in (model["vocab"] | self._added).items()}
         self._tokens = pa.array([tokens.get(number) for number in range(max(tokens) + 1)], pa.string())
         self._decodes_to_bytes = config["decoder"] is not None
+        self.encode = WordCache(self._encode) if word_by_word else self._encode
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         ids, offsets = flat(lists)

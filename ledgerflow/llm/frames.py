@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import column
@@ -13,7 +13,9 @@ from ledgerflow.sources.scratch import materialize
 
 ROW = "row"
 ROW_KEY = ("id_hash", "text_hash")
+BATCH_BYTES = 6_000_000
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Work on text costs so much per byte that this much of a file is worth a task of its own.
 _LEAST_BYTES_PER_TASK = 1 << 20
@@ -34,6 +36,18 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(min(cores, math.ceil(size / _LEAST_BYTES_PER_TASK)))
 
 
+def for_python(rows: DataFrame) -> DataFrame:
+    """Prepare texts to be handed to Python workers: ``on_all_cores``, and in batches of a few megabytes."""
+    limit_arrow_batches(rows.sparkSession)
+    return on_all_cores(rows)
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Unless the session states a size. Both sides hold several batches at once, all outside the executor's heap."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, BATCH_BYTES)
+
+
 def keyed(documents: DataFrame, key: str, text: str) -> DataFrame:
     """The documents as ``ROW_KEY``, ``id``, ``text`` (null made empty) and ``ROW``, a struct of all their columns.
 

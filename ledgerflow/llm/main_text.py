@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.expressions import text_or_empty
-from ledgerflow.llm.frames import on_all_cores
+from ledgerflow.llm.frames import for_python
 from ledgerflow.llm.html_tree import BLOCKS, HEADINGS, Element, parse_page
 
 # Elements that can hold a whole article, as opposed to one of its paragraphs, lists or quotations.
@@ -43,7 +43,7 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     def extract(sources: pa.Array) -> pa.Array:
         return pa.array((main_text(source.as_py()) for source in sources), pa.string(), size=len(sources))
 
-    extracted = on_all_cores(pages).withColumn("text", extract(text_or_empty(html)))
+    extracted = for_python(pages).withColumn("text", extract(text_or_empty(html)))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.columns import ColumnOrName
 from ledgerflow.llm.arrays import cuts_by_size, ranges, whole_groups
 from ledgerflow.llm.expressions import text_or_empty
-from ledgerflow.llm.frames import ROW, ROW_KEY, keyed, on_all_cores, stored, unpacked
+from ledgerflow.llm.frames import ROW, ROW_KEY, for_python, keyed, stored, unpacked
 from ledgerflow.llm.tiles import Forest, tiled
 from ledgerflow.operators.components import connected_components
 from ledgerflow.operators.joins import lookup
@@ -93,7 +93,7 @@ def linked_fingerprints(fingerprints: DataFrame, max_distance: int = 3, block_ro
 
 def _grouped(documents: DataFrame, shingle_words: int, max_distance: int, key: str, text: str) -> DataFrame:
     """Each document's row key, id and fingerprint, with the id and row key of the ``first`` of its group."""
-    texts = on_all_cores(keyed(documents, key, text).drop(ROW))
+    texts = for_python(keyed(documents, key, text).drop(ROW))
     prints = stored(texts.select(*ROW_KEY, "id", fingerprint("text", shingle_words).alias("fingerprint")), "simhash")
     rank = F.struct(F.isnull("id").alias("unnamed"), "id", F.struct(*ROW_KEY).alias("row_key"))
     distinct = stored(prints.groupBy("fingerprint").agg(F.min(rank).alias("first")), "fingerprints")

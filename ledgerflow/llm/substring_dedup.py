@@ -26,7 +26,7 @@ from ledgerflow.functions.columns import once
 from ledgerflow.llm.arrays import ranges, split_words, text_slices, utf8, whole_groups
 from ledgerflow.llm.expressions import WORD, let, words
 from ledgerflow.llm.fm_index import FmIndex
-from ledgerflow.llm.frames import ROW, ROW_KEY, keyed, on_all_cores, stored, unpacked
+from ledgerflow.llm.frames import ROW, ROW_KEY, for_python, keyed, on_all_cores, stored, unpacked
 from ledgerflow.operators.joins import lookup
 
 PIECES_PER_SHARD = 8192
@@ -76,7 +76,7 @@ def remove_repeated_passages(
     spans = stored(placed.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set(span)).alias("spans")), "repeats")
 
     cut = once(_cut_out(F.col(ROW).getField(text).cast("binary"), F.col("spans")))
-    results = lookup(on_all_cores(rows.select(*ROW_KEY, ROW)), spans, ROW_KEY, probe=rows).select(ROW, cut.alias("cut"))
+    results = lookup(for_python(rows.select(*ROW_KEY, ROW)), spans, ROW_KEY, probe=rows).select(ROW, cut.alias("cut"))
     counts = {name: F.col("cut")[name] for name in ("n_words", "n_removed")}
     return unpacked(results, {text: F.col("cut.text").cast("string"), **counts, "removed_spans": F.col("cut.spans")})
 
@@ -84,7 +84,7 @@ def remove_repeated_passages(
 def _shared_runs(texts: DataFrame, window: int, crowded_pieces: int) -> DataFrame:
     """For each document, the ``runs`` of windows whose anchor occurs twice. A crowded anchor's come singly, without it."""
     find = partial(_anchored_runs, window=window, crowded_pieces=crowded_pieces)
-    runs = stored(on_all_cores(texts).mapInArrow(find, _RUNS), "anchors")
+    runs = stored(for_python(texts).mapInArrow(find, _RUNS), "anchors")
     anchors = runs.groupBy("anchor").agg(F.sum("places").alias("places"), F.bool_or("marks").alias("crowded"))
     shared = lookup(runs, anchors.where(F.col("places") > 1).drop("places"), ["anchor"], "inner")
 

@@ -23,6 +23,7 @@ from ledgerflow.functions.columns import column
 from ledgerflow.llm import range_coder
 from ledgerflow.llm.arrays import PerWorker, as_lists, flat, offsets_of, text_slices
 from ledgerflow.llm.expressions import text_or_empty
+from ledgerflow.llm.frames import limit_arrow_batches
 from ledgerflow.llm.vocabulary import Encoder, encodes_word_by_word, library_encoder, read_definition
 from ledgerflow.operators.joins import lookup
 from ledgerflow.operators.ordered import with_running_sum
@@ -59,6 +60,7 @@ def write_token_files(
     The key must be an integer; null comes first, and rows with equal keys are all written, in a repeatable order.
     """
     spark = documents.sparkSession
+    limit_arrow_batches(spark)
     definition = read_definition(tokenizer_file)
     encoder = PerWorker(spark, library_encoder, definition, encodes_word_by_word(definition))
 

@@ -19,7 +19,7 @@ from ledgerflow.functions.columns import ColumnOrName
 from ledgerflow.llm.arrays import text_slices
 from ledgerflow.llm.expressions import text_or_empty
 from ledgerflow.llm.folding import folded_words, spellings
-from ledgerflow.llm.frames import labelled_sample, on_all_cores, stored
+from ledgerflow.llm.frames import for_python, labelled_sample, stored
 
 # Harmless phrases around words that are often insults.
 EXCEPTIONS = ("class clown", "clown fish", "idiot proof", "pond scum", "soap scum", "trash bag", "trash can")
@@ -91,7 +91,7 @@ def score_toxicity(documents: DataFrame, lexicon: Lexicon, text: str = "text") -
 
     Each row is scored by its text alone, repeated or not. Columns of the added names are replaced.
     """
-    scored = on_all_cores(documents).withColumn("score", toxicity(text, lexicon))
+    scored = for_python(documents).withColumn("score", toxicity(text, lexicon))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
@@ -111,7 +111,7 @@ def learn_lexicon(
     penalty on every weight then keeps those that are needed. Without toxic examples the lexicon is empty.
     """
     sample = stored(labelled_sample(documents, labels, label, sample_rows, key, text), "toxicity-examples")
-    terms = _candidate_terms(on_all_cores(sample), max_terms)
+    terms = _candidate_terms(for_python(sample), max_terms)
 
     @F.arrow_udf("array<struct<term: int, density: double>>")
     def find_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -119,7 +119,7 @@ def learn_lexicon(
         for texts in batches:
             yield pa.array([list(matcher.densities(content.as_py()).items()) for content in texts], pa.list_(hit))
 
-    examples = on_all_cores(sample).select("id", "label", find_terms("text").alias("hits")).toArrow().sort_by("id")
+    examples = for_python(sample).select("id", "label", find_terms("text").alias("hits")).toArrow().sort_by("id")
     weights, bias = _fit(examples["hits"].combine_chunks(), np.asarray(examples["label"], float), len(terms))
     return Lexicon({term: weight for term, weight in zip(terms, weights, strict=True) if weight}, bias, exceptions)
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrays import as_lists, text_slices
-from ledgerflow.llm.frames import ROW_KEY, on_all_cores, stored
+from ledgerflow.llm.frames import ROW_KEY, for_python, stored
 from ledgerflow.operators.joins import lookup
 
 FREQUENT_UNITS = 1 << 19
@@ -41,7 +41,7 @@ def count_units(texts: DataFrame, units: Units) -> DataFrame:
         for batch in text_slices(batches, _TEXT_BYTES_AT_ONCE):
             yield pa.record_batch(units.split(batch["text"])[0].value_counts().flatten(), ["unit", "count"])
 
-    partial = on_all_cores(texts.select("text")).mapInArrow(count_batches, f"unit {units.kind}, count long")
+    partial = for_python(texts.select("text")).mapInArrow(count_batches, f"unit {units.kind}, count long")
     return partial.groupBy("unit").agg(F.sum("count").alias("count"))
 
 
@@ -80,7 +80,7 @@ def sum_scores(texts: DataFrame, units: Units, frequent: DataFrame, price: Calla
             )
 
     schema = f"id_hash long, text_hash long, n_units long, score double, rare array<{units.kind}>"
-    begun = on_all_cores(texts.select(*ROW_KEY, "text")).mapInArrow(score_frequent, schema)
+    begun = for_python(texts.select(*ROW_KEY, "text")).mapInArrow(score_frequent, schema)
     # The numbers are stored with their rows, so they stay the same however often a later task is repeated.
     begun = stored(begun.withColumn("number", F.monotonically_increasing_id()), "partial-scores")
     priced = price(begun.select("number", F.explode("rare").alias("unit")))
