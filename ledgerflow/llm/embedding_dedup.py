@@ -141,7 +141,8 @@ def _split(members: DataFrame, level: int, threshold: float, options: CellOption
 
     lot, slices = F.xxhash64("node", F.lit(level)), F.ceil(F.col("rows") / _PLACED_AT_ONCE)
     grouped = members.withColumn("group", F.xxhash64("cell"))
-    sample = grouped.where(F.pmod(lot, "rows") < options.sample_rows).select("group", "rows", lot.alias("lot"), "vector")
+    drawn = F.pmod(lot, "rows") < options.sample_rows
+    sample = grouped.where(drawn).select("group", "rows", lot.alias("lot"), "vector")
     fitted = sample.groupBy("group").applyInArrow(fit, "group long, rows long, centres binary")
     for_each_slice = fitted.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1))).groupBy("group", "slice")
     sliced = grouped.withColumn("slice", F.pmod(lot, slices))

@@ -11,8 +11,8 @@ HOMOGLYPHS = {
     "ΑΒΕΖΗΙΚΜΝΟΡΤΥΧ": "ABEZHIKMNOPTYX",
     "αεικνορτυχ": "aeikvoptux",
 }
-# Digits and signs that stand in for letters. A 1 or | may be an i or an l, so it is kept as 1.
-SUBSTITUTES = {"0": "o", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "!": "i", "$": "s", "@": "a", "|": "1"}
+# Digits and signs, and the letters that they stand in for. A 1 or | may be an i or an l, so it is kept as 1.
+SUBSTITUTES = str.maketrans("0345789!$@|", "oeastbgisa1")
 # The soft hyphen, and zero-width spaces, joiners and direction marks.
 INVISIBLE = "\u00ad\u200b\u200c\u200d\u200e\u200f\u2060\ufeff"
 
@@ -20,7 +20,6 @@ _MAX_AMBIGUOUS_LETTERS = 6
 
 _PLAIN = dict(zip("".join(HOMOGLYPHS), "".join(HOMOGLYPHS.values()), strict=True)) | dict.fromkeys(INVISIBLE, "")
 _DISGUISED = re.compile(f"[{''.join(_PLAIN)}]")
-_UNSUBSTITUTE = str.maketrans(SUBSTITUTES)
 _SIGNS = re.compile("[0-9!$@|]+")
 _WORD = re.compile(r"[^\W_]+")
 
@@ -49,4 +48,4 @@ def _read_signs(found: re.Match) -> str:
         signs = signs.lstrip("!@|").rjust(len(signs))
     if not before_letter:
         signs = signs.rstrip("!@|$" if "$$$" in signs else "!|").ljust(len(signs))
-    return signs.translate(_UNSUBSTITUTE)
+    return signs.translate(SUBSTITUTES)

@@ -120,7 +120,8 @@ class UnigramModel:
             return lookup(rows, self.counts, ["unit"]).withColumns({"score": score, "known": F.isnotnull("count")})
 
         short = self.counts.where(F.octet_length("unit") <= _LONGEST_FREQUENT_WORD)
-        summed = sum_scores(texts, _word_units(), most_frequent(short, frequent_units).withColumn("score", score), price)
+        frequent = most_frequent(short, frequent_units).withColumn("score", score)
+        summed = sum_scores(texts, _word_units(), frequent, price)
         return summed.withColumnsRenamed({"n_units": "n_tokens", "score": "base_score"})
 
 

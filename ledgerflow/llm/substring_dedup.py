@@ -82,7 +82,7 @@ def remove_repeated_passages(
 
 
 def _shared_runs(texts: DataFrame, window: int, crowded_pieces: int) -> DataFrame:
-    """For each document, the ``runs`` of windows whose anchor occurs twice. A crowded anchor's come singly, without it."""
+    """Each document's ``runs`` of windows whose anchor occurs twice. A crowded anchor's come singly, without it."""
     find = partial(_anchored_runs, window=window, crowded_pieces=crowded_pieces)
     runs = stored(for_python(texts).mapInArrow(find, _RUNS), "anchors")
     anchors = runs.groupBy("anchor").agg(F.sum("places").alias("places"), F.bool_or("marks").alias("crowded"))

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrays import as_lists, text_slices
 from ledgerflow.llm.frames import ROW_KEY, for_python, stored
-from ledgerflow.operators.joins import lookup
 
 FREQUENT_UNITS = 1 << 19
 
@@ -56,7 +55,9 @@ def most_frequent(counted: DataFrame, limit: int) -> DataFrame:
     return counted.where(F.col("count") >= F.lit(least))
 
 
-def sum_scores(texts: DataFrame, units: Units, frequent: DataFrame, price: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def sum_scores(
+    texts: DataFrame, units: Units, frequent: DataFrame, price: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """One row per ``ROW_KEY`` of ``texts``: ``n_units``, ``n_known`` and ``score``.
 
     ``frequent`` is a bounded table of known units and their ``score``. ``price`` adds ``score`` and ``known`` to

@@ -88,5 +88,6 @@ def test_unseen_prose_codes_shorter_than_the_same_letters_backwards(frame, model
 def test_models_trained_on_nothing_find_everything_equally_likely(frame):
     empty, documents = frame([], DOCUMENTS), [(1, "a b"), (2, None)]
     blank = UnigramModel.train(empty), PpmModel.train(empty, ORDER)
-    assert_rows(scores_of(score_documents(frame(documents, DOCUMENTS), *blank).collect()), expected_scores([], documents))
+    scored = score_documents(frame(documents, DOCUMENTS), *blank).collect()
+    assert_rows(scores_of(scored), expected_scores([], documents))
     assert_rows(score_documents(empty, *blank), [])

@@ -68,6 +68,7 @@ def test_without_toxic_examples_nothing_is_toxic(frame):
 
 
 def test_held_out_documents_are_told_apart(spark, large_bank):
-    scored = toxicity_scores(spark, large_bank).where("held_out").join(read_table(spark, large_bank, "labels"), "doc_id")
+    labels = read_table(spark, large_bank, "labels")
+    scored = toxicity_scores(spark, large_bank).where("held_out").join(labels, "doc_id")
     flagged = dict(scored.groupBy("toxic").agg(F.avg("predicted")).collect())
     assert flagged[1] > 0.9 and flagged[0] < 0.02
