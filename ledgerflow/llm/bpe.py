@@ -24,7 +24,7 @@ from ledgerflow.functions.columns import column
 from ledgerflow.llm.arrays import PerWorker, as_lists, cuts_by_size, flat, offsets_of, text_slices
 from ledgerflow.llm.expressions import text_or_empty
 from ledgerflow.llm.frames import for_python
-from ledgerflow.llm.vocabulary import WordCache, encodes_word_by_word, load_tokenizer, read_definition
+from ledgerflow.llm.vocabulary import WordCache, encodes_word_by_word, is_plain, load_tokenizer, read_definition
 
 _TEXT_BYTES_AT_ONCE = 3 << 20
 _IDS_AT_ONCE = 1 << 18
@@ -87,6 +87,7 @@ class BpeCodec:
         tokens = {number: token for token, number in (model["vocab"] | self._added).items()}
         self._tokens = pa.array([tokens.get(number) for number in range(max(tokens) + 1)], pa.string())
         self._decodes_to_bytes = config["decoder"] is not None
+        self._word_by_word = word_by_word
         self.encode = WordCache(self._encode) if word_by_word else self._encode
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
@@ -110,6 +111,8 @@ class BpeCodec:
                     # A one-byte piece gives exactly one id, which holds the place of the added token.
                     added[len(pieces)] = self._added[part]
                     pieces.append("!")
+                elif self._word_by_word and is_plain(part):
+                    pieces.append(part)
                 else:
                     pieces += [piece for piece, _ in self._pre_tokenize(self._normalize(part))]
             text_ends.append(len(pieces))
@@ -175,8 +178,8 @@ class Merges:
 
 def byte_alphabet() -> str:
     """The letter for each byte in a byte-level vocabulary: itself if it is visible, else the next from U+0100."""
-    stand_ins = map(chr, range(256, 512))
-    return "".join(letter if letter.isprintable() and letter != " " else next(stand_ins) for letter in map(chr, range(256)))
+    letters, stand_ins = map(chr, range(256)), map(chr, range(256, 512))
+    return "".join(letter if letter.isprintable() and letter != " " else next(stand_ins) for letter in letters)
 
 
 def _code_points(text: str) -> np.ndarray:

@@ -25,7 +25,8 @@ _PRECISION = _WEIGHT_BITS + _FREQUENCY_BITS
 _CONTEXT_BITS = 19
 _CONFIDENCE_BITS = 3
 _MAX_CONFIDENCE = (1 << _CONFIDENCE_BITS) - 1
-_STEPS_PER_REFRESH = 64
+# Frequencies and weights settle soon, so they are brought up to date ever more rarely.
+_REFRESH_AFTER = (2, 8, 32, 96, 224)
 _DIGIT = np.uint64(1 << 32)
 
 
@@ -34,7 +35,7 @@ def encode(ids: np.ndarray, vocabulary: int) -> bytes:
     if not 0 <= ids.min() <= ids.max() < vocabulary <= MAX_VOCABULARY:
         raise ValueError(f"Ids must lie within a vocabulary of at most {MAX_VOCABULARY} tokens")
     lanes, steps = _shape(len(ids))
-    rows = np.resize(ids, (lanes, steps)).T.copy()
+    rows = np.resize(ids, (lanes, steps)).T.astype(np.int32, order="C")
     model = _Mixer(vocabulary, lanes)
     low, width, carry = np.zeros(lanes, np.uint64), ~np.zeros(lanes, np.uint64), np.zeros(lanes, bool)
     written, counts = [], np.zeros(lanes, np.int64)
@@ -48,12 +49,12 @@ def encode(ids: np.ndarray, vocabulary: int) -> bytes:
 
     for row in rows:
         model.predict()
-        start, size = model.observe(row.astype(np.int64))
+        start, size = model.observe(row)
         width >>= _PRECISION
-        skipped = width * start.view(np.uint64)
+        skipped = width * start
         low += skipped
         carry |= low < skipped
-        width *= size.view(np.uint64)
+        width *= size
         shift_out(np.flatnonzero(width < _DIGIT))
     for _ in range(2):
         shift_out(np.arange(lanes))
@@ -79,10 +80,10 @@ def decode(stream: bytes, count: int, vocabulary: int) -> np.ndarray:
     for step in range(steps):
         model.predict()
         width >>= _PRECISION
-        rows[step] = found = model.id_at((code // width).view(np.int64))
+        rows[step] = found = model.id_at((code // width).astype(np.int32))
         start, size = model.observe(found)
-        code -= width * start.view(np.uint64)
-        width *= size.view(np.uint64)
+        code -= width * start
+        width *= size
         hungry = np.flatnonzero(width < _DIGIT)
         code[hungry] = code[hungry] << 32 | digits[cursor[hungry]]
         width[hungry] <<= 32
@@ -95,30 +96,17 @@ def _shape(count: int) -> tuple[int, int]:
     return lanes, -(-count // lanes)
 
 
-class _Successors:
-    """For each context, the id expected to follow it. A hit raises its confidence, a miss lowers it or replaces it."""
-
-    def __init__(self, contexts: int):
-        self._table = np.zeros(contexts, np.int32)
-
-    def predict(self, contexts: np.ndarray) -> None:
-        self._contexts, self._entries = contexts, self._table.take(contexts).astype(np.int64)
-        self.expected, self.confidence = self._entries >> _CONFIDENCE_BITS, self._entries & _MAX_CONFIDENCE
-
-    def learn(self, ids: np.ndarray, hit: np.ndarray) -> None:
-        entries = np.where(self.confidence > 0, self._entries - 1, ids << _CONFIDENCE_BITS)
-        raised = ids << _CONFIDENCE_BITS | np.minimum(self.confidence + 4, _MAX_CONFIDENCE)
-        # Lanes may share a context. Taking the greatest entry makes the outcome independent of their order.
-        self._table[self._contexts] = 0
-        np.maximum.at(self._table, self._contexts, np.where(hit, raised, entries).astype(np.int32))
-
-
 class _Mixer:
-    """The model. Each step calls ``predict``, perhaps ``id_at``, and then ``observe``, for all lanes at once."""
+    """The model. Each step calls ``predict``, perhaps ``id_at``, and then ``observe``, for all lanes at once.
+
+    For each context, a table holds the id expected to follow and a confidence. A hit raises the confidence, and a
+    miss lowers it or, when none is left, replaces the id. Arrays of two rows are for order 1 and order 2.
+    """
 
     def __init__(self, vocabulary: int, lanes: int):
-        self._orders = _Successors(vocabulary), _Successors(1 << _CONTEXT_BITS)
-        self._last, self._before_last = np.zeros((2, lanes), np.int64)
+        self._table = np.zeros((1 << _CONTEXT_BITS) + vocabulary, np.int32)
+        self._contexts = np.zeros((2, lanes), np.intp)
+        self._last, self._before_last = np.zeros((2, lanes), np.int32)
         self._counts = np.zeros(vocabulary, np.int64)
         # For each state of confidence, how often neither order, order 1, order 2 and both were right.
         self._outcomes = np.zeros((2 << 2 * _CONFIDENCE_BITS, 4), np.int64)
@@ -127,47 +115,50 @@ class _Mixer:
         self._refresh()
 
     def predict(self) -> None:
-        first, second = self._orders
-        first.predict(self._last)
-        second.predict((self._before_last * 0x9E3779B1 >> 8 ^ self._last) & (1 << _CONTEXT_BITS) - 1)
-        confidence = first.confidence << _CONFIDENCE_BITS | second.confidence
-        self._state = confidence << 1 | (first.expected == second.expected)
-        self._scale, *self._masses = (shares.take(self._state) for shares in self._shares)
+        self._contexts[0] = self._last + (1 << _CONTEXT_BITS)
+        self._contexts[1] = (self._before_last * 0x61C88647 >> 8 ^ self._last) & (1 << _CONTEXT_BITS) - 1
+        entries = self._table.take(self._contexts)
+        self._expected, self._confidence = entries >> _CONFIDENCE_BITS, entries & _MAX_CONFIDENCE
+        agree = self._expected[0] == self._expected[1]
+        self._state = (self._confidence[0] << _CONFIDENCE_BITS | self._confidence[1]) << 1 | agree
+        self._masses = self._masses_by_state.take(self._state, axis=1)
+        self._scale = (1 << _PRECISION) - self._masses[0] - self._masses[1] >> _FREQUENCY_BITS
 
     def id_at(self, points: np.ndarray) -> np.ndarray:
         """The id whose share of the probability holds each point."""
-        rest = points
-        for order, mass in zip(self._orders, self._masses, strict=True):
-            start = self._start(order.expected)
-            if order is self._orders[1]:
-                start += self._masses[0] * (self._state & 1)
-            # Without the mass that the orders put before their ids, what remains is a point of order 0.
-            rest = rest - np.minimum(np.maximum(points - start, 0), mass)
+        starts = self._scale * self._cumulative.take(self._expected)
+        first_leads = self._expected[0] <= self._expected[1]
+        starts[0] += self._masses[1] * ~first_leads
+        starts[1] += self._masses[0] * first_leads
+        # Without the mass that the two orders put before their ids, what remains is a point of order 0.
+        passed = np.minimum(np.maximum(points, starts) - starts, self._masses)
         if self._id_of_slot is None:
-            self._id_of_slot = np.repeat(np.arange(len(self._counts), dtype=np.int32), self._frequencies)
-        return self._id_of_slot.take(rest // self._scale).astype(np.int64)
+            every_id = np.arange(len(self._counts), dtype=np.min_scalar_type(len(self._counts)))
+            self._id_of_slot = np.repeat(every_id, self._frequencies)
+        slots = (points - passed[0] - passed[1]).view(np.uint32) // self._scale.view(np.uint32)
+        return self._id_of_slot.take(slots).astype(np.int32)
 
     def observe(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each id's share of the probability starts, and its size. The model then learns from the ids."""
-        start, size = self._start(ids), self._scale * self._frequencies.take(ids)
-        outcome = self._state << 2
-        for bit, (order, mass) in enumerate(zip(self._orders, self._masses, strict=True), 1):
-            hit = order.expected == ids
-            size += mass * hit
-            outcome += bit * hit
-            order.learn(ids, hit)
-        self._pending.append((ids, outcome))
+        hits, places = (self._expected == ids).astype(np.int32), ids.astype(np.intp)
+        before, own = self._masses * (self._expected < ids), self._masses * hits
+        start = self._scale * self._cumulative.take(places) + before[0] + before[1]
+        size = self._scale * self._frequencies.take(places) + own[0] + own[1]
+        self._learn(ids, hits)
+        return start.astype(np.uint64), size.astype(np.uint64)
+
+    def _learn(self, ids: np.ndarray, hits: np.ndarray) -> None:
+        confidence = self._confidence + 5 * hits - 1
+        # The sign of the confidence, spread over all bits, selects the new id without a branch.
+        expected = self._expected ^ (self._expected ^ ids) & confidence >> 31
+        # Where lanes share a context, the last of them has its way.
+        self._table.put(self._contexts, expected << _CONFIDENCE_BITS | confidence.clip(0, _MAX_CONFIDENCE))
         self._before_last, self._last = self._last, ids
         self._steps += 1
-        if self._steps % _STEPS_PER_REFRESH == 0 or self._steps.bit_count() == 1:
+        if self._steps <= _REFRESH_AFTER[-1]:
+            self._pending.append((ids, 4 * self._state + hits[0] + 2 * hits[1]))
+        if self._steps in _REFRESH_AFTER:
             self._refresh()
-        return start, size
-
-    def _start(self, ids: np.ndarray) -> np.ndarray:
-        start = self._scale * self._cumulative.take(ids)
-        for order, mass in zip(self._orders, self._masses, strict=True):
-            start += mass * (order.expected < ids)
-        return start
 
     def _refresh(self) -> None:
         """Bring the frequencies of order 0 and the weights of the orders up to date."""
@@ -177,10 +168,10 @@ class _Mixer:
             self._outcomes += np.bincount(outcomes, minlength=self._outcomes.size).reshape(-1, 4)
             self._pending = []
         smoothed = 16 * self._counts + 1
-        self._frequencies = 1 + smoothed * ((1 << _FREQUENCY_BITS) - len(smoothed)) // smoothed.sum()
-        self._cumulative, self._id_of_slot = offsets_of(self._frequencies), None
+        self._frequencies = (1 + smoothed * ((1 << _FREQUENCY_BITS) - len(smoothed)) // smoothed.sum()).astype(np.int32)
+        self._cumulative, self._id_of_slot = offsets_of(self._frequencies).astype(np.int32), None
 
         neither, first, second, both = self._outcomes.T
         credits = np.stack([2 * neither + 4, 2 * first + both + 1, 2 * second + both + 1])
         weights = credits[1:] * ((1 << _WEIGHT_BITS) - 1) // credits.sum(axis=0)
-        self._shares = (1 << _WEIGHT_BITS) - weights.sum(axis=0), *(weights << _FREQUENCY_BITS)
+        self._masses_by_state = (weights << _FREQUENCY_BITS).astype(np.int32)

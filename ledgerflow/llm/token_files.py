@@ -31,7 +31,6 @@ from ledgerflow.operators.skew import input_bytes
 from ledgerflow.session import MAX_PARTITIONS, SHUFFLE_PARTITIONS
 
 BLOCK_IDS = 1 << 21
-SHARD_BYTES = 32 << 20
 
 _MAGIC = b"TOK1"
 _SEAL, _HEADER = "<4sI", "<IIII"
@@ -68,9 +67,9 @@ def write_token_files(
         encoded = (_encoded(batch, encoder.get(), end_id) for batch in text_slices(batches, _TEXT_BYTES_AT_ONCE))
         first_id = 0
         for rows in _in_blocks(encoded, block_ids):
-            count = len(rows["ids"].flatten())
+            count, block = len(rows["ids"].flatten()), pack_block(rows["key"], rows["ids"])
             sizes = {"first_id": [first_id], "n_ids": [count], "n_documents": pa.array([len(rows)], pa.int32())}
-            yield pa.record_batch({"shard": rows["shard"][:1], **sizes, "block": [pack_block(rows["key"], rows["ids"])]})
+            yield pa.record_batch({"shard": rows["shard"][:1], **sizes, "block": [block]})
             first_id += count
 
     texts = documents.select(column(key).cast("long").alias("key"), text_or_empty(text).alias("text"))
@@ -129,7 +128,8 @@ def unpack_block(block: bytes) -> tuple[pa.Array, pa.ListArray]:
         raise CorruptBlock("The bytes of a block do not match its checksum")
     checksum, vocabulary, documents, index_bytes = struct.unpack_from(_HEADER, body)
     index = zlib.decompress(body[_HEADER_BYTES : _HEADER_BYTES + index_bytes])
-    keys, missing = np.frombuffer(index, "<i8", documents).cumsum(), np.frombuffer(index, bool, documents, 8 * documents)
+    keys = np.frombuffer(index, "<i8", documents).cumsum()
+    missing = np.frombuffer(index, bool, documents, 8 * documents)
     offsets = offsets_of(np.frombuffer(index, "<u4", documents, 9 * documents))
     ids = range_coder.decode(body[_HEADER_BYTES + index_bytes :], int(offsets[-1]), vocabulary)
     if zlib.crc32(_as_bytes(ids)) != checksum:
@@ -146,8 +146,9 @@ def _read_blocks(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _shard_count(texts: DataFrame) -> int:
-    """Enough shards for the size of the input. Where that is unknown or vast, the session's partitions decide."""
-    spark, needed = texts.sparkSession, math.ceil(input_bytes(texts) / SHARD_BYTES)
+    """One shard for each split of the input. Where its size is unknown or vast, the session's partitions decide."""
+    spark = texts.sparkSession
+    needed = math.ceil(input_bytes(texts) / spark._jconf.filesMaxPartitionBytes())
     if needed > 32 * MAX_PARTITIONS:
         return int(spark.conf.get(SHUFFLE_PARTITIONS))
     cores = spark.sparkContext.defaultParallelism

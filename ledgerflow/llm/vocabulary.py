@@ -1,8 +1,8 @@
 """Reading tokenizer files, and encoding each distinct word only once."""
 
 import os
+import string
 from collections.abc import Callable
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -16,10 +16,10 @@ from ledgerflow.llm.arrays import as_lists, flat, split_words
 Encoder = Callable[[pa.Array], pa.ListArray]
 
 IDS = pa.list_(pa.int32())
-CACHE_BYTES = 24 << 20
+CACHE_BYTES = 36 << 20
 
-_TEXTS_PER_CALL = 2048
-_SPACED_PROBE = " It's  a\tprobe,\n\n42 é\r\x0b\x0c! "
+_CLOSING_MARKS = ".,"
+_PROBE = f" It's  A\tprobe,\n\n42 é\r\x0b\x0c! camelCase... {string.ascii_letters}. "
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -41,31 +41,38 @@ def load_tokenizer(definition: str) -> Tokenizer:
 
 
 def encodes_word_by_word(definition: str) -> bool:
-    """Whether the tokenizer drops white space, so that the ids of a text are those of its words, one after another."""
-    tokenizer = load_tokenizer(definition)
-    texts = [_SPACED_PROBE, *_SPACED_PROBE.split()]
-    whole, *parts = (tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
-    return whole == list(chain(*parts))
+    """Whether a ``WordCache`` suits the tokenizer: it drops white space, ignores case and parts letters from marks."""
+    tokenizer, probe = load_tokenizer(definition), pa.array([_PROBE])
+    return WordCache(_encoder(tokenizer, is_plain))(probe) == _encoder(tokenizer)(probe)
+
+
+def is_plain(word: str) -> bool:
+    """Whether a word is just letters from a to z, which a tokenizer that suits a ``WordCache`` takes as they are."""
+    return word.isascii() and word.isalpha() and word.islower()
 
 
 def library_encoder(definition: str, word_by_word: bool) -> Encoder:
     """Encoding by the tokenizers library, without special tokens."""
-    # Spark already runs one task on every core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = load_tokenizer(definition)
+    return WordCache(_encoder(tokenizer, is_plain)) if word_by_word else _encoder(tokenizer)
 
-    def encode(texts: pa.Array) -> pa.ListArray:
-        parts = (texts.slice(start, _TEXTS_PER_CALL).to_pylist() for start in range(0, len(texts), _TEXTS_PER_CALL))
-        encoded = chain.from_iterable(tokenizer.encode_batch_fast(part, add_special_tokens=False) for part in parts)
-        return pa.array([encoding.ids for encoding in encoded], IDS)
 
-    return WordCache(encode) if word_by_word else encode
+def _encoder(tokenizer: Tokenizer, is_prepared: Callable[[str], bool] = lambda text: False) -> Encoder:
+    split_prepared = tokenizer.model.tokenize
+
+    def ids_of(text: str) -> list[int]:
+        if is_prepared(text):
+            return [token.id for token in split_prepared(text)]
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    return lambda texts: pa.array(map(ids_of, texts.to_pylist()), IDS, size=len(texts))
 
 
 class WordCache:
     """An ``Encoder`` that asks another only about words that it does not remember.
 
-    When the cache outgrows ``max_bytes``, the half of its words that recurred least is forgotten.
+    A word of letters is remembered in lower case, apart from a full stop or comma after it. When the cache
+    outgrows ``max_bytes``, the half of its words that recurred least is forgotten.
     """
 
     def __init__(self, encode_words: Encoder, max_bytes: int = CACHE_BYTES):
@@ -75,9 +82,18 @@ class WordCache:
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         all_words, offsets = split_words(texts)
         coded = all_words.dictionary_encode()
-        ids, id_offsets = flat(self._ids_of(coded.dictionary).take(coded.indices))
+        ids, id_offsets = flat(self._ids_by_parts(coded.dictionary).take(coded.indices))
         return as_lists(ids, id_offsets[offsets])
 
+    def _ids_by_parts(self, distinct: pa.Array) -> pa.ListArray:
+        stems = pc.ascii_rtrim(distinct, _CLOSING_MARKS)
+        of_letters = pc.ascii_is_alpha(stems)
+        heads = pc.if_else(of_letters, pc.ascii_lower(stems), distinct)
+        tails = pc.if_else(of_letters, pc.ascii_ltrim(distinct, string.ascii_letters), "")
+        parts = pa.concat_arrays([heads, tails]).dictionary_encode()
+        ids, offsets = flat(self._ids_of(parts.dictionary).take(parts.indices.to_numpy().reshape(2, -1).T.ravel()))
+        return as_lists(ids, offsets[::2])
+
     def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
         wanted_as = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
         remembered = np.flatnonzero(wanted_as >= 0)

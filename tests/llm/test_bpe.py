@@ -18,7 +18,8 @@ from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, odd_documents, prose, with_c
 from tests.support import assert_rows
 
 VOCABULARIES = [TOKENIZER, "byte_bpe_50k.json"]
-PARTS = st.one_of(st.text(max_size=12), st.sampled_from([" ", "\n", "'s", "aaaa", "!!!", "<|endoftext|>", "\u0301"]))
+TRICKY = [" ", "\n", "'s", "aaaa", "Word", ".", ",", "!!!", "<|endoftext|>", "\u0301", "J\u030c"]
+PARTS = st.one_of(st.text(max_size=12), st.sampled_from(TRICKY))
 
 
 @cache
@@ -55,6 +56,10 @@ def test_a_word_is_cut_only_where_no_token_holds_the_pair():
     assert np.flatnonzero(starts).tolist() == [0, 3, 4]
 
 
+def test_only_a_tokenizer_that_drops_white_space_goes_word_by_word():
+    assert [encodes_word_by_word(read_definition(tokenizer_path(name))) for name in VOCABULARIES] == [True, False]
+
+
 def test_a_full_cache_forgets_words_and_stays_right():
     whole = library_encoder(read_definition(tokenizer_path(TOKENIZER)), word_by_word=False)
     cached = WordCache(whole, max_bytes=2000)
