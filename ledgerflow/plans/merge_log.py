@@ -40,32 +40,36 @@ def merge_in_order(
     the log (``<target>_merge_log``) and the target are each written once per staging table, so a stopped run can
     simply be repeated.
     """
-    schema = tables.table(target_name).read().schema
+    target, merge_log = tables.table(target_name), tables.journal(f"{target_name}_merge_log", MERGE_LOG_SCHEMA)
+    schema = target.read().schema
     batches = {name: tables.table(name).read() for name in staging_names}
     for name, rows in batches.items():
         if difference := compare_schemas(rows.schema, schema):
             raise SchemaMismatch(difference, name)
-    for name, rows in batches.items():
-        _merge_once(tables, target_name, name, conform(rows, schema), keys)
-    if not batches:
-        return empty_rows(tables.spark, MERGE_LOG_SCHEMA)
-    return tables.journal(f"{target_name}_merge_log", MERGE_LOG_SCHEMA).read().where(F.col(BATCH).isin(list(batches)))
 
+    def judge(name: str) -> tuple[DataFrame, DataFrame]:
+        backlog = Backlog(conform(batches[name], schema), keys, batch=[])
+        rejects = backlog.set_aside().withColumn(BATCH, F.lit(name))
+        return backlog.winners(), tables.quarantine(target_name).append(rejects, _label(name))
 
-def _merge_once(tables: Catalog | Namespace, target_name: str, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
-    target, label = tables.table(target_name), hashlib.sha256(name.encode()).hexdigest()[:24]
-    if target.has(label):
-        return
-    before, backlog = target.read(), Backlog(rows, keys, batch=[])
-    accepted = backlog.winners()
+    def record(name: str, accepted: DataFrame, set_aside: DataFrame) -> None:
+        effects = _effects(target.read(), accepted, set_aside, keys)
+        merge_log.append(effects.select(F.lit(name).alias(BATCH), "*"), _label(name))
+
+    # Batches are judged without the target, and so all at once. Only the merges must wait for each other.
+    pending = [name for name in batches if not target.has(_label(name))]
+    judged = run_together(tables.spark, [partial(judge, name) for name in pending])
+    for name, (accepted, set_aside) in zip(pending, judged, strict=True):
+        steps = [partial(upsert, target.read(), accepted, keys), partial(record, name, accepted, set_aside)]
+        merged, _ = run_together(tables.spark, steps)
+        target.replace(merged, _label(name), check=partial(validate_merge, accepted, keys=keys))
+    if not batches:
+        return empty_rows(tables.spark, MERGE_LOG_SCHEMA)
+    return merge_log.read().where(F.col(BATCH).isin(list(batches)))
 
-    def record() -> None:
-        set_aside = tables.quarantine(target_name).append(backlog.set_aside().withColumn(BATCH, F.lit(name)), label)
-        effects = _effects(before, accepted, set_aside, keys).select(F.lit(name).alias(BATCH), "*")
-        tables.journal(f"{target_name}_merge_log").append(effects, label)
 
-    merged, _ = run_together(tables.spark, [partial(upsert, before, accepted, keys), record])
-    target.replace(merged, label, check=partial(validate_merge, accepted, keys=keys))
+def _label(staging_name: str) -> str:
+    return hashlib.sha256(staging_name.encode()).hexdigest()[:24]
 
 
 def _effects(target: DataFrame, accepted: DataFrame, set_aside: DataFrame, keys: Sequence[str]) -> DataFrame:
