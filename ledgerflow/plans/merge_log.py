@@ -47,20 +47,18 @@ def merge_in_order(
         if difference := compare_schemas(rows.schema, schema):
             raise SchemaMismatch(difference, name)
 
-    def judge(name: str) -> tuple[DataFrame, DataFrame]:
-        backlog = Backlog(conform(batches[name], schema), keys, batch=[])
+    def record(name: str, backlog: Backlog) -> None:
         rejects = backlog.set_aside().withColumn(BATCH, F.lit(name))
-        return backlog.winners(), tables.quarantine(target_name).append(rejects, _label(name))
-
-    def record(name: str, accepted: DataFrame, set_aside: DataFrame) -> None:
-        effects = _effects(target.read(), accepted, set_aside, keys)
+        set_aside = tables.quarantine(target_name).append(rejects, _label(name))
+        effects = _effects(target.read(), backlog.winners(), set_aside, keys)
         merge_log.append(effects.select(F.lit(name).alias(BATCH), "*"), _label(name))
 
-    # Batches are judged without the target, and so all at once. Only the merges must wait for each other.
-    pending = [name for name in batches if not target.has(_label(name))]
-    judged = run_together(tables.spark, [partial(judge, name) for name in pending])
-    for name, (accepted, set_aside) in zip(pending, judged, strict=True):
-        steps = [partial(upsert, target.read(), accepted, keys), partial(record, name, accepted, set_aside)]
+    # Batches are judged without the target, and so all at once. Their writes must wait for each other.
+    pending = {name: conform(rows, schema) for name, rows in batches.items() if not target.has(_label(name))}
+    backlogs = run_together(tables.spark, [partial(Backlog, rows, keys, batch=[]) for rows in pending.values()])
+    for name, backlog in zip(pending, backlogs, strict=True):
+        accepted = backlog.winners()
+        steps = [partial(upsert, target.read(), accepted, keys), partial(record, name, backlog)]
         merged, _ = run_together(tables.spark, steps)
         target.replace(merged, _label(name), check=partial(validate_merge, accepted, keys=keys))
     if not batches:
