@@ -1,5 +1,6 @@
 """Tables that are added to, all or nothing, without rewriting what they hold. Appending a label again does nothing."""
 
+import math
 import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -89,10 +90,11 @@ class Journal:
 
     def _current(self) -> list[re.Match]:
         """The complete writes that no later one stands for, newest first. The others cost no call to storage."""
-        current: list[re.Match] = []
+        current, joined_from = [], math.inf
         for write in begun(self.location, "a"):
-            if not current or int(write["number"]) < _first_number(current[-1]):
-                current += completed(self.location, [write])
+            if int(write["number"]) < joined_from and any(completed(self.location, [write])):
+                current.append(write)
+                joined_from = int(write["since"]) if write["since"] else joined_from
         return current
 
     def _current_paths(self) -> list[str]:
