@@ -4,13 +4,15 @@ A fingerprint is cut into segments, and the number of set bits in each is one co
 bit moves the point by one step, so the Manhattan distance of two points never exceeds the Hamming distance of
 their fingerprints. A range join on a grid finds the points that are near, and their bits are then compared.
 
-One grid over all axes would give every cell thousands of neighbours. The axes are therefore shared among so
-many grids that any two points in range are at most one step apart in one of them. There they are in the same
-cell or in adjacent ones, so a point need only visit the next lower cell along each axis.
+One grid over all axes would give every cell thousands of neighbours. There are therefore several grids, each
+over some of the axes, such that any two points in range are at most one step apart in one of them. There they are
+in the same cell or in adjacent ones, so a point need only visit the next lower cell along each axis.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +30,15 @@ from ledgerflow.operators.joins import lookup
 
 BITS = 64
 SEED = 42
-# Narrow segments lose the least: two unrelated fingerprints meet in a cell about once in 150,000 times.
+# Narrow segments lose the least of a fingerprint.
 SEGMENT_BITS = 2
 BLOCK_ROWS = 512
+# The grids are made so fine that a cell is home to at most about this many unrelated fingerprints.
+STRANGERS_PER_CELL = 16
 
 _SEGMENT_MASK = (1 << SEGMENT_BITS) - 1
+_AXES = range(BITS // SEGMENT_BITS)
+_CHANCE_OF_EQUAL_COUNTS = math.comb(2 * SEGMENT_BITS, SEGMENT_BITS) / 4**SEGMENT_BITS
 _ROWS_AT_ONCE, _PAIRS_AT_ONCE = 100_000, 250_000
 
 
@@ -86,11 +92,29 @@ def linked_fingerprints(fingerprints: DataFrame, max_distance: int = 3, block_ro
     """From distinct values of ``fingerprint`` to pairs that connect exactly what all pairs in range would connect."""
     if not 0 <= max_distance < BITS:
         raise ValueError(f"The distance must be from 0 to {BITS - 1} bits, not {max_distance}")
-    members = fingerprints.select("fingerprint", F.inline(_grid_cells(F.col("fingerprint"), max_distance // 2 + 1)))
+    cells = _grid_cells(F.col("fingerprint"), grid_axes(max_distance, fingerprints.count()))
+    members = fingerprints.select("fingerprint", F.inline(cells))
     tiles = tiled(members.where(F.col("cell").isNotNull()), "fingerprint", block_rows).drop("cell")
     return tiles.mapInArrow(partial(_link_within_tiles, max_distance=max_distance), "one long, other long")
 
 
+def grid_axes(max_distance: int, fingerprints: int) -> list[Sequence[int]]:
+    """The axes of each grid. However ``max_distance`` steps fall on the axes, some grid has at most one of them.
+
+    Dealing the axes out among enough grids always achieves that. For up to three steps there are finer ways: two
+    of three fall in the same half of the axes, so it is enough to leave out two parts of a half in every manner.
+    Smaller parts take more grids, but keep the cells of a larger corpus just as empty. All ways find the same links.
+    """
+    if max_distance not in (2, 3):
+        return [_AXES[grid :: max_distance // 2 + 1] for grid in range(max_distance // 2 + 1)]
+    for parts in range(2, len(_AXES) // 2 + 1):
+        left_out = [pair for half in (0, 1) for pair in combinations(range(half, 2 * parts, 2), 2)]
+        grids = [[axis for axis in _AXES if axis % (2 * parts) not in pair] for pair in left_out]
+        if fingerprints * _CHANCE_OF_EQUAL_COUNTS ** min(map(len, grids)) <= STRANGERS_PER_CELL:
+            break
+    return grids
+
+
 def _grouped(documents: DataFrame, shingle_words: int, max_distance: int, key: str, text: str) -> DataFrame:
     """Each document's row key, id and fingerprint, with the id and row key of the ``first`` of its group."""
     texts = for_python(keyed(documents, key, text).drop(ROW))
@@ -105,13 +129,13 @@ def _grouped(documents: DataFrame, shingle_words: int, max_distance: int, key: s
     return lookup(prints, groups, ["fingerprint"], "inner")
 
 
-def _grid_cells(bits: Column, grids: int) -> Column:
+def _grid_cells(bits: Column, grids: list[Sequence[int]]) -> Column:
     """The cells where a fingerprint is ``at_home``, one per grid, and those that it visits; null beyond the edge."""
     cells = []
-    for grid in range(grids):
-        shifts = range(grid * SEGMENT_BITS, BITS, grids * SEGMENT_BITS)
-        counts = [F.bit_count(F.shiftrightunsigned(bits, shift).bitwiseAND(_SEGMENT_MASK)) for shift in shifts]
-        strides = [grids * (SEGMENT_BITS + 1) ** axis for axis in range(len(counts))]
+    for grid, axes in enumerate(grids):
+        segments = (F.shiftrightunsigned(bits, axis * SEGMENT_BITS).bitwiseAND(_SEGMENT_MASK) for axis in axes)
+        counts = map(F.bit_count, segments)
+        strides = [len(grids) * (SEGMENT_BITS + 1) ** place for place in range(len(axes))]
         cells.append(_cell_and_lower_neighbours(F.array(*counts), F.lit(strides).cast("array<long>"), grid))
     return F.concat(*cells)
 

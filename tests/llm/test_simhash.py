@@ -1,11 +1,13 @@
 """SimHash groups against a comparison of all pairs."""
 
 import random
+from itertools import combinations_with_replacement
 
 import pytest
 import xxhash
 
-from ledgerflow.llm.simhash import drop_near_duplicates, linked_fingerprints, simhash_groups
+from ledgerflow.llm import simhash
+from ledgerflow.llm.simhash import drop_near_duplicates, grid_axes, linked_fingerprints, simhash_groups
 from tests.llm.corpora import (
     DOCUMENTS,
     has_clashing_columns_intact,
@@ -71,8 +73,19 @@ def test_exactly_one_row_of_each_group_stays(frame, documents, expected):
     assert has_clashing_columns_intact(kept)
 
 
-@pytest.mark.parametrize(("distance", "block_rows"), [(1, 512), (3, 8), (6, 512)])
-def test_the_grid_loses_no_link_wherever_the_bits_differ(frame, distance, block_rows):
+@pytest.mark.parametrize(("fingerprints", "count"), [(10**8, 2), (10**9, 6), (10**11, 12)])
+def test_some_grid_has_at_most_one_of_any_three_steps(fingerprints, count):
+    grids = grid_axes(3, fingerprints)
+    assert len(grids) == count
+    for steps in combinations_with_replacement(range(32), 3):
+        assert any(sum(axis in axes for axis in steps) <= 1 for axes in grids)
+
+
+@pytest.mark.parametrize(
+    ("distance", "block_rows", "strangers"), [(1, 512, 16), (3, 8, 16), (3, 512, 1e-7), (6, 512, 16)]
+)
+def test_the_grid_loses_no_link_wherever_the_bits_differ(frame, monkeypatch, distance, block_rows, strangers):
+    monkeypatch.setattr(simhash, "STRANGERS_PER_CELL", strangers)
     chance, prints = random.Random(distance), set()
     for centre, copies in [(0, 30), (2**64 - 1, 30), (12345, 200), *((chance.getrandbits(64), 1) for _ in range(300))]:
         prints.add(signed(centre))
