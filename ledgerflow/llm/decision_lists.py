@@ -47,31 +47,34 @@ class DecisionList:
 
 
 def learn_decision_list(
-    features: Examples, positive: np.ndarray, min_precision: float = 0.8, min_support: int = 3
+    features: Examples, positive: np.ndarray, margin: float = 0.0, min_precision: float = 0.8, min_support: int = 3
 ) -> DecisionList:
-    """Add rules while the next one is precise enough, also on the examples that it was not grown on."""
+    """Add rules while the next one is precise enough, also on the examples that it was not grown on.
+
+    While a rule grows, negatives within ``margin`` of their standard deviations from a threshold count as covered.
+    That favours thresholds in wide gaps, which spare the negatives that a small sample does not show.
+    """
     rules, remaining = [], np.arange(len(positive))
     while positive[remaining].sum() >= min_support:
         by_class = remaining[np.argsort(positive[remaining], kind="stable")]
         pruning, growing = by_class[::3], np.delete(by_class, np.s_[::3])
-        grown = _grow(features, positive, growing)
+        grown = _grow(features, positive, growing, margin)
         if not grown:
             break
         rule = _prune(grown, features, positive, pruning)
         unseen, covered = _covered(rule, features, pruning), _covered(rule, features, remaining)
-        if positive[covered].sum() < min_support or not len(unseen):
-            break
-        if min(positive[unseen].mean(), positive[covered].mean()) < min_precision:
+        precise = all(positive[rows].sum() >= min_precision * len(rows) for rows in (unseen, covered))
+        if not precise or positive[covered].sum() < min_support:
             break
         rules.append(tuple(rule))
         remaining = np.setdiff1d(remaining, covered)
     return DecisionList(tuple(rules))
 
 
-def _grow(features: Examples, positive: np.ndarray, rows: np.ndarray) -> list[Threshold]:
+def _grow(features: Examples, positive: np.ndarray, rows: np.ndarray, margin: float) -> list[Threshold]:
     rule = []
     while positive[rows].any() and not positive[rows].all():
-        offers = [_best_threshold(name, values[rows], positive[rows]) for name, values in features.items()]
+        offers = [_best_cut(name, values[rows], positive[rows], margin) for name, values in features.items()]
         gain, test = max(offers, key=lambda offer: offer[0])
         if gain <= 0:
             break
@@ -80,16 +83,20 @@ def _grow(features: Examples, positive: np.ndarray, rows: np.ndarray) -> list[Th
     return rule
 
 
-def _best_threshold(feature: str, values: np.ndarray, positive: np.ndarray) -> tuple[float, Threshold | None]:
+def _best_cut(name: str, values: np.ndarray, positive: np.ndarray, margin: float) -> tuple[float, Threshold | None]:
     """The cut, midway between two values, whose positives gain the most bits of certainty."""
-    levels, level_of = np.unique(values, return_inverse=True)
+    levels = np.unique(values)
     if len(levels) < 2:
         return 0.0, None
-    rows_below, hits_below = (np.bincount(level_of, weights).cumsum()[:-1] for weights in (None, positive))
-    rows, hits = np.stack([rows_below, len(values) - rows_below]), np.stack([hits_below, positive.sum() - hits_below])
-    gains = hits * np.log2(np.maximum(hits, 1) / rows / positive.mean())
+    cuts, wanted, unwanted = (levels[:-1] + levels[1:]) / 2, np.sort(values[positive]), np.sort(values[~positive])
+
+    def below_and_above(ordered: np.ndarray, reach: float) -> np.ndarray:
+        return np.stack([ordered.searchsorted(cuts + reach), len(ordered) - ordered.searchsorted(cuts - reach)])
+
+    hits, misses = below_and_above(wanted, 0), below_and_above(unwanted, margin * unwanted.std())
+    gains = hits * np.log2(np.maximum(hits, 1) / (hits + misses) / positive.mean())
     above, cut = np.unravel_index(gains.argmax(), gains.shape)
-    return gains[above, cut], Threshold(feature, bool(above), float(levels[cut] + levels[cut + 1]) / 2)
+    return gains[above, cut], Threshold(name, bool(above), float(cuts[cut]))
 
 
 def _prune(rule: list[Threshold], features: Examples, positive: np.ndarray, rows: np.ndarray) -> list[Threshold]:

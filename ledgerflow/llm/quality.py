@@ -16,6 +16,8 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
 SAMPLE_ROWS = 20_000
+# Losing good documents is the worse mistake, so thresholds keep this many standard deviations clear of them.
+MARGIN = 3.0
 
 REPORTED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -80,7 +82,7 @@ def learn_quality_rules(
     measured = sample.select("id", "label", once(text_statistics("text")).alias("statistics"))
     examples = sorted(measured.select(F.xxhash64("id"), ~F.col("label"), *features.values()).collect())
     _, junk, *values = np.array(examples, float).reshape(-1, len(features) + 2).T
-    return learn_decision_list(dict(zip(features, values, strict=True)), junk.astype(bool))
+    return learn_decision_list(dict(zip(features, values, strict=True)), junk.astype(bool), MARGIN)
 
 
 def judge_quality(documents: DataFrame, rules: DecisionList, text: str = "text") -> DataFrame:

@@ -49,6 +49,14 @@ def test_covering_finds_a_conjunction_and_a_second_rule_despite_noise():
     assert (predicted == truth(unseen)).mean() > 0.99 and len(learned.rules) <= 5
 
 
+def test_a_margin_prefers_wide_gaps_to_one_rule_that_grazes_the_negatives():
+    kind, noise = np.repeat([0, 1, 2], [200, 30, 30]), np.random.default_rng(2).random((3, 260))
+    features = {"narrow": noise[0] + (kind > 0), "one": noise[1] + 9 * (kind == 1), "two": noise[2] + 9 * (kind == 2)}
+    for margin, tested in ((0, {"narrow"}), (3, {"one", "two"})):
+        learned = learn_decision_list(features, kind > 0, margin)
+        assert {test.feature for rule in learned.rules for test in rule} == tested
+
+
 def test_the_first_rule_that_holds_is_named(frame):
     rules = DecisionList([[Threshold("a", True, 1), Threshold("b", False, 5)], [Threshold("a", True, 0)]])
     verdict = rules.first_match({name: F.col(name) for name in "ab"})
