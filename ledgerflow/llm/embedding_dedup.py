@@ -112,9 +112,9 @@ def _compare_in_cells(distinct: DataFrame, threshold: float, options: CellOption
     )
     for level in count():
         sizes = members.groupBy("cell", "parent_rows").agg(F.count("*").alias("rows"))
-        # A part that kept most of its parent's vectors is a crowd, and would not shrink next time either.
-        splittable = (F.col("rows") > options.block_rows) & (2 * F.col("rows") < F.col("parent_rows"))
-        large = stored(sizes.where(splittable).drop("parent_rows"), "large-cells")
+        # A part that shrank too little to pay for the copies is a crowd, and would not shrink next time either.
+        shrank = (options.probes + 1) * F.col("rows") < F.col("parent_rows")
+        large = stored(sizes.where(shrank & (F.col("rows") > options.block_rows)).drop("parent_rows"), "large-cells")
         if large.isEmpty():
             break
         parts = _split(lookup(members, large, ["cell"], "inner"), level, threshold, options)
