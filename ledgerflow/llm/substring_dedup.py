@@ -32,7 +32,7 @@ from ledgerflow.operators.joins import lookup
 PIECES_PER_SHARD = 8192
 # One different piece in so many marks its anchor as crowded, and the windows of a crowded anchor choose their
 # shards one by one. An anchor with thirty times as many escapes that less than once in 10^13 times.
-CROWDED_PIECES = 1024
+CROWDED_PIECES = 256
 
 _WINDOWS_PER_PIECE = 64
 _BASE = 0x9E3779B97F4A7C15
