@@ -22,8 +22,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from ledgerflow.functions.columns import column
 from ledgerflow.llm.arrays import as_lists, offsets_of, whole_groups
 from ledgerflow.llm.frames import stored
-from ledgerflow.llm.tiles import BOTH_SIDES, Forest, tiled
-from ledgerflow.operators.components import connected_components
+from ledgerflow.llm.tiles import BOTH_SIDES, Forest, tiled, with_group_firsts
 from ledgerflow.operators.joins import lookup
 
 _SAMPLED_PER_CELL = 16
@@ -72,14 +71,9 @@ def embedding_groups(
     copies = rows.where(F.isnotnull("node")).groupBy("node", "label", "vector")
     distinct = stored(copies.agg(F.count("*").alias("copies"), F.min("id").alias("first")), "vectors")
     found = stored(_compare_in_cells(distinct, threshold, options), "vector-links")
-    roots = connected_components(found.select("node", "root"))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
-
-    nodes = lookup(lookup(distinct.select("node", "copies", "first"), degrees, ["node"]), roots, ["node"])
-    nodes = nodes.withColumn("root", F.coalesce("root", "node"))
-    names = nodes.groupBy("root").agg(F.min("first").alias("lowest"))
-    named = lookup(nodes, names, ["root"], "inner", probe=roots)
-    component = F.coalesce("lowest", "id")
+    grouped = with_group_firsts(distinct.select("node", "copies", "first"), found.select("node", "root"))
+    named, component = lookup(grouped, degrees, ["node"], probe=distinct), F.coalesce("first", "id")
     return lookup(rows.select("id", "node"), named, ["node"]).select(
         F.col("id").alias(key),
         F.coalesce(F.zeroifnull("links") + F.col("copies") - 1, F.lit(0)).alias("n_links"),

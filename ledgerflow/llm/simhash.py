@@ -24,8 +24,7 @@ from ledgerflow.functions.columns import ColumnOrName
 from ledgerflow.llm.arrays import cuts_by_size, ranges, whole_groups
 from ledgerflow.llm.expressions import text_or_empty
 from ledgerflow.llm.frames import ROW, ROW_KEY, for_python, keyed, stored, unpacked
-from ledgerflow.llm.tiles import Forest, tiled
-from ledgerflow.operators.components import connected_components
+from ledgerflow.llm.tiles import Forest, tiled, with_group_firsts
 from ledgerflow.operators.joins import lookup
 
 BITS = 64
@@ -121,12 +120,8 @@ def _grouped(documents: DataFrame, shingle_words: int, max_distance: int, key: s
     prints = stored(texts.select(*ROW_KEY, "id", fingerprint("text", shingle_words).alias("fingerprint")), "simhash")
     rank = F.struct(F.isnull("id").alias("unnamed"), "id", F.struct(*ROW_KEY).alias("row_key"))
     distinct = stored(prints.groupBy("fingerprint").agg(F.min(rank).alias("first")), "fingerprints")
-
-    roots = connected_components(linked_fingerprints(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
-    rooted = lookup(distinct, roots, ["fingerprint"]).withColumn("root", F.coalesce("root", "fingerprint"))
-    firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
-    groups = lookup(rooted.drop("first"), firsts, ["root"], "inner", probe=roots).drop("root")
-    return lookup(prints, groups, ["fingerprint"], "inner")
+    groups = with_group_firsts(distinct.toDF("node", "first"), linked_fingerprints(distinct, max_distance))
+    return lookup(prints, groups.toDF("fingerprint", "first"), ["fingerprint"], "inner")
 
 
 def _grid_cells(bits: Column, grids: list[Sequence[int]]) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.frames import stored
+from ledgerflow.operators.components import connected_components
 from ledgerflow.operators.joins import lookup
 from ledgerflow.session import SHUFFLE_PARTITIONS
 
@@ -41,6 +42,19 @@ def tiled(members: DataFrame, identity: str, block_rows: int) -> DataFrame:
     return placed.repartition(tasks, "tile").sortWithinPartitions("tile")
 
 
+def with_group_firsts(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Replace the ``first`` of each distinct ``node`` by the lowest among all nodes that ``links`` connect it to.
+
+    Only linked nodes are grouped by their root, and both sides of that join are stored, so that a large group is split.
+    """
+    leaves = connected_components(links)
+    linked = leaves.unionByName(leaves.select(F.col("root").alias("node"), "root").distinct())
+    ranked = stored(lookup(nodes.select("node", "first"), linked, ["node"], "inner"), "linked-nodes")
+    firsts = stored(ranked.groupBy("root").agg(F.min("first").alias("lowest")), "group-firsts")
+    lowest = lookup(ranked.drop("first"), firsts, ["root"], "inner").drop("root")
+    return lookup(nodes, lowest, ["node"]).withColumn("first", F.coalesce("lowest", "first")).drop("lowest")
+
+
 class Forest:
     """Which of some nodes are connected so far. ``root`` holds the lowest node of each node's tree."""
 
