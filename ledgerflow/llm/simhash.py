@@ -121,7 +121,7 @@ def _grouped(documents: DataFrame, shingle_words: int, max_distance: int, key: s
     rank = F.struct(F.isnull("id").alias("unnamed"), "id", F.struct(*ROW_KEY).alias("row_key"))
     distinct = stored(prints.groupBy("fingerprint").agg(F.min(rank).alias("first")), "fingerprints")
     groups = with_group_firsts(distinct.toDF("node", "first"), linked_fingerprints(distinct, max_distance))
-    return lookup(prints, groups.toDF("fingerprint", "first"), ["fingerprint"], "inner")
+    return lookup(prints, stored(groups.toDF("fingerprint", "first"), "groups"), ["fingerprint"], "inner")
 
 
 def _grid_cells(bits: Column, grids: list[Sequence[int]]) -> Column:
