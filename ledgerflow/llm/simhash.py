@@ -79,12 +79,17 @@ def simhash_groups(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 3, max_distance: int = 3, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Exactly one whole row of each of the ``simhash_groups``: one with the lowest id, null coming last."""
+    """Exactly one whole row of each of the ``simhash_groups``: one with the lowest id, null coming last.
+
+    Among rows with that id, a hash of their content decides, so every run keeps the same one.
+    """
     is_first = F.struct(*ROW_KEY) == F.col("first.row_key")
     firsts = _grouped(documents, shingle_words, max_distance, key, text).where(is_first)
     survivors = stored(firsts.groupBy(*ROW_KEY).agg((F.count("*") > 1).alias("repeated")), "survivors")
     kept = lookup(keyed(documents, key, text).select(*ROW_KEY, ROW), survivors, ROW_KEY, "inner")
-    return unpacked(kept if survivors.where("repeated").isEmpty() else kept.dropDuplicates(list(ROW_KEY)))
+    if not survivors.where("repeated").isEmpty():
+        kept = kept.groupBy(*ROW_KEY).agg(F.min_by(ROW, F.xxhash64(F.to_json(ROW))).alias(ROW))
+    return unpacked(kept)
 
 
 def linked_fingerprints(fingerprints: DataFrame, max_distance: int = 3, block_rows: int = BLOCK_ROWS) -> DataFrame:

@@ -73,6 +73,13 @@ def test_exactly_one_row_of_each_group_stays(frame, documents, expected):
     assert has_clashing_columns_intact(kept)
 
 
+def test_rows_that_tie_in_id_and_text_leave_the_same_survivor_in_any_order(frame):
+    rows = [(1, "the same text", source) for source in ("a", None, "null", "b")]
+    tables = (frame(order, f"{DOCUMENTS}, source string") for order in (rows, rows[::-1]))
+    forwards, backwards = (drop_near_duplicates(table.selectExpr("*", "map(1, 2) AS m")).collect() for table in tables)
+    assert len(forwards) == 1 and forwards == backwards
+
+
 @pytest.mark.parametrize(("fingerprints", "count"), [(10**8, 2), (10**9, 6), (10**11, 12)])
 def test_some_grid_has_at_most_one_of_any_three_steps(fingerprints, count):
     grids = grid_axes(3, fingerprints)
