@@ -109,8 +109,9 @@ def _pieces(texts: DataFrame, runs: DataFrame, window: int) -> DataFrame:
 
     listed = let(words("text"), lambda all_words: F.transform("runs", lambda run: piece(all_words, run)))
     pieces = lookup(on_all_cores(texts), runs, ROW_KEY, "inner", probe=texts).select(*ROW_KEY, F.inline(listed))
-    name = F.xxhash64("text")
-    return pieces.select(*ROW_KEY, "start", F.coalesce("anchor", name).alias("route"), name.alias("piece"), "text")
+    # Route and name are independent, as 64 bits alone would confuse some windows among tens of billions.
+    route, name = F.coalesce("anchor", F.xxhash64(F.lit("route"), "text")), F.xxhash64("text")
+    return pieces.select(*ROW_KEY, "start", route.alias("route"), name.alias("piece"), "text")
 
 
 def _anchored_runs(batches: Iterator[pa.RecordBatch], window: int, crowded_pieces: int) -> Iterator[pa.RecordBatch]:
