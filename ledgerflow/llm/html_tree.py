@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from html import unescape
 
 # Elements that begin a new block of text.
@@ -11,6 +11,8 @@ BLOCKS = frozenset(
     "form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section summary table tbody td tfoot th "
     "thead tr ul".split()
 )
+# Elements that can hold a whole article, as opposed to one of its paragraphs, lists or quotations.
+CONTAINERS = frozenset("article body center div form main section td".split())
 # Elements that have no content and no end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content a reader never sees as prose.
@@ -23,9 +25,12 @@ FRAME_TAGS = frozenset("aside footer form header menu nav".split())
 FRAME_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 FRAME_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "copyright disclaimer disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter "
+    "notice pager pagination popup promo related replies reply respond share sharing sidebar signup social sponsor "
+    "sponsored subscribe toolbar topbar widget".split()
 )
+# Words that make a header that of the article, as in entry-header.
+ARTICLE_WORDS = frozenset("article entry post story".split())
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # For a start tag: the open elements that it ends, and those beyond which it does not look for them.
@@ -58,21 +63,32 @@ _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Element:
-    """``children`` are elements and texts. ``framing`` says that the markup calls this a menu, advert or the like."""
+    """``children`` are elements and texts. ``signs`` are the words in its markup that call it a menu or the like."""
 
-    def __init__(self, tag: str, parent: "Element | None", framing: bool = False, kind: str = ""):
-        self.tag, self.parent, self.framing, self.kind = tag, parent, framing, kind
+    def __init__(self, tag: str, parent: "Element | None", signs: frozenset[str] = frozenset(), kind: str = ""):
+        self.tag, self.parent, self.signs, self.kind = tag, parent, signs, kind
         self.children: list[Element | str] = []
 
     def elements(self) -> list["Element"]:
         return [child for child in self.children if type(child) is not str]
 
-    def walk(self, enter: Callable[["Element"], bool] = lambda element: True) -> list["Element"]:
-        """This element and those below it in page order, leaving out each that ``enter`` refuses with all below it."""
+    def child_tags(self) -> set[str]:
+        return {child.tag for child in self.elements()}
+
+    def own_chars(self) -> int:
+        """The length of the text that stands directly in this element."""
+        return sum(len(child.strip()) for child in self.children if type(child) is str)
+
+    def text(self) -> str:
+        """All words in and below this element, parted by single spaces."""
+        return " ".join(" ".join(child if type(child) is str else child.text() for child in self.children).split())
+
+    def walk(self) -> list["Element"]:
+        """This element and those below it, in page order."""
         found, waiting = [], [self]
         while waiting:
             found.append(element := waiting.pop())
-            waiting += filter(enter, reversed(element.elements()))
+            waiting += reversed(element.elements())
         return found
 
     def lineage(self) -> Iterator["Element"]:
@@ -115,7 +131,11 @@ class _TreeBuilder:
             self._close(*_ENDS[tag])
         if len(self.open) > _MAX_DEPTH:
             self._close({self.open[-1].tag})
-        element = Element(tag, self.open[-1], self._is_framing(tag, attributes), _kind_of(attributes))
+        element = Element(tag, self.open[-1], self._signs_of_frame(tag, attributes), _kind_of(attributes))
+        if tag == "main" or attributes.get("role", "").lower() == "main":
+            # Whatever wraps the main content is no frame, however it is named.
+            for wrapper in element.lineage():
+                wrapper.signs = frozenset()
         if tag not in UNREAD and not _is_hidden(attributes):
             self.open[-1].children.append(element)
         if tag not in VOID:
@@ -141,16 +161,18 @@ class _TreeBuilder:
             if self.open[depth].tag in barriers:
                 return
 
-    def _is_framing(self, tag: str, attributes: dict[str, str]) -> bool:
-        signs = FRAME_TAGS & {tag}
+    def _signs_of_frame(self, tag: str, attributes: dict[str, str]) -> frozenset[str]:
+        if self._open_tags["pre"] or (self._open_tags["code"] and tag not in BLOCKS):
+            return frozenset()
+        signs, names = FRAME_TAGS & {tag}, set()
         if attributes:
-            names = _DESCRIBING_NAME.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
-            signs |= FRAME_WORDS.intersection(map(str.lower, _NAME_PART.findall(names)))
-            signs |= FRAME_ROLES & {attributes.get("role", "").lower()}
-        if self._open_tags["article"] or self._open_tags["main"]:
-            # An article's own header holds its title.
-            signs -= {"header"}
-        return bool(signs) and not self._open_tags["pre"]
+            # The id of a heading only repeats its words, as in related-work.
+            named = f"{attributes.get('class', '')} {'' if tag in HEADINGS else attributes.get('id', '')}"
+            names = set(map(str.lower, _NAME_PART.findall(_DESCRIBING_NAME.sub("", named))))
+            signs |= FRAME_WORDS & names | FRAME_ROLES & {attributes.get("role", "").lower()}
+        # An article's own header holds its title.
+        in_article = self._open_tags["article"] or self._open_tags["main"] or names & ARTICLE_WORDS
+        return signs - {"header"} if in_article else signs
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

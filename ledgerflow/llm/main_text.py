@@ -6,10 +6,9 @@ density on the path from there up to the body is the threshold that other parts
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import dropwhile
+from itertools import dropwhile, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,10 +16,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.expressions import text_or_empty
 from ledgerflow.llm.frames import for_python
-from ledgerflow.llm.html_tree import BLOCKS, HEADINGS, Element, parse_page
+from ledgerflow.llm.html_tree import BLOCKS, CONTAINERS, HEADINGS, Element, parse_page
+from ledgerflow.llm.page_frame import remove_surroundings, titled_articles
 
-# Elements that can hold a whole article, as opposed to one of its paragraphs, lists or quotations.
-CONTAINERS = frozenset("article body center div form main section td".split())
 # A sibling of the densest element continues the article if its density sum reaches this share of the greatest.
 CONTINUATION_SHARE = 0.1
 # An untitled text that is shorter than this may be a mere notice, however dense it is.
@@ -28,8 +26,6 @@ NOTICE_CHARS = 400
 
 # On a page without links the logarithm's base would be 1, and near that, short texts would be as dense as long ones.
 _LEAST_LINK_SHARE = 0.1
-_BYLINE_TAGS = frozenset("a b cite small span strong time".split())
-_PARAGRAPHS_PER_POST = 4
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -50,13 +46,13 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 def main_text(html: str) -> str:
     """The blocks of a page's article in page order, one to a line, with single spaces between their words."""
     body = parse_page(html)
-    _remove_frame(body)
-    _remove_threads(body)
+    remove_surroundings(body)
     measures = measure(body)
     if not measures[body].chars:
         return ""
-    densest = max(reversed(body.walk()), key=lambda element: measures[element].density_sum)
-    article = _enclosing_article(_holder_of_paragraphs(densest, body, measures), measures)
+    scope = _scope(body)
+    densest = max(reversed(scope.walk()), key=lambda element: measures[element].density_sum)
+    article = _enclosing_article(_holder_of_paragraphs(densest, scope, measures), measures)
     threshold = min(measures[element].density for element in article.lineage())
 
     def is_prose(element: Element) -> bool:
@@ -101,7 +97,7 @@ def measure(body: Element) -> dict[Element, Measures]:
     elements, measures, own_chars, linked = body.walk(), {}, {}, {None: False}
     for element in elements:
         linked[element] = element.tag == "a" or linked[element.parent]
-        own_chars[element] = sum(len(child.strip()) for child in element.children if type(child) is str)
+        own_chars[element] = element.own_chars()
         measures[element] = Measures(own_chars[element], link_chars=own_chars[element] * linked[element])
     for element in reversed(elements[1:]):
         counts, above = measures[element], measures[element.parent]
@@ -122,63 +118,24 @@ def measure(body: Element) -> dict[Element, Measures]:
     return measures
 
 
-def _remove_frame(body: Element) -> None:
-    """Drop what the markup calls a menu, advert or the like, unless it turns out to wrap the page's content."""
-    elements, chars, wrappers = body.walk(), defaultdict(int), set()
-    for element in reversed(elements):
-        chars[element] += sum(len(child.strip()) for child in element.children if type(child) is str)
-        chars[element.parent] += chars[element]
-    for element in elements:
-        if element.tag == "main":
-            wrappers.update(element.lineage())
-        elif element.tag == "h1":
-            large = (above for above in element.lineage() if 2 * chars[above] > chars[body])
-            wrappers.update(above for above in large if above.tag in CONTAINERS)
-    _remove({element for element in elements if element.framing} - wrappers)
-
-
-def _remove_threads(body: Element) -> None:
-    """Drop what looks like readers' comments, though it is not marked as such, if an article came before it."""
-    from_title = dropwhile(lambda element: element.tag != "h1", body.walk())
-    _remove(set(filter(_is_thread, dropwhile(lambda element: element.tag != "p", from_title))))
-
-
-def _is_thread(element: Element) -> bool:
-    """Whether an element consists of several posts of one kind, each a few paragraphs beside a name, time or link."""
-
-    def is_post(post: Element) -> bool:
-        boxes = [post, *(child for child in post.elements() if child.tag in CONTAINERS)]
-        tags = [child.tag for box in boxes for child in box.elements()]
-        return 0 < tags.count("p") <= _PARAGRAPHS_PER_POST and "h1" not in tags and not _BYLINE_TAGS.isdisjoint(tags)
-
-    posts = [child for child in element.elements() if child.children and child.tag not in HEADINGS]
-    if len(posts) < 2 or len({(post.tag, post.kind) for post in posts}) > 1:
-        return False
-    return (posts[0].tag in CONTAINERS or posts[0].tag == "li") and all(map(is_post, posts))
-
+def _scope(body: Element) -> Element:
+    """Where the densest element is sought: in the page's one titled article if it has paragraphs, else everywhere."""
+    articles = titled_articles(body)
+    return articles[0] if len(articles) == 1 and any(inner.tag == "p" for inner in articles[0].walk()) else body
 
-def _remove(unwanted: set[Element]) -> None:
-    for parent in {element.parent for element in unwanted}:
-        parent.children = [_gap(child) if child in unwanted else child for child in parent.children]
 
-
-def _gap(element: Element) -> Element | str:
-    """What stays of a dropped element: a block still parts the text before it from the text after it."""
-    return Element("hr", element.parent) if element.tag in BLOCKS else ""
-
-
-def _holder_of_paragraphs(densest: Element, body: Element, measures: dict[Element, Measures]) -> Element:
+def _holder_of_paragraphs(densest: Element, scope: Element, measures: dict[Element, Measures]) -> Element:
     """The densest element, unless it only lays out other containers or is a notice beside a short, titled article."""
 
     def best(elements: list[Element]) -> Element:
         return max(elements, key=lambda element: measures[element].paragraph_sum)
 
-    if "h1" in _child_tags(densest):
+    if "h1" in densest.child_tags():
         return densest
     holder = best([densest, *(element for element in densest.walk() if element.tag in CONTAINERS)])
     if measures[holder].chars >= NOTICE_CHARS:
         return holder
-    return best([element for element in body.walk() if {"h1", "p"} <= _child_tags(element)] or [holder])
+    return best([element for element in scope.walk() if {"h1", "p"} <= element.child_tags()] or [holder])
 
 
 def _enclosing_article(densest: Element, measures: dict[Element, Measures]) -> Element:
@@ -190,7 +147,7 @@ def _enclosing_article(densest: Element, measures: dict[Element, Measures]) -> E
     if marked := next((element for element in lineage if element.tag == "article"), None):
         return marked
     container = next(element for element in lineage if element.tag in CONTAINERS)
-    if container.tag == "section" and container.parent.tag != "body" and "h1" in _child_tags(container.parent):
+    if container.tag == "section" and container.parent.tag != "body" and "h1" in container.parent.child_tags():
         container = container.parent
     return [above for above in container.lineage() if measures[above].chars == measures[container].chars][-1]
 
@@ -208,17 +165,24 @@ def _article_parts(article: Element, measures: dict[Element, Measures], threshol
 
     siblings = article.parent.elements()
     parts = [sibling for sibling in siblings if sibling is article or goes_on_in(sibling)]
-    lead = []
-    for sibling in () if is_titled else reversed(siblings[: siblings.index(parts[0])]):
-        if _has_title(sibling) and not measures[sibling].link_chars:
-            return [sibling, *reversed(lead), *parts]
-        if sibling.tag == "p":
-            lead.append(sibling)
-    return parts
+    return parts if is_titled else [*_title_and_lead(parts[0], measures), *parts]
 
 
-def _child_tags(element: Element) -> set[str]:
-    return {child.tag for child in element.elements()}
+def _title_and_lead(opening: Element, measures: dict[Element, Measures]) -> list[Element]:
+    """The siblings before an article's first part that belong to it: a title, and the paragraphs and headings after it.
+
+    If the part has a heading of its own, a title beyond a menu is taken for that of the site.
+    """
+    siblings = opening.parent.elements()
+    before = siblings[: siblings.index(opening)][::-1]
+    if any(child.tag in HEADINGS for child in opening.elements()[:1]):
+        before = list(takewhile(lambda sibling: not measures[sibling].is_all_links(), before))
+    adjoining = list(takewhile(lambda sibling: sibling.tag == "p" or sibling.tag in HEADINGS, before))
+    for place, sibling in enumerate(before):
+        if _has_title(sibling) and not measures[sibling].link_chars:
+            lead = [*adjoining[:place], *(other for other in before[len(adjoining) : place] if other.tag == "p")]
+            return [sibling, *reversed(lead)]
+    return list(dropwhile(lambda sibling: sibling.tag == "p" or measures[sibling].link_chars, reversed(adjoining)))
 
 
 def _has_title(element: Element) -> bool:
@@ -226,8 +190,8 @@ def _has_title(element: Element) -> bool:
 
 
 def _lines(top: Element, enter: Callable[[Element], bool]) -> Iterator[str]:
-    """The text of each block below ``top``, possibly empty."""
-    pieces, waiting = [], [None, *reversed(top.children)]
+    """The text of each block below ``top``, possibly empty. One line break is a space, and two end a block."""
+    pieces, waiting, after_break = [], [None, *reversed(top.children)], False
     while waiting:
         item = waiting.pop()
         if item is None:
@@ -235,8 +199,10 @@ def _lines(top: Element, enter: Callable[[Element], bool]) -> Iterator[str]:
             pieces = []
         elif type(item) is str:
             pieces.append(item)
+            after_break = after_break and not item.strip()
         elif item.tag == "br":
-            pieces.append(" ")
+            waiting.append(None if after_break else " ")
+            after_break = True
         else:
             inside = item.children[::-1] if enter(item) else []
             waiting += [None, *inside, None] if item.tag in BLOCKS else inside

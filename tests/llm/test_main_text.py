@@ -28,8 +28,11 @@ def links(count):
 TITLE, BODY = "A title", [line("first", 70), "Short.", line("second", 45), line("third", 90)]
 STORY = f"<h1>{TITLE}</h1>{paragraphs(BODY)}"
 COMMENTS = "".join(f"<div><a href='/u'>reader {n}</a><p>{line(-n, 150)}</p></div>" for n in range(9))
+REMARKS = paragraphs(line(-n, 200) for n in range(6))
+TEASERS = "".join(f"<article><h1><a href='/{n}'>Next</a></h1><p>{line(-n, 40)}</p></article>" for n in range(12))
 NOTICE = f"<p>{line('notice', 30)}</p>"
 SCRAPS = "< > </ <! <![ <? &# &#99999999999; <p> </p> <a> <div <div> <td> <h1> <nav> <section> x ' = --".split()
+SCRAPS += "<article> </article> </div> <h2> comments <ul> <li> <br> <b> <header> <main>".split()
 
 PAGES = {
     "semantic": f"<header><h1>Site</h1>{links(5)}</header><main><article><header><h1>{TITLE}</h1></header>"
@@ -49,6 +52,22 @@ PAGES = {
     "divisions as paragraphs": f"<div>{links(8)}</div><div>{STORY.replace('p>', 'div>')}</div><div>Imprint</div>",
     "form around all": f"<form><nav>{links(5)}</nav><div>{STORY}<form>Your name <input></form></div></form>",
     "unclosed": f"<div>{links(7)}</div><div><h1>{TITLE}</h1><p><b>{'<br><p>'.join(BODY)}</i></div><div>Imprint",
+    "title in a named header": f"<div class='site-header'>{links(5)}</div><div><div class='entry-header'>"
+    f"<h1>{TITLE}</h1></div><div class='entry-content'>{paragraphs(BODY)}</div></div>",
+    "title in a bare header": f"<header><h1>Site</h1></header><div><header><h1>{TITLE}</h1></header>{paragraphs(BODY)}",
+    "lesser title apart": f"<div><h3>Menu</h3>{links(5)}<h2>{TITLE}</h2><div>{paragraphs(BODY)}</div></div>",
+    "lesser title, comments": f"<div>{links(5)}</div><div>{STORY.replace('h1>', 'h2>')}</div><div>{COMMENTS}</div>",
+    "site title": f"<div><h1>Site</h1><p>Motto</p></div><div>{links(5)}</div><div>{STORY.replace('h1>', 'h2>')}</div>",
+    "wrapper named like frame": f"<div class='sidebar-right'><article class='comments-open'>{STORY}</article>"
+    f"<div class='sidebar'>{NOTICE}</div></div><div id='comments'>{COMMENTS}</div>",
+    "main by its role": f"<form><div role='main'>{STORY}</div></form><div id='comments'>{COMMENTS}</div>",
+    "long terms beside it": f"<div>{links(6)}</div><article>{STORY}</article><div>{REMARKS}</div><div>{TEASERS}</div>",
+    "comments under a heading": f"<div>{links(6)}</div><div>{STORY}</div><div><h3>6 Responses</h3>{REMARKS}</div>",
+    "comments in the article": f"<div>{links(5)}</div><article>{STORY}<h3>Your views</h3>{COMMENTS}</article>",
+    "comments between prompts": f"<div>{STORY}</div><div><p>9 replies</p>{COMMENTS}<p>Log in to reply</p></div>",
+    "comments amid the article": f"<div><h1>{TITLE}</h1>{paragraphs(BODY[:2])}<div>{COMMENTS}</div>"
+    f"{paragraphs(BODY[2:])}</div>",
+    "line breaks as paragraphs": f"<div>{links(5)}</div><div><h1>{TITLE}</h1>{'<br> <br>'.join(BODY)}</div>",
     "unseen": f"<title>T</title><article>{STORY}<script>let a = '</p>';</script><style>p {{}}</style><!-- <p>c -->"
     "<p hidden>h</p><p style='display: none'>n</p><noscript>enable</noscript><button>Share</button></article>",
 }
@@ -59,6 +78,20 @@ def test_only_the_article_is_kept(build):
     assert main_text(f"<!DOCTYPE html><html><body>{PAGES[build]}").split("\n") == [TITLE, *BODY]
 
 
+@pytest.mark.parametrize(
+    ("part", "lines"),
+    [
+        ("<ul><li><b>A</b><p>one</p><li><b>B</b><p>two</p></ul><p>End</p>", ["A", "one", "B", "two", "End"]),
+        (f"<div>{'<section><a name=s></a><h3>Part</h3><p>one</p></section>' * 2}</div>", ["Part", "one"] * 2),
+        ("<h2 id='related-work'>Related work</h2><p>one</p>", ["Related work", "one"]),
+        ("<h2>Comments</h2><p><code>x <span class='comment'>// why</span></code></p>", ["Comments", "x // why"]),
+        ("<p>one<br>line<br>only</p>", ["one line only"]),
+    ],
+)
+def test_parts_of_an_article_that_resemble_its_surroundings_stay(part, lines):
+    assert main_text(f"<article>{STORY}{part}</article>").split("\n") == [TITLE, *BODY, *lines]
+
+
 def test_a_short_article_is_not_lost_among_longer_notices():
     page = f"<div>{links(4)}</div><div>{NOTICE}</div><div><h1>Title</h1><p>Few words.</p></div><div>{NOTICE}</div>"
     assert main_text(page) == "Title\nFew words."
@@ -78,6 +111,7 @@ def test_a_page_without_an_article_has_no_text(page):
 
 def test_very_deep_and_very_long_pages_lose_nothing():
     assert main_text("<div><span>" * 3000 + "deep") == "deep"
+    assert main_text("<p>flat</p><h2>" + "<span>" * 3000 + "deep") == "flat\ndeep"
     assert main_text("<article>" + "<p><b>word" * 20_000) == "\n".join(["word"] * 20_000)
 
 
