@@ -53,25 +53,23 @@ def _unmarked_threads(body: Element) -> Iterator[Element]:
     if not from_opening:
         return
     later, holding_opening = set(from_opening[1:]), set(from_opening[0].lineage())
-    for element in {element.parent for element in later}:
+    holding_prose = {element.parent for element in from_opening if element.tag == "p"}
+    own_lists = {child for element in holding_prose for child in _lists_between_paragraphs(element)}
+    for element in {element.parent for element in later} - own_lists:
         children = [child for child in element.elements() if child in later and child.children]
         found = set(_under_thread_headings(children))
         if element in holding_opening and CONTAINERS.isdisjoint(child.tag for child in found):
             # Over plain paragraphs of the article itself, such a heading only names their subject.
             found = set()
-        if (posts := set(_runs_of_posts(children))) and not _is_list_in_prose(element):
-            found |= posts
+        found.update(_runs_of_posts(children))
         # A box that is mostly posts goes whole, with its count of replies and its invitation to write one.
         yield from [element] if element not in holding_opening and 2 * len(found) > len(children) else found
 
 
-def _is_list_in_prose(element: Element) -> bool:
-    """Whether an element is a list with paragraphs before and after it."""
-    if element.tag not in ("ol", "ul"):
-        return False
-    siblings = element.parent.elements()
-    place = siblings.index(element)
-    return all(any(sibling.tag == "p" for sibling in side) for side in (siblings[:place], siblings[place:]))
+def _lists_between_paragraphs(element: Element) -> list[Element]:
+    children = element.elements()
+    places = [place for place, child in enumerate(children) if child.tag == "p"]
+    return [child for child in children[places[0] : places[-1]] if child.tag in ("ol", "ul")]
 
 
 def _under_thread_headings(siblings: list[Element]) -> Iterator[Element]:
