@@ -66,7 +66,7 @@ def learn_decision_list(
         precise = all(positive[rows].sum() >= min_precision * len(rows) for rows in (unseen, covered))
         if not precise or positive[covered].sum() < min_support:
             break
-        rules.append(tuple(rule))
+        rules.append(_without_implied(rule))
         remaining = np.setdiff1d(remaining, covered)
     return DecisionList(tuple(rules))
 
@@ -109,6 +109,11 @@ def _prune(rule: list[Threshold], features: Examples, positive: np.ndarray, rows
     return max((rule[:length] for length in range(1, len(rule) + 1)), key=precision)
 
 
+def _without_implied(rule: list[Threshold]) -> tuple[Threshold, ...]:
+    """The same rule with one threshold for each side of a feature. One grown later is always the tighter."""
+    return tuple({(test.feature, test.above): test for test in rule}.values())
+
+
 def _covered(rule: Sequence[Threshold], features: Examples, rows: np.ndarray) -> np.ndarray:
     for test in rule:
         rows = rows[test.holds(features)[rows]]

@@ -57,6 +57,13 @@ def test_a_margin_prefers_wide_gaps_to_one_rule_that_grazes_the_negatives():
         assert {test.feature for rule in learned.rules for test in rule} == tested
 
 
+def test_a_rule_bounds_each_side_of_a_feature_only_once():
+    for seed in range(20):
+        values, noise = np.random.default_rng(seed).random((2, 600))
+        learned = learn_decision_list({"a": values}, values + 0.3 * noise > 0.8)
+        assert learned.rules and all(len({test.above for test in rule}) == len(rule) for rule in learned.rules)
+
+
 def test_the_first_rule_that_holds_is_named(frame):
     rules = DecisionList([[Threshold("a", True, 1), Threshold("b", False, 5)], [Threshold("a", True, 0)]])
     verdict = rules.first_match({name: F.col(name) for name in "ab"})
