@@ -2,7 +2,8 @@
 
 If two bytes stand side by side in no token of the vocabulary, no merge can ever join them. A word can be cut
 there for certain, and its fragments encoded independently. That leaves many short fragments, which are merged
-all at once: each round applies the best-ranked merge of every fragment.
+all at once: each pass applies the best-ranked merge of every fragment. A fragment that takes many passes, such
+as a page of letters without spaces, is cut again wherever no merge can join the tokens that it has by then.
 
 The ids equal those of the tokenizers library. Its normalizer and pre-tokenizer, as the tokenizer's file
 configures them, prepare the words; its BPE model and its decoder are not used.
@@ -10,7 +11,8 @@ configures them, prepare the words; its BPE model and its decoder are not used.
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -28,6 +30,7 @@ from ledgerflow.llm.vocabulary import WordCache, encodes_word_by_word, is_plain,
 
 _TEXT_BYTES_AT_ONCE = 3 << 20
 _IDS_AT_ONCE = 1 << 18
+_PASSES_FOR_ORDINARY_WORDS = 32
 
 
 class BpeTokenizer:
@@ -125,7 +128,7 @@ class Merges:
     """The merge rules of a vocabulary, applied to words spelled in the ``byte_alphabet``."""
 
     def __init__(self, vocabulary: dict[str, int], merges: list, word_end: str):
-        alphabet = byte_alphabet()
+        self._vocabulary, alphabet = vocabulary, byte_alphabet()
         letters = _code_points(alphabet)
         self._inner_ids, self._final_ids = np.zeros((2, letters.max() + 1), np.int64)
         self._inner_ids[letters] = [vocabulary[letter] for letter in alphabet]
@@ -154,8 +157,10 @@ class Merges:
         ids[bounds[1:] - 1] = self._final_ids[letters[bounds[1:] - 1]]
         # Each token is noted at the place of its first letter.
         tokens = np.full(len(letters), -1, np.int32)
-        places, starts = np.arange(len(letters)), self.fragment_starts(letters, bounds[:-1])
+        places, starts, passes = np.arange(len(letters)), self.fragment_starts(letters, bounds[:-1]), 0
         while len(ids):
+            if (passes := passes + 1) > _PASSES_FOR_ORDINARY_WORDS:
+                starts[1:] |= self._joinable_tokens.get_indexer(ids[:-1] << 32 | ids[1:]) < 0
             merging, ranks, unfinished = self._best_merges(ids, starts)
             tokens[places[~unfinished]] = ids[~unfinished]
             ids[merging] = self._merged[ranks]
@@ -163,6 +168,22 @@ class Merges:
             ids, places, starts = ids[unfinished], places[unfinished], starts[unfinished]
         return tokens[tokens >= 0], offsets_of(tokens >= 0)[bounds]
 
+    @cached_property
+    def _joinable_tokens(self) -> pd.Index:
+        """The pairs of tokens of which one ends the left part of some merge, and the other begins its right part."""
+        spellings = {number: token for token, number in self._vocabulary.items()}
+
+        def known(parts: Iterable[str]) -> list[int]:
+            return [self._vocabulary[part] for part in parts if part in self._vocabulary]
+
+        def neighbours(left: str, right: str) -> list[int]:
+            endings = known(left[start:] for start in range(len(left)))
+            beginnings = known(right[: last + 1] for last in range(len(right)))
+            return [ending << 32 | beginning for ending in endings for beginning in beginnings]
+
+        merges = (map(spellings.get, divmod(pair, 1 << 32)) for pair in self._pairs)
+        return pd.Index(np.fromiter((pair for merge in merges for pair in neighbours(*merge)), np.int64)).unique()
+
     def _best_merges(self, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where each fragment's best merge applies, its rank there, and which ids lie in a fragment that has one."""
         none = len(self._merged)

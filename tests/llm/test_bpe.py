@@ -3,6 +3,7 @@
 import json
 import random
 from functools import cache
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,14 @@ from tokenizers import Tokenizer
 
 from ledgerflow.llm.bpe import BpeCodec, BpeTokenizer
 from ledgerflow.llm.queries import TOKENIZER
-from ledgerflow.llm.vocabulary import WordCache, encodes_word_by_word, library_encoder, read_definition, tokenizer_path
+from ledgerflow.llm.vocabulary import (
+    WordCache,
+    encodes_word_by_word,
+    is_plain,
+    library_encoder,
+    read_definition,
+    tokenizer_path,
+)
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, odd_documents, prose, with_clashing_columns
 from tests.support import assert_rows
 
@@ -22,6 +30,15 @@ TRICKY = [" ", "\n", "'s", "aaaa", "Word", ".", ",", "!!!", "<|endoftext|>", "\u
 PARTS = st.one_of(st.text(max_size=12), st.sampled_from(TRICKY))
 
 
+class Counted:
+    def __init__(self, function):
+        self.function, self.calls = function, 0
+
+    def __call__(self, *arguments):
+        self.calls += 1
+        return self.function(*arguments)
+
+
 @cache
 def library_and_codec(name):
     definition = read_definition(tokenizer_path(name))
@@ -50,6 +67,16 @@ def test_very_long_words_and_every_plane_of_unicode(name):
     assert_same_as_library(name, [letters, prose(6, 800).replace(" ", ""), "." * 5001, assigned, *ODD_TEXTS[1:]])
 
 
+@pytest.mark.parametrize("name", VOCABULARIES)
+def test_a_page_of_letters_without_spaces_takes_few_passes(name):
+    library, codec = library_and_codec(name)
+    plain = sorted(filter(is_plain, library.get_vocab()))
+    page = "e".join(random.Random(7).choices(plain, k=20_000))
+    with patch.object(codec.merges, "_best_merges", Counted(codec.merges._best_merges)) as passes:
+        assert_same_as_library(name, [page, "".join(random.Random(8).choices("acgt", k=30_000))])
+    assert passes.calls < 200
+
+
 def test_a_word_is_cut_only_where_no_token_holds_the_pair():
     letters = np.array([ord(letter) for letter in "cat7dog"])
     starts = library_and_codec(TOKENIZER)[1].merges.fragment_starts(letters, np.array([0]))
