@@ -62,6 +62,14 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return flat(pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed)))
 
 
+def places_in(table: pa.Array | pa.ChunkedArray, distinct: pa.Array) -> np.ndarray:
+    """Where each of some distinct values stands in a larger table, or -1. Only the few values are held in a hash."""
+    wanted_as = pc.index_in(table, distinct).fill_null(-1).to_numpy()
+    present, places = np.flatnonzero(wanted_as >= 0), np.full(len(distinct), -1, np.int32)
+    places[wanted_as[present]] = present
+    return places
+
+
 def cuts_by_size(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     """Consecutive runs of rows whose sizes, without the last one, add up to less than ``budget``."""
     starts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // budget, prepend=-1)).tolist()

@@ -10,16 +10,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.arrays import as_lists, text_slices
+from ledgerflow.llm.arrays import as_lists, places_in, text_slices
 from ledgerflow.llm.frames import ROW_KEY, for_python, stored
 
 FREQUENT_UNITS = 1 << 19
 
-_TEXT_BYTES_AT_ONCE = 2 << 20
+_TEXT_BYTES_COUNTED_AT_ONCE = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -37,7 +36,7 @@ def count_units(texts: DataFrame, units: Units) -> DataFrame:
     """Each distinct ``unit`` in the column ``text``, with its ``count``."""
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, _TEXT_BYTES_AT_ONCE):
+        for batch in text_slices(batches, _TEXT_BYTES_COUNTED_AT_ONCE):
             yield pa.record_batch(units.split(batch["text"])[0].value_counts().flatten(), ["unit", "count"])
 
     partial = for_python(texts.select("text")).mapInArrow(count_batches, f"unit {units.kind}, count long")
@@ -67,9 +66,10 @@ def sum_scores(
 
     def score_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scores = np.append(shared.value["score"].to_numpy(), 0.0)
-        for batch in text_slices(batches, _TEXT_BYTES_AT_ONCE):
+        for batch in text_slices(batches):
             found, offsets = units.split(batch["text"])
-            entries = pc.index_in(found, shared.value["unit"]).fill_null(-1).to_numpy()
+            coded = found.dictionary_encode()
+            entries = places_in(shared.value["unit"], coded.dictionary)[coded.indices.to_numpy()]
             rare = np.flatnonzero(entries < 0)
             yield pa.record_batch(
                 {name: batch[name] for name in ROW_KEY}

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from ledgerflow.llm.arrays import as_lists, flat, split_words
+from ledgerflow.llm.arrays import as_lists, flat, places_in, split_words
 
 # From texts without nulls to the ids of each.
 Encoder = Callable[[pa.Array], pa.ListArray]
@@ -95,15 +95,12 @@ class WordCache:
         return as_lists(ids, offsets[::2])
 
     def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
-        wanted_as = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
-        remembered = np.flatnonzero(wanted_as >= 0)
-        entries = np.full(len(distinct), -1)
-        entries[wanted_as[remembered]] = remembered
+        entries = places_in(self._words, distinct)
         new = distinct.filter(entries < 0)
         entries[entries < 0] = len(self._words) + np.arange(len(new))
 
-        self._words = pa.concat_arrays([self._words, new])
         self._ids = pa.concat_arrays([self._ids, self._encode_words(new)])
+        self._words = pa.concat_arrays([self._words, new])
         self._uses = np.pad(self._uses, (0, len(new)))
         self._uses[entries] += 1
         found = self._ids.take(entries)
