@@ -29,6 +29,8 @@ def spark(tmp_path_factory):
             # Thousands of tiny jobs end before the JVM's slower, optimizing compiler could pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.buffer.pageSize": "1m",
+            # Some tests take away a stage's input once for every job that runs beside it.
+            "spark.stage.maxConsecutiveAttempts": "50",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
