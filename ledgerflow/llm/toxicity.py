@@ -4,14 +4,17 @@ A text is folded, and one Aho-Corasick automaton finds all terms and exception p
 terms outside those phrases are summed, divided by the length of the text, and mapped to a probability.
 """
 
+import heapq
 import math
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from statistics import median_low
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,13 +28,16 @@ from ledgerflow.llm.frames import for_python, labelled_sample, stored
 EXCEPTIONS = ("class clown", "clown fish", "idiot proof", "pond scum", "soap scum", "trash bag", "trash can")
 
 SAMPLE_ROWS = 40_000
-MAX_TERMS = 2000
 # Added to every length, so that one hit in a handful of words does not outweigh many in a page.
 DAMPING_WORDS = 100
 
 _STEM_LENGTHS = range(4, 10)
 _MIN_TOXIC_USES, _MIN_LIFT = 3, 8.0
+_SHINGLE_WORDS, _SKETCH_SHINGLES = 3, 9
 _SWEEPS, _PENALTY, _MAX_STEP = 60, 0.1, 2.0
+_COUNTS = ("clean", "toxic", "clean_share", "toxic_share")
+# Shares are whole numbers, so that their sums do not depend on the order of the rows.
+_WHOLE_SHARE = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -101,17 +107,18 @@ def learn_lexicon(
     label: str = "toxic",
     exceptions: Sequence[str] = EXCEPTIONS,
     sample_rows: int = SAMPLE_ROWS,
-    max_terms: int = MAX_TERMS,
     key: str = "doc_id",
     text: str = "text",
 ) -> Lexicon:
     """Learn terms and weights from at most ``sample_rows`` labelled documents.
 
-    The ``max_terms`` words and stems that lean most to toxic documents are tried. A logistic regression with a
-    penalty on every weight then keeps those that are needed. Without toxic examples the lexicon is empty.
+    Every word and stem that leans to toxic documents is tried. A logistic regression with a penalty on every weight
+    then keeps those that are needed. Copies of a text under one label count once. Without toxic examples the
+    lexicon is empty.
     """
-    sample = stored(labelled_sample(documents, labels, label, sample_rows, key, text), "toxicity-examples")
-    terms = _candidate_terms(for_python(sample), max_terms)
+    labelled = labelled_sample(documents, labels, label, sample_rows, key, text)
+    sample = stored(labelled.groupBy("label", "text").agg(F.min("id").alias("id")), "toxicity-examples")
+    terms = _candidate_terms(for_python(sample))
 
     @F.arrow_udf("array<struct<term: int, density: double>>")
     def find_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -124,26 +131,36 @@ def learn_lexicon(
     return Lexicon({term: weight for term, weight in zip(terms, weights, strict=True) if weight}, bias, exceptions)
 
 
-def _candidate_terms(sample: DataFrame, limit: int) -> list[str]:
-    """The words, and the stems shared by several words, that toxic documents use far more often than others."""
+def _candidate_terms(sample: DataFrame) -> list[str]:
+    """The words, and the stems shared by several words, that toxic documents use far more often than others.
+
+    Near copies of one long text would make all other words look rare. So uses are counted both by text and by
+    share, where near copies together count once. Leaning by either is enough, and the shares decide the order.
+    """
+    shares = _shares(sample)
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            uses = Counter(), Counter()
-            for toxic, content in zip(batch["label"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                uses[toxic].update(set(folded_words(content)))
-            if found := list(uses[0].keys() | uses[1].keys()):
-                clean, toxic = ([counts[word] for word in found] for counts in uses)
-                yield pa.record_batch({"word": found, "clean": clean, "toxic": toxic})
-
-    counted = sample.select("label", "text").mapInArrow(count_words, "word string, clean long, toxic long")
-    totals = [F.sum(name).alias(name) for name in ("clean", "toxic")]
+            uses = {name: Counter() for name in _COUNTS}
+            for row in batch.to_pylist():
+                kind, share = "toxic" if row["label"] else "clean", shares[row["id"]]
+                used = set(folded_words(row["text"]))
+                uses[kind].update(used)
+                uses[f"{kind}_share"].update(dict.fromkeys(used, share))
+            if found := list(uses["clean"].keys() | uses["toxic"].keys()):
+                yield pa.record_batch({"word": found} | {name: [uses[name][word] for word in found] for name in uses})
+
+    counted = sample.mapInArrow(count_words, ", ".join(["word string", *(f"{name} long" for name in _COUNTS)]))
+    totals = [F.sum(name).alias(name) for name in _COUNTS]
     vocabulary = stored(counted.groupBy("word").agg(*totals), "toxicity-words")
-    all_clean, all_toxic = vocabulary.agg(*totals).first()
-    if not all_toxic:
+    overall = vocabulary.agg(*totals).first()
+    if not overall.toxic:
         return []
 
-    word, clean, toxic = F.col("word"), F.col("clean"), F.col("toxic")
+    def lift(clean: str, toxic: str, one_use: int) -> Column:
+        return F.col(toxic) / overall[toxic] / ((F.col(clean) + one_use / 2) / (overall[clean] + one_use / 2))
+
+    word, toxic = F.col("word"), F.col("toxic")
     length = F.col("length")
     following = F.when(toxic > 0, F.substr(word, length + 1, F.lit(1)))
     stems = (
@@ -153,9 +170,31 @@ def _candidate_terms(sample: DataFrame, limit: int) -> list[str]:
         .agg(*totals, (F.min(following) < F.max(following)).alias("branches"))
         .where("branches")
     )
-    lift = toxic / all_toxic / ((clean + 0.5) / (all_clean + 0.5))
-    leaning = vocabulary.unionByName(stems.drop("branches")).where((toxic >= _MIN_TOXIC_USES) & (lift >= _MIN_LIFT))
-    return [row.word for row in leaning.orderBy(F.desc(toxic * F.log(lift)), "word").take(limit)]
+    by_text, by_share = lift("clean", "toxic", 1), lift("clean_share", "toxic_share", _WHOLE_SHARE)
+    leans = (toxic >= _MIN_TOXIC_USES) & (F.greatest(by_text, by_share) >= _MIN_LIFT)
+    leaning = vocabulary.unionByName(stems.drop("branches")).where(leans)
+    return [row.word for row in leaning.orderBy(F.desc(F.col("toxic_share") * F.log(by_share)), "word").collect()]
+
+
+def _shares(sample: DataFrame) -> dict[object, int]:
+    """By id, a whole share divided among a text and its near copies under the same label.
+
+    A text's sketch is its shingles of lowest hash. It has as many copies as the median of those has texts.
+    """
+
+    def sketch_of(content: bytes) -> list[int]:
+        words = content.lower().split()
+        shingles = zip(*(words[skip:] for skip in range(_SHINGLE_WORDS)), strict=False)
+        return heapq.nsmallest(_SKETCH_SHINGLES, {xxhash.xxh64_intdigest(b" ".join(run)) >> 1 for run in shingles})
+
+    @F.arrow_udf("array<long>")
+    def sketch(texts: pa.Array) -> pa.Array:
+        return pa.array([sketch_of(content.as_py()) for content in texts], pa.list_(pa.int64()))
+
+    rows = sample.select("id", "label", sketch(F.col("text").cast("binary")).alias("sketch")).toArrow().to_pylist()
+    texts = Counter((row["label"], shingle) for row in rows for shingle in row["sketch"])
+    copies = {row["id"]: median_low([texts[row["label"], shingle] for shingle in row["sketch"]] or [1]) for row in rows}
+    return {key: _WHOLE_SHARE // count for key, count in copies.items()}
 
 
 def _fit(hits: pa.ListArray, toxic: np.ndarray, terms: int) -> tuple[list[float], float]:

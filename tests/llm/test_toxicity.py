@@ -1,5 +1,8 @@
 """Matching through disguises, and a learned lexicon on held-out documents. The insults are made up for the tests."""
 
+import random
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,6 +63,31 @@ def test_a_learned_stem_catches_forms_that_were_never_seen(frame):
     assert_rows(score_toxicity(unseen, lexicon).select("doc_id", "predicted"), [(1, 1), (2, 0)])
 
 
+def test_every_leaning_term_is_tried_however_many_there_are(frame):
+    insults = ["".join(letters) for letters in product("bcdfghjkmnpqrs", repeat=3)]
+    toxic = [" ".join([*insults[:-1], "x" * turn]) for turn in range(1, 6)]
+    toxic += [f"{insults[-1]} {insults[-1]} {'x' * turn}" for turn in range(1, 4)]
+    documents = list(enumerate([*toxic, *(prose(key, 400) for key in range(100))]))
+    labels = frame([(key, int(key < len(toxic))) for key, _ in documents], LABELS)
+    assert insults[-1] in learn_lexicon(frame(documents, DOCUMENTS), labels).weights
+
+
+@pytest.mark.parametrize("changed_words", [0, 1, 100])
+def test_copies_of_a_long_toxic_text_do_not_crowd_out_the_insults(frame, changed_words):
+    original = f"{prose('long', 5000)} {'zorg ' * 50}".split()
+
+    def copy(seed):
+        changed = set(random.Random(seed).sample(range(len(original)), changed_words))
+        return " ".join("an" if place in changed else word for place, word in enumerate(original))
+
+    toxic = [*(f"{prose(key, 60)} {TERMS[key % 2]}" for key in range(20)), *map(copy, range(300))]
+    documents = list(enumerate([*toxic, *(prose(key, 60) for key in range(20, 420))]))
+    labels = frame([(key, int(key < len(toxic))) for key, _ in documents], LABELS)
+    lexicon = learn_lexicon(frame(documents, DOCUMENTS), labels)
+    unseen = frame([(1, f"idiot {prose('a', 60)}"), (2, f"loser {prose('b', 60)}"), (3, prose("c", 60))], DOCUMENTS)
+    assert_rows(score_toxicity(unseen, lexicon).select("doc_id", "predicted"), [(1, 1), (2, 1), (3, 0)])
+
+
 def test_without_toxic_examples_nothing_is_toxic(frame):
     for documents, labels in (([], []), (odd_documents(), [(1000, 0), (2000, 0), (None, 1), (1003, None)])):
         rows = frame(documents, DOCUMENTS)
