@@ -50,10 +50,11 @@ def main_text(html: str) -> str:
     measures = measure(body)
     if not measures[body].chars:
         return ""
-    scope = _scope(body)
-    densest = max(reversed(scope.walk()), key=lambda element: measures[element].density_sum)
-    article = _enclosing_article(_holder_of_paragraphs(densest, scope, measures), measures)
-    threshold = min(measures[element].density for element in article.lineage())
+    elements = body.walk()
+    densest = max(reversed(elements), key=lambda element: measures[element].density_sum)
+    found = _enclosing_article(_holder_of_paragraphs(densest, body, measures), measures)
+    articles = _weighed_against_marked(found, body, measures)
+    threshold = min(_threshold(article, measures) for article in articles)
 
     def is_prose(element: Element) -> bool:
         counts = measures[element]
@@ -62,7 +63,9 @@ def main_text(html: str) -> str:
         # A sentence may lean on its links more than a list or a box may.
         return counts.link_chars <= (0.8 if element.tag == "p" else 0.5) * counts.chars
 
-    parts = [part for part in _article_parts(article, measures, threshold) if not measures[part].is_all_links()]
+    kept = {part for article in articles for part in _article_parts(article, measures)}
+    kept = {part for part in kept if not measures[part].is_all_links()}
+    parts = [part for part in elements if part in kept and kept.intersection(part.lineage()) == {part}]
     return "\n".join(line for part in parts for line in _lines(part, is_prose) if line)
 
 
@@ -118,13 +121,33 @@ def measure(body: Element) -> dict[Element, Measures]:
     return measures
 
 
-def _scope(body: Element) -> Element:
-    """Where the densest element is sought: in the page's one titled article if it has paragraphs, else everywhere."""
-    articles = titled_articles(body)
-    return articles[0] if len(articles) == 1 and any(inner.tag == "p" for inner in articles[0].walk()) else body
+def _threshold(article: Element, measures: dict[Element, Measures]) -> float:
+    return min(measures[element].density for element in article.lineage())
 
 
-def _holder_of_paragraphs(densest: Element, scope: Element, measures: dict[Element, Measures]) -> Element:
+def _weighed_against_marked(found: Element, body: Element, measures: dict[Element, Measures]) -> list[Element]:
+    """What to keep if density has found something apart from the page's one titled article element.
+
+    A short article element beside a long story with a main title is a card. Untitled text is a notice or terms of
+    use, unless it alone is long. In every other case either may be the story, so both are kept.
+    """
+    titled = titled_articles(body)
+    if len(titled) != 1 or titled[0] in found.lineage() or found in titled[0].lineage():
+        return [found]
+    marked = titled[0]
+    if not any(inner.tag == "p" for inner in marked.walk()):
+        return [found]
+    parts = set(_article_parts(found, measures)).difference(marked.lineage())
+    is_long = sum(measures[part].chars for part in parts) >= NOTICE_CHARS
+    alone_is_long = is_long and measures[marked].chars < NOTICE_CHARS
+    # A short text under a linked title is a teaser for another page.
+    tags = {inner.tag for part in parts for inner in part.walk() if is_long or not measures[inner].is_all_links()}
+    if alone_is_long and "h1" in tags:
+        return [found]
+    return [found, marked] if alone_is_long or tags & {"h1", "h2"} else [marked]
+
+
+def _holder_of_paragraphs(densest: Element, body: Element, measures: dict[Element, Measures]) -> Element:
     """The densest element, unless it only lays out other containers or is a notice beside a short, titled article."""
 
     def best(elements: list[Element]) -> Element:
@@ -135,7 +158,7 @@ def _holder_of_paragraphs(densest: Element, scope: Element, measures: dict[Eleme
     holder = best([densest, *(element for element in densest.walk() if element.tag in CONTAINERS)])
     if measures[holder].chars >= NOTICE_CHARS:
         return holder
-    return best([element for element in scope.walk() if {"h1", "p"} <= element.child_tags()] or [holder])
+    return best([element for element in body.walk() if {"h1", "p"} <= element.child_tags()] or [holder])
 
 
 def _enclosing_article(densest: Element, measures: dict[Element, Measures]) -> Element:
@@ -152,11 +175,12 @@ def _enclosing_article(densest: Element, measures: dict[Element, Measures]) -> E
     return [above for above in container.lineage() if measures[above].chars == measures[container].chars][-1]
 
 
-def _article_parts(article: Element, measures: dict[Element, Measures], threshold: float) -> list[Element]:
+def _article_parts(article: Element, measures: dict[Element, Measures]) -> list[Element]:
     """The article with the siblings, made like it, in which it goes on, and with a title and lead that precede them."""
     is_titled = _has_title(article)
     if article.parent is None or (is_titled and not article.kind):
         return [article]
+    threshold = _threshold(article, measures)
 
     def goes_on_in(sibling: Element) -> bool:
         counts, alike = measures[sibling], (sibling.tag, sibling.kind) == (article.tag, article.kind)

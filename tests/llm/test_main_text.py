@@ -31,6 +31,7 @@ COMMENTS = "".join(f"<div><a href='/u'>reader {n}</a><p>{line(-n, 150)}</p></div
 REMARKS = paragraphs(line(-n, 200) for n in range(6))
 TEASERS = "".join(f"<article><h1><a href='/{n}'>Next</a></h1><p>{line(-n, 40)}</p></article>" for n in range(12))
 NOTICE = f"<p>{line('notice', 30)}</p>"
+CARD = "<article><h1>Card</h1><p>Few words.</p></article>"
 SCRAPS = "< > </ <! <![ <? &# &#99999999999; <p> </p> <a> <div <div> <td> <h1> <nav> <section> x ' = --".split()
 SCRAPS += "<article> </article> </div> <h2> comments <ul> <li> <br> <b> <header> <main>".split()
 
@@ -62,6 +63,9 @@ PAGES = {
     f"<div class='sidebar'>{NOTICE}</div></div><div id='comments'>{COMMENTS}</div>",
     "main by its role": f"<form><div role='main'>{STORY}</div></form><div id='comments'>{COMMENTS}</div>",
     "long terms beside it": f"<div>{links(6)}</div><article>{STORY}</article><div>{REMARKS}</div><div>{TEASERS}</div>",
+    "card before it": f"<div>{links(6)}</div>{CARD}<div>{STORY}</div>",
+    "card in a box after it": f"<div>{STORY}</div><div>{CARD}{links(6)}</div>",
+    "card, title apart": f"{CARD}<div><h1>{TITLE}</h1><div class='text'>{paragraphs(BODY)}</div></div>",
     "comments under a heading": f"<div>{links(6)}</div><div>{STORY}</div><div><h3>6 Responses</h3>{REMARKS}</div>",
     "comments in the article": f"<div>{links(5)}</div><article>{STORY}<h3>Your views</h3>{COMMENTS}</article>",
     "comments between prompts": f"<div>{STORY}</div><div><p>9 replies</p>{COMMENTS}<p>Log in to reply</p></div>",
@@ -97,6 +101,19 @@ def test_a_short_article_is_not_lost_among_longer_notices():
     assert main_text(page) == "Title\nFew words."
 
 
+@pytest.mark.parametrize(
+    ("page", "lines"),
+    [
+        (f"<div>{paragraphs(BODY)}</div>{CARD}", [*BODY, "Card", "Few words."]),
+        (f"<div>{CARD}</div><div>{STORY.replace('h1>', 'h2>')}</div>", ["Card", "Few words.", TITLE, *BODY]),
+        (f"<article><h1>Card</h1><p>{BODY[3]}</p></article><div>{STORY}</div>", ["Card", BODY[3], TITLE, *BODY]),
+    ],
+    ids=["untitled story", "lesser title", "long card"],
+)
+def test_where_either_of_two_texts_may_be_the_story_both_are_kept_once(page, lines):
+    assert main_text(page).split("\n") == lines
+
+
 def test_blocks_inside_an_article_are_all_kept_in_order():
     page = f"""<nav>{links(3)}</nav><article>lead<h2>Caf&eacute; &amp;amp; &#x1F600;</h2><p>a\n\t <b>b</b>old
         <a href='/'>link</a> and&nbsp;more</p><ul><li>one<li>two</ul><blockquote><p>{BODY[0]}</p></blockquote>end"""
