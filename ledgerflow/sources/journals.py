@@ -3,26 +3,29 @@
 import math
 import re
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerflow.operators.dedupe import keep_first
+from ledgerflow.functions.columns import column
 from ledgerflow.operators.joins import unmatched
 from ledgerflow.sources.filesystem import Location
-from ledgerflow.sources.tables import FolderInUse, TableNotFound, empty_rows
-from ledgerflow.sources.writes import MARKER, begun, completed, next_folder
+from ledgerflow.sources.tables import FolderInUse, Table, TableNotFound, empty_rows
+from ledgerflow.sources.writes import MARKER, WRITE, begun, completed, next_folder
 
-# A journal joins its newest writes whenever it has this many that stand for about equally many appends.
+# A journal is not folded before it has this many new writes.
 WRITES_PER_COMPACTION = 8
 
-_SECTION, _AGE = "section", "_age"
+_SECTION = "section"
+# Named like a write from before the first, so that the paths of a journal's files sort by age.
+_FOLDED = "a00000000"
 
 
 class Journal:
-    """A table that only grows: its content is all its complete writes together, each in a numbered folder.
+    """A table that only grows: a ``Table`` of the rows folded so far, and a numbered folder for each write since.
+
+    Folded writes move to a hidden folder, so a recursive Parquet read between writes also sees each row once.
 
     Rows can be filed in sections, such as months, so that a reader need not list the others. Without a declared
     ``schema`` the journal has the columns of all its files.
@@ -33,22 +36,22 @@ class Journal:
         self.location = Location(spark, path)
         self.path = self.location.path
         self.schema = schema
+        self._folded = Table(spark, f"{self.path}/{_FOLDED}")
+        self._retired = self.location / "_retired"
 
     def exists(self) -> bool:
-        return self.has(None)
+        return bool(self._current())
 
     def has(self, label: str | None) -> bool:
         """Whether a write with this label was completed."""
-        return next(completed(self.location, begun(self.location, "a", label)), None) is not None
+        return self._find(label) is not None
 
     def append(self, rows: DataFrame, label: str | None = None, section: Column | None = None) -> DataFrame:
         """Add ``rows`` and return them as stored. ``section`` gives the number of each row's section."""
-        if label and (earlier := next(completed(self.location, begun(self.location, "a", label)), None)):
-            folder = self.location / earlier[0]
-        elif self.location.glob("{*.parquet,*=*}"):
-            raise FolderInUse(f"{self.path} holds a plain table, so rows cannot be appended to it")
-        else:
-            self._write(rows, folder := next_folder(self.location, "a", label), section)
+        if not (folder := label and self._find(label)):
+            if self.location.glob("{*.parquet,*=*}"):
+                raise FolderInUse(f"{self.path} holds a plain table, so rows cannot be appended to it")
+            self._write(rows, folder := next_folder(self.location, "a", label, self._last_folded()), section)
         return self.spark.read.load(folder.path, "parquet", rows.schema, recursiveFileLookup=True)
 
     def append_missing(self, rows: DataFrame) -> None:
@@ -68,38 +71,60 @@ class Journal:
         return self._load(filed) if filed else empty_rows(self.spark, self.schema or self._load(paths).schema)
 
     def compact(self, section: Column | None = None) -> None:
-        """Join small writes into larger ones, which then stand for them.
+        """Fold the new writes into the table if there are enough of them. Call it after every append.
 
-        Called after every append, it keeps the number of folders to read, and of rewrites of a row, logarithmic.
+        A fold rewrites the table, so it waits for the square root of the number of writes that the table holds.
+        Neither the folders to read nor the rewrites of a row then grow faster than that root.
         """
-        while len(newest := self._current()[:WRITES_PER_COMPACTION]) == WRITES_PER_COMPACTION:
-            if 2 * _appends_in(newest[0]) <= _appends_in(newest[-1]):
-                return
-            rows = self._joined([f"{self.path}/{write[0]}" for write in newest])
-            name = f"{next_folder(self.location, 'a', None).name}_since_{_first_number(newest[-1]):08d}"
-            self._write(rows.hint("rebalance") if section is None else rows, self.location / name, section)
+        last = self._last_folded()
+        writes = self._writes_after(last)
+        if len(writes) >= max(WRITES_PER_COMPACTION, math.isqrt(int(last["number"]))):
+            rows, filed_by, last = self._joined(self._current()), [], writes[0]
+            if section is not None:
+                rows, filed_by = rows.withColumn(_SECTION, section), [_SECTION]
+            self._folded.replace(rows.hint("rebalance", *filed_by), last[0], filed_by)
+            writes = []
+        newest, current = (writes or [last])[0], {_FOLDED, *(write[0] for write in writes)}
+        for write in begun(self.location, "a"):
+            if write["number"] <= newest["number"] and write[0] not in current:
+                (self.location / write[0]).move_to(self._retired / write[0])
 
     def superseded_paths(self) -> list[str]:
-        """The folders that failed or have been joined into others, for a retention policy to remove.
+        """The folders that failed or have been folded into the table, for a retention policy to remove.
 
         The last labelled write stays, since it tells a restarted stream that its micro-batch is done.
         """
-        writes, current = begun(self.location, "a"), {write[0] for write in self._current()}
-        last = next(completed(self.location, (write for write in writes if not write["since"])), [""])
-        return sorted(f"{self.path}/{write[0]}" for write in writes if write[0] < last[0] and write[0] not in current)
-
-    def _current(self) -> list[re.Match]:
-        """The complete writes that no later one stands for, newest first. The others cost no call to storage."""
-        current, joined_from = [], math.inf
-        for write in begun(self.location, "a"):
-            if int(write["number"]) < joined_from and any(completed(self.location, [write])):
-                current.append(write)
-                joined_from = int(write["since"]) if write["since"] else joined_from
-        return current
+        last, current = self._find(None), set(self._current())
+        folders = (place / write[0] for place in (self.location, self._retired) for write in begun(place, "a"))
+        older = (folder.path for folder in folders if last and folder.name < last.name)
+        return sorted({*older, *self._folded.superseded_paths()} - current)
+
+    def _find(self, label: str | None) -> Location | None:
+        """The newest complete write with this label, or with any, folded or not."""
+        for place in (self.location, self._retired):
+            if write := next(completed(place, begun(place, "a", label)), None):
+                return place / write[0]
+        return None
+
+    def _last_folded(self) -> re.Match:
+        """The newest write that the table holds, after which the table is labelled."""
+        if self.location.glob("a????????_since_*"):
+            raise FolderInUse(f"{self.path} was compacted in an earlier layout, whose rows would be missed")
+        return WRITE.fullmatch(self._folded.label() or _FOLDED)
+
+    def _writes_after(self, last: re.Match) -> list[re.Match]:
+        later = (write for write in begun(self.location, "a") if write["number"] > last["number"])
+        return list(completed(self.location, later))
+
+    def _current(self) -> list[str]:
+        """The folders of the complete writes since the last fold, newest first, and then that of the table."""
+        last = self._last_folded()
+        paths = [f"{self.path}/{write[0]}" for write in self._writes_after(last)]
+        return paths if last[0] == _FOLDED else [*paths, self._folded.data_path(last[0])]
 
     def _current_paths(self) -> list[str]:
         if current := self._current():
-            return [f"{self.path}/{write[0]}" for write in current]
+            return current
         raise TableNotFound(f"No table at {self.path}")
 
     def _joined(self, paths: Sequence[str]) -> DataFrame:
@@ -130,12 +155,15 @@ class ChangeLog(Journal):
         return self._joined(self._current_paths())
 
     def _joined(self, paths: Sequence[str]) -> DataFrame:
-        *newer, oldest = (self._load([path]) for path in paths)
+        *newer, oldest = paths
+        held = self._load([oldest])
         if not newer:
-            return oldest
-        aged = reduce(DataFrame.unionByName, (rows.withColumn(_AGE, F.lit(age)) for age, rows in enumerate(newer)))
-        # The oldest write holds nearly all rows. While the others are small, it is not shuffled.
-        return unmatched(oldest, aged, self.keys).unionByName(keep_first(aged, self.keys, [_AGE]).drop(_AGE))
+            return held
+        changes = self._load(newer)
+        newest_row = F.max_by(F.struct("*"), "_metadata.file_path").alias("_row")
+        latest = changes.groupBy(*map(column, self.keys)).agg(newest_row).select("_row.*")
+        # The oldest folder holds nearly all rows. While the others are small, it is not shuffled.
+        return unmatched(held, changes, self.keys).unionByName(latest)
 
 
 def content_label(rows: DataFrame) -> str:
@@ -143,11 +171,3 @@ def content_label(rows: DataFrame) -> str:
     hashes = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38)")
     count, total = rows.agg(F.count("*"), F.sum(hashes)).first()
     return f"{count}_rows_{int(total or 0) % (1 << 64):016x}"
-
-
-def _first_number(write: re.Match) -> int:
-    return int(write["since"] or write["number"])
-
-
-def _appends_in(write: re.Match) -> int:
-    return int(write["number"]) - _first_number(write) + 1

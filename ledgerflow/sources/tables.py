@@ -57,6 +57,11 @@ class Table:
         """Whether a write with this label was completed."""
         return self._find(label) is not None
 
+    def label(self) -> str | None:
+        """The label under which the current rows were written, if any."""
+        version = self._current_version() or next(completed(self._versions, begun(self._versions, "v")), None)
+        return version and version["label"]
+
     def data_path(self, label: str | None = None) -> str:
         """The folder with the current rows, or with those written under ``label``."""
         if path := self._find(label):

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 from ledgerflow.sources.filesystem import Location
 
 MARKER = "_COMPLETE"
-WRITE = re.compile(r"[av](?P<number>\d{8})(-(?P<label>.+)|_since_(?P<since>\d{8}))?")
+WRITE = re.compile(r"[av](?P<number>\d{8})(-(?P<label>.+))?")
 
 
 def begun(folder: Location, letter: str, label: str | None = None) -> list[re.Match]:

@@ -72,8 +72,12 @@ class CustomerTotals:
         return for_each_batch(require(changes, ACCOUNTS.required).select(*_HELD.names), self._apply, progress, every)
 
     def _apply(self, batch: DataFrame, label: str) -> None:
-        if self.accounts.has(label):
-            return
+        if not self.accounts.has(label):
+            self._append_changes(batch, label)
+        self.totals.compact()
+        self.accounts.compact()
+
+    def _append_changes(self, batch: DataFrame, label: str) -> None:
         stored = self.accounts.current()
         rivals = materialize(matching(stored, batch, _ACCOUNT).unionByName(batch), "changed-accounts")
         winners = keep_first(rivals, _ACCOUNT, _current_row_first())
@@ -83,8 +87,6 @@ class CustomerTotals:
         # The totals go first: if the job stops in between, the replay still finds the former owners.
         self.totals.append(_totals(owned), label)
         self.accounts.append(winners, label)
-        self.totals.compact()
-        self.accounts.compact()
 
 
 def _current_row_first() -> list[Column]:

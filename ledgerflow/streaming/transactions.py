@@ -32,14 +32,13 @@ def drop_resent(raw: DataFrame, output: Journal, progress: str, every: str | Non
         return [number for (number,) in rows.select(section).distinct().collect()]
 
     def append(batch: DataFrame, label: str) -> None:
-        if output.has(label):
-            return
-        fresh = batch.distinct()
-        if output.exists():
-            fresh = materialize(fresh, "arrived")
-            seen_again = matching(output.read(sections_of(fresh)).select(key, "transaction_date"), fresh, [key])
-            fresh = _without(fresh, output.read(sections_of(seen_again)))
-        output.append(fresh, label, section)
+        if not output.has(label):
+            fresh = batch.distinct()
+            if output.exists():
+                fresh = materialize(fresh, "arrived")
+                seen_again = matching(output.read(sections_of(fresh)).select(key, "transaction_date"), fresh, [key])
+                fresh = _without(fresh, output.read(sections_of(seen_again)))
+            output.append(fresh, label, section)
         output.compact(section)
 
     return for_each_batch(require(raw, [TRANSACTIONS.key]), append, progress, every)
@@ -61,10 +60,10 @@ def attach_owners(
     owners = materialize(distinct_keys(accounts, BY_ACCOUNT), "owners")
 
     def append(batch: DataFrame, label: str) -> None:
-        if output.has(label):
-            return
-        owned = pair(batch, narrowed(owners, batch, ["account_id"]), ["account_id"], "left")
-        output.append(owned.select("transaction_id", "account_id", "customer_id", "transaction_date", "amount"), label)
+        if not output.has(label):
+            owned = pair(batch, narrowed(owners, batch, ["account_id"]), ["account_id"], "left")
+            owned = owned.select("transaction_id", "account_id", "customer_id", "transaction_date", "amount")
+            output.append(owned, label)
         output.compact()
 
     return for_each_batch(curate(raw, TRANSACTIONS).drop("type", "description"), append, progress, every)

@@ -151,6 +151,46 @@ def test_a_compacted_journal_has_the_same_rows_in_few_folders(spark, tmp_path):
     assert journal.has("run_0") and len(journal.superseded_paths()) == WRITES_PER_COMPACTION
 
 
+def test_a_plain_reader_sees_each_row_of_a_folded_journal_once(spark, tmp_path):
+    namespace, writes = Namespace(spark, tmp_path), 2 * WRITES_PER_COMPACTION
+    journal, section = namespace.journal("grown"), F.col("id") % 2
+    for number in range(writes):
+        journal.append(spark.range(number, number + 1), f"run_{number}", section)
+        journal.compact(section)
+    assert_rows(journal.append(spark.range(5), "run_0", section), [(0,)])
+    plain = spark.read.parquet(journal.path, recursiveFileLookup=True)
+    for rows in (plain, journal.read(), namespace.sql("SELECT * FROM grown")):
+        assert_rows(rows, [(number,) for number in range(writes)])
+
+
+def test_a_fold_that_stops_at_any_move_neither_loses_nor_repeats_rows(spark, tmp_path, monkeypatch):
+    journal, move_to = Journal(spark, tmp_path), Location.move_to
+    expected = [(number,) for number in range(2 * WRITES_PER_COMPACTION)]
+    for (number,) in expected:
+        journal.compact()
+        journal.append(spark.range(number, number + 1), f"run_{number}")
+
+    def move_or_stop(source, destination):
+        if next(moves_left, None) is None:
+            raise OSError("stopped")
+        move_to(source, destination)
+
+    for moves in (0, 1, 1, 3):
+        moves_left = iter(range(moves))
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+            patch.setattr(Location, "move_to", move_or_stop)
+            journal.compact()
+        assert_rows(journal.read(), expected)
+    journal.compact()
+    assert_rows(spark.read.parquet(journal.path, recursiveFileLookup=True), expected)
+
+
+def test_a_journal_compacted_in_the_earlier_layout_is_refused(spark, tmp_path):
+    (tmp_path / "a00000009_since_00000001").mkdir()
+    with pytest.raises(FolderInUse):
+        Journal(spark, tmp_path).read()
+
+
 def test_the_latest_row_of_a_key_wins_before_and_after_compaction(spark, frame, tmp_path):
     changes, latest = ChangeLog(spark, tmp_path, ["customer_id"], SCHEMA), {}
     for number in range(WRITES_PER_COMPACTION + 2):
