@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField
 
 from ledgerflow.functions.columns import column
-from ledgerflow.session import SHUFFLE_PARTITIONS
+from ledgerflow.session import MAX_PARTITIONS, SHUFFLE_PARTITIONS
 
 ROWS_PER_SLICE = "spark.ledgerflow.skew.rowsPerSlice"
 SMALL_INPUT_BYTES = "spark.ledgerflow.skew.smallInputBytes"
@@ -25,16 +25,22 @@ MIN_SLICES = 4
 MAX_SLICES = 1 << 16
 # Bounds whatever is broadcast per hot key. Any further key holds under 1/10,000 of the rows and is left unsplit.
 MAX_HOT_KEYS = 10_000
+# Ordinary keys are gathered in tasks of this many slices' worth of rows. Each aggregate in a task may hold them all.
+GATHERED_SLICES = 25
 
 _COPY = "_copy"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of some key columns. ``hashes`` lists them under the number of slices that each needs."""
+    """The hot values of some key columns. ``hashes`` lists them under the number of slices that each needs.
+
+    ``ordinary_slices`` estimates how many slices' worth of rows all other keys hold together.
+    """
 
     fields: Sequence[StructField]
     hashes: Mapping[int, list[int]] = field(default_factory=dict)
+    ordinary_slices: int = 0
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -92,8 +98,8 @@ def per_key(
     """
     hot = find_hot_keys(rows, keys)
     if not hot:
-        return work(rows.repartition(*keys))
-    ordinary, busy = rows.where(~hot.holds_row()).repartition(*keys), rows.where(hot.holds_row())
+        return work(_gather(rows, keys, hot.ordinary_slices))
+    ordinary, busy = _gather(rows.where(~hot.holds_row()), keys, hot.ordinary_slices), rows.where(hot.holds_row())
     return work(ordinary).unionByName(work(busy) if hot_work is None else hot_work(busy, hot))
 
 
@@ -123,14 +129,17 @@ def thin_sample(rows: DataFrame) -> DataFrame:
 
 def hot_keys_in_sample(sample: DataFrame, keys: Sequence[str]) -> HotKeys:
     """``find_hot_keys`` for rows that already are, or derive from, a ``thin_sample``."""
-    counts = sample.groupBy(F.xxhash64(*keys)).count().where(F.col("count") >= MIN_SLICES)
-    busiest = counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    sampled_per_slice = max(1, sum(seen for _, seen in busiest) / MAX_SLICES)
+    counts = sample.select(F.xxhash64(*keys).alias("hash")).rollup("hash").count().where(F.col("count") >= MIN_SLICES)
+    busiest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+    # Even a null key has a hash, so the row without one is the total of the sample.
+    sampled = busiest.pop(None, 0)
+    sampled_hot = sum(busiest.values())
+    sampled_per_slice = max(1, sampled_hot / MAX_SLICES)
     hashes: dict[int, list[int]] = {}
-    for key_hash, seen in busiest:
+    for key_hash, seen in busiest.items():
         # Powers of two keep the classes few, so a row finds its number of slices in a few set lookups.
         hashes.setdefault(2 ** max(1, math.ceil(math.log2(seen / sampled_per_slice))), []).append(key_hash)
-    return HotKeys([sample.schema[key] for key in keys], hashes)
+    return HotKeys([sample.schema[key] for key in keys], hashes, sampled - sampled_hot)
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -149,5 +158,19 @@ def rows_per_slice(rows: DataFrame) -> int:
     return _setting(rows, ROWS_PER_SLICE)
 
 
+def _gather(rows: DataFrame, keys: Sequence[str], slices: int) -> DataFrame:
+    """Bring each key's rows together. More ``slices`` of rows make more tasks, not larger ones.
+
+    Adaptive execution never adds partitions, and joins them by their compressed size, which can leave a task
+    millions of rows. So it chooses only while a task for each core is enough.
+    """
+    spark = rows.sparkSession
+    needed, usual = min(math.ceil(slices / GATHERED_SLICES), MAX_PARTITIONS), int(spark.conf.get(SHUFFLE_PARTITIONS))
+    if needed <= min(usual, spark.sparkContext.defaultParallelism):
+        return rows.repartition(*keys)
+    # Where the usual number is enough, it keeps these rows aligned with other tables grouped by the same keys.
+    return rows.repartition(max(needed, usual), *keys)
+
+
 def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(DEFAULTS[name])))

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.dedupe import flag_first, keep_first
 from ledgerflow.operators.joins import lookup, pair
 from ledgerflow.operators.ordered import with_previous, with_running_sum
+from ledgerflow.operators.profiling import duplicate_keys
 from ledgerflow.operators.skew import find_hot_keys, repeat_rows
 from ledgerflow.operators.totals import pair_with_total, with_group_total
+from ledgerflow.session import SHUFFLE_PARTITIONS
 from tests.support import assert_rows, largest_task_share, plan_of, session_settings
 
 KEY = ["key"]
@@ -145,3 +147,24 @@ def test_a_hot_key_is_split_however_its_rows_arrive(spark, skewed, spread_over_t
         "identical rows": skewed.drop("id"),
     }[layout]
     assert largest_task_share(lookup(rows, spark.range(8000).toDF("key"), KEY, "inner")) < 0.3
+
+
+@pytest.mark.parametrize("hot_rows", [0, 5000])
+@pytest.mark.parametrize("size", [20_000, 80_000])
+def test_more_keys_make_more_tasks_instead_of_larger_ones(spark, spread_over_tasks, size, hot_rows):
+    twice = spark.range(size).selectExpr("id DIV 2 AS key", "id % 4 = 3 AS corrected")
+    rows = twice.union(spark.range(hot_rows).selectExpr("-1", "false"))
+    expected = [(key, 2, 1 + key % 2) for key in range(size // 2)] + [(-1, hot_rows, 1)] * bool(hot_rows)
+    with session_settings(spark, {SHUFFLE_PARTITIONS: "2"}):
+        report = duplicate_keys(rows, "key")
+        assert_rows(report, expected)
+        assert largest_task_share(report) * size < 3500
+
+
+def test_many_rows_stay_apart_however_well_they_compress(spark, spread_over_tasks):
+    cores = spark.sparkContext.defaultParallelism
+    size = 10_000 * cores
+    coalescing = {SHUFFLE_PARTITIONS: str(8 * cores), "spark.sql.adaptive.coalescePartitions.enabled": "true"}
+    with session_settings(spark, coalescing):
+        report = duplicate_keys(spark.range(size).selectExpr("id DIV 2 AS key"), "key")
+        assert largest_task_share(report) * size < 3500
