catalog_merge_log: study the target's keys once for a series of merges

Symptom: Every staging table made merge_in_order scan the whole target seven times.
Evidence: Four of those scans only found the target's repeated keys, hot keys (twice) and size again. Twelve batches into 78,785 target rows read 9,215,331 rows in 245 scans and 319 stages, and shuffled 222 MB.
Fix: Accepted rows have one row per key, so a merge changes no key's number of rows and only adds single ones. Find repeats, hot keys and size before the first merge, hand them to upsert and change_log, and add each merge's inserts to the size.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 707 -> 713 s, shuffle 2.19 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 2.38 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 73 -> 73 MB; at 6 GB of input CPU 1965 -> 1684 s, shuffle 13.77 -> 6.25 GB, spill 0.00 -> 0.00 GB, read 19.27 -> 13.87 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 226 -> 226 MB; with hot keys, at 1 GB of input CPU 742 -> 703 s, shuffle 2.17 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 2.38 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -5,7 +5,7 @@ is read from small files is broadcast, which leaves the left rows where they are
 keys are salted, and without any it is the plain join.
 
 Looking for hot keys evaluates a side once more. When that side is costly, pass as ``probe`` a cheaper frame
-with the same keys, such as the table before it was de-duplicated.
+with the same keys, such as the table before it was de-duplicated, or the hot keys themselves if they are known.
 """
 
 from collections.abc import Sequence
@@ -18,6 +18,8 @@ from ledgerflow.functions.predicates import not_null
 from ledgerflow.operators.skew import HotKeys, find_hot_keys, input_bytes
 from ledgerflow.sources.scratch import materialize
 
+Probe = DataFrame | HotKeys | None
+
 _LEFT_SALT, _RIGHT_SALT, _FOUND = "_left_salt", "_right_salt", "_found"
 
 
@@ -44,15 +46,13 @@ def spread(left: DataFrame, right: DataFrame, left_hot: HotKeys, right_hot: HotK
     return Grid(left, right, on)
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", probe: DataFrame | None = None
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", probe: Probe = None) -> DataFrame:
     """Join ``rows``, where one key may dominate, to a ``table`` with few rows per key."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
     if can_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    return spread(rows, table, find_hot_keys(rows if probe is None else probe, keys)).join(how)
+    return spread(rows, table, _hot_keys(rows, keys, probe)).join(how)
 
 
 def sized(table: DataFrame, purpose: str) -> DataFrame:
@@ -65,8 +65,8 @@ def pair(
     right: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    left_probe: DataFrame | None = None,
-    right_probe: DataFrame | None = None,
+    left_probe: Probe = None,
+    right_probe: Probe = None,
 ) -> DataFrame:
     """Join two tables in which keys repeat. A key that is hot on both sides is spread over a grid of tasks.
 
@@ -76,8 +76,8 @@ def pair(
         raise ValueError(f"A pairing cannot be a {how} join")
     if can_broadcast(right):
         return left.join(F.broadcast(right), list(keys), how)
-    left_hot = find_hot_keys(left if left_probe is None else left_probe, keys)
-    right_hot = find_hot_keys((right if right_probe is None else right_probe).where(not_null(*keys)), keys)
+    left_hot = _hot_keys(left, keys, left_probe)
+    right_hot = _hot_keys(right, keys, right_probe, with_null=False)
     grid = spread(left, right, left_hot, right_hot)
     if how == "inner" or not right_hot:
         return grid.join(how)
@@ -87,12 +87,12 @@ def pair(
     return joined.where(F.col(_FOUND) | unmatched_once).drop(_LEFT_SALT, _RIGHT_SALT, _FOUND)
 
 
-def matching(rows: DataFrame, other: DataFrame, keys: Sequence[str], probe: DataFrame | None = None) -> DataFrame:
+def matching(rows: DataFrame, other: DataFrame, keys: Sequence[str], probe: Probe = None) -> DataFrame:
     """The ``rows`` whose key occurs in ``other``, with their columns in place."""
     return lookup(rows, other.select(*keys).distinct(), keys, "left_semi", probe).select(*rows.columns)
 
 
-def unmatched(rows: DataFrame, other: DataFrame, keys: Sequence[str], probe: DataFrame | None = None) -> DataFrame:
+def unmatched(rows: DataFrame, other: DataFrame, keys: Sequence[str], probe: Probe = None) -> DataFrame:
     """The ``rows`` whose key is null or does not occur in ``other``, with their columns in place."""
     return lookup(rows, other.select(*keys).distinct(), keys, "left_anti", probe).select(*rows.columns)
 
@@ -111,3 +111,10 @@ def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFram
 def can_broadcast(table: DataFrame) -> bool:
     """Whether all the files that the table is computed from fit the session's limit for broadcasts."""
     return input_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _hot_keys(side: DataFrame, keys: Sequence[str], probe: Probe, with_null: bool = True) -> HotKeys:
+    if isinstance(probe, HotKeys):
+        return probe
+    rows = side if probe is None else probe
+    return find_hot_keys(rows if with_null else rows.where(not_null(*keys)), keys)

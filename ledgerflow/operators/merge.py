@@ -5,13 +5,14 @@ nulls included. Every unmatched source row is inserted. Nothing is deleted.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.predicates import not_null
 from ledgerflow.operators.dedupe import distinct_keys
-from ledgerflow.operators.joins import lookup, matching, pair, unmatched
+from ledgerflow.operators.joins import Probe, lookup, matching, pair, unmatched
 from ledgerflow.operators.schemas import conform
 from ledgerflow.operators.skew import repeat_rows
 from ledgerflow.sources.scratch import materialize
@@ -25,12 +26,27 @@ class AmbiguousMerge(ValueError):
     """Several source rows match one target row, so the merge has no defined result."""
 
 
+class Repeats(NamedTuple):
+    """The source's keys that the target holds more than once, with their number of target rows, each and in all."""
+
+    counts: DataFrame
+    total: int
+
+
 def upsert(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], update: bool = True, insert: bool = True
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    update: bool = True,
+    insert: bool = True,
+    repeats: Repeats | None = None,
+    target_probe: Probe = None,
+    source_probe: Probe = None,
 ) -> DataFrame:
     """The target after merging ``source``, which must have the same columns, into it.
 
-    Raises ``AmbiguousMerge`` after a pass over the keys alone, before any row is moved.
+    Raises ``AmbiguousMerge`` after a pass over the keys alone, before any row is moved. A source with one row per
+    key can spare that pass by bringing ``repeats`` that were found for its keys, or for more.
 
     An updated row is a copy of its source row, so the wide rows of the two sides never need to meet. The result
     is the target without the source's keys, then the source as it is, then one more copy for each further target
@@ -40,6 +56,17 @@ def upsert(
     if not update:
         return target.unionByName(unmatched(source, target, keys)) if insert else target
 
+    repeats = repeats or find_repeats(target, source, keys)
+    untouched = unmatched(target, source, keys, target_probe)
+    merged = untouched.unionByName(source if insert else matching(source, target, keys))
+    if not repeats.total:
+        return merged
+    further = lookup(source, repeats.counts.select(*keys, (F.col(_HELD) - 1).alias(_HELD)), keys, "inner", source_probe)
+    return merged.unionByName(repeat_rows(further, _HELD, repeats.total))
+
+
+def find_repeats(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Repeats:
+    """Find and store the ``Repeats`` in one pass over the keys, or raise ``AmbiguousMerge``."""
     repeats = materialize(_repeated_matches(target, source, keys), "repeated-keys")
     ambiguous_keys, repeated_rows = repeats.agg(F.count_if(F.col(_STAGED) > 1), F.sum(_HELD)).first()
     if ambiguous_keys:
@@ -48,12 +75,7 @@ def upsert(
             f"Several source rows match one target row for {ambiguous_keys} values of {'/'.join(keys)}, "
             f"such as {', '.join('/'.join(map(str, row)) for row in examples)}"
         )
-
-    merged = unmatched(target, source, keys).unionByName(source if insert else matching(source, target, keys))
-    if not repeated_rows:
-        return merged
-    further = lookup(source, repeats.select(*keys, (F.col(_HELD) - 1).alias(_HELD)), keys, "inner")
-    return merged.unionByName(repeat_rows(further, _HELD, repeated_rows))
+    return Repeats(repeats, repeated_rows or 0)
 
 
 def new_keys(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -82,7 +104,9 @@ def repeated_keys(source: DataFrame, target: DataFrame, keys: Sequence[str], bat
     )
 
 
-def change_log(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+def change_log(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], target_probe: Probe = None, source_probe: Probe = None
+) -> DataFrame:
     """What a merge would do: one row per matched pair of rows and per unmatched source row.
 
     To the source's columns it adds ``change_type`` (insert, update or unchanged), ``changed_columns`` for
@@ -95,7 +119,7 @@ def change_log(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Dat
     kind = (
         F.when(F.col("old").isNull(), "insert").when(F.col("changed_columns").isNull(), "unchanged").otherwise("update")
     )
-    pairs = pair(conform(source, target.schema), current, keys, "left")
+    pairs = pair(conform(source, target.schema), current, keys, "left", source_probe, target_probe)
     return pairs.withColumn("changed_columns", changed).withColumn("change_type", kind)
 
 

@@ -1,33 +1,36 @@
 """Merging staging tables one after another, with a log of what each did to the target."""
 
 import hashlib
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from ledgerflow.functions.predicates import not_null
 from ledgerflow.layouts import BY_CUSTOMER, TEXT, fields
 from ledgerflow.operators.batches import Backlog
-from ledgerflow.operators.merge import change_log, upsert
+from ledgerflow.operators.dedupe import distinct_keys
+from ledgerflow.operators.merge import change_log, find_repeats, upsert
 from ledgerflow.operators.schemas import SchemaMismatch, compare_schemas, conform
+from ledgerflow.operators.skew import HotKeys, find_hot_keys
 from ledgerflow.plans.merging import validate_merge
 from ledgerflow.session import run_together
 from ledgerflow.sources.catalog import Catalog
+from ledgerflow.sources.journals import Journal
 from ledgerflow.sources.namespace import Namespace
 from ledgerflow.sources.staging import BATCH
 from ledgerflow.sources.tables import empty_rows
 
-# Each column of the log, and the kind of row that it counts.
+# Each count of a merge's effects, and the kind of row that it counts.
 _COUNTED = {
     "rows_set_aside": "set_aside",
     "rows_inserted": "insert",
     "rows_changed": "update",
     "rows_unchanged": "unchanged",
-    "target_rows": "held",
 }
-MERGE_LOG_SCHEMA = fields(staging_table=TEXT, **dict.fromkeys(_COUNTED, LongType()))
+MERGE_LOG_SCHEMA = fields(staging_table=TEXT, **dict.fromkeys(_COUNTED, LongType()), target_rows=LongType())
 
 
 def merge_in_order(
@@ -47,35 +50,57 @@ def merge_in_order(
         if difference := compare_schemas(rows.schema, schema):
             raise SchemaMismatch(difference, name)
 
-    def record(name: str, backlog: Backlog) -> None:
-        rejects = backlog.set_aside().withColumn(BATCH, F.lit(name))
-        set_aside = tables.quarantine(target_name).append(rejects, _label(name))
-        effects = _effects(target.read(), backlog.winners(), set_aside, keys)
-        merge_log.append(effects.select(F.lit(name).alias(BATCH), "*"), _label(name))
-
     # Batches are judged without the target, and so all at once. Their writes must wait for each other.
     pending = {name: conform(rows, schema) for name, rows in batches.items() if not target.has(_label(name))}
     backlogs = run_together(tables.spark, [partial(Backlog, rows, keys, batch=[]) for rows in pending.values()])
-    for name, backlog in zip(pending, backlogs, strict=True):
-        accepted = backlog.winners()
-        steps = [partial(upsert, target.read(), accepted, keys), partial(record, name, backlog)]
-        merged, _ = run_together(tables.spark, steps)
-        target.replace(merged, _label(name), check=partial(validate_merge, accepted, keys=keys))
+    if pending:
+        _merge_each(tables, target_name, merge_log, dict(zip(pending, backlogs, strict=True)), keys)
     if not batches:
         return empty_rows(tables.spark, MERGE_LOG_SCHEMA)
     return merge_log.read().where(F.col(BATCH).isin(list(batches)))
 
 
+def _merge_each(
+    tables: Catalog | Namespace,
+    target_name: str,
+    merge_log: Journal,
+    backlogs: Mapping[str, Backlog],
+    keys: Sequence[str],
+) -> None:
+    """Merge the judged batches in turn. Each reads the target three times: to compare, to rewrite and to validate.
+
+    Accepted rows have a key each to themselves, so a merge keeps every key's number of rows and adds only single
+    ones. The target's repeats, hot keys and size are therefore taken once, before the first merge.
+    """
+    target = tables.table(target_name)
+    held = target.read()
+    staged = distinct_keys(reduce(DataFrame.unionByName, (backlog.winners() for backlog in backlogs.values())), keys)
+    repeats, hot, target_rows = run_together(
+        tables.spark, [partial(find_repeats, held, staged, keys), partial(find_hot_keys, held, keys), held.count]
+    )
+    # Rows without a key are rewritten, but compared with nothing.
+    hot_in_pairs, none_hot = hot and find_hot_keys(held.where(not_null(*keys)), keys), HotKeys(hot.fields)
+
+    for name, backlog in backlogs.items():
+        accepted, label = backlog.winners(), _label(name)
+        set_aside = tables.quarantine(target_name).append(backlog.set_aside().withColumn(BATCH, F.lit(name)), label)
+        effects = _effects(change_log(held, accepted, keys, hot_in_pairs, none_hot), set_aside)
+        target_rows += effects["rows_inserted"]
+        merge_log.append(_log_row(tables.spark, staging_table=name, target_rows=target_rows, **effects), label)
+        merged = upsert(held, accepted, keys, repeats=repeats, target_probe=hot, source_probe=none_hot)
+        held = target.replace(merged, label, check=partial(validate_merge, accepted, keys=keys))
+
+
 def _label(staging_name: str) -> str:
     return hashlib.sha256(staging_name.encode()).hexdigest()[:24]
 
 
-def _effects(target: DataFrame, accepted: DataFrame, set_aside: DataFrame, keys: Sequence[str]) -> DataFrame:
-    kinds = (
-        change_log(target, accepted, keys)
-        .select(F.col("change_type").alias("kind"))
-        .union(set_aside.distinct().select(F.lit("set_aside")))
-        .union(target.select(F.lit("held")))
-    )
+def _effects(changes: DataFrame, set_aside: DataFrame) -> dict[str, int]:
+    kinds = changes.select(F.col("change_type").alias("kind")).union(set_aside.distinct().select(F.lit("set_aside")))
     counts = kinds.agg(*(F.count_if(F.col("kind") == kind).alias(name) for name, kind in _COUNTED.items()))
-    return counts.withColumn("target_rows", F.col("target_rows") + F.col("rows_inserted"))
+    return counts.first().asDict()
+
+
+def _log_row(spark: SparkSession, **values: str | int) -> DataFrame:
+    columns = (F.lit(values[field.name]).cast(field.dataType).alias(field.name) for field in MERGE_LOG_SCHEMA)
+    return spark.range(1, numPartitions=1).select(*columns)

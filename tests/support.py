@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from itertools import compress
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -83,6 +84,23 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The plans of all results that are collected, counted or written within a block."""
+    plans, kind = [], type(spark.range(0))
+
+    def recording(action):
+        def run(result):
+            plans.append(plan_of(result))
+            return action(result)
+
+        return run
+
+    write = property(recording(kind.write.fget))
+    with patch.multiple(kind, collect=recording(kind.collect), count=recording(kind.count), write=write):
+        yield plans
+
+
 def largest_task_share(result: DataFrame) -> float:
     """The greatest share of the rows that one task of the last stage puts out."""
     sizes = [size for _, size in rows_of(result.groupBy(F.spark_partition_id()).count())]

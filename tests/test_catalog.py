@@ -1,5 +1,6 @@
 """Merging tables that are known by their names in the session's catalog."""
 
+import math
 import uuid
 
 import pytest
@@ -12,7 +13,7 @@ from ledgerflow.plans.merge_log import merge_in_order
 from ledgerflow.sources.catalog import Catalog, CatalogTable
 from ledgerflow.sources.tables import TableNotFound
 from tests.small_bank import ANA_NEWEST, ANA_OLDEST, BO, balance_row
-from tests.support import assert_rows, failing, plan_of, session_settings
+from tests.support import assert_rows, failing, plan_of, recorded_plans, session_settings
 
 
 @pytest.fixture
@@ -59,6 +60,41 @@ def test_a_stopped_series_of_merges_ends_like_an_unbroken_one(spark, create, mon
     assert_rows(catalog.quarantine(target).read().groupBy("staging_table").count(), [(first, 2), (second, 2)])
 
 
+def test_each_further_merge_scans_the_target_three_times(spark, create, as_if_large):
+    names = [create(f"batch_{number}", [ANA_NEWEST, balance_row("C3", float(number))]) for number in range(2)]
+
+    def scans(batches):
+        target = create(f"target_{len(batches)}", [ANA_OLDEST, ANA_NEWEST, BO])
+        with recorded_plans(spark) as plans:
+            merge_in_order(Catalog(spark), target, batches)
+        return sum(plan.count(f"FileScan parquet spark_catalog.{target}") for plan in plans)
+
+    assert scans([]) == 0
+    assert scans(names) - scans(names[:1]) == 3
+
+
+def test_repeated_and_null_keys_last_through_a_series_of_merges(spark, create, either_size):
+    keyless = [balance_row(None, 0.0)] * 40
+    target = create("target", [*keyless, *[balance_row("C1", 1.0)] * 50, balance_row("C1", 2.0), BO, BO])
+    batches = {
+        create("first", [balance_row("C1", 2.0), balance_row("", math.nan), balance_row(None, 0.0)]): (1, 1, 50, 1, 94),
+        create("empty", []): (0, 0, 0, 0, 94),
+        create("third", [balance_row("", math.nan), balance_row("C2", None), balance_row("c1", 3.0)]): (0, 1, 2, 1, 95),
+        create("fourth", [balance_row("C1", 4.0), balance_row("c1", 5.0), balance_row("c1", 6.0)]): (2, 0, 51, 0, 95),
+    }
+    assert_rows(merge_in_order(Catalog(spark), target, list(batches)), [(name, *log) for name, log in batches.items()])
+    updated = [balance_row("C1", 4.0)] * 51 + [balance_row("C2", None)] * 2
+    assert_rows(spark.table(target), [*keyless, *updated, balance_row("", math.nan), balance_row("c1", 3.0)])
+
+
+def test_a_hot_key_of_the_target_is_split_in_every_merge(spark, create, as_if_large):
+    target, names = create("target", [ANA_OLDEST] * 50), [create("first", [BO]), create("second", [ANA_NEWEST])]
+    with recorded_plans(spark) as plans:
+        merge_in_order(Catalog(spark), target, names)
+    joins = [plan for plan in plans if "Join" in plan and f"FileScan parquet spark_catalog.{target}" in plan]
+    assert len(joins) == 4 and all("_salt" in plan for plan in joins)
+
+
 def test_a_missing_or_mismatching_table_is_refused_by_name(spark, create):
     target = create("target", [BO])
     with pytest.raises(TableNotFound, match=f"{target}_other"):
