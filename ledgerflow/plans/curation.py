@@ -126,9 +126,11 @@ def load_with_quarantine(raw: DataFrame, spec: TableSpec, curated: Namespace) ->
     return store_judged(materialize(triage(raw, spec), "judged-rows"), spec, curated)
 
 
-def store_judged(judged: DataFrame, spec: TableSpec, curated: Namespace) -> tuple[DataFrame, DataFrame]:
-    """``load_with_quarantine`` for raw rows that already have their ``outcome``."""
+def store_judged(
+    judged: DataFrame, spec: TableSpec, curated: Namespace, observed: Observation | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """``load_with_quarantine`` for raw rows that already have their ``outcome``, and perhaps ``observed`` totals."""
     is_kept = F.col(OUTCOME) == KEPT
-    rejected = curated.quarantine(spec.name).append(judged.where(~is_kept), content_label(judged))
+    rejected = curated.quarantine(spec.name).append(judged.where(~is_kept), content_label(judged, observed))
     kept = curated.table(spec.name).replace(convert_temporal(judged.where(is_kept).drop(OUTCOME), spec.conversions))
     return kept, rejected

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 from graphlib import TopologicalSorter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.predicates import all_of, is_complete
@@ -13,6 +13,7 @@ from ledgerflow.operators.cleaning import KEPT, MISSING_REQUIRED, OUTCOME
 from ledgerflow.operators.joins import lookup
 from ledgerflow.plans.curation import store_judged
 from ledgerflow.session import run_together
+from ledgerflow.sources.journals import content_totals
 from ledgerflow.sources.namespace import Namespace
 from ledgerflow.sources.scratch import materialize
 from ledgerflow.specs import Reference, TableSpec
@@ -34,19 +35,22 @@ def load_linked(
     passes from a customer down to their transactions. Returns (kept, rejected) as stored, by table.
     """
     specs, judged = {spec.name: spec for spec in layout}, {}
+    # The totals that label a quarantine's write are taken while the judged rows are stored, which saves a scan.
+    totals = {name: Observation() for name in specs}
 
     def judge(name: str) -> DataFrame:
         reference = references.get(name)
         parents = reference and judged[reference.parent].select(specs[reference.parent].key, OUTCOME)
-        return materialize(_with_outcome(raw[name], specs[name], reference, parents), "judged-rows")
+        rows = _with_outcome(raw[name], specs[name], reference, parents)
+        return materialize(rows.observe(totals[name], *content_totals()), "judged-rows")
 
     order = TopologicalSorter({name: [references[name].parent] if name in references else [] for name in specs})
     order.prepare()
     while generation := order.get_ready():
         judged |= zip(generation, run_together(curated.spark, [partial(judge, name) for name in generation]))
         order.done(*generation)
-    loads = run_together(curated.spark, [partial(store_judged, judged[spec.name], spec, curated) for spec in layout])
-    return dict(zip(specs, loads, strict=True))
+    stores = [partial(store_judged, judged[name], spec, curated, totals[name]) for name, spec in specs.items()]
+    return dict(zip(specs, run_together(curated.spark, stores), strict=True))
 
 
 def _with_outcome(raw: DataFrame, spec: TableSpec, reference: Reference | None, parents: DataFrame | None) -> DataFrame:

@@ -4,7 +4,7 @@ import math
 import re
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -166,8 +166,16 @@ class ChangeLog(Journal):
         return unmatched(held, changes, self.keys).unionByName(latest)
 
 
-def content_label(rows: DataFrame) -> str:
-    """A label that is the same for the same rows in any order, for a write that has no run to be named after."""
+def content_label(rows: DataFrame, observed: Observation | None = None) -> str:
+    """A label that is the same for the same rows in any order, for a write that has no run to be named after.
+
+    It costs a scan of the rows, unless their ``content_totals`` were ``observed`` while they were written.
+    """
+    totals = rows.agg(*content_totals()).first() if observed is None else observed.get
+    return f"{totals['rows']}_rows_{int(totals['hashes'] or 0) % (1 << 64):016x}"
+
+
+def content_totals() -> list[Column]:
+    """The aggregates that a ``content_label`` is made from."""
     hashes = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38)")
-    count, total = rows.agg(F.count("*"), F.sum(hashes)).first()
-    return f"{count}_rows_{int(total or 0) % (1 << 64):016x}"
+    return [F.count("*").alias("rows"), F.sum(hashes).alias("hashes")]
