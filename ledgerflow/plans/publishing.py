@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.analytics.balances import account_totals
 from ledgerflow.layouts import ACCOUNTS, CUSTOMERS, LAYOUT_A
@@ -21,14 +21,21 @@ def publish(
     paths: Mapping[str, str],
     layout: Sequence[TableSpec] = LAYOUT_A,
     options: LoadOptions = TOLERANT,
-) -> None:
+) -> dict[str, DataFrame]:
     """Replace each table that has a CSV extract, and then the gold table if its accounts or customers were among them.
 
     ``extracts`` and ``paths`` go by table name, and ``paths`` also has ``GOLD``. Other tables stay as they are.
     Every table is replaced all or nothing, so a stopped run is completed by running it again.
+    Returns the replaced tables as stored at their paths, by name.
     """
     specs, tables = {spec.name: spec for spec in layout}, {name: Table(spark, path) for name, path in paths.items()}
     loads = [partial(load_table, specs[name], raw, tables[name], options) for name, raw in extracts.items()]
-    run_together(spark, loads)
+    stored = {name: load.rows for name, load in zip(extracts, run_together(spark, loads), strict=True)}
+
+    def published(spec: TableSpec) -> DataFrame:
+        # A load has opened its folder with the schema that it wrote. Opening it anew takes a job to find that.
+        return stored[spec.name] if spec.name in stored else tables[spec.name].read()
+
     if ACCOUNTS.name in extracts or CUSTOMERS.name in extracts:
-        tables[GOLD].replace(account_totals(tables[ACCOUNTS.name].read(), tables[CUSTOMERS.name].read()))
+        stored[GOLD] = tables[GOLD].replace(account_totals(published(ACCOUNTS), published(CUSTOMERS)))
+    return stored

@@ -4,6 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType
 
 from ledgerflow import layouts
 from ledgerflow.analytics.identity import unified_customers
@@ -28,6 +29,9 @@ CHECKED_PAYMENTS = replace(
 )
 # The spellings of a booking time that can be read in only one way. Slashed dates cannot: 03/05 is March or May.
 UNAMBIGUOUS_TIMES = (TIMESTAMP_PATTERN, "yyyy-M-d[ HH:mm:ss[.SSSSSS]]", "yyyy-M-d'T'HH:mm:ss[.SSSSSS]")
+FIGURES_SCHEMA = layouts.fields(
+    load_no=IntegerType(), table_name=layouts.TEXT, row_count=LongType(), money_total=layouts.NUMBER
+)
 
 
 def curate_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,10 +161,12 @@ def publish_plain_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     second = {"accounts": f"{work.raw}/new_accounts.csv"}
     write_csv(work.bank.account_updates().drop("batch_date"), second["accounts"])
 
-    figures = work.warehouse.journal("published_figures")
+    figures, schemas = work.warehouse.journal("published_figures", FIGURES_SCHEMA), {}
     for load_no, extracts in enumerate((first, second), start=1):
-        publish(spark, extracts, paths, options=EXPORTED)
-        found = stack({name: _rows_and_money(spark.read.parquet(path)) for name, path in paths.items()})
+        schemas |= {name: rows.schema for name, rows in publish(spark, extracts, paths, options=EXPORTED).items()}
+        # Every path is listed and read after every load. Naming its schema only saves the job that would find it.
+        published = {name: spark.read.schema(schemas[name]).parquet(path) for name, path in paths.items()}
+        found = stack({name: _rows_and_money(rows) for name, rows in published.items()})
         figures.append(found.select(F.lit(load_no).alias("load_no"), "*"))
     return figures.read()
 
