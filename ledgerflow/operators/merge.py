catalog_merge_log: compare all batches with the target in one pass

Symptom: Every merge of merge_in_order scanned and shuffled the whole target only to count its changes for the log.
Evidence: With twelve batches and 78,785 target rows, comparing and logging took 72 of 242 stages. The job read 5,181,932 rows in 188 scans and shuffled 213 MB.
Fix: A merge leaves all rows of a key equal to its staged row, so a key that comes again is compared with that row, and all batches meet the target in one join whose tasks grow with their size. Each batch is still quarantined, logged, written and validated in turn. Bucketed targets keep their comparison per batch.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 707 -> 713 s, shuffle 2.19 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 2.38 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 73 -> 73 MB; at 6 GB of input CPU 1965 -> 1684 s, shuffle 13.77 -> 6.25 GB, spill 0.00 -> 0.00 GB, read 19.27 -> 13.87 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 226 -> 226 MB; with hot keys, at 1 GB of input CPU 742 -> 703 s, shuffle 2.17 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 2.38 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -5,21 +5,26 @@ nulls included. Every unmatched source row is inserted. Nothing is deleted.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerflow.functions.predicates import not_null
 from ledgerflow.operators.dedupe import distinct_keys
 from ledgerflow.operators.joins import Probe, lookup, matching, pair, unmatched
 from ledgerflow.operators.schemas import conform
-from ledgerflow.operators.skew import repeat_rows
+from ledgerflow.operators.skew import input_bytes, repeat_rows
+from ledgerflow.session import MAX_PARTITIONS, SHUFFLE_PARTITIONS
 from ledgerflow.sources.scratch import materialize
 
 KEYS_IN_REFUSAL = 5
+# Of compressed Parquet. A comparison sorts whole rows, which take several times that in memory.
+COMPARED_BYTES_PER_TASK = 4 << 20
 
-_STAGED, _HELD = "_staged", "_held"
+_STAGED, _HELD, _TURN, _AS_BEFORE = "_staged", "_held", "_turn", "_as_before"
 
 
 class AmbiguousMerge(ValueError):
@@ -105,13 +110,20 @@ def repeated_keys(source: DataFrame, target: DataFrame, keys: Sequence[str], bat
 
 
 def change_log(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], target_probe: Probe = None, source_probe: Probe = None
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    target_probe: Probe = None,
+    source_probe: Probe = None,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """What a merge would do: one row per matched pair of rows and per unmatched source row.
 
     To the source's columns it adds ``change_type`` (insert, update or unchanged), ``changed_columns`` for
-    updates, and ``old``, a struct of the matched target row's values.
+    updates, and ``old``, a struct of the matched target row's values. Besides the target's columns, the source may
+    have only those named in ``carried``, which are not compared.
     """
+    source = conform(source, StructType([*target.schema, *(source.schema[name] for name in carried)]))
     values = [name for name in target.columns if name not in keys]
     current = target.select(*keys, F.struct(*values).alias("old"))
     differing = [F.when(~F.col(name).eqNullSafe(F.col(f"old.{name}")), name) for name in values]
@@ -119,10 +131,44 @@ def change_log(
     kind = (
         F.when(F.col("old").isNull(), "insert").when(F.col("changed_columns").isNull(), "unchanged").otherwise("update")
     )
-    pairs = pair(conform(source, target.schema), current, keys, "left", source_probe, target_probe)
+    pairs = pair(source, current, keys, "left", source_probe, target_probe)
     return pairs.withColumn("changed_columns", changed).withColumn("change_type", kind)
 
 
+def successive_changes(
+    target: DataFrame,
+    sources: Sequence[DataFrame],
+    keys: Sequence[str],
+    target_probe: Probe = None,
+    source_probe: Probe = None,
+) -> DataFrame:
+    """The ``change_type`` of each row of the change logs that merging ``sources`` in order would give, by ``turn``.
+
+    Turns count from 0. Each source must have one row per key and no null key. A merge then leaves all rows of a key
+    equal to its source row, so a key that comes again is compared with that row, and the target is read only once.
+    """
+    if len(sources) == 1:
+        changes = change_log(target, sources[0], keys, target_probe, source_probe)
+        return changes.select(F.lit(0).alias("turn"), "change_type")
+
+    staged = reduce(DataFrame.unionByName, (rows.withColumn(_TURN, F.lit(turn)) for turn, rows in enumerate(sources)))
+    values = F.struct(*(name for name in target.columns if name not in keys))
+    # Null in a key's first turn. Within a struct, null equals null.
+    as_before = values == F.lag(values).over(Window.partitionBy(*keys).orderBy(_TURN))
+    staged = staged.repartition(_comparing_tasks(target, staged), *keys).withColumn(_AS_BEFORE, as_before)
+    changes = change_log(target, staged, keys, target_probe, source_probe, carried=[_TURN, _AS_BEFORE])
+    kind = F.when(F.isnull(_AS_BEFORE), F.col("change_type")).when(F.col(_AS_BEFORE), "unchanged").otherwise("update")
+    return changes.select(F.col(_TURN).alias("turn"), kind.alias("change_type"))
+
+
+def _comparing_tasks(target: DataFrame, staged: DataFrame) -> int:
+    """Up to the usual number of tasks for the target, and more for the staged rows, so that a backlog swells none."""
+    spark = target.sparkSession
+    for_target = min(input_bytes(target) // COMPARED_BYTES_PER_TASK, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    for_staged = input_bytes(staged) // COMPARED_BYTES_PER_TASK
+    return min(max(for_target, spark.sparkContext.defaultParallelism) + for_staged, MAX_PARTITIONS)
+
+
 def _repeated_matches(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that both sides hold and at least one repeats, with their number of rows on each."""
     sides = source.select(*keys, F.lit(True).alias(_STAGED)).union(target.select(*keys, F.lit(False)))

@@ -4,7 +4,7 @@ import hashlib
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -12,25 +12,20 @@ from ledgerflow.functions.predicates import not_null
 from ledgerflow.layouts import BY_CUSTOMER, TEXT, fields
 from ledgerflow.operators.batches import Backlog
 from ledgerflow.operators.dedupe import distinct_keys
-from ledgerflow.operators.merge import change_log, find_repeats, upsert
+from ledgerflow.operators.merge import find_repeats, successive_changes, upsert
 from ledgerflow.operators.schemas import SchemaMismatch, compare_schemas, conform
 from ledgerflow.operators.skew import HotKeys, find_hot_keys
 from ledgerflow.plans.merging import validate_merge
 from ledgerflow.session import run_together
-from ledgerflow.sources.catalog import Catalog
+from ledgerflow.sources.catalog import Catalog, CatalogTable
 from ledgerflow.sources.journals import Journal
 from ledgerflow.sources.namespace import Namespace
 from ledgerflow.sources.staging import BATCH
 from ledgerflow.sources.tables import empty_rows
 
-# Each count of a merge's effects, and the kind of row that it counts.
-_COUNTED = {
-    "rows_set_aside": "set_aside",
-    "rows_inserted": "insert",
-    "rows_changed": "update",
-    "rows_unchanged": "unchanged",
-}
-MERGE_LOG_SCHEMA = fields(staging_table=TEXT, **dict.fromkeys(_COUNTED, LongType()), target_rows=LongType())
+# Each count of a merge's changes, and the kind of row that it counts.
+_COUNTED = {"rows_inserted": "insert", "rows_changed": "update", "rows_unchanged": "unchanged"}
+MERGE_LOG_SCHEMA = fields(staging_table=TEXT, **dict.fromkeys(["rows_set_aside", *_COUNTED, "target_rows"], LongType()))
 
 
 def merge_in_order(
@@ -67,10 +62,11 @@ def _merge_each(
     backlogs: Mapping[str, Backlog],
     keys: Sequence[str],
 ) -> None:
-    """Merge the judged batches in turn. Each reads the target three times: to compare, to rewrite and to validate.
+    """Merge the judged batches in turn. Each reads the target to rewrite it and to validate the result.
 
     Accepted rows have a key each to themselves, so a merge keeps every key's number of rows and adds only single
-    ones. The target's repeats, hot keys and size are therefore taken once, before the first merge.
+    ones. The target's repeats, hot keys and size are therefore taken once, before the first merge, and so are the
+    changes of all batches. Only a bucketed target is compared batch by batch, which needs no shuffle of it.
     """
     target = tables.table(target_name)
     held = target.read()
@@ -80,13 +76,15 @@ def _merge_each(
     )
     # Rows without a key are rewritten, but compared with nothing.
     hot_in_pairs, none_hot = hot and find_hot_keys(held.where(not_null(*keys)), keys), HotKeys(hot.fields)
+    bucketed, changes = isinstance(target, CatalogTable) and target.is_bucketed(), {}
 
     for name, backlog in backlogs.items():
         accepted, label = backlog.winners(), _label(name)
         set_aside = tables.quarantine(target_name).append(backlog.set_aside().withColumn(BATCH, F.lit(name)), label)
-        effects = _effects(change_log(held, accepted, keys, hot_in_pairs, none_hot), set_aside)
-        target_rows += effects["rows_inserted"]
-        merge_log.append(_log_row(tables.spark, staging_table=name, target_rows=target_rows, **effects), label)
+        if name not in changes:
+            changes = _count_changes(held, {name: backlog} if bucketed else backlogs, keys, hot_in_pairs)
+        target_rows += changes[name]["rows_inserted"]
+        merge_log.append(_log_row(set_aside, staging_table=name, target_rows=target_rows, **changes[name]), label)
         merged = upsert(held, accepted, keys, repeats=repeats, target_probe=hot, source_probe=none_hot)
         held = target.replace(merged, label, check=partial(validate_merge, accepted, keys=keys))
 
@@ -95,12 +93,22 @@ def _label(staging_name: str) -> str:
     return hashlib.sha256(staging_name.encode()).hexdigest()[:24]
 
 
-def _effects(changes: DataFrame, set_aside: DataFrame) -> dict[str, int]:
-    kinds = changes.select(F.col("change_type").alias("kind")).union(set_aside.distinct().select(F.lit("set_aside")))
-    counts = kinds.agg(*(F.count_if(F.col("kind") == kind).alias(name) for name, kind in _COUNTED.items()))
-    return counts.first().asDict()
+def _count_changes(
+    held: DataFrame, backlogs: Mapping[str, Backlog], keys: Sequence[str], hot: HotKeys
+) -> dict[str, dict[str, int]]:
+    """For each batch, the counts of what it will do to the target that the batches before it leave."""
+    accepted = [backlog.winners() for backlog in backlogs.values()]
+    changes = successive_changes(held, accepted, keys, hot, HotKeys(hot.fields))
+    counts = (
+        F.count_if((F.col("turn") == turn) & (F.col("change_type") == kind)).alias(f"{count}_{turn}")
+        for turn in range(len(backlogs))
+        for count, kind in _COUNTED.items()
+    )
+    found = changes.agg(*counts).first()
+    return {name: {count: found[f"{count}_{turn}"] for count in _COUNTED} for turn, name in enumerate(backlogs)}
 
 
-def _log_row(spark: SparkSession, **values: str | int) -> DataFrame:
-    columns = (F.lit(values[field.name]).cast(field.dataType).alias(field.name) for field in MERGE_LOG_SCHEMA)
-    return spark.range(1, numPartitions=1).select(*columns)
+def _log_row(set_aside: DataFrame, **values: str | int) -> DataFrame:
+    counted = set_aside.distinct().agg(F.count("*").alias("rows_set_aside"))
+    row = counted.withColumns({name: F.lit(value) for name, value in values.items()})
+    return row.select(*(F.col(field.name).cast(field.dataType) for field in MERGE_LOG_SCHEMA))

@@ -63,6 +63,9 @@ class CatalogTable:
             return True
         return bool(writes) and self.exists() and self._details()["Location"].endswith(f"/{writes[0][0]}")
 
+    def is_bucketed(self) -> bool:
+        return _buckets_of(self._details()) is not None
+
     def read(self) -> DataFrame:
         if not self.exists():
             raise TableNotFound(f"The catalog has no table {self.name}")

@@ -60,7 +60,7 @@ def test_a_stopped_series_of_merges_ends_like_an_unbroken_one(spark, create, mon
     assert_rows(catalog.quarantine(target).read().groupBy("staging_table").count(), [(first, 2), (second, 2)])
 
 
-def test_each_further_merge_scans_the_target_three_times(spark, create, as_if_large):
+def test_each_further_merge_scans_the_target_twice(spark, create, as_if_large):
     names = [create(f"batch_{number}", [ANA_NEWEST, balance_row("C3", float(number))]) for number in range(2)]
 
     def scans(batches):
@@ -70,7 +70,7 @@ def test_each_further_merge_scans_the_target_three_times(spark, create, as_if_la
         return sum(plan.count(f"FileScan parquet spark_catalog.{target}") for plan in plans)
 
     assert scans([]) == 0
-    assert scans(names) - scans(names[:1]) == 3
+    assert scans(names) - scans(names[:1]) == 2
 
 
 def test_repeated_and_null_keys_last_through_a_series_of_merges(spark, create, either_size):
@@ -87,12 +87,35 @@ def test_repeated_and_null_keys_last_through_a_series_of_merges(spark, create, e
     assert_rows(spark.table(target), [*keyless, *updated, balance_row("", math.nan), balance_row("c1", 3.0)])
 
 
+def test_a_key_that_comes_again_is_compared_with_its_last_accepted_row(spark, create):
+    target = create("target", [balance_row("C1", 1.0), balance_row("C1", None), balance_row("C2", 0.0)])
+    empty, conflicting = balance_row("C1", None), [balance_row("C1", 7.0), balance_row("C1", 8.0)]
+    batches = {
+        create("first", [empty, balance_row("C2", -0.0)]): (0, 0, 1, 2, 3),
+        create("second", [*conflicting, balance_row("C2", 0.0), balance_row("C3", 1.0)]): (2, 1, 0, 1, 4),
+        create("third", [empty, empty, balance_row("C3", None)]): (0, 0, 1, 2, 4),
+        create("fourth", [balance_row("C1", 1.0)]): (0, 0, 2, 0, 4),
+    }
+    assert_rows(merge_in_order(Catalog(spark), target, list(batches)), [(name, *log) for name, log in batches.items()])
+
+
+def test_a_bucketed_target_is_compared_in_its_buckets_in_every_merge(spark, create):
+    names = [create("first", [ANA_NEWEST, BO]), create("second", [ANA_OLDEST, BO])]
+    target = Catalog(spark).table(f"{names[0]}_target", buckets=(2, BY_CUSTOMER))
+    target.replace(spark.table(create("seed", [ANA_OLDEST])))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), recorded_plans(spark) as plans:
+        merge_log = merge_in_order(Catalog(spark), target.name, names)
+    joins = [plan for plan in plans if "LeftOuter" in plan and f"FileScan parquet spark_catalog.{target.name}" in plan]
+    assert len(joins) == 2 and all("Bucketed: true" in plan for plan in joins)
+    assert_rows(merge_log, [(names[0], 0, 1, 1, 0, 2), (names[1], 0, 0, 1, 1, 2)])
+
+
 def test_a_hot_key_of_the_target_is_split_in_every_merge(spark, create, as_if_large):
     target, names = create("target", [ANA_OLDEST] * 50), [create("first", [BO]), create("second", [ANA_NEWEST])]
     with recorded_plans(spark) as plans:
         merge_in_order(Catalog(spark), target, names)
     joins = [plan for plan in plans if "Join" in plan and f"FileScan parquet spark_catalog.{target}" in plan]
-    assert len(joins) == 4 and all("_salt" in plan for plan in joins)
+    assert len(joins) == 3 and all("_salt" in plan for plan in joins)
 
 
 def test_a_missing_or_mismatching_table_is_refused_by_name(spark, create):
