catalog_merge_log: keep the comparison's tasks as small as a single merge's

Symptom: Comparing all batches in one pass took more memory in a task than comparing one, once the tables were large.
Evidence: Spark's event log showed it on well-compressed tables, where sizing by Parquet bytes gave too few tasks, and on a target with a hot key, whose salted join has a set number of tasks.
Fix: Multiply the session's partitions by how much larger all tables are than the largest. Compare targets with hot keys batch by batch.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 707 -> 713 s, shuffle 2.19 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 2.38 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 73 -> 73 MB; at 6 GB of input CPU 1965 -> 1684 s, shuffle 13.77 -> 6.25 GB, spill 0.00 -> 0.00 GB, read 19.27 -> 13.87 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 226 -> 226 MB; with hot keys, at 1 GB of input CPU 742 -> 703 s, shuffle 2.17 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 2.38 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -4,6 +4,7 @@ Rows match on equal keys, and null matches nothing. A matched target row takes a
 nulls included. Every unmatched source row is inserted. Nothing is deleted.
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -21,8 +22,8 @@ from ledgerflow.session import MAX_PARTITIONS, SHUFFLE_PARTITIONS
 from ledgerflow.sources.scratch import materialize
 
 KEYS_IN_REFUSAL = 5
-# Of compressed Parquet. A comparison sorts whole rows, which take several times that in memory.
-COMPARED_BYTES_PER_TASK = 4 << 20
+# Less Parquet than this is not worth a task of its own.
+MIN_BYTES_PER_TASK = 256 << 10
 
 _STAGED, _HELD, _TURN, _AS_BEFORE = "_staged", "_held", "_turn", "_as_before"
 
@@ -155,18 +156,17 @@ def successive_changes(
     values = F.struct(*(name for name in target.columns if name not in keys))
     # Null in a key's first turn. Within a struct, null equals null.
     as_before = values == F.lag(values).over(Window.partitionBy(*keys).orderBy(_TURN))
-    staged = staged.repartition(_comparing_tasks(target, staged), *keys).withColumn(_AS_BEFORE, as_before)
+    staged = staged.repartition(_comparing_tasks(target, sources), *keys).withColumn(_AS_BEFORE, as_before)
     changes = change_log(target, staged, keys, target_probe, source_probe, carried=[_TURN, _AS_BEFORE])
     kind = F.when(F.isnull(_AS_BEFORE), F.col("change_type")).when(F.col(_AS_BEFORE), "unchanged").otherwise("update")
     return changes.select(F.col(_TURN).alias("turn"), kind.alias("change_type"))
 
 
-def _comparing_tasks(target: DataFrame, staged: DataFrame) -> int:
-    """Up to the usual number of tasks for the target, and more for the staged rows, so that a backlog swells none."""
-    spark = target.sparkSession
-    for_target = min(input_bytes(target) // COMPARED_BYTES_PER_TASK, int(spark.conf.get(SHUFFLE_PARTITIONS)))
-    for_staged = input_bytes(staged) // COMPARED_BYTES_PER_TASK
-    return min(max(for_target, spark.sparkContext.defaultParallelism) + for_staged, MAX_PARTITIONS)
+def _comparing_tasks(target: DataFrame, sources: Sequence[DataFrame]) -> int:
+    """So many tasks that each gets no more than it would of the largest table alone, however long the backlog."""
+    sizes = [max(input_bytes(table), 1) for table in (target, *sources)]
+    needed = int(target.sparkSession.conf.get(SHUFFLE_PARTITIONS)) * math.ceil(sum(sizes) / max(sizes))
+    return min(needed, math.ceil(sum(sizes) / MIN_BYTES_PER_TASK), MAX_PARTITIONS)
 
 
 def _repeated_matches(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

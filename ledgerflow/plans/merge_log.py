@@ -66,7 +66,8 @@ def _merge_each(
 
     Accepted rows have a key each to themselves, so a merge keeps every key's number of rows and adds only single
     ones. The target's repeats, hot keys and size are therefore taken once, before the first merge, and so are the
-    changes of all batches. Only a bucketed target is compared batch by batch, which needs no shuffle of it.
+    changes of all batches. A target with buckets or hot keys is compared batch by batch: its join has a set number of
+    tasks, which all batches together would swell.
     """
     target = tables.table(target_name)
     held = target.read()
@@ -76,13 +77,13 @@ def _merge_each(
     )
     # Rows without a key are rewritten, but compared with nothing.
     hot_in_pairs, none_hot = hot and find_hot_keys(held.where(not_null(*keys)), keys), HotKeys(hot.fields)
-    bucketed, changes = isinstance(target, CatalogTable) and target.is_bucketed(), {}
+    singly, changes = hot_in_pairs or (isinstance(target, CatalogTable) and target.is_bucketed()), {}
 
     for name, backlog in backlogs.items():
         accepted, label = backlog.winners(), _label(name)
         set_aside = tables.quarantine(target_name).append(backlog.set_aside().withColumn(BATCH, F.lit(name)), label)
         if name not in changes:
-            changes = _count_changes(held, {name: backlog} if bucketed else backlogs, keys, hot_in_pairs)
+            changes = _count_changes(held, {name: backlog} if singly else backlogs, keys, hot_in_pairs)
         target_rows += changes[name]["rows_inserted"]
         merge_log.append(_log_row(set_aside, staging_table=name, target_rows=target_rows, **changes[name]), label)
         merged = upsert(held, accepted, keys, repeats=repeats, target_probe=hot, source_probe=none_hot)

@@ -7,7 +7,7 @@ import pytest
 
 from ledgerflow.cli import main
 from ledgerflow.layouts import BY_CUSTOMER, TARGET_SCHEMA
-from ledgerflow.operators.merge import upsert
+from ledgerflow.operators.merge import successive_changes, upsert
 from ledgerflow.operators.schemas import SchemaMismatch
 from ledgerflow.plans.merge_log import merge_in_order
 from ledgerflow.sources.catalog import Catalog, CatalogTable
@@ -99,6 +99,13 @@ def test_a_key_that_comes_again_is_compared_with_its_last_accepted_row(spark, cr
     assert_rows(merge_in_order(Catalog(spark), target, list(batches)), [(name, *log) for name, log in batches.items()])
 
 
+def test_a_longer_backlog_is_compared_in_more_tasks(spark):
+    rows = spark.range(1_000_000).selectExpr("id", "id AS value")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "10"}):
+        for batches, tasks in ((2, 30), (5, 60)):
+            assert f", {tasks}), REPARTITION_BY_NUM" in plan_of(successive_changes(rows, [rows] * batches, ["id"]))
+
+
 def test_a_bucketed_target_is_compared_in_its_buckets_in_every_merge(spark, create):
     names = [create("first", [ANA_NEWEST, BO]), create("second", [ANA_OLDEST, BO])]
     target = Catalog(spark).table(f"{names[0]}_target", buckets=(2, BY_CUSTOMER))
@@ -115,7 +122,7 @@ def test_a_hot_key_of_the_target_is_split_in_every_merge(spark, create, as_if_la
     with recorded_plans(spark) as plans:
         merge_in_order(Catalog(spark), target, names)
     joins = [plan for plan in plans if "Join" in plan and f"FileScan parquet spark_catalog.{target}" in plan]
-    assert len(joins) == 3 and all("_salt" in plan for plan in joins)
+    assert len(joins) == 4 and all("_salt" in plan for plan in joins)
 
 
 def test_a_missing_or_mismatching_table_is_refused_by_name(spark, create):
